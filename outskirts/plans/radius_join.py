@@ -1,0 +1,46 @@
+"""A join on "lies within a radius", written as an equi-join on the squares of a grid."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from outskirts.plans import limits
+from outskirts.plans.skew import Shards
+
+# Smaller squares mean fewer distance tests but more copies of each probe. The lower limit keeps
+# the numbers of the squares within 64 bits for any radius.
+SQUARE_SIDE = "greatest(_eps * 1.5D, 1e-15)"
+# A little more than the radius, so that rounding cannot hide a square.
+REACH = "_eps * 1.000001D"
+
+
+def join_within_radius(
+    probes: DataFrame, targets: DataFrame, keys: Sequence[str], n_targets: int | None = None
+) -> DataFrame:
+    """Pair each probe with the targets of its key that lie within ``_eps``, inclusive.
+
+    Both sides have a position ``_x``, ``_y`` and the key's radius ``_eps``. The result has the
+    probe's columns and the target's other columns.
+
+    The probes must be thin on the ground, with a bounded number of them near any position. Each
+    target then meets a bounded number of probes, and the work is linear. Targets may be packed
+    as tightly as they like: a crowded square is salted over several tasks.
+    """
+    square = [*keys, "_square_x", "_square_y"]
+    for axis in "xy":
+        first = f"floor((_{axis} - {REACH}) / {SQUARE_SIDE})"
+        last = f"floor((_{axis} + {REACH}) / {SQUARE_SIDE})"
+        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS _square_{axis}")
+        targets = targets.selectExpr("*", f"floor(_{axis} / {SQUARE_SIDE}) AS _square_{axis}")
+    targets = targets.drop("_eps").withColumnsRenamed({"_x": "_target_x", "_y": "_target_y"})
+
+    shards = Shards(targets, square, limits.tile_rows(targets), n_targets)
+    targets = shards.deal(targets, by=["_target_x", "_target_y"])
+    distance = "sqrt((_x - _target_x) * (_x - _target_x) + (_y - _target_y) * (_y - _target_y))"
+    return (
+        shards.copy(probes)
+        .join(targets.hint("merge"), [*square, "_shard"])
+        .where(F.expr(f"{distance} <= _eps"))
+        .drop("_square_x", "_square_y", "_shard", "_target_x", "_target_y")
+    )
