@@ -26,6 +26,22 @@ def ragged_rows(values: np.ndarray, keep: np.ndarray | None = None) -> pa.ListAr
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values[keep])
 
 
+def key_numbers(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """A small whole number for each row, the same exactly where the keys are the same."""
+    numbers = np.zeros(table.num_rows, dtype=np.int64)
+    for key in keys:
+        codes = pc.dictionary_encode(table[key].combine_chunks()).indices.to_numpy()
+        pairs = pa.array(numbers * table.num_rows + codes)
+        numbers = pc.dictionary_encode(pairs).indices.to_numpy().astype(np.int64)
+    return numbers
+
+
+def rows_by_key(table: pa.Table, keys: Sequence[str]) -> list[np.ndarray]:
+    """The row numbers of each distinct key."""
+    numbers = key_numbers(table, keys)
+    return np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers))[:-1])
+
+
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The matrix of squared distances, rounded exactly as the same sum is in Spark."""
     result = np.zeros((0, 0))

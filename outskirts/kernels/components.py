@@ -1,16 +1,14 @@
-"""Connected components of the links inside one region of a grid."""
+"""Connected components of the links inside some regions of a grid."""
 
 import numpy as np
 
 
-def lowest_connected(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes that the links mention, and for each the lowest node that it is connected to."""
-    nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+def lowest_connected(n_nodes: int, links: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0, 1, 2 and so on, the lowest that the rows of ``links`` lead it to."""
+    parent = np.arange(n_nodes)
+    while len(links := links[links[:, 0] != links[:, 1]]):
+        np.minimum.at(parent, links.max(axis=1), links.min(axis=1))
         while (parent != parent[parent]).any():
             parent = parent[parent]
-        ends = parent[ends]
-    return nodes, nodes[parent]
+        links = parent[links]
+    return parent

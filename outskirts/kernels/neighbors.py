@@ -8,7 +8,7 @@ from outskirts.kernels.arrays import squared_distances
 
 # Probes and targets are packed into compact boxes of at most these sizes.
 PROBES_PER_BOX = 192
-TARGETS_PER_BOX = 32
+TARGETS_PER_BOX = 48
 # Up to this many distances, computing them all is faster than packing.
 DIRECT_DISTANCES = 100_000
 
@@ -38,26 +38,32 @@ def _search_boxes(
     probes: np.ndarray, boxes: np.ndarray, lows: np.ndarray, highs: np.ndarray, k: int
 ) -> np.ndarray:
     """Open boxes from near to far, for as long as one could hold a nearer target."""
-    best = np.full((len(probes), k), np.inf)
-    gaps = _squared_gaps(probes.min(axis=0)[None], probes.max(axis=0)[None], lows, highs)[0]
-    unopened, active = np.argsort(gaps), np.arange(len(probes))
-    n_opened = math.ceil(max(len(probes), k) / boxes.shape[1])
-    while len(unopened):
-        targets = boxes[unopened[:n_opened]].reshape(-1, probes.shape[1])
-        best[active] = _improve(best[active], probes[active], targets)
-        reach = best[active, -1:]
-        unopened = unopened[n_opened:]
-        unopened = unopened[gaps[unopened] < reach.max()]
-        open_probes = probes[active]
-        promising = _squared_gaps(open_probes, open_probes, lows[unopened], highs[unopened]) < reach
-        unopened, active = unopened[promising.any(axis=0)], active[promising.any(axis=1)]
-        n_opened *= 4
-    return best
+    n_opened = math.ceil(max(len(probes), 2 * k) / boxes.shape[1])
+    middle = probes.mean(axis=0, keepdims=True)
+    order = np.argsort(_squared_gaps(middle, middle, lows, highs)[0])
+    best = _improve(np.full((len(probes), k), np.inf), probes, boxes[order[:n_opened]])
+
+    radii = np.sqrt(best[:, -1:]) * 1.000001
+    unopened, active = order[n_opened:], np.arange(len(probes))
+    in_range = (lows <= (probes + radii).max(axis=0)) & (highs >= (probes - radii).min(axis=0))
+    unopened = unopened[in_range.all(axis=1)[unopened]]
+    gaps = _squared_gaps(probes, probes, lows[unopened], highs[unopened])
+    while True:
+        promising = gaps < best[active, -1:]
+        rows, columns = promising.any(axis=1), promising.any(axis=0)
+        if not rows.any():
+            return best
+        active, unopened, gaps = active[rows], unopened[columns], gaps[rows][:, columns]
+        n_opened *= 2
+        order = np.argsort((gaps - gaps.min(axis=1, keepdims=True)).min(axis=0))
+        best[active] = _improve(best[active], probes[active], boxes[unopened[order[:n_opened]]])
+        gaps[:, order[:n_opened]] = np.inf
 
 
 def _improve(best: np.ndarray, probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The k smallest among the best squared distances so far and those to further targets."""
     k = best.shape[1]
-    candidates = np.hstack([squared_distances(probes, targets), best])
+    candidates = np.hstack([squared_distances(probes, targets.reshape(-1, probes.shape[1])), best])
     candidates.partition(k - 1, axis=1)
     return candidates[:, :k]
 

@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.defaults import EPS, MIN_SAMPLES, POINT_ID, SCALED_AXES
-from outskirts.operators.density import CELL, NEARBY_STEPS, steps_array, with_cells, with_roles
+from outskirts.operators.density import with_roles
+from outskirts.plans.grid import CELL, NEARBY_STEPS, PATCH, step_around, store_cells, with_cells, with_patches
 from outskirts.plans.nearest_search import search_nearest
 from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
 
+# A cell with more core points than this is worth searching for patches that can be left out.
+CROWD_SIZE = 1024
+
 
 @dataclass(frozen=True)
 class DenseRegions:
-    """The grid cells that hold core points, and the core points along the rim of those cells.
+    """The grid cells that hold core points, and the core points that can be nearest from outside.
 
-    A point in such a cell is within the radius of a core point. For a point in any other cell,
-    the nearest core point is on the rim, so the core points farther inside need not be kept.
+    A point in such a cell is within the radius of a core point. For a point in any other cell, the
+    nearest core point never lies in a patch with two full rings of occupied patches around it. The
+    inside of a large cluster is therefore left out, and only its rim is kept.
     """
 
     keys: tuple[str, ...]
@@ -37,23 +42,16 @@ class DenseRegions:
         axes: Sequence[str] = SCALED_AXES,
     ) -> "DenseRegions":
         """Index the core points that were found with the radius ``eps``."""
-        cell = [*keys, *CELL]
-        cores = with_cells(cores, eps, axes)
-        moved = {name: F.expr(f"{name} + _step_{name[-1]}") for name in CELL}
-        cells = store(
-            cores.groupBy(cell)
-            .count()
-            .selectExpr("*", f"inline({steps_array(NEARBY_STEPS)})")
-            .withColumns(moved)
-            .groupBy(cell)
-            .agg(
-                F.expr("max(if(_step_x = 0 AND _step_y = 0, count, NULL)) AS _size"),
-                F.expr(f"count(1) < {len(NEARBY_STEPS)} AS _on_rim"),
-            )
-            .where("_size IS NOT NULL")
-        )
-        rim = join_lookup(cores, cells, cell, size_col="_size").where("_on_rim")
-        return cls(tuple(keys), eps, tuple(axes), cells, store(rim.select(*keys, "_x", "_y")))
+        cell, patch = [*keys, *CELL], [*keys, *PATCH]
+        cores = with_patches(with_cells(cores, eps, axes))
+        sizes = cores.groupBy(cell).agg(F.expr("count(1) AS _size"))
+        cells, is_crowded = store_cells(sizes, CROWD_SIZE)
+        if is_crowded is not None:
+            crowds = join_lookup(cores, cells, cell, size_col="_size").where(is_crowded)
+            around = step_around(crowds.select(patch).distinct(), PATCH).groupBy(patch).count()
+            surrounded = around.where(F.col("count") == len(NEARBY_STEPS))
+            cores = join_lookup(cores, surrounded, patch, "left_anti")
+        return cls(tuple(keys), eps, tuple(axes), cells, store(cores.select(*keys, "_x", "_y")))
 
     def outside_cells(self, points: DataFrame) -> DataFrame:
         """The points, which may be a stream, that share no cell with a core point."""
@@ -68,7 +66,7 @@ class DenseRegions:
         """
         x, y = map(F.col, self.axes)
         probes = store(points.withColumns({"_x": x, "_y": y}))
-        found = search_nearest(probes, self.rim.frame, self.keys, within)
+        found = search_nearest(probes, self.rim, self.keys, within)
         return found.select(*points.columns, F.col("_distance").alias("distance"))
 
     def with_has_core(self, points: DataFrame) -> DataFrame:

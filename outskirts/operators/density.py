@@ -2,32 +2,21 @@
 
 Neighbours lie within ``eps``, inclusive, and a point is its own neighbour. A core point has at
 least ``min_samples`` neighbours, and noise has no core point among its neighbours.
-
-The plane is cut into cells so small that all points of a cell are neighbours (Gan and Tao, 2015).
-A cell with ``min_samples`` points is *dense*: its points are core without any distance test, and
-are not shuffled. Only the points of the other cells, of which there are few near any one place,
-are joined to their surroundings. The work is therefore linear in the number of points.
+``plans.neighborhoods`` tells how they are counted without comparing all pairs.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.defaults import EPS, MIN_SAMPLES, POINT_ID, SCALED_AXES
-from outskirts.plans.radius_join import join_within_radius
-from outskirts.plans.scratch import store
+from outskirts.plans.neighborhoods import with_neighborhoods
 from outskirts.plans.skew import join_lookup
 
 ROLES = ("core", "border", "noise")
 
-CELL = ("_cell_x", "_cell_y")
-# A cell's diagonal is a little shorter than the radius, and neighbours are at most two cells away.
-# The lower limit keeps cell numbers within 64 bits for any radius.
-CELL_SIDE = "greatest(_eps / 1.5D, 1e-15)"
-NEARBY_STEPS = tuple((dx, dy) for dx in range(-2, 3) for dy in range(-2, 3))
-
 
 def with_roles(
     points: DataFrame,
@@ -38,8 +27,8 @@ def with_roles(
     id_col: str = POINT_ID,
 ) -> DataFrame:
     """Add ``point_role``. A setting may be a column, if it is the same throughout a cluster."""
-    counted = _with_counts(points, keys, eps, min_samples, min_samples, axes, id_col)
-    return counted.select(*points.columns, _role(F.lit(min_samples)).alias("point_role"))
+    counted = with_neighborhoods(points, keys, eps, [min_samples], axes, id_col)
+    return counted.select(*points.columns, _role(F.lit(0)).alias("point_role"))
 
 
 def flag_noise(
@@ -88,11 +77,11 @@ def with_roles_by_setting(
     Neighbours are counted once for each radius, and all sample counts are read off the result.
     """
     tried = points.withColumn("eps", F.explode(F.lit([float(radius) for radius in radii])))
-    fewest, most = min(sample_counts), max(sample_counts)
+    ascending = sorted(sample_counts)
     return (
-        _with_counts(tried, [*keys, "eps"], F.col("eps"), fewest, most, axes, id_col)
-        .withColumn("min_samples", F.explode(F.lit(list(sample_counts))))
-        .select(*tried.columns, "min_samples", _role(F.col("min_samples")).alias("point_role"))
+        with_neighborhoods(tried, [*keys, "eps"], F.col("eps"), ascending, axes, id_col)
+        .select("*", F.posexplode(F.lit(ascending)).alias("_level", "min_samples"))
+        .select(*tried.columns, "min_samples", _role(F.col("_level")).alias("point_role"))
     )
 
 
@@ -107,87 +96,9 @@ def with_own_settings(points: DataFrame, settings: DataFrame, keys: Sequence[str
     return joined.fillna({"eps": EPS, "min_samples": MIN_SAMPLES})
 
 
-def with_cells(points: DataFrame, eps: float | Column, axes: Sequence[str]) -> DataFrame:
-    """Add the position ``_x``, ``_y``, the radius ``_eps`` and the two numbers of the cell."""
-    if not isinstance(eps, Column) and not 0 < eps < math.inf:
-        raise ValueError(f"eps must be a positive number, not {eps}.")
-    x, y = map(F.col, axes)
-    placed = points.withColumns({"_x": x, "_y": y, "_eps": F.lit(eps).cast("double")})
-    return placed.selectExpr("*", *(f"floor(_{a} / {CELL_SIDE}) AS _cell_{a}" for a in "xy"))
-
-
-def steps_array(steps: Sequence[tuple[int, int]]) -> str:
-    """SQL for a list of steps between cells, as structs of ``_step_x`` and ``_step_y``."""
-    structs = ", ".join(f"struct({dx} AS _step_x, {dy} AS _step_y)" for dx, dy in steps)
-    return f"array({structs})"
-
-
-def _role(min_samples: Column) -> Column:
+def _role(level: Column) -> Column:
     return (
-        F.when(F.col("_count") >= min_samples, "core")
-        .when(F.col("_peak") >= min_samples, "border")
+        F.when(F.col("_core_under") > level, "core")
+        .when(F.col("_reached_under") > level, "border")
         .otherwise("noise")
     )
-
-
-def _with_counts(
-    points: DataFrame,
-    keys: Sequence[str],
-    eps: float | Column,
-    fewest: int | Column,
-    most: int | Column,
-    axes: Sequence[str],
-    id_col: str,
-) -> DataFrame:
-    """Add ``_count``, the number of neighbours, and ``_peak``, the highest count among those.
-
-    Both are only as exact as it takes to compare them with numbers from ``fewest`` to ``most``.
-    """
-    cell, point, site = [*keys, *CELL], [*keys, id_col], [*keys, "_x", "_y", "_eps"]
-    placed = with_cells(points, eps, axes).withColumn("_most", F.lit(most).cast("bigint"))
-    placed = join_lookup(placed, _dense_cells(placed, keys), cell, "left", size_col="_size")
-    placed = placed.withColumn("_dense", F.col("_size").isNotNull())
-    in_dense_cells = placed.where("_dense").selectExpr("*", "_most AS _count", "_most AS _peak")
-
-    fringe = store(placed.where("NOT _dense OR _exposed").drop(*CELL, "_size", "_exposed"))
-    sparse = fringe.frame.where("NOT _dense").drop("_dense")
-    sites = fringe.frame.groupBy(*site, "_dense").agg(F.expr("count(1) AS _weight"))
-    counts = (
-        join_within_radius(sparse.select(*site, id_col), sites, keys, fringe.n_rows)
-        .groupBy(*point)
-        .agg(F.expr("sum(_weight) AS _count"), F.expr("max(_dense) AS _meets_dense"))
-    )
-    counted = store(sparse.join(counts, point))
-
-    undecided = counted.frame.where("_count < _most AND NOT _meets_dense").select(*site, id_col)
-    busy = counted.frame.where(F.col("_count") >= fewest).select(*site, "_count")
-    peaks = (
-        join_within_radius(undecided, busy, keys, counted.n_rows)
-        .groupBy(*point)
-        .agg(F.expr("max(_count) AS _peak"))
-    )
-    in_sparse_cells = join_lookup(counted.frame, peaks, point, "left").withColumn(
-        "_peak", F.expr("if(_meets_dense, _most, greatest(_count, _peak))")
-    )
-    columns = [*points.columns, "_count", "_peak"]
-    return in_dense_cells.select(columns).union(in_sparse_cells.select(columns))
-
-
-def _dense_cells(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The dense cells with their ``_size``; ``_exposed`` if a sparse cell is within reach."""
-    # The diagonal is always short enough, except for radii below the lower limit of a cell.
-    diagonal = "hypot(max(_x) - min(_x), max(_y) - min(_y))"
-    cells = placed.groupBy(*keys, *CELL).agg(
-        F.expr("count(1) AS _size"),
-        F.expr(f"count(1) >= max(_most) AND {diagonal} <= max(_eps) AS _dense"),
-    )
-    # A dense cell looks at every place around it, and learns there whether a sparse cell is home.
-    steps = f"inline(if(_dense, {steps_array(NEARBY_STEPS)}, {steps_array([(0, 0)])}))"
-    place = Window.partitionBy(*keys, F.expr("_cell_x + _step_x"), F.expr("_cell_y + _step_y"))
-    return (
-        cells.selectExpr("*", steps)
-        .withColumn("_sparse_here", F.max(~F.col("_dense")).over(place))
-        .where("_dense")
-        .groupBy(*keys, *CELL, "_size")
-        .agg(F.expr("max(_sparse_here) AS _exposed"))
-    )

@@ -2,21 +2,27 @@
 
 The core points of a grid cell are all neighbours, so pieces are found by connecting cells and not
 points. Two cells are linked if a core point of one lies within the radius of one of the other.
+Links that involve a sparse cell are known from counting its points' neighbours. Between two dense
+cells the outermost points nearly always prove a link, and a search settles the rest.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.defaults import EPS, MIN_SAMPLES, POINT_ID, SCALED_AXES
+from outskirts.functions import boxes
+from outskirts.kernels.arrays import to_matrix
 from outskirts.kernels.components import lowest_connected
-from outskirts.operators.density import CELL, NEARBY_STEPS, steps_array, with_cells, with_roles
+from outskirts.plans.bundles import map_bundles
+from outskirts.plans.grid import CELL, CELL_BIT, NEARBY_STEPS, step_around
 from outskirts.plans.nearest_search import search_nearest
-from outskirts.plans.ordering import with_position
-from outskirts.plans.radius_join import join_within_radius
-from outskirts.plans.scratch import store
+from outskirts.plans.neighborhoods import with_neighborhoods
+from outskirts.plans.ordering import with_totals_before
+from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
 
 # Links are resolved within square regions of this many cells a side. What is left between regions
@@ -24,7 +30,7 @@ from outskirts.plans.skew import join_lookup
 REGION_CELLS = 256
 REGION_GROWTH = 8
 
-# Directions in which a cell's outermost core points are sought.
+# The directions in which a cell's outermost core points are sought.
 CORNER_DIRECTIONS = ("_x + _y", "_x - _y", "-_x + _y", "-_x - _y")
 
 
@@ -42,19 +48,17 @@ def with_density_labels(
     lowest number among its core neighbours, and noise gets -1.
     """
     cell = [*keys, *CELL]
-    placed = with_cells(with_roles(points, keys, eps, min_samples, axes, id_col), eps, axes)
-    cores = placed.where("point_role = 'core'")
-    others = store(placed.where("point_role != 'core'")).frame
+    placed = with_neighborhoods(points, keys, eps, [min_samples], axes, id_col, trace_cells=True)
+    placed = placed.withColumn("is_core", F.col("_core_under") > 0)
+    cores, others = placed.where("is_core"), placed.where("NOT is_core")
+    labels = store(_label_cells(cores, keys, eps, id_col))
 
-    cores = join_lookup(cores, _label_cells(cores, keys, eps, id_col), cell, size_col="_size")
-    borders = others.where("point_role = 'border'")
-    others = others.join(_label_borders(borders, cores, keys, id_col), id_col, "left")
-    columns = [
-        *points.columns,
-        F.expr("point_role = 'core' AS is_core"),
-        F.expr("int(coalesce(_label, -1)) AS density_label"),
-    ]
-    return cores.select(columns).union(others.select(columns))
+    touched = step_around(others.where("_touched != 0").select(*cell, id_col, "_touched"))
+    touched = join_lookup(touched.where(f"_touched & {CELL_BIT} != 0"), labels, cell)
+    lowest = touched.groupBy(id_col).agg(F.expr("min(_label) AS _label"))
+    columns = [*points.columns, "is_core", F.expr("int(coalesce(_label, -1)) AS density_label")]
+    labelled_cores = join_lookup(cores, labels, cell, size_col="_size").select(columns)
+    return labelled_cores.union(others.join(lowest, id_col, "left").select(columns))
 
 
 def _label_cells(cores: DataFrame, keys: Sequence[str], eps: float, id_col: str) -> DataFrame:
@@ -62,121 +66,95 @@ def _label_cells(cores: DataFrame, keys: Sequence[str], eps: float, id_col: str)
     corners = ", ".join(
         f"struct(max_by(_x, {way}) AS x, max_by(_y, {way}) AS y)" for way in CORNER_DIRECTIONS
     )
-    cells = cores.groupBy(*keys, *CELL).agg(
+    cells = cores.groupBy(*keys, *CELL, "_dense").agg(
         F.min(id_col).cast("bigint").alias("_node"),
         F.expr("count(1) AS _size"),
-        F.expr("struct(min(_x) AS x0, max(_x) AS x1, min(_y) AS y0, max(_y) AS y1) AS _box"),
+        F.expr("bit_or(_touched) AS _touched"),
+        F.expr(f"{boxes.BOUNDING_BOX} AS _box"),
         F.expr(f"array({corners}) AS _corners"),
     )
-    stored = store(cells, extent=F.expr("max(greatest(abs(_cell_x), abs(_cell_y)))"))
-    cells, extent = stored.frame, stored.metrics["extent"] or 0
-    pairs = store(_nearby_pairs(cells, keys, eps)).frame
-
-    # Outermost points prove nearly all links. The other pairs matter only between two pieces.
-    links = pairs.where("_proven")
-    roots = _connect(cells, links, keys, extent)
-    doubtful = _with_roots(pairs.where("NOT _proven"), roots).where("_root_a != _root_b")
-    doubtful = store(doubtful.drop("_root_a", "_root_b"))
-    if doubtful.n_rows:
-        confirmed = store(_confirm(doubtful.frame, cores, keys, eps))
-        if confirmed.n_rows:
-            roots = _connect(cells, links.unionByName(confirmed.frame), keys, extent)
-
-    cells = cells.join(roots, "_node")
-    pieces = cells.where("_node = _root").select(*keys, "_root")
-    labels = with_position(pieces, keys, ["_root"], "_label")
-    return join_lookup(cells, labels, [*keys, "_root"]).select(*keys, *CELL, "_size", "_label")
+    cells = store(cells, extent=F.expr("zeroifnull(max(greatest(abs(_cell_x), abs(_cell_y))))"))
+    pairs = _nearby_pairs(cells.frame, keys, eps)
+    roots = _connect(cells, pairs, keys)
+    if roots.metrics["in_doubt"]:
+        confirmed = _confirm(store(_between_pieces(pairs, roots.frame)).frame, cores, keys, eps)
+        links = pairs.where("_linked").union(confirmed.select(pairs.columns))
+        roots = _connect(cells, store(links).frame, keys)
+
+    # A piece's own cell comes last among its cells, so those before it count the earlier pieces.
+    ends = roots.frame.selectExpr("*", "bigint(_node = _root) AS _pieces")
+    most_cells = (2 * cells.metrics["extent"] + 1) ** 2
+    numbered = with_totals_before(
+        ends, keys, ["_root", "_pieces", "_node"], ["_pieces"], max_key_rows=most_cells
+    )
+    return numbered.select(*keys, *CELL, "_size", F.col("_pieces_before").alias("_label"))
 
 
 def _nearby_pairs(cells: DataFrame, keys: Sequence[str], eps: float) -> DataFrame:
-    """Cells ``_a`` and ``_b`` whose boxes are within the radius; ``_proven`` if corners are too."""
-    details = "struct(_node AS node, _cell_x AS x, _cell_y AS y, _box AS box)"
-    onward = steps_array([step for step in NEARBY_STEPS if step > (0, 0)])
-    first = cells.selectExpr("*", f"{details} AS _a", f"inline({onward})").select(
-        *keys,
-        "_a",
-        F.expr("_corners AS _corners_a"),
-        F.expr("_cell_x + _step_x AS _cell_x"),
-        F.expr("_cell_y + _step_y AS _cell_y"),
-    )
-    second = cells.select(*keys, *CELL, "_corners", F.expr(f"{details} AS _b"))
-    distance = "sqrt((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y))"
-    proven = f"exists(_corners_a, p -> exists(_corners, q -> {distance} <= {eps}D))"
+    """The cells ``_a`` and ``_b`` that are ``_linked``, and those that may yet turn out to be."""
+    details = F.struct(*cells.drop(*keys).columns, F.expr(CELL_BIT).alias("_bit"))
+    onward = [step for step in NEARBY_STEPS if step > (0, 0)]
+    first = step_around(cells.select(*keys, *CELL, details.alias("_a")), steps=onward)
+    second = cells.select(*keys, *CELL, details.alias("_b"))
+
+    traced = "_a._touched & _b._bit != 0 OR _b._touched & _a._bit != 0"
+    possible = f"_a._dense AND _b._dense AND {boxes.gap_between('_a._box', '_b._box')} <= {eps}D"
+    close = f"{boxes.planar_length('p.x - q.x', 'p.y - q.y')} <= {eps}D"
+    proven = f"exists(_a._corners, p -> exists(_b._corners, q -> {close}))"
+    ends = (F.expr(f"struct({e}._node, {e}._cell_x, {e}._cell_y, {e}._box) AS {e}") for e in ("_a", "_b"))
     return (
         first.join(second, [*keys, *CELL])
-        .where(_boxes_within("_a.box", "_b.box", eps))
-        .select(*keys, "_a", "_b", F.expr(proven).alias("_proven"))
+        .where(f"{traced} OR {possible}")
+        .select(*keys, F.expr(f"{traced} OR {proven} AS _linked"), *ends)
     )
 
 
-def _confirm(pairs: DataFrame, cores: DataFrame, keys: Sequence[str], eps: float) -> DataFrame:
-    """The pairs of cells that are linked, by a nearest-neighbour search from one to the other."""
-    pair = ["_node_a", "_node_b"]
-    pairs = pairs.selectExpr("*", "_a.node AS _node_a", "_b.node AS _node_b")
-    ends = (
-        "inline(array("
-        "struct(_a.x AS _cell_x, _a.y AS _cell_y, _b.box AS _facing, true AS _asks), "
-        "struct(_b.x AS _cell_x, _b.y AS _cell_y, _a.box AS _facing, false AS _asks)))"
-    )
-    facing = store(
-        join_lookup(cores, pairs.select(*keys, *pair, F.expr(ends)), [*keys, *CELL])
-        .withColumn("_spot", F.expr("struct(_x AS x0, _x AS x1, _y AS y0, _y AS y1)"))
-        .where(_boxes_within("_spot", "_facing", eps))
-        .select(*pair, "_asks", "_x", "_y")
-        .distinct()
-    ).frame
-    nearest = search_nearest(store(facing.where("_asks")), facing.where("NOT _asks"), pair, eps)
-    linked = nearest.where("_distance IS NOT NULL").select(pair).distinct()
-    return pairs.join(linked, pair).drop(*pair)
-
+def _connect(cells: Stored, pairs: DataFrame, keys: Sequence[str]) -> Stored:
+    """Give each cell its ``_root``, the lowest ``_node`` that links lead to.
 
-def _connect(cells: DataFrame, links: DataFrame, keys: Sequence[str], extent: int) -> DataFrame:
-    """For the ``_node`` of each cell, the lowest node that links lead to: its ``_root``."""
+    The metric ``in_doubt`` tells whether any of the other pairs joins two different pieces.
+    """
 
-    def contract(region: pa.Table) -> pa.Table:
-        old, new = lowest_connected(region["_root_a"].to_numpy(), region["_root_b"].to_numpy())
-        return pa.table({"_root": old, "_lower": new})
+    def contract(bundle: pa.Table) -> pa.Table:
+        nodes, ends = np.unique(to_matrix(bundle, ["_root_a", "_root_b"]), return_inverse=True)
+        lowest = lowest_connected(len(nodes), ends[bundle["_linked"].to_numpy()])
+        in_doubt = np.full(len(nodes), (lowest[ends[:, 0]] != lowest[ends[:, 1]]).any())
+        return pa.table({"_root": nodes, "_lower": nodes[lowest], "_in_doubt": in_doubt})
 
-    roots = cells.selectExpr("_node", "_node AS _root")
-    open_links = links.selectExpr("*", "_a.node AS _root_a", "_b.node AS _root_b")
-    side = REGION_CELLS
+    roots = cells.frame.select(*keys, *CELL, "_size", "_node", F.col("_node").alias("_root"))
+    open_pairs = pairs.selectExpr("*", "_a._node AS _root_a", "_b._node AS _root_b")
+    side, added = REGION_CELLS, "_root bigint, _lower bigint, _in_doubt boolean"
     while True:
-        inner = open_links.where(
-            f"_a.x DIV {side} = _b.x DIV {side} AND _a.y DIV {side} = _b.y DIV {side}"
-        ).selectExpr("*", f"_a.x DIV {side} AS _region_x", f"_a.y DIV {side} AS _region_y")
-        region = [*keys, "_region_x", "_region_y"]
-        inner = inner.select(*region, "_root_a", "_root_b")
-        lowered = inner.groupBy(region).applyInArrow(contract, "_root bigint, _lower bigint")
-        roots = roots.join(lowered, "_root", "left")
-        roots = store(roots.selectExpr("_node", "coalesce(_lower, _root) AS _root")).frame
-        if side > extent:
-            return roots
-        open_links = _with_roots(links, roots).where("_root_a != _root_b")
-        side *= REGION_GROWTH
-
-
-def _with_roots(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+        regions = (f"array(_{end}._cell_x DIV {side}, _{end}._cell_y DIV {side}) AS _region_{end}" for end in "ab")
+        inner = open_pairs.selectExpr("*", *regions).where("_region_a = _region_b")
+        inner = inner.select(*keys, "_region_a", "_root_a", "_root_b", "_linked")
+        lowered = map_bundles(inner, [*keys, "_region_a"], contract, [], added)
+        roots = roots.join(lowered, "_root", "left").withColumn("_root", F.nvl("_lower", "_root"))
+        stored = store(roots.drop("_lower"), in_doubt=F.bool_or("_in_doubt"))
+        if side > cells.metrics["extent"]:
+            return stored
+        roots = stored.frame.drop("_in_doubt")
+        open_pairs, side = _between_pieces(pairs, roots), side * REGION_GROWTH
+
+
+def _between_pieces(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose cells have different roots, with those as ``_root_a`` and ``_root_b``."""
     for end in "ab":
-        named = roots.withColumnRenamed("_root", f"_root_{end}")
-        pairs = pairs.withColumn("_node", F.col(f"_{end}.node")).join(named, "_node").drop("_node")
-    return pairs
+        named = roots.selectExpr("_node", f"_root AS _root_{end}")
+        pairs = pairs.selectExpr("*", f"_{end}._node").join(named, "_node").drop("_node")
+    return pairs.where("_root_a != _root_b")
 
 
-def _label_borders(
-    borders: DataFrame, cores: DataFrame, keys: Sequence[str], id_col: str
-) -> DataFrame:
-    """The lowest ``_label`` among each border point's core neighbours."""
-    nearby_cells = borders.select(*keys, *CELL).distinct()
-    nearby_cells = nearby_cells.selectExpr("*", f"inline({steps_array(NEARBY_STEPS)})").select(
-        *keys, F.expr("_cell_x + _step_x AS _cell_x"), F.expr("_cell_y + _step_y AS _cell_y")
-    )
-    site = [*keys, "_x", "_y", "_eps"]
-    nearby = join_lookup(cores, nearby_cells.distinct(), [*keys, *CELL], "left_semi")
-    nearby = store(nearby.select(*site, "_label").distinct())
-    pairs = join_within_radius(borders.select(*site, id_col), nearby.frame, keys, nearby.n_rows)
-    return pairs.groupBy(id_col).agg(F.expr("min(_label) AS _label"))
+def _confirm(pairs: DataFrame, cores: DataFrame, keys: Sequence[str], eps: float) -> DataFrame:
+    """The pairs of cells that a nearest-neighbour search from one to the other finds linked."""
+    pair = ["_node_a", "_node_b"]
+    pairs = pairs.selectExpr("*", "_a._node AS _node_a", "_b._node AS _node_b")
 
+    def facing(own: str, other: str) -> Stored:
+        sides = pairs.select(*keys, *pair, f"{own}._cell_x", f"{own}._cell_y", f"{other}._box")
+        near = join_lookup(cores, sides, [*keys, *CELL]).where(f"{boxes.least_distance('_box')} <= _eps")
+        return store(near.select(*pair, "_x", "_y").distinct())
 
-def _boxes_within(a: str, b: str, eps: float) -> str:
-    gap_x, gap_y = (f"greatest({a}.{v}0 - {b}.{v}1, {b}.{v}0 - {a}.{v}1, 0)" for v in "xy")
-    return f"sqrt({gap_x} * {gap_x} + {gap_y} * {gap_y}) <= {eps}D"
+    nearest = search_nearest(facing("_a", "_b"), facing("_b", "_a"), pair, eps)
+    linked = nearest.where("_distance IS NOT NULL").select(pair).distinct()
+    return pairs.join(linked, pair).withColumn("_linked", F.lit(True))

@@ -1,26 +1,29 @@
 """Clustering many data sets at once, each with its own k-means centres and its own merges.
 
-There may be too many data sets to collect their centres, so these stay in a table and meet the
-points in a co-group. A large data set is salted over several tasks.
+There may be too many data sets to collect their centres, so these stay in a table and are
+shuffled to the points. A large data set is salted over several tasks.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outskirts.defaults import FINE_K, N_CLUSTERS, POINT_ID, SCALED_AXES, SEED
 from outskirts.functions.numeric import squared_length
-from outskirts.kernels.arrays import from_rows, ragged_rows, to_matrix
+from outskirts.kernels.arrays import from_rows, ragged_rows, rows_by_key, to_matrix
 from outskirts.kernels.centers import nearest_center, starting_centers
 from outskirts.kernels.linkage import surviving_indexes
 from outskirts.operators import kmeans
 from outskirts.plans import limits
+from outskirts.plans.bundles import map_bundles
 from outskirts.plans.scratch import store
-from outskirts.plans.skew import Shards, join_lookup
+from outskirts.plans.skew import Shards, join_lookup, spread
 
 
 def with_clusters_per_key(
@@ -34,22 +37,12 @@ def with_clusters_per_key(
     id_col: str = POINT_ID,
 ) -> DataFrame:
     """Add ``micro_cluster``, its ``center`` and ``cluster_id``, all within the row's own key."""
-    shards = Shards(points, keys, limits.task_rows(points))
-
-    def join_nearest(rows: DataFrame, centers: DataFrame) -> DataFrame:
-        added = centers.drop(*keys).schema
-
-        def pick(members: pa.Table, candidates: pa.Table) -> list[pa.Array]:
-            candidates = candidates.sort_by("micro_cluster")
-            nearest, _ = nearest_center(to_matrix(members, cols), from_rows(candidates["center"]))
-            return candidates.select(added.names).take(nearest).columns
-
-        return shards.extend(rows, [id_col], centers, pick, added)
-
+    shards = Shards(points, keys, limits.tile_rows(points))
+    points = shards.deal(points, by=[id_col])
     centers = _starting_centers(points, keys, cols, k, seed)
     moving, fitted = points, []
     for step in range(1, kmeans.MAX_STEPS + 1):
-        members = join_nearest(moving, centers)
+        members = _join_nearest(moving, shards.copy(centers), keys, cols)
         summary = store(_summarize(members, keys, cols, tolerance), done=F.bool_and("_settled"))
         if summary.n_rows == 0 or summary.metrics["done"] or step == kmeans.MAX_STEPS:
             fitted.append(summary.frame)
@@ -59,7 +52,8 @@ def with_clusters_per_key(
         centers = unsettled.select(*keys, "micro_cluster", F.col("mean").alias("center"))
         moving = join_lookup(points, unsettled.select(*keys).distinct(), keys, "left_semi")
 
-    return join_nearest(points, _merge_each(reduce(DataFrame.union, fitted), keys, n_clusters))
+    mapping = _merge_each(reduce(DataFrame.union, fitted), keys, n_clusters)
+    return _join_nearest(points, shards.copy(mapping), keys, cols).drop("_shard")
 
 
 def _starting_centers(
@@ -78,7 +72,30 @@ def _starting_centers(
     sample = kmeans.seeding_sample(sized, keys, cols, F.col("_n_distinct"), k, seed)
     added = StructType.fromDDL("micro_cluster int, center array<double>")
     schema = StructType([*points.select(*keys).schema, *added])
-    return sample.groupBy(*keys).applyInArrow(choose, schema)
+    return spread(sample, keys).groupBy(*keys).applyInArrow(choose, schema)
+
+
+def _join_nearest(
+    points: DataFrame, centers: DataFrame, keys: Sequence[str], cols: Sequence[str]
+) -> DataFrame:
+    """Add to each point the columns of the nearest centre in its shard."""
+    shard, own = [*keys, "_shard"], points.columns
+    added = centers.drop(*shard).columns
+
+    def join(bundle: pa.Table) -> pa.Table:
+        is_center = bundle["center"].is_valid()
+        candidates = bundle.filter(is_center).sort_by("micro_cluster")
+        members = bundle.filter(pc.invert(is_center))
+        places, positions = from_rows(candidates["center"]), to_matrix(members, cols)
+        nearest = np.empty(len(members), dtype=np.intp)
+        for rows in rows_by_key(pa.concat_tables([candidates, members]), shard):
+            offered, asking = rows[rows < len(places)], rows[rows >= len(places)] - len(places)
+            nearest[asking] = offered[nearest_center(positions[asking], places[offered])[0]]
+        columns = [*members.select(own).columns, *candidates.select(added).take(nearest).columns]
+        return pa.table(columns, [*own, *added])
+
+    together = points.unionByName(centers, allowMissingColumns=True)
+    return map_bundles(together, shard, join, together.columns)
 
 
 def _summarize(

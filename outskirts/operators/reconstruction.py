@@ -12,12 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.defaults import ERROR_QUANTILE, SCALED_AXES
 from outskirts.functions.aggregates import has_spread, mean
-from outskirts.functions.numeric import squared_length, total
 from outskirts.kernels.arrays import from_rows, ragged_rows
 from outskirts.operators.percentiles import exact_percentile
 from outskirts.plans.scratch import Stored, as_stored, store
@@ -27,6 +26,8 @@ from outskirts.plans.skew import join_lookup
 ERROR_FLOOR = 1e-24
 DIRECTION_FLOOR = 1e-12
 
+MODEL_PARTS = ("mean", "encoder", "decoder", "anchor")
+
 
 def fit_principal_axes(
     points: DataFrame, keys: Sequence[str], cols: Sequence[str] = SCALED_AXES
@@ -48,7 +49,7 @@ def fit_principal_axes(
     )
     fitted = _with_planar_axis(fitted) if len(cols) == 2 else _with_axis(fitted, len(cols))
     return fitted.selectExpr("*", "_axis AS encoder", "_axis AS decoder", "mean AS anchor").select(
-        *keys, "n_points", "mean", "encoder", "decoder", "anchor"
+        *keys, "n_points", *MODEL_PARTS
     )
 
 
@@ -63,21 +64,22 @@ def with_errors(
 
     Both are null for a cluster without a model. ``carry`` names further model columns to add.
     """
-    parts = [f"{name} AS _{name}" for name in ("mean", "encoder", "decoder", "anchor")]
+    indexes = range(len(cols))
+    parts = [f"{name}[{i}] AS _{name}_{i}" for name in MODEL_PARTS for i in indexes]
     joined = join_lookup(points, models, keys, "left", select=[*parts, *carry], size_col="n_points")
-    features = list(enumerate(map(F.col, cols)))
-    code = total((value - F.expr(f"_mean[{i}]")) * F.expr(f"_encoder[{i}]") for i, value in features)
-    rebuilt = [F.expr(f"_anchor[{i}] + _decoder[{i}] * _code") for i, _ in features]
-    misses = [
-        value - F.expr(f"_anchor[{i}]") - F.expr(f"_decoder[{i}] * _code") for i, value in features
-    ]
+    code = " + ".join(f"(_value_{i} - _mean_{i}) * _encoder_{i}" for i in indexes)
+    squares = " + ".join(f"pow(_value_{i} - _anchor_{i} - _decoder_{i} * _code, 2)" for i in indexes)
+    rebuilt = ", ".join(f"_anchor_{i} + _decoder_{i} * _code" for i in indexes)
+    # A filter is not pushed through a generator. Otherwise it would repeat the code in every term,
+    # and grow into a method that is too large for the JVM to compile.
     return (
-        joined.withColumn("_code", code)
-        .withColumn("_error", squared_length(misses) / len(cols))
+        joined.withColumns({f"_value_{i}": F.col(col) for i, col in enumerate(cols)})
+        .selectExpr("*", f"{code} AS _code")
+        .selectExpr("*", f"explode(array(({squares}) / {len(cols)})) AS _error")
         .select(
             *points.columns,
             *carry,
-            F.when(F.col("_code").isNotNull(), F.array(*rebuilt)).alias("rebuilt"),
+            F.expr(f"if(_code IS NULL, NULL, array({rebuilt})) AS rebuilt"),
             F.expr(f"if(_error < {ERROR_FLOOR}, 0D, _error) AS recon_error"),
         )
     )

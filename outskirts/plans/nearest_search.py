@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from outskirts.kernels.arrays import ragged_rows, to_matrix
+from outskirts.functions import boxes
+from outskirts.kernels.arrays import ragged_rows, rows_by_key, to_matrix
 from outskirts.kernels.neighbors import nearest_distances
 from outskirts.plans import limits
+from outskirts.plans.bundles import map_bundles
 from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import Shards, join_lookup
 from outskirts.plans.tiling import Tiling
@@ -28,16 +29,19 @@ POSITION = ("_x", "_y")
 
 def search_among(sites: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """For distinct positions holding ``_weight`` points each: the radius that takes in k points."""
+    tiling = Tiling.fit(sites, keys)
+    tile_keys = tiling.tile_keys
 
-    def search(tile: pa.Table) -> pa.Table:
-        positions = to_matrix(tile, POSITION)
-        found = nearest_distances(positions, positions, tile["_weight"].to_numpy(), k)
-        return tile.append_column("_reach", pa.array(found[:, -1]))
+    def search(bundle: pa.Table) -> pa.Table:
+        positions, weights = to_matrix(bundle, POSITION), bundle["_weight"].to_numpy()
+        reach = np.empty(len(positions))
+        for rows in rows_by_key(bundle, tile_keys):
+            tile = positions[rows]
+            reach[rows] = nearest_distances(tile, tile, weights[rows], k)[:, -1]
+        return bundle.append_column("_reach", pa.array(reach))
 
-    tiling = Tiling.fit(sites, keys)
     sites = tiling.with_home_tile(sites)
-    schema = StructType([*sites.schema, StructField("_reach", DoubleType())])
-    bounded = sites.groupBy(*keys, "_tile").applyInArrow(search, schema)
+    bounded = map_bundles(sites, tile_keys, search, sites.columns, "_reach double")
     if tiling.levels:
         bounded = store(bounded).frame
         bounded = _search_across_tiles(bounded, bounded, tiling, k)
@@ -45,20 +49,18 @@ def search_among(sites: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
 
 
 def search_nearest(
-    probes: Stored,
-    targets: DataFrame,
-    keys: Sequence[str],
-    within: float = math.inf,
+    probes: Stored, targets: Stored, keys: Sequence[str], within: float = math.inf
 ) -> DataFrame:
     """For distinct probe rows: the distance to the nearest target, if it is at most ``within``."""
-    tiling = Tiling.fit(targets, keys)
-    sites = targets.select(*keys, *POSITION).distinct().withColumn("_weight", F.lit(1))
+    tiling = Tiling.fit(targets.frame, keys)
+    sites = targets.frame.select(*keys, *POSITION).distinct().withColumn("_weight", F.lit(1))
     sites = tiling.with_home_tile(sites)
     if tiling.levels:
         sites = store(sites).frame
-    found = _search_tiles(tiling.with_home_tile(probes.frame), probes.n_rows, sites, keys, 1)
     beyond = math.nextafter(within, math.inf)
-    bounded = found.withColumn("_reach", F.least(F.get("_found", 0), F.lit(beyond))).drop("_found")
+    placed = tiling.with_home_tile(probes.frame).withColumn("_reach", F.lit(beyond))
+    found = _search_tiles(placed, probes.n_rows, sites, keys, 1)
+    bounded = found.withColumn("_reach", F.least("_reach", F.get("_found", 0))).drop("_found")
     if tiling.levels:
         bounded = _search_across_tiles(store(bounded).frame, sites, tiling, 1)
     return _with_distance(bounded, beyond)
@@ -66,22 +68,18 @@ def search_nearest(
 
 def _search_across_tiles(probes: DataFrame, sites: DataFrame, tiling: Tiling, k: int) -> DataFrame:
     """Lower ``_reach``, an upper bound on the k-th distance, to its true value."""
-    probes = probes.drop("_tile")
-    tile_keys = [*tiling.keys, "_tile"]
-    boxes = sites.groupBy(*tile_keys).agg(
-        F.expr("struct(min(_x) AS x0, max(_x) AS x1, min(_y) AS y0, max(_y) AS y1) AS _box"),
-        F.expr("count(1) AS _size"),
-    )
-    gap = "hypot(greatest(_box.x0 - _x, _x - _box.x1, 0), greatest(_box.y0 - _y, _y - _box.y1, 0))"
+    probes, tile_keys = probes.drop("_tile"), tiling.tile_keys
+    tile_boxes = sites.groupBy(tile_keys).agg(F.expr(f"{boxes.BOUNDING_BOX} AS _box"))
     copies = tiling.with_tiles_in_reach(probes).where("_crosses")
     visits = store(
-        join_lookup(copies, boxes, tile_keys, select=["_box"])
-        .where(f"{gap} <= _reach * 1.000001D")
+        join_lookup(copies, tile_boxes, tile_keys)
+        .where(f"{boxes.least_distance('_box')} <= _reach")
         .select(*tile_keys, *POSITION, "_reach")
         .distinct()
     )
+    visited = join_lookup(sites, visits.frame.select(tile_keys).distinct(), tile_keys, "left_semi")
     closer = (
-        _search_tiles(visits.frame, visits.n_rows, sites, tiling.keys, k)
+        _search_tiles(visits.frame, visits.n_rows, visited, tiling.keys, k)
         .groupBy(*tiling.keys, *POSITION)
         .agg(F.expr(f"get(sort_array(flatten(collect_list(_found))), {k - 1}) AS _closer"))
     )
@@ -96,21 +94,26 @@ def _search_tiles(
     probes: DataFrame, n_probes: int, sites: DataFrame, keys: Sequence[str], k: int
 ) -> DataFrame:
     """Add ``_found``: the k smallest distances in the probe's ``_tile``, up to any ``_reach``."""
+    tile_keys, shard = [*keys, "_tile"], [*keys, "_tile", "_shard"]
+
+    def search(bundle: pa.Table) -> pa.Table:
+        positions, weights = to_matrix(bundle, POSITION), bundle["_weight"].to_numpy()
+        asks = weights == 0
+        found, slots = np.empty((asks.sum(), k)), np.cumsum(asks) - 1
+        for rows in rows_by_key(bundle, shard):
+            visitors, tile = rows[asks[rows]], rows[~asks[rows]]
+            found[slots[visitors]] = nearest_distances(
+                positions[visitors], positions[tile], weights[tile], k
+            )
+        answered = bundle.filter(asks)
+        useful = np.isfinite(found) & (found <= to_matrix(answered, ["_reach"]))
+        return answered.append_column("_found", ragged_rows(found, useful))
 
-    def search(visitors: pa.Table, tile: pa.Table) -> list[pa.Array]:
-        found = nearest_distances(
-            to_matrix(visitors, POSITION), to_matrix(tile, POSITION), tile["_weight"].to_numpy(), k
-        )
-        useful = np.isfinite(found)
-        if "_reach" in visitors.column_names:
-            useful &= found <= to_matrix(visitors, ["_reach"])
-        return [ragged_rows(found, useful)]
-
-    tile_keys = [*keys, "_tile"]
     shards = Shards(probes, tile_keys, limits.tile_rows(probes), n_probes)
-    sites = sites.select(*tile_keys, *POSITION, "_weight")
-    added = StructType([StructField("_found", ArrayType(DoubleType()))])
-    return shards.extend(probes, probes.columns, sites, search, added)
+    dealt = shards.deal(probes, by=probes.columns).withColumn("_weight", F.lit(0))
+    copied = shards.copy(sites.select(*tile_keys, *POSITION, "_weight"))
+    together = dealt.unionByName(copied, allowMissingColumns=True)
+    return map_bundles(together, shard, search, probes.columns, "_found array<double>")
 
 
 def _with_distance(probes: DataFrame, beyond: float) -> DataFrame:

@@ -1,7 +1,7 @@
 """Cutting the plane of each large key into rectangles that hold a bounded number of positions."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,13 @@ from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
 
 # A tile is cut into this many slabs at most, each aimed at this share of a full tile.
-MAX_SLABS = 24
-TARGET_FILL = 0.75
-# Cuts are placed on a hash sample in which a full tile has about this many positions.
+MAX_SLABS = 16
+TARGET_FILL = 0.7
+# Cuts are chosen among this many quantiles of a hash sample, of which a full tile holds so many.
+N_QUANTILES = 128
 SAMPLED_PER_TILE = 256
 
-# A position as (coordinate that is cut, other coordinate). The second breaks ties in the first,
-# so that even points on one line can be parted.
-PLACE = "named_struct('along', if(_cut_x, _x, _y), 'across', if(_cut_x, _y, _x))"
+CUTS = tuple(f"_cut_{index}" for index in range(1, MAX_SLABS))
 
 
 @dataclass(frozen=True)
@@ -27,37 +26,40 @@ class Tiling:
 
     Each level is a table of the tiles that were still too full, with the places at which they
     are cut along their longer side. A key that fits into one tile appears in no level.
+    ``n_positions`` estimates the distinct positions of all keys together.
     """
 
     keys: tuple[str, ...]
-    levels: tuple[Stored, ...]
+    n_positions: int
+    levels: tuple[Stored, ...] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str]) -> "Tiling":
         """Cut until no tile holds more distinct positions than the session's tile size."""
-        tile_keys = [*keys, "_tile"]
         capacity = limits.tile_rows(rows)
         stride = max(1, capacity // SAMPLED_PER_TILE)
-        sample = rows.where(f"pmod(xxhash64(_x, _y, 'tile'), {stride}) = 0")
-        sample = sample.select(*keys, "_x", "_y").distinct().selectExpr("*", "0L AS _tile")
-        levels = []
-        while True:
-            tiles = sample.groupBy(*tile_keys).agg(
-                F.expr(f"count(1) * {stride} AS _size"),
-                F.expr("var_pop(_x) >= var_pop(_y) AS _cut_x"),
-            )
-            overfull = store(tiles.where(f"_size > {capacity}"))
-            if overfull.n_rows == 0:
-                return cls(tuple(keys), tuple(levels))
-            sample = store(join_lookup(sample, overfull, tile_keys, size_col="_size")).frame
-            levels.append(store(_place_cuts(sample, tile_keys, capacity, len(levels))))
-            sample = _enter_slab(sample.drop("_size", "_cut_x"), levels[-1], tile_keys)
+        drawn = rows.where(f"pmod(xxhash64(_x, _y, 'tile'), {stride}) = 0")
+        sample = store(drawn.select(*keys, "_x", "_y").distinct())
+        tiling = cls(tuple(keys), sample.n_rows * stride)
+        while tiling.n_positions > capacity:
+            placed = tiling.with_home_tile(sample.frame)
+            level = store(_cut_overfull(placed, tiling.tile_keys, stride, capacity))
+            if level.n_rows == 0:
+                break
+            tiling = replace(tiling, levels=(*tiling.levels, level))
+        return tiling
+
+    @property
+    def tile_keys(self) -> list[str]:
+        """The columns that name a tile."""
+        return [*self.keys, "_tile"]
 
     def with_home_tile(self, rows: DataFrame) -> DataFrame:
         """Add ``_tile``, the one tile that contains the row's position."""
         rows = rows.selectExpr("*", "0L AS _tile")
+        tile = F.expr(f"_tile * {MAX_SLABS} + {_slab_of('_along')}")
         for level in self.levels:
-            rows = _enter_slab(rows, level, [*self.keys, "_tile"])
+            rows = self._with_cuts(rows, level).withColumn("_tile", tile).select(rows.columns)
         return rows
 
     def with_tiles_in_reach(self, rows: DataFrame) -> DataFrame:
@@ -65,54 +67,58 @@ class Tiling:
 
         ``_crosses`` is true in all copies of a row that reaches more than one tile.
         """
-        along, reach = "if(_cut_x, _x, _y)", "_reach * 1.000001D"
-        slab_range = {
-            "_first": F.expr(_count_cuts(f"cut.along < {along} - {reach}")),
-            "_last": F.expr(_count_cuts(f"cut.along <= {along} + {reach}")),
-        }
+        rows = rows.selectExpr("*", "0L AS _tile", "false AS _crosses")
+        margin = "_reach * 1.000001D"
         descent = {
             "_tile": F.expr(f"_tile * {MAX_SLABS} + _slab"),
-            "_crosses": F.expr("_crosses OR _first < _last"),
+            "_crosses": F.expr("_crosses OR _slab > _first OR _slab < _last"),
         }
-        rows = rows.selectExpr("*", "0L AS _tile", "false AS _crosses")
         for level in self.levels:
             rows = (
-                _with_cuts(rows, level, [*self.keys, "_tile"])
-                .withColumns(slab_range)
+                self._with_cuts(rows, level)
+                .selectExpr("*", f"_along - {margin} AS _from", f"_along + {margin} AS _to")
+                .selectExpr("*", f"{_slab_of('_from')} AS _first", f"{_slab_of('_to')} AS _last")
                 .selectExpr("*", "explode(sequence(_first, _last)) AS _slab")
                 .withColumns(descent)
-                .select(*rows.columns)
+                .select(rows.columns)
             )
         return rows
 
+    def _with_cuts(self, rows: DataFrame, level: Stored) -> DataFrame:
+        joined = join_lookup(
+            rows, level, self.tile_keys, "left", select=["_cuts_x", *CUTS], size_col="_size"
+        )
+        return joined.selectExpr("*", "if(_cuts_x, _x, _y) AS _along")
 
-def _place_cuts(sample: DataFrame, tile_keys: list[str], capacity: int, depth: int) -> DataFrame:
-    """Equal-count cuts for each tile, from a second sample whose size does not grow with it."""
-    needed = f"ceil(_size / {capacity * TARGET_FILL}D)"
-    n_slabs = f"if({needed} <= {MAX_SLABS}, {needed}, least({MAX_SLABS}, ceil(sqrt({needed}))))"
-    cuts = "transform(sequence(1, _n_slabs - 1), i -> _places[int(i * size(_places) DIV _n_slabs)])"
-    return (
-        sample.where(f"pmod(xxhash64(_x, _y, {depth}), _size) < {MAX_SLABS * capacity}")
-        .groupBy(*tile_keys, "_size", "_cut_x")
-        .agg(F.expr(f"sort_array(collect_list({PLACE})) AS _places"))
-        .withColumn("_n_slabs", F.expr(n_slabs))
-        .select(*tile_keys, "_size", "_cut_x", F.expr(cuts).alias("_cuts"))
-    )
 
+def _cut_overfull(sample: DataFrame, tile_keys: list[str], stride: int, capacity: int) -> DataFrame:
+    """The axis and the ascending cuts of each tile that is too full; unneeded cuts are null.
 
-def _enter_slab(rows: DataFrame, level: Stored, tile_keys: list[str]) -> DataFrame:
-    slab = _count_cuts("cut <= _place")
+    Cuts are distinct values above the lowest, so even a tile full of ties is always divided.
+    """
+    shares = [(index + 0.5) / N_QUANTILES for index in range(N_QUANTILES)]
+    listed = ", ".join(f"{share}D" for share in shares)
+    needed = f"ceil(_size / {capacity * TARGET_FILL}D)"
+    n_slabs = f"if({needed} <= {MAX_SLABS}, {needed}, least({MAX_SLABS}, ceil(sqrt({needed}))))"
+    cuts = "transform(sequence(1, _n - 1), i -> _values[int(greatest(1, i * size(_values) DIV _n))])"
     return (
-        _with_cuts(rows, level, tile_keys)
-        .withColumn("_place", F.expr(PLACE))
-        .withColumn("_tile", F.expr(f"_tile * {MAX_SLABS} + {slab}"))
-        .select(*rows.columns)
+        sample.groupBy(tile_keys)
+        .agg(
+            F.expr(f"count(1) * {stride} AS _size"),
+            *(F.expr(f"percentile_approx(_{a}, array({listed}), 1000) AS _{a}s") for a in "xy"),
+        )
+        .where(f"_size > {capacity}")
+        .selectExpr("*", "array_max(_xs) - _xs[0] >= array_max(_ys) - _ys[0] AS _cuts_x")
+        .selectExpr("*", "array_distinct(if(_cuts_x, _xs, _ys)) AS _values", f"{n_slabs} AS _n")
+        .selectExpr("*", f"{cuts} AS _cuts")
+        .select(
+            *tile_keys,
+            "_size",
+            "_cuts_x",
+            *(F.expr(f"get(_cuts, {index}) AS {name}") for index, name in enumerate(CUTS)),
+        )
     )
 
 
-def _with_cuts(rows: DataFrame, level: Stored, tile_keys: list[str]) -> DataFrame:
-    return join_lookup(rows, level, tile_keys, "left", select=["_cut_x", "_cuts"], size_col="_size")
-
-
-def _count_cuts(condition: str) -> str:
-    return f"if(_cuts IS NULL, 0, size(filter(_cuts, cut -> {condition})))"
+def _slab_of(value: str) -> str:
+    return "(" + " + ".join(f"if({cut} <= {value}, 1, 0)" for cut in CUTS) + ")"
