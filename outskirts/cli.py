@@ -90,6 +90,6 @@ def _print_report(report: DataFrame) -> None:
     for row in report.orderBy("group_no", "x", "y").toLocalIterator():
         if row.group_no != heading:
             heading = row.group_no
-            print(f"Cluster {row.group_no}: {row.n_outliers or 'no'} outliers")
+            print(f"Cluster {row.group_no}, outliers: {row.n_outliers}")
         if row.n_outliers:
             print(row.x, row.y, sep=",")

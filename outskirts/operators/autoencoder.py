@@ -17,19 +17,24 @@ from outskirts import defaults
 from outskirts.defaults import POINT_ID, SCALED_AXES
 from outskirts.kernels.arrays import from_rows, ragged_rows
 from outskirts.kernels.networks import Architecture, train
-from outskirts.plans import limits
+from outskirts.operators.reconstruction import MODEL_PARTS
 from outskirts.plans.scratch import store
 from outskirts.plans.skew import join_lookup, spread
 
 
 @dataclass(frozen=True)
 class Training:
-    """The layers of the network and how it is trained. The same seed gives the same networks."""
+    """The layers of the network and how it is trained. The same seed gives the same networks.
+
+    ``shard_rows`` belongs here, and not among the session's limits, because it affects results:
+    a split cluster makes only as many steps in a row as one of its shards has batches.
+    """
 
     widths: tuple[int, ...] = defaults.LAYER_WIDTHS
     epochs: int = defaults.EPOCHS
     batch_size: int = defaults.BATCH_SIZE
     learning_rate: float = defaults.LEARNING_RATE
+    shard_rows: int = 50_000
     epochs_between_averages: int = 5
     seed: int = defaults.SEED
 
@@ -46,7 +51,7 @@ def train_autoencoders(
         raise ValueError("The layers must narrow to width 1 and end as wide as the input.")
     sizes = points.groupBy(*keys).agg(
         F.expr("count(1) AS n_points"),
-        F.expr(f"ceil(count(1) / {limits.tile_rows(points)}) AS _n_shards"),
+        F.expr(f"ceil(count(1) / {training.shard_rows}) AS _n_shards"),
     )
     sizes = store(sizes, most_shards=F.max("_n_shards"))
     dealt = join_lookup(points.select(id_col, *keys, *cols), sizes, keys, size_col="n_points")
@@ -122,12 +127,11 @@ def _train_shards(
 
 
 def _as_models(networks: DataFrame, keys: Sequence[str], architecture: Architecture) -> DataFrame:
-    names = ("mean", "encoder", "decoder", "anchor")
-
-    @F.arrow_udf(", ".join(f"{name} array<double>" for name in names))
+    @F.arrow_udf(", ".join(f"{name} array<double>" for name in MODEL_PARTS))
     def collapse(flat: pa.Array) -> pa.Array:
-        parts = architecture.collapse(from_rows(flat).reshape(-1, *architecture.shape))
-        origins = np.zeros_like(parts[0])
-        return pa.StructArray.from_arrays([ragged_rows(part) for part in (origins, *parts)], names)
+        stacked = from_rows(flat).reshape(-1, *architecture.shape)
+        encoders, decoders, anchors = architecture.collapse(stacked)
+        parts = (np.zeros_like(anchors), encoders, decoders, anchors)
+        return pa.StructArray.from_arrays([ragged_rows(part) for part in parts], MODEL_PARTS)
 
     return networks.withColumn("_model", collapse("_network")).select(*keys, "n_points", "_model.*")

@@ -58,8 +58,10 @@ def unpack_files(lines: DataFrame, folder: str, *, header: bool) -> UnpackedFile
     # A row must stay one line. And a header must be visible, or readers take the next line for it.
     one_line = F.expr(r"replace(replace(line_text, '\r', '\uFFFD'), '\n', '\uFFFD')")
     text = F.when(is_header & one_line.rlike(INVISIBLE_LINE), ",").otherwise(one_line)
+    # The id is taken from the stored side: were it a constant, Spark would drop the sort by line.
     (
-        join_lookup(lines, files, ["file_id"], size_col="n_lines")
+        join_lookup(lines, files.withColumn("id", F.col("file_id")), ["file_id"], size_col="n_lines")
+        .withColumn("file_id", F.col("id"))
         .select("file_id", "line_id", text.alias("text"), F.explode(pieces).alias("piece"))
         .repartition("file_id", "piece")
         .sortWithinPartitions("file_id", "piece", "line_id")

@@ -88,8 +88,9 @@ class MovingCenters:
             "n_points": self.sizes,
             "opening_x": self.opening.positions[:, 0],
             "opening_y": self.opening.positions[:, 1],
+            "day": pa.repeat(self.day, len(self.sizes)),
         }
-        return spark.createDataFrame(pa.table(table)).withColumn("day", F.lit(self.day))
+        return spark.createDataFrame(pa.table(table))
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> "MovingCenters":
