@@ -45,6 +45,8 @@ def join_lookup(
         share = min(1.0, SAMPLED_PER_HOT_KEY / hot_size)
         sample = rows.select(*keys).sample(share, seed=0)
         sizes = sample.groupBy(*keys).agg((F.count("*") / share).alias("_size"))
+        # One row per entry, so that the check on their number also bounds the hot entries.
+        sizes = sizes.join(entries.select(*keys), keys, "left")
     else:
         sizes = lookup.frame.select(*keys, F.col(size_col).alias("_size"))
     hot = _hot_keys(sizes, hot_size)
