@@ -25,14 +25,11 @@ def is_number(field: Column) -> Column:
     return field.rlike(NUMBER_FIELD) & (F.abs(number_value(field)) < math.inf)
 
 
-def reject_reason(line: Column) -> Column:
-    """Why the first two fields of a line are not a point, or null if they are one."""
-    fields = F.split(line, ",", 3)
-    x, y = F.get(fields, 0), F.get(fields, 1)
+def reject_reason(x: Column, y: Column) -> Column:
+    """Why a line's first two fields are not a point, or null if they are. ``y`` may be absent."""
     return (
         F.when(is_number(x) & is_number(y), None)
-        .when(F.trim(line) == "", "blank")
-        .when(y.isNull(), "one_field")
+        .when(y.isNull(), F.when(F.trim(x) == "", "blank").otherwise("one_field"))
         .when(x.rlike(EMPTY_FIELD) | y.rlike(EMPTY_FIELD), "empty_field")
         .otherwise("not_a_number")
     )

@@ -41,8 +41,10 @@ def quarantine_lines(plain: DataFrame, headed: DataFrame, folder: str) -> Quaran
         F.expr("bit_or(1L << _bit) AS _bits"), F.expr("count(1) AS n_lines")
     )
     blocks = with_totals_before(blocks, FILE_KEY, ["_block"], ["n_lines"])
+    # The generator keeps the filter below from splitting each line once per use of a field.
     rejected = (
-        lines.withColumn("reason", reject_reason(F.col("line_text")))
+        lines.selectExpr("*", "explode(array(split(line_text, ',', 3))) AS _fields")
+        .withColumn("reason", reject_reason(F.get("_fields", 0), F.get("_fields", 1)))
         .where("reason IS NOT NULL")
         .join(blocks, [*FILE_KEY, "_block"])
         .withColumn("line_no", F.expr("n_lines_before + bit_count(_bits << (63 - _bit))"))

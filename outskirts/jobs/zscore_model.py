@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.defaults import CLUSTER_KEY, N_CLUSTERS
-from outskirts.operators.kmeans import Centers, MicroClusters, summarize
 from outskirts.operators.merging import Clustering, merge_clusters
+from outskirts.operators.micro_clusters import Centers, MicroClusters, summarize
 from outskirts.operators.scaling import Bounds
 from outskirts.operators.zscore import apply_shape_rules, fit_shape_rules
 from outskirts.sources.versions import Versions, write_table

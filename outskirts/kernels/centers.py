@@ -35,6 +35,13 @@ def nearest_center(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray,
     return nearest, np.square(points - centers[nearest]).sum(axis=1)
 
 
+def member_sums(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """One row per centre: its points' number, squared distances to it and coordinates, summed."""
+    nearest, squared = nearest_center(points, centers)
+    terms = (np.ones(len(points)), squared, *points.T)
+    return np.column_stack([np.bincount(nearest, term, len(centers)) for term in terms])
+
+
 def starting_centers(positions: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Up to k centres for a weighted sample of distinct positions, whatever their order."""
     order = np.lexsort(positions.T)

@@ -1,7 +1,8 @@
 """Counting neighbours within a radius, for the points of a few grid tiles at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,6 +24,15 @@ class GridPoints:
         return GridPoints(self.cells[rows], self.x[rows], self.y[rows], self.radii[rows])
 
 
+class Ratings(NamedTuple):
+    """One value per point in each field; ``plans.neighborhoods`` explains them."""
+
+    core_under: np.ndarray
+    reached_under: np.ndarray
+    dense: np.ndarray
+    touched: np.ndarray
+
+
 class CellIndex:
     """The occupied cells of some target points, with their sizes and bounding boxes."""
 
@@ -89,6 +99,38 @@ class CellIndex:
         return counts
 
 
+def rate_points(
+    points: GridPoints,
+    steps: np.ndarray,
+    sample_counts: Sequence[np.ndarray],
+    in_crowds: np.ndarray,
+    bits: np.ndarray | None,
+) -> Ratings:
+    """Rate points under ascending sample counts, each of which is given per point.
+
+    ``in_crowds`` counts each point's further neighbours, all of them core, that are not among the
+    points. Touched cells are traced only if the ``bits`` of the points' cells are given.
+    """
+    everything = CellIndex(points, steps)
+    counts = everything.sure_neighbors()
+    sparse = counts < sample_counts[-1]
+    lacking = (sample_counts[-1] - in_crowds)[sparse]
+    counts[sparse] = everything.count(points[sparse], lacking) + in_crowds[sparse]
+
+    core_under, reached_under, touched = np.zeros((3, len(counts)), dtype=np.int32)
+    for min_samples in sample_counts:
+        is_core = counts >= min_samples
+        cores = CellIndex(points[is_core], steps)
+        reached = is_core | (in_crowds > 0)
+        asking = np.flatnonzero(~reached)
+        reached[asking] = cores.count(points[asking], enough=np.ones(len(asking))) > 0
+        core_under += is_core
+        reached_under += reached
+    if bits is not None:
+        touched[sparse & reached] = cores.touched(points[sparse & reached], bits[is_core])
+    return Ratings(core_under, reached_under, ~sparse, touched)
+
+
 def _length(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
     return np.sqrt(dx * dx + dy * dy)
 

@@ -19,7 +19,7 @@ from outskirts.kernels.arrays import from_rows, ragged_rows
 from outskirts.kernels.networks import Architecture, train
 from outskirts.operators.reconstruction import MODEL_PARTS
 from outskirts.plans.scratch import store
-from outskirts.plans.skew import join_lookup, spread
+from outskirts.plans.skew import join_lookup
 
 
 @dataclass(frozen=True)
@@ -66,15 +66,11 @@ def train_autoencoders(
 
 
 def _pack(dealt: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """One row per shard, holding its coordinates in an order that the partitioning cannot change."""
-    shard = [*keys, "n_points", "_shard"]
+    """One row per shard, with its coordinates in an order that partitioning cannot change."""
     coordinates = F.flatten(F.sort_array(F.collect_list(F.array(*cols))))
-    return (
-        spread(dealt, shard)
-        .groupBy(shard)
-        .agg(coordinates.alias("_points"))
-        .withColumn("_network", F.lit(None).cast("array<double>"))
-    )
+    shard = [*keys, "n_points", "_shard"]
+    shards = dealt.repartition(*shard).groupBy(shard).agg(coordinates.alias("_points"))
+    return shards.withColumn("_network", F.lit(None).cast("array<double>"))
 
 
 def _train_and_average(shards: DataFrame, keys: Sequence[str], training: Training) -> DataFrame:

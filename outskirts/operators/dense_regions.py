@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from outskirts.defaults import EPS, MIN_SAMPLES, POINT_ID, SCALED_AXES
 from outskirts.operators.density import with_roles
-from outskirts.plans.grid import CELL, NEARBY_STEPS, PATCH, step_around, store_cells, with_cells, with_patches
+from outskirts.plans.grid import (
+    CELL,
+    NEARBY_STEPS,
+    PATCH,
+    step_around,
+    store_cells,
+    with_cells,
+    with_patches,
+)
 from outskirts.plans.nearest_search import search_nearest
 from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
@@ -55,8 +63,8 @@ class DenseRegions:
 
     def outside_cells(self, points: DataFrame) -> DataFrame:
         """The points, which may be a stream, that share no cell with a core point."""
-        placed = with_cells(points, self.eps, self.axes)
-        outside = join_lookup(placed, self.cells, [*self.keys, *CELL], "left_anti", size_col="_size")
+        placed, cell = with_cells(points, self.eps, self.axes), [*self.keys, *CELL]
+        outside = join_lookup(placed, self.cells, cell, "left_anti", size_col="_size")
         return outside.select(*points.columns)
 
     def with_distance(self, points: DataFrame, within: float = math.inf) -> DataFrame:
@@ -66,7 +74,7 @@ class DenseRegions:
         """
         x, y = map(F.col, self.axes)
         probes = store(points.withColumns({"_x": x, "_y": y}))
-        found = search_nearest(probes, self.rim, self.keys, within)
+        found = search_nearest(probes, self.rim.frame, self.keys, within)
         return found.select(*points.columns, F.col("_distance").alias("distance"))
 
     def with_has_core(self, points: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def _nearby_pairs(cells: DataFrame, keys: Sequence[str], eps: float) -> DataFram
     possible = f"_a._dense AND _b._dense AND {boxes.gap_between('_a._box', '_b._box')} <= {eps}D"
     close = f"{boxes.planar_length('p.x - q.x', 'p.y - q.y')} <= {eps}D"
     proven = f"exists(_a._corners, p -> exists(_b._corners, q -> {close}))"
-    ends = (F.expr(f"struct({e}._node, {e}._cell_x, {e}._cell_y, {e}._box) AS {e}") for e in ("_a", "_b"))
+    ends = (F.col(end).dropFields("_corners").alias(end) for end in ("_a", "_b"))
     return (
         first.join(second, [*keys, *CELL])
         .where(f"{traced} OR {possible}")
@@ -125,7 +125,10 @@ def _connect(cells: Stored, pairs: DataFrame, keys: Sequence[str]) -> Stored:
     open_pairs = pairs.selectExpr("*", "_a._node AS _root_a", "_b._node AS _root_b")
     side, added = REGION_CELLS, "_root bigint, _lower bigint, _in_doubt boolean"
     while True:
-        regions = (f"array(_{end}._cell_x DIV {side}, _{end}._cell_y DIV {side}) AS _region_{end}" for end in "ab")
+        regions = [
+            f"array(_{end}._cell_x DIV {side}, _{end}._cell_y DIV {side}) AS _region_{end}"
+            for end in "ab"
+        ]
         inner = open_pairs.selectExpr("*", *regions).where("_region_a = _region_b")
         inner = inner.select(*keys, "_region_a", "_root_a", "_root_b", "_linked")
         lowered = map_bundles(inner, [*keys, "_region_a"], contract, [], added)
@@ -152,9 +155,10 @@ def _confirm(pairs: DataFrame, cores: DataFrame, keys: Sequence[str], eps: float
 
     def facing(own: str, other: str) -> Stored:
         sides = pairs.select(*keys, *pair, f"{own}._cell_x", f"{own}._cell_y", f"{other}._box")
-        near = join_lookup(cores, sides, [*keys, *CELL]).where(f"{boxes.least_distance('_box')} <= _eps")
+        members = join_lookup(cores, sides, [*keys, *CELL])
+        near = members.where(f"{boxes.least_distance('_box')} <= _eps")
         return store(near.select(*pair, "_x", "_y").distinct())
 
-    nearest = search_nearest(facing("_a", "_b"), facing("_b", "_a"), pair, eps)
+    nearest = search_nearest(facing("_a", "_b"), facing("_b", "_a").frame, pair, eps)
     linked = nearest.where("_distance IS NOT NULL").select(pair).distinct()
     return pairs.join(linked, pair).withColumn("_linked", F.lit(True))

@@ -9,21 +9,21 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outskirts.defaults import FINE_K, N_CLUSTERS, POINT_ID, SCALED_AXES, SEED
 from outskirts.functions.numeric import squared_length
-from outskirts.kernels.arrays import from_rows, ragged_rows, rows_by_key, to_matrix
+from outskirts.kernels.arrays import from_rows, rows_by_key, to_matrix
 from outskirts.kernels.centers import nearest_center, starting_centers
 from outskirts.kernels.linkage import surviving_indexes
 from outskirts.operators import kmeans
+from outskirts.operators.micro_clusters import member_summary
 from outskirts.plans import limits
 from outskirts.plans.bundles import map_bundles
 from outskirts.plans.scratch import store
-from outskirts.plans.skew import Shards, join_lookup, spread
+from outskirts.plans.skew import Shards, join_lookup
 
 
 def with_clusters_per_key(
@@ -36,78 +36,87 @@ def with_clusters_per_key(
     tolerance: float = kmeans.TOLERANCE,
     id_col: str = POINT_ID,
 ) -> DataFrame:
-    """Add ``micro_cluster``, its ``center`` and ``cluster_id``, all within the row's own key."""
+    """Add ``micro_cluster``, its ``center`` and ``cluster_id``, all within the row's own key.
+
+    A data set leaves the loop as soon as its own fit has settled.
+    """
     shards = Shards(points, keys, limits.tile_rows(points))
-    points = shards.deal(points, by=[id_col])
-    centers = _starting_centers(points, keys, cols, k, seed)
-    moving, fitted = points, []
-    for step in range(1, kmeans.MAX_STEPS + 1):
-        members = _join_nearest(moving, shards.copy(centers), keys, cols)
-        summary = store(_summarize(members, keys, cols, tolerance), done=F.bool_and("_settled"))
-        if summary.n_rows == 0 or summary.metrics["done"] or step == kmeans.MAX_STEPS:
-            fitted.append(summary.frame)
+    moving = shards.deal(points, by=[id_col])
+    centers = store(_starting_centers(points, keys, cols, k, seed)).frame
+    micro_key, labelled = [*keys, "micro_cluster"], []
+    for steps_left in reversed(range(kmeans.MAX_STEPS)):
+        members = store(_assign(moving, shards.copy(centers), keys, cols)).frame
+        summary = members.groupBy(micro_key).agg(*member_summary(cols)).join(centers, micro_key)
+        settled = _is_settled(keys, cols, tolerance) if steps_left else F.lit(True)
+        summary = summary.withColumn("_settled", settled)
+        summary = store(summary, left=F.expr("count_if(NOT _settled)"))
+
+        finished = summary.frame.where("_settled").withColumn("center", F.array(*cols))
+        mapping = _merge_each(finished, keys, n_clusters)
+        added = ["center", "cluster_id"]
+        done = join_lookup(members, mapping, micro_key, select=added, size_col="n_points")
+        labelled.append(done.select(*points.columns, "micro_cluster", *added))
+        if not summary.metrics["left"]:
             break
-        fitted.append(summary.frame.where("_settled"))
-        unsettled = summary.frame.where("NOT _settled")
-        centers = unsettled.select(*keys, "micro_cluster", F.col("mean").alias("center"))
-        moving = join_lookup(points, unsettled.select(*keys).distinct(), keys, "left_semi")
 
-    mapping = _merge_each(reduce(DataFrame.union, fitted), keys, n_clusters)
-    return _join_nearest(points, shards.copy(mapping), keys, cols).drop("_shard")
+        means = (F.col("mean")[index].alias(col) for index, col in enumerate(cols))
+        unsettled = summary.frame.where("NOT _settled")
+        centers = unsettled.select(*micro_key, *means, F.lit(False).alias("_from_sample"))
+        moving = join_lookup(members, unsettled, micro_key, "left_semi").drop("micro_cluster")
+    return reduce(DataFrame.union, labelled)
 
 
 def _starting_centers(
     points: DataFrame, keys: Sequence[str], cols: Sequence[str], k: int, seed: int
 ) -> DataFrame:
+    """Each key's centres; ``_from_sample`` if they have seen only some of its points."""
+
     def choose(sample: pa.Table) -> pa.Table:
         centers = starting_centers(to_matrix(sample, cols), sample["count"].to_numpy(), k, seed)
-        chosen = sample.select(list(keys)).slice(0, len(centers))
-        chosen = chosen.append_column("micro_cluster", pa.array(range(len(centers)), pa.int32()))
-        return chosen.append_column("center", ragged_rows(centers))
+        shared = sample.select([*keys, "_from_sample"]).slice(0, len(centers))
+        columns = [*shared.columns, *centers.T, np.arange(len(centers), dtype=np.int32)]
+        return pa.table(columns, [*shared.column_names, *cols, "micro_cluster"])
 
     sizes = points.groupBy(*keys).agg(
         F.count("*").alias("_size"), kmeans.distinct_positions(cols).alias("_n_distinct")
     )
+    n_distinct = F.col("_n_distinct")
     sized = join_lookup(points, sizes, keys, size_col="_size")
-    sample = kmeans.seeding_sample(sized, keys, cols, F.col("_n_distinct"), k, seed)
-    added = StructType.fromDDL("micro_cluster int, center array<double>")
-    schema = StructType([*points.select(*keys).schema, *added])
-    return spread(sample, keys).groupBy(*keys).applyInArrow(choose, schema)
+    sized = sized.withColumn("_from_sample", n_distinct > k * kmeans.SAMPLED_PER_CENTER)
+    sample = kmeans.seeding_sample(sized, [*keys, "_from_sample"], cols, n_distinct, k, seed)
+    schema = StructType([*sample.drop("count").schema, *StructType.fromDDL("micro_cluster int")])
+    return sample.groupBy(*keys).applyInArrow(choose, schema)
 
 
-def _join_nearest(
+def _assign(
     points: DataFrame, centers: DataFrame, keys: Sequence[str], cols: Sequence[str]
 ) -> DataFrame:
-    """Add to each point the columns of the nearest centre in its shard."""
-    shard, own = [*keys, "_shard"], points.columns
-    added = centers.drop(*shard).columns
-
-    def join(bundle: pa.Table) -> pa.Table:
-        is_center = bundle["center"].is_valid()
-        candidates = bundle.filter(is_center).sort_by("micro_cluster")
-        members = bundle.filter(pc.invert(is_center))
-        places, positions = from_rows(candidates["center"]), to_matrix(members, cols)
-        nearest = np.empty(len(members), dtype=np.intp)
-        for rows in rows_by_key(pa.concat_tables([candidates, members]), shard):
-            offered, asking = rows[rows < len(places)], rows[rows >= len(places)] - len(places)
-            nearest[asking] = offered[nearest_center(positions[asking], places[offered])[0]]
-        columns = [*members.select(own).columns, *candidates.select(added).take(nearest).columns]
-        return pa.table(columns, [*own, *added])
-
+    """Add to each point the ``micro_cluster`` of the nearest centre in its shard."""
+    shard = [*keys, "_shard"]
+
+    def assign(bundle: pa.Table) -> pa.Table:
+        ids = bundle["micro_cluster"].fill_null(-1).to_numpy().copy()
+        positions, is_point = to_matrix(bundle, cols), ids < 0
+        for rows in rows_by_key(bundle, shard):
+            asking, offered = rows[is_point[rows]], rows[~is_point[rows]]
+            offered = offered[np.argsort(ids[offered])]
+            ids[asking] = ids[offered][nearest_center(positions[asking], positions[offered])[0]]
+        assigned = bundle.drop_columns("micro_cluster").append_column("micro_cluster", [ids])
+        return assigned.filter(is_point)
+
+    centers = centers.select(*shard, *cols, "micro_cluster")
     together = points.unionByName(centers, allowMissingColumns=True)
-    return map_bundles(together, shard, join, together.columns)
+    return map_bundles(together, shard, assign, points.columns, "micro_cluster int")
 
 
-def _summarize(
-    members: DataFrame, keys: Sequence[str], cols: Sequence[str], tolerance: float
-) -> DataFrame:
-    """One row per micro-cluster; ``_settled`` tells whether its whole data set is fitted."""
-    summary = members.groupBy(*keys, "micro_cluster", "center").agg(*kmeans.member_summary(cols))
-    moves = [F.col("mean")[index] - F.col("center")[index] for index in range(len(cols))]
+def _is_settled(keys: Sequence[str], cols: Sequence[str], tolerance: float) -> Column:
+    """For a row with a centre and its members' summary: whether its whole data set is fitted."""
+    moves = [F.col("mean")[index] - F.col(col) for index, col in enumerate(cols)]
     data_set = Window.partitionBy(*keys)
     saving = F.sum(F.col("n_points") * squared_length(moves)).over(data_set)
     cost, n_points = F.sum("scatter").over(data_set) + saving, F.sum("n_points").over(data_set)
-    return summary.withColumn("_settled", kmeans.is_settled(saving, cost, n_points, tolerance))
+    allowed = F.when(F.col("_from_sample"), 0.0).otherwise(tolerance)
+    return kmeans.is_settled(saving, cost, n_points, allowed)
 
 
 def _merge_each(summary: DataFrame, keys: Sequence[str], n_clusters: int) -> DataFrame:
@@ -118,5 +127,4 @@ def _merge_each(summary: DataFrame, keys: Sequence[str], n_clusters: int) -> Dat
         return micro.append_column("cluster_id", micro["micro_cluster"].take(survivors))
 
     schema = StructType([*summary.schema, *StructType.fromDDL("cluster_id int")])
-    merged = summary.groupBy(*keys).applyInArrow(merge, schema)
-    return merged.select(*keys, "micro_cluster", "center", "cluster_id")
+    return summary.groupBy(*keys).applyInArrow(merge, schema)

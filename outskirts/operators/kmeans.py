@@ -1,168 +1,30 @@
-"""k-means, used to cut the points into many more micro-clusters than there are natural clusters.
+"""k-means, which cuts the points into many more micro-clusters than there are natural clusters."""
 
-A step is one pass without a shuffle of points: each task finds the nearest centres and sums up
-their members. Only the centres and their summaries are ever collected.
-"""
-
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.defaults import FINE_K, SCALED_AXES, SEED
-from outskirts.functions.numeric import all_finite, length, total
-from outskirts.kernels.arrays import from_rows, ragged_rows, to_matrix
-from outskirts.kernels.centers import nearest_center, starting_centers
-from outskirts.plans.limits import collect_bounded
+from outskirts.kernels.arrays import to_matrix
+from outskirts.kernels.centers import starting_centers
+from outskirts.operators.micro_clusters import (
+    MAX_CENTERS,
+    Centers,
+    MicroClusters,
+    summarize,
+    summarize_each,
+)
 
-# Merging compares all centres with each other, which limits how many there can be.
-MAX_CENTERS = 4096
 # Starting centres are chosen among about this many distinct positions for each centre.
 SAMPLED_PER_CENTER = 100
 # A fit is done when moving all centres to their means would save at most this share of the cost.
 TOLERANCE = 0.02
 MAX_STEPS = 100
 
-
-@dataclass(frozen=True)
-class Centers:
-    """Positions in scaled units, one row for each of the ascending ``ids``."""
-
-    ids: np.ndarray
-    positions: np.ndarray
-
-    @classmethod
-    def numbered(cls, positions: np.ndarray) -> "Centers":
-        """Centres with the ids 0, 1, 2 and so on."""
-        return cls(np.arange(len(positions)), positions)
-
-    @classmethod
-    def from_frame(cls, frame: DataFrame, id_col: str, cols: Sequence[str]) -> "Centers":
-        """The finite positions of a table with one row per centre."""
-        finite = frame.where(all_finite(cols)).select(F.col(id_col).cast("bigint"), *cols)
-        table = collect_bounded(finite, MAX_CENTERS, "centres").sort_by(id_col)
-        return cls(table[id_col].to_numpy(), to_matrix(table, cols).astype(float))
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per centre: its id as ``micro_cluster`` and its position as ``center``."""
-        table = {"micro_cluster": self.ids, "center": ragged_rows(self.positions)}
-        return spark.createDataFrame(pa.table(table))
-
-    def nearest_id(self, cols: Sequence[str] = SCALED_AXES) -> Column:
-        """The id of the centre nearest to a row; the lowest one on a tie."""
-        ids, positions = self.ids, self.positions
-
-        @F.arrow_udf("bigint")
-        def nearest_id(*features: pa.Array) -> pa.Array:
-            points = np.column_stack([feature.to_numpy() for feature in features])
-            return pa.array(ids[nearest_center(points, positions)[0]])
-
-        # Were the id nullable, a join on it would search twice: once just to test it for null.
-        return F.zeroifnull(nearest_id(*cols))
-
-    def assign(self, points: DataFrame, cols: Sequence[str] = SCALED_AXES) -> DataFrame:
-        """Add ``micro_cluster``, the id of the nearest centre. No centres leave no rows."""
-        if len(self.ids) == 0:
-            return points.where(F.lit(False)).withColumn("micro_cluster", F.lit(0).cast("bigint"))
-        return points.withColumn("micro_cluster", self.nearest_id(cols))
-
-    def with_center(self, points: DataFrame, cols: Sequence[str] = SCALED_AXES) -> DataFrame:
-        """Add ``micro_cluster`` and the position of its ``center``."""
-        centers = F.broadcast(self.to_frame(points.sparkSession))
-        return self.assign(points, cols).join(centers, "micro_cluster")
-
-    def with_distance(self, points: DataFrame, cols: Sequence[str] = SCALED_AXES) -> DataFrame:
-        """Add ``micro_cluster``, its ``center`` and the ``distance`` to that."""
-        distance = length(*(F.col(col) - F.col("center")[i] for i, col in enumerate(cols)))
-        return self.with_center(points, cols).withColumn("distance", distance)
-
-    def moved_to(self, ids: np.ndarray, positions: np.ndarray) -> "Centers":
-        """These centres, with some of them in new positions."""
-        moved = self.positions.copy()
-        moved[np.searchsorted(self.ids, ids)] = positions
-        return Centers(self.ids, moved)
-
-
-@dataclass(frozen=True)
-class MicroClusters:
-    """The centres that have points, with the number, mean and scatter of those points.
-
-    Scatter is the sum of the points' squared distances to their mean.
-    """
-
-    centers: Centers
-    sizes: np.ndarray
-    means: np.ndarray
-    scatter: np.ndarray
-
-    @property
-    def savings(self) -> np.ndarray:
-        """How much each cost would fall if the centre moved to the mean."""
-        return self.sizes * np.square(self.means - self.centers.positions).sum(axis=1)
-
-    @property
-    def costs(self) -> np.ndarray:
-        """The sum of the points' squared distances to their centre."""
-        return self.scatter + self.savings
-
-    def to_arrow(self) -> pa.Table:
-        """The summary as an Arrow table, with the columns of :meth:`to_frame`."""
-        return pa.table(
-            {
-                "micro_cluster": self.centers.ids,
-                "center": ragged_rows(self.centers.positions),
-                "n_points": self.sizes,
-                "mean": ragged_rows(self.means),
-                "scatter": self.scatter,
-                "cost": self.costs,
-            }
-        )
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per ``micro_cluster``: ``center``, ``n_points``, ``mean``, ``scatter``, ``cost``."""
-        return spark.createDataFrame(self.to_arrow())
-
-    @classmethod
-    def from_arrow(cls, table: pa.Table) -> "MicroClusters":
-        """Load what :meth:`to_arrow` gave, in any order."""
-        table = table.sort_by("micro_cluster")
-        return cls.of(Centers(table["micro_cluster"].to_numpy(), from_rows(table["center"])), table)
-
-    @classmethod
-    def from_frame(cls, frame: DataFrame) -> "MicroClusters":
-        """Load what :meth:`to_frame` gave."""
-        return cls.from_arrow(collect_bounded(frame, MAX_CENTERS, "micro-clusters"))
-
-    @classmethod
-    def of(cls, centers: Centers, summary: pa.Table) -> "MicroClusters":
-        """Pair centres with rows of ``micro_cluster``, ``n_points``, ``mean`` and ``scatter``."""
-        summary = summary.sort_by("micro_cluster")
-        ids = summary["micro_cluster"].to_numpy()
-        positions = centers.positions[np.searchsorted(centers.ids, ids)]
-        means = from_rows(summary["mean"]).reshape(positions.shape)
-        sizes, scatter = summary["n_points"].to_numpy(), summary["scatter"].to_numpy()
-        return cls(Centers(ids, positions), sizes, means, scatter)
-
-
-def member_summary(cols: Sequence[str]) -> list[Column]:
-    """The aggregates ``n_points``, ``mean`` and ``scatter`` of a micro-cluster."""
-    return [
-        F.count("*").alias("n_points"),
-        F.array(*map(F.avg, cols)).alias("mean"),
-        (total(map(F.var_pop, cols)) * F.count("*")).alias("scatter"),
-    ]
-
-
-def summarize(
-    points: DataFrame, centers: Centers, cols: Sequence[str] = SCALED_AXES
-) -> MicroClusters:
-    """Give every point to its nearest centre and sum up what each centre receives."""
-    members = centers.assign(points, cols).groupBy("micro_cluster")
-    return MicroClusters.of(centers, members.agg(*member_summary(cols)).toArrow())
+Amount = float | Column
 
 
 def refine_centers(
@@ -196,7 +58,7 @@ def fit_kmeans(
     """Fit up to k centres, numbered from 0. The partitioning affects nothing but rounding.
 
     Centres start from a bounded hash sample, which brings them so near to rest that a few steps
-    over all the points finish the fit.
+    over all the points finish the fit. They always make at least one such step.
     """
     return fit_kmeans_for_each(points, [k], cols, seed, tolerance)[k]
 
@@ -213,13 +75,14 @@ def fit_kmeans_for_each(
     sample = seeding_sample(points, [], cols, F.lit(n_distinct), max(ks), seed).toArrow()
     positions, weights = to_matrix(sample, cols), sample["count"].to_numpy()
     moving = {k: Centers.numbered(starting_centers(positions, weights, k, seed)) for k in ks}
-    fits = {}
-    for _ in range(MAX_STEPS):
-        fits |= _summarize_each(points, moving, cols)
+    fits, from_sample = {}, n_distinct > max(ks) * SAMPLED_PER_CENTER
+    for step in range(MAX_STEPS):
+        fits |= summarize_each(points, moving, cols)
+        allowed = 0 if from_sample and step == 0 else tolerance
         moving = {
             k: Centers.numbered(fit.means)
             for k, fit in fits.items()
-            if not is_settled(fit.savings.sum(), fit.costs.sum(), fit.sizes.sum(), tolerance)
+            if not is_settled(fit.savings.sum(), fit.costs.sum(), fit.sizes.sum(), allowed)
         }
         if not moving:
             break
@@ -251,29 +114,9 @@ def seeding_sample(
     return points.where(drawn).groupBy(*keys, *cols).count()
 
 
-def is_settled(saving, cost, n_points, tolerance: float):
+def is_settled(saving: Amount, cost: Amount, n_points: Amount, tolerance: Amount) -> bool | Column:
     """Whether another step would save too little; takes numbers or columns.
 
     The last term allows for the rounding of a mean when every point lies on a centre.
     """
     return saving <= cost * tolerance + n_points * 1e-24
-
-
-def _summarize_each(
-    points: DataFrame, center_sets: Mapping[int, Centers], cols: Sequence[str]
-) -> dict[int, MicroClusters]:
-    """:func:`summarize` for several sets of centres in one pass."""
-    memberships = [
-        F.struct(F.lit(name).alias("_set"), centers.nearest_id(cols).alias("micro_cluster"))
-        for name, centers in center_sets.items()
-    ]
-    summary = (
-        points.select(*cols, F.inline(F.array(*memberships)))
-        .groupBy("_set", "micro_cluster")
-        .agg(*member_summary(cols))
-        .toArrow()
-    )
-    return {
-        name: MicroClusters.of(centers, summary.filter(pc.field("_set") == name))
-        for name, centers in center_sets.items()
-    }

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from outskirts.defaults import FINE_K, N_CLUSTERS, SCALED_AXES, SEED
 from outskirts.kernels.arrays import squared_distances
 from outskirts.kernels.linkage import merge_steps, surviving_indexes
-from outskirts.operators.kmeans import MAX_CENTERS, MicroClusters, fit_kmeans
+from outskirts.operators.kmeans import fit_kmeans
+from outskirts.operators.micro_clusters import MAX_CENTERS, MicroClusters
 from outskirts.plans.limits import collect_bounded
 from outskirts.plans.skew import join_lookup
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.defaults import ERROR_QUANTILE, SCALED_AXES
@@ -32,25 +32,14 @@ MODEL_PARTS = ("mean", "encoder", "decoder", "anchor")
 def fit_principal_axes(
     points: DataFrame, keys: Sequence[str], cols: Sequence[str] = SCALED_AXES
 ) -> DataFrame:
-    """The best model for each cluster: ``n_points``, ``mean``, ``encoder``, ``decoder``, ``anchor``.
+    """The best model for each cluster, with its ``n_points``.
 
     Encoder and decoder are the same unit direction, whose largest component is positive. In the
     plane it is horizontal if all directions fit equally well.
     """
-    spread = [has_spread(col) for col in cols]
-    covariances = [
-        F.when(spread[i] & spread[j], F.covar_pop(cols[i], cols[j])).otherwise(0.0)
-        for i, j in zip(*np.triu_indices(len(cols)))
-    ]
-    fitted = points.groupBy(*keys).agg(
-        F.count("*").alias("n_points"),
-        F.array(*map(mean, cols)).alias("mean"),
-        F.array(*covariances).alias("_covariances"),
-    )
-    fitted = _with_planar_axis(fitted) if len(cols) == 2 else _with_axis(fitted, len(cols))
-    return fitted.selectExpr("*", "_axis AS encoder", "_axis AS decoder", "mean AS anchor").select(
-        *keys, "n_points", *MODEL_PARTS
-    )
+    fit = _fit_in_plane if len(cols) == 2 else _fit_in_space
+    parts = ["mean", "_axis AS encoder", "_axis AS decoder", "mean AS anchor"]
+    return fit(points, keys, cols).select(*keys, "n_points", *map(F.expr, parts))
 
 
 def with_errors(
@@ -68,7 +57,8 @@ def with_errors(
     parts = [f"{name}[{i}] AS _{name}_{i}" for name in MODEL_PARTS for i in indexes]
     joined = join_lookup(points, models, keys, "left", select=[*parts, *carry], size_col="n_points")
     code = " + ".join(f"(_value_{i} - _mean_{i}) * _encoder_{i}" for i in indexes)
-    squares = " + ".join(f"pow(_value_{i} - _anchor_{i} - _decoder_{i} * _code, 2)" for i in indexes)
+    misses = [f"_value_{i} - _anchor_{i} - _decoder_{i} * _code" for i in indexes]
+    squares = " + ".join(f"pow({miss}, 2)" for miss in misses)
     rebuilt = ", ".join(f"_anchor_{i} + _decoder_{i} * _code" for i in indexes)
     # A filter is not pushed through a generator. Otherwise it would repeat the code in every term,
     # and grow into a method that is too large for the JVM to compile.
@@ -97,7 +87,7 @@ def with_mean_error(
 
 @dataclass(frozen=True)
 class ReconstructionDetector:
-    """A model for each cluster, with the ``threshold`` that few of its own points' errors exceed."""
+    """A model for each cluster, with the ``threshold`` above which an error is unusual."""
 
     keys: tuple[str, ...]
     cols: tuple[str, ...]
@@ -137,31 +127,55 @@ def flag_badly_rebuilt(
     return ReconstructionDetector.fit(points, keys, cols, quantile).flag(points)
 
 
-def _with_planar_axis(fitted: DataFrame) -> DataFrame:
+def _covariance(one: str, other: str) -> Column:
+    return F.when(has_spread(one) & has_spread(other), F.covar_pop(one, other)).otherwise(0.0)
+
+
+def _fit_in_plane(points: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """The leading eigenvector of a 2x2 covariance matrix, in the form that does not cancel."""
+    x, y = cols
+    var_x, var_y = _covariance(x, x), _covariance(y, y)
+    moments = points.groupBy(*keys).agg(
+        F.count("*").alias("n_points"),
+        F.array(mean(x), mean(y)).alias("mean"),
+        _covariance(x, y).alias("_cov"),
+        (var_x + var_y).alias("_total"),
+        ((var_x - var_y) / 2).alias("_lean"),
+    )
     toward = f"""CASE
-        WHEN _gap <= {DIRECTION_FLOOR} * (_covariances[0] + _covariances[2]) THEN array(1D, 0D)
-        WHEN _lean >= -{DIRECTION_FLOOR} * _gap THEN array(_gap + _lean, _covariances[1])
-        ELSE array(_covariances[1], _gap - _lean) END"""
+        WHEN _gap <= {DIRECTION_FLOOR} * _total THEN array(1D, 0D)
+        WHEN _lean >= -{DIRECTION_FLOOR} * _gap THEN array(_gap + _lean, _cov)
+        ELSE array(_cov, _gap - _lean) END"""
     unit = "transform(_toward, c -> c / hypot(_toward[0], _toward[1]))"
     return (
-        fitted.selectExpr("*", "(_covariances[0] - _covariances[2]) / 2 AS _lean")
-        .selectExpr("*", "hypot(_lean, _covariances[1]) AS _gap")
+        moments.selectExpr("*", "hypot(_lean, _cov) AS _gap")
         .selectExpr("*", f"{toward} AS _toward")
         .selectExpr("*", f"transform({unit}, c -> if(abs(c) < {DIRECTION_FLOOR}, 0D, c)) AS _axis")
     )
 
 
-def _with_axis(fitted: DataFrame, width: int) -> DataFrame:
+def _fit_in_space(points: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """The leading eigenvector of a covariance matrix of any size."""
+    width = len(cols)
 
     @F.arrow_udf("array<double>")
-    def leading_eigenvector(triangles: pa.Array) -> pa.Array:
-        matrices = np.zeros((len(triangles), width, width))
-        rows, columns = np.triu_indices(width)
-        matrices[:, rows, columns] = from_rows(triangles)
-        axes = np.linalg.eigh(matrices, UPLO="U")[1][:, :, -1]
+    def leading_eigenvector(matrices: pa.Array) -> pa.Array:
+        axes = np.linalg.eigh(from_rows(matrices).reshape(-1, width, width))[1][:, :, -1]
         largest = np.take_along_axis(axes, np.abs(axes).argmax(axis=1)[:, None], axis=1)
         return ragged_rows(axes * np.sign(largest))
 
-    return fitted.withColumn("_axis", leading_eigenvector("_covariances"))
+    # One row of the matrix per group: the whole matrix has too many terms for code generation.
+    matrix_row = F.struct(
+        "_index",
+        mean("_value").alias("mean"),
+        F.array(*(_covariance("_value", col) for col in cols)).alias("covariances"),
+    )
+    return (
+        points.select(*keys, *cols, F.posexplode(F.array(*cols)).alias("_index", "_value"))
+        .groupBy(*keys, "_index")
+        .agg(F.count("*").alias("n_points"), matrix_row.alias("_row"))
+        .groupBy(*keys, "n_points")
+        .agg(F.expr("sort_array(collect_list(_row)) AS _rows"))
+        .withColumn("mean", F.col("_rows.mean"))
+        .withColumn("_axis", leading_eigenvector(F.flatten("_rows.covariances")))
+    )

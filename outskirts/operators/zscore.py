@@ -32,7 +32,7 @@ class ShapeCutoffs:
 def with_zscores(
     points: DataFrame, keys: Sequence[str], cols: Sequence[str] = AXES, *, population: bool = False
 ) -> DataFrame:
-    """Add the signed ``z_<col>``, null without spread, and ``max_abs_z``, where that counts as 0."""
+    """Add the signed ``z_<col>``, null without spread, and ``max_abs_z``, which is never null."""
     statistics = points.groupBy(*keys).agg(*_statistics(cols, population))
     scores = {f"z_{col}": _z(col) for col in cols}
     scores["max_abs_z"] = largest_abs(list(scores.values()))

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from outskirts.plans.skew import spread
-
 
 def map_bundles(
     rows: DataFrame,
     keys: Sequence[str],
     compute: Callable[[pa.Table], pa.Table],
     kept: Sequence[str],
-    added: str = "struct<>",
+    added: str,
 ) -> DataFrame:
     """Call ``compute`` on tables that each hold all the rows of one or more keys.
 
@@ -51,5 +49,5 @@ def map_bundles(
         if unfinished:
             yield from finish(unfinished)
 
-    hashed = spread(rows.withColumn("_hash", F.xxhash64(*keys)), ["_hash"])
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys)).repartition("_hash")
     return hashed.sortWithinPartitions("_hash").mapInArrow(run, schema)

@@ -18,7 +18,7 @@ def broadcast_rows(frame: DataFrame) -> int:
 
 def task_rows(frame: DataFrame) -> int:
     """The number of rows beyond which a key is too hot to be sorted or joined by one task."""
-    return int(frame.sparkSession.conf.get(TASK_ROWS, "500000"))
+    return int(frame.sparkSession.conf.get(TASK_ROWS, "250000"))
 
 
 def tile_rows(frame: DataFrame) -> int:

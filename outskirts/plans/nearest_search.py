@@ -49,11 +49,11 @@ def search_among(sites: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
 
 
 def search_nearest(
-    probes: Stored, targets: Stored, keys: Sequence[str], within: float = math.inf
+    probes: Stored, targets: DataFrame, keys: Sequence[str], within: float = math.inf
 ) -> DataFrame:
     """For distinct probe rows: the distance to the nearest target, if it is at most ``within``."""
-    tiling = Tiling.fit(targets.frame, keys)
-    sites = targets.frame.select(*keys, *POSITION).distinct().withColumn("_weight", F.lit(1))
+    tiling = Tiling.fit(targets, keys)
+    sites = targets.select(*keys, *POSITION).distinct().withColumn("_weight", F.lit(1))
     sites = tiling.with_home_tile(sites)
     if tiling.levels:
         sites = store(sites).frame

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.boxes import planar_length
-from outskirts.kernels.arrays import key_numbers
-from outskirts.kernels.density import CellIndex, GridPoints
+from outskirts.kernels.arrays import key_numbers, to_matrix
+from outskirts.kernels.density import GridPoints, rate_points
 from outskirts.plans.bundles import map_bundles
 from outskirts.plans.crowds import count_in_crowds
 from outskirts.plans.grid import CELL, CELL_BIT, NEARBY_STEPS, step_around, store_cells, with_cells
@@ -30,6 +30,7 @@ CROWD_SIZE = 256
 # The side of a tile in cells. Its margin holds the neighbours of its points' neighbours.
 TILE_CELLS = 64
 MARGIN_CELLS = 4
+TILE = ("_tile_x", "_tile_y")
 
 
 def with_neighborhoods(
@@ -86,45 +87,31 @@ def _settle(
     rows: DataFrame, keys: Sequence[str], levels: list[str], kept: list[str], trace_cells: bool
 ) -> DataFrame:
     """Copy the rows to their tiles and count there, adding what they have ``_in_crowds``."""
-    tile_keys = [*keys, "_tile_x", "_tile_y"]
+    tile_keys = [*keys, *TILE]
     side = TILE_CELLS + 4 * MARGIN_CELLS
     steps = np.array([dx * side + dy for dx, dy in NEARBY_STEPS])
 
     def settle(tiles: pa.Table) -> pa.Table:
-        across, up = (
-            tiles[f"_cell_{axis}"].to_numpy() + MARGIN_CELLS - tiles[f"_tile_{axis}"].to_numpy() * TILE_CELLS
-            for axis in "xy"
-        )
-        at_home = (across // TILE_CELLS == 0) & (up // TILE_CELLS == 0)
-        cells = (key_numbers(tiles, tile_keys) * side + across) * side + up
+        places = to_matrix(tiles, CELL) + MARGIN_CELLS - to_matrix(tiles, TILE) * TILE_CELLS
+        cells = (key_numbers(tiles, tile_keys) * side + places[:, 0]) * side + places[:, 1]
         order = np.argsort(cells)
-        tiles, at_home = tiles.take(order), at_home[order]
-        x, y, radii, bits, in_crowds, touched, *sample_counts = (
-            tiles[name].to_numpy().copy()
-            for name in ("_x", "_y", "_eps", "_bit", "_in_crowds", "_crowd_bits", *levels)
+        at_home = (places[order] // TILE_CELLS == 0).all(axis=1)
+
+        def ordered(name: str) -> np.ndarray:
+            return tiles[name].to_numpy()[order]
+
+        ratings = rate_points(
+            GridPoints(cells[order], ordered("_x"), ordered("_y"), ordered("_eps")),
+            steps,
+            sample_counts=[ordered(level) for level in levels],
+            in_crowds=ordered("_in_crowds"),
+            bits=ordered("_bit") if trace_cells else None,
         )
-        points = GridPoints(cells[order], x, y, radii)
-
-        everything = CellIndex(points, steps)
-        counts = everything.sure_neighbors()
-        sparse = counts < sample_counts[-1]
-        lacking = (sample_counts[-1] - in_crowds)[sparse]
-        counts[sparse] = everything.count(points[sparse], lacking) + in_crowds[sparse]
-
-        core_under, reached_under = 0, 0
-        for min_samples in sample_counts:
-            is_core = counts >= min_samples
-            cores, reached = CellIndex(points[is_core], steps), is_core | (in_crowds > 0)
-            asking = at_home & ~reached
-            reached[asking] = cores.count(points[asking], np.ones(asking.sum())) > 0
-            core_under, reached_under = core_under + is_core, reached_under + reached
-        if trace_cells:
-            asking = at_home & sparse & reached
-            touched[asking] |= cores.touched(points[asking], bits[is_core])
-
-        results = [core_under, reached_under, ~sparse, touched]
-        names = ["_core_under", "_reached_under", "_dense", "_touched"]
-        return pa.table([*tiles.select(kept).columns, *results], [*kept, *names]).filter(at_home)
+        ratings = ratings._replace(touched=ratings.touched | ordered("_crowd_bits"))
+        result = tiles.select(kept).take(order[at_home])
+        for name, values in ratings._asdict().items():
+            result = result.append_column(f"_{name}", [values[at_home]])
+        return result
 
     # Tiles begin a margin before cell 0, so that scaled points are not copied to negative tiles.
     for axis in "xy":

@@ -95,11 +95,6 @@ class Shards:
         return rows.join(self._counts, self._keys, "left").fillna({"_n_shards": 1})
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by keys for heavy work on few bytes, which Spark would coalesce into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def _hot_keys(sizes: DataFrame, hot_size: int) -> Stored:
     """The keys larger than ``hot_size``, which is raised until they are few enough to broadcast."""
     while True:

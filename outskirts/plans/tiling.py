@@ -26,11 +26,9 @@ class Tiling:
 
     Each level is a table of the tiles that were still too full, with the places at which they
     are cut along their longer side. A key that fits into one tile appears in no level.
-    ``n_positions`` estimates the distinct positions of all keys together.
     """
 
     keys: tuple[str, ...]
-    n_positions: int
     levels: tuple[Stored, ...] = ()
 
     @classmethod
@@ -39,15 +37,15 @@ class Tiling:
         capacity = limits.tile_rows(rows)
         stride = max(1, capacity // SAMPLED_PER_TILE)
         drawn = rows.where(f"pmod(xxhash64(_x, _y, 'tile'), {stride}) = 0")
-        sample = store(drawn.select(*keys, "_x", "_y").distinct())
-        tiling = cls(tuple(keys), sample.n_rows * stride)
-        while tiling.n_positions > capacity:
-            placed = tiling.with_home_tile(sample.frame)
+        sample, tiling = drawn.select(*keys, "_x", "_y").distinct(), cls(tuple(keys))
+        while True:
+            placed = tiling.with_home_tile(sample)
             level = store(_cut_overfull(placed, tiling.tile_keys, stride, capacity))
             if level.n_rows == 0:
-                break
+                return tiling
+            if not tiling.levels:
+                sample = store(sample).frame
             tiling = replace(tiling, levels=(*tiling.levels, level))
-        return tiling
 
     @property
     def tile_keys(self) -> list[str]:
@@ -100,7 +98,7 @@ def _cut_overfull(sample: DataFrame, tile_keys: list[str], stride: int, capacity
     listed = ", ".join(f"{share}D" for share in shares)
     needed = f"ceil(_size / {capacity * TARGET_FILL}D)"
     n_slabs = f"if({needed} <= {MAX_SLABS}, {needed}, least({MAX_SLABS}, ceil(sqrt({needed}))))"
-    cuts = "transform(sequence(1, _n - 1), i -> _values[int(greatest(1, i * size(_values) DIV _n))])"
+    cut = "_values[int(greatest(1, i * size(_values) DIV _n))]"
     return (
         sample.groupBy(tile_keys)
         .agg(
@@ -110,7 +108,7 @@ def _cut_overfull(sample: DataFrame, tile_keys: list[str], stride: int, capacity
         .where(f"_size > {capacity}")
         .selectExpr("*", "array_max(_xs) - _xs[0] >= array_max(_ys) - _ys[0] AS _cuts_x")
         .selectExpr("*", "array_distinct(if(_cuts_x, _xs, _ys)) AS _values", f"{n_slabs} AS _n")
-        .selectExpr("*", f"{cuts} AS _cuts")
+        .selectExpr("*", f"transform(sequence(1, _n - 1), i -> {cut}) AS _cuts")
         .select(
             *tile_keys,
             "_size",

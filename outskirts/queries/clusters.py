@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outskirts.defaults import COARSE_K, FINE_K, GROUP_KEY, SCALED_AXES
 from outskirts.operators import kmeans, merging
 from outskirts.operators.groups import describe_groups
+from outskirts.operators.micro_clusters import summarize
 from outskirts.operators.neighbors import closest_pair
 from outskirts.operators.silhouette import silhouettes
 from outskirts.plans.scratch import store
@@ -54,7 +55,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored centres after k-means steps, with the points and the cost that each then has."""
     points = inputs.scaled_points(spark, data_dir)
     centers, n_steps = kmeans.refine_centers(points, inputs.start_centers(spark, data_dir))
-    members = kmeans.summarize(points, centers).to_frame(spark).drop("center")
+    members = summarize(points, centers).to_frame(spark).drop("center")
     described = centers.to_frame(spark).join(members, "micro_cluster", "left")
     return described.selectExpr(
         "micro_cluster AS center_id",

@@ -63,7 +63,7 @@ def noise_distance_to_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dbscan_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense piece of its group that each point belongs to, to reveal groups in several parts."""
+    """The dense piece of its group that each point is in, to reveal groups in several parts."""
     points = inputs.scaled_group_points(spark, data_dir).drop("x", "y")
     labelled = with_density_labels(points, GROUP_KEY)
     return labelled.select("point_id", "group_id", "is_core", "density_label")
@@ -105,7 +105,7 @@ def eps_knee_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def core_distance_knee_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A radius for each group that suits the neighbour count, from the knee of its core distances."""
+    """A radius for each group that suits the neighbour count: the knee of its core distances."""
     distances = _neighbor_distances(spark, data_dir, rank=MIN_SAMPLES - 1)
     return neighbors.curve_knees(distances, GROUP_KEY)
 

@@ -50,7 +50,8 @@ def _knees(rank: int) -> str:
     FROM curve JOIN ends USING (group_id)
     QUALIFY row_number() OVER (
         PARTITION BY group_id
-        ORDER BY low + (high - low) * curve_position / (n - 1) - distance DESC, curve_position) = 1"""
+        ORDER BY low + (high - low) * curve_position / (n - 1) - distance DESC,
+            curve_position) = 1"""
 
 
 DBSCAN_POINT_ROLES = f"WITH {_ROLES} SELECT point_id, group_id, point_role FROM roles"

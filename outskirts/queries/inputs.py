@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.defaults import GROUP_KEY
 from outskirts.operators.cleaning import usable_points
-from outskirts.operators.kmeans import Centers, MicroClusters, summarize
 from outskirts.operators.merging import merge_clusters
+from outskirts.operators.micro_clusters import Centers, MicroClusters, summarize
 from outskirts.operators.scaling import with_scaled
 from outskirts.plans.scratch import scratch_path
 from outskirts.sources.line_archive import UnpackedFiles, unpack_files

@@ -104,7 +104,7 @@ def reconstruction(name: str, rows: str) -> str:
 
 
 def nearest_center(rows: str, centers: str) -> str:
-    """A subquery: the rows with the ``center_id`` and ``squared`` distance of the nearest centre."""
+    """A subquery: the rows with the nearest ``center_id`` and the ``squared`` distance to it."""
     return f"""(
         SELECT p.*, c.center_id, (p.u - c.u) * (p.u - c.u) + (p.v - c.v) * (p.v - c.v) AS squared
         FROM {rows} p, {centers} c
@@ -185,4 +185,5 @@ CORRECTED_POINTS = """
     corrected AS (
         SELECT point_id, group_id, x, y, changed_at FROM winners WHERE NOT withdrawn
         UNION ALL
-        SELECT point_id, group_id, x, y, NULL FROM group_points ANTI JOIN winners USING (point_id))"""
+        SELECT point_id, group_id, x, y, NULL
+        FROM group_points ANTI JOIN winners USING (point_id))"""

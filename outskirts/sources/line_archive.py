@@ -47,6 +47,7 @@ def unpack_files(lines: DataFrame, folder: str, *, header: bool) -> UnpackedFile
     begins with the file's header.
     """
     files = lines.groupBy("file_id").agg(
+        F.expr("file_id AS stored_id"),
         F.expr("count(1) AS n_lines"),
         F.expr("min(line_id) AS first_line_id"),
         F.expr(f"ceil(count(1) / {limits.task_rows(lines)}) AS n_pieces"),
@@ -60,8 +61,8 @@ def unpack_files(lines: DataFrame, folder: str, *, header: bool) -> UnpackedFile
     text = F.when(is_header & one_line.rlike(INVISIBLE_LINE), ",").otherwise(one_line)
     # The id is taken from the stored side: were it a constant, Spark would drop the sort by line.
     (
-        join_lookup(lines, files.withColumn("id", F.col("file_id")), ["file_id"], size_col="n_lines")
-        .withColumn("file_id", F.col("id"))
+        join_lookup(lines, files, ["file_id"], size_col="n_lines")
+        .withColumn("file_id", F.col("stored_id"))
         .select("file_id", "line_id", text.alias("text"), F.explode(pieces).alias("piece"))
         .repartition("file_id", "piece")
         .sortWithinPartitions("file_id", "piece", "line_id")

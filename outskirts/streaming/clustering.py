@@ -13,8 +13,8 @@ from outskirts.defaults import GROUP_KEY, N_CLUSTERS, SCALED_AXES
 from outskirts.functions.utc import utc_date
 from outskirts.kernels.arrays import to_matrix
 from outskirts.operators.cleaning import usable_points
-from outskirts.operators.kmeans import Centers, MicroClusters, member_summary, summarize
 from outskirts.operators.merging import merge_clusters
+from outskirts.operators.micro_clusters import Centers, MicroClusters, member_summary, summarize
 from outskirts.operators.scaling import Bounds
 from outskirts.plans.scratch import Stored
 from outskirts.sources.versions import Versions

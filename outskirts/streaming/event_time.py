@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from outskirts.defaults import GROUP_KEY
-from outskirts.functions.utc import DAY_SECONDS, utc_date, utc_hour
+from outskirts.functions.utc import DAY_SECONDS, HOUR_SECONDS, utc_date, utc_hour
 from outskirts.operators.cleaning import usable_points
 from outskirts.operators.zscore import apply_shape_rules, fit_shape_rules, flag_fixed
 from outskirts.plans.scratch import Stored, store
@@ -66,7 +66,8 @@ class HourlyOutlierRates(BaselineJob):
         return self._rates.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return for_each_batch(self._first_deliveries(usable_points(stream, GROUP_KEY)), self._count)
+        points = self._first_deliveries(usable_points(stream, GROUP_KEY))
+        return for_each_batch(points, self._count, begins=F.min(F.unix_seconds("arrived_at")))
 
     def _count(self, batch: Stored, number: int) -> None:
         timely = self.bounds.scale(self.late_points.divert(batch.frame, number))
@@ -75,7 +76,10 @@ class HourlyOutlierRates(BaselineJob):
             .groupBy("group_id", utc_hour("measured_at").alias("hour_start"))
             .agg(F.expr("count(1) AS _points"), F.expr("count_if(is_outlier) AS _outliers"))
         )
-        totals = added.join(self._rates.read(before=number), list(self.KEY), "left").select(
+        oldest = F.lit(batch.metrics["begins"] - MAX_DELAY_SECONDS - HOUR_SECONDS)
+        known = self._rates.read(before=number)
+        still_open = known.where(F.col("hour_start") >= F.timestamp_seconds(oldest))
+        totals = added.join(still_open, list(self.KEY), "left").select(
             *self.KEY,
             F.expr("_points + zeroifnull(n_points) AS n_points"),
             F.expr("_outliers + zeroifnull(n_outliers) AS n_outliers"),
@@ -110,8 +114,8 @@ class DailyOutliers(FeedJob):
         return self.result()
 
     def result(self) -> DataFrame:
-        newest = self._judged.read_all().groupBy("measured_on").agg(F.max("verdict").alias("verdict"))
-        outliers = self._outliers.read_all()
+        judged, outliers = self._judged.read_all(), self._outliers.read_all()
+        newest = judged.groupBy("measured_on").agg(F.max("verdict").alias("verdict"))
         current = outliers.join(newest, ["measured_on", "verdict"], "left_semi")
         return current.select(outliers.columns).drop("verdict")
 

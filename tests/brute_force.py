@@ -82,7 +82,7 @@ def merged_labels(points: np.ndarray, micro: np.ndarray, centers: np.ndarray, n:
 
 
 def assert_fitted(points: np.ndarray, micro: np.ndarray, centers: np.ndarray, k: int) -> None:
-    """Whatever the start, k-means must end with enough centres, the nearest ones, nearly at rest."""
+    """From any start, k-means must end with enough centres, the nearest ones, nearly at rest."""
     ids, firsts, slots = np.unique(micro, return_index=True, return_inverse=True)
     assert 0 <= ids[0] and ids[-1] < k
     assert 2 * len(ids) >= min(k, len(np.unique(points, axis=0)))

@@ -59,6 +59,20 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.odd_rows())
 
 
+@pytest.fixture(scope="session")
+def no_baseline_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The odd tables, but with no stored points to fit anything to."""
+    rows = odd_tables.odd_rows() | {"points": [], "group_points": []}
+    return odd_tables.write(tmp_path_factory.mktemp("no_baseline"), rows)
+
+
+@pytest.fixture(scope="session")
+def no_centers_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The odd tables, but with no stored centres."""
+    rows = odd_tables.odd_rows() | {"start_centers": []}
+    return odd_tables.write(tmp_path_factory.mktemp("no_centers"), rows)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def points_frame(spark: SparkSession, *groups: Sequence) -> DataFrame:
-    """One group per argument, with ids in order. Coordinates count as scaled; a lone x has y = 0."""
+    """One group per argument, ids in order. Coordinates count as scaled; a lone x has y = 0."""
     arrays = [np.array(group, dtype=float) for group in groups]
     arrays = [a if a.ndim == 2 else np.column_stack([a, np.zeros(len(a))]) for a in arrays]
     x, y = np.concatenate(arrays).T

@@ -6,8 +6,8 @@ import pytest
 from outskirts.defaults import GROUP_KEY
 from outskirts.operators import kmeans
 from outskirts.operators.keyed_clustering import with_clusters_per_key
-from outskirts.operators.kmeans import Centers
 from outskirts.operators.merging import Clustering, merge_clusters, merge_history, with_clusters
+from outskirts.operators.micro_clusters import MAX_CENTERS, Centers, summarize
 from outskirts.operators.silhouette import silhouettes
 from tests import brute_force
 from tests.frames import awkward_groups, column, points_frame
@@ -18,7 +18,7 @@ CLOUD_MEANS = [(0.1, 0.1), (0.9, 0.1), (0.1, 0.9), (0.9, 0.9), (0.5, 0.5)]
 def micro_clusters(spark, points, centers):
     frame = points_frame(spark, centers)
     centers = Centers.from_frame(frame, "point_id", ["x", "y"])
-    return kmeans.summarize(points_frame(spark, points), centers)
+    return summarize(points_frame(spark, points), centers)
 
 
 @pytest.mark.parametrize(
@@ -34,7 +34,8 @@ def micro_clusters(spark, points, centers):
     ids=["by size", "tie", "centres at first", "other centres", "empty centres", "too few"],
 )
 def test_merging_down_to_two(spark, points, centers, expected):
-    assert merge_clusters(micro_clusters(spark, points, centers), 2).cluster_ids.tolist() == expected
+    clustering = merge_clusters(micro_clusters(spark, points, centers), 2)
+    assert clustering.cluster_ids.tolist() == expected
 
 
 def test_a_merge_can_be_closer_than_the_one_before(spark):
@@ -76,7 +77,7 @@ def test_rare_positions_get_centres_beside_a_flood_of_copies(spark):
 
 
 def test_too_many_centres_are_refused(spark):
-    many = points_frame(spark, np.arange(kmeans.MAX_CENTERS + 1))
+    many = points_frame(spark, np.arange(MAX_CENTERS + 1))
     with pytest.raises(ValueError, match="more than"):
         Centers.from_frame(many, "point_id", ["x", "y"])
 

@@ -35,7 +35,8 @@ def test_roles_equal_brute_force(session, eps, min_samples):
 def test_a_sweep_equals_brute_force_under_each_setting(session):
     groups = awkward_groups(7)
     radii, sample_counts = [0.002, 0.03, 5], [300, 1, 9]
-    swept = density.with_roles_by_setting(points_frame(session, *groups), GROUP_KEY, radii, sample_counts)
+    points = points_frame(session, *groups)
+    swept = density.with_roles_by_setting(points, GROUP_KEY, radii, sample_counts)
     by_setting = swept.toPandas().sort_values("point_id").groupby(["eps", "min_samples"])
     assert len(by_setting) == 9
     for setting, rows in by_setting:

@@ -106,7 +106,8 @@ def test_the_command_lists_the_outliers_and_the_run_time(two_clouds, capsys):
 def test_the_density_report_names_clusters_without_outliers(two_clouds, capsys):
     cli.main(["dbscan", two_clouds, "--no-header", "--k", "200", "--n-clusters", "2"])
     report = capsys.readouterr().out.splitlines()[:-1]
-    assert report == ["density_outliers:", "Cluster 0, outliers: 1", "0.5,9.0", "Cluster 1, outliers: 0"]
+    assert report[0] == "density_outliers:"
+    assert report[1:] == ["Cluster 0, outliers: 1", "0.5,9.0", "Cluster 1, outliers: 0"]
 
 
 def test_the_command_keeps_its_tables_on_request(spark, two_clouds, tmp_path):

@@ -101,7 +101,7 @@ def test_labelling_searches_for_the_nearest_centre_once(spark, odd_dir):
     assert plan_of(clusters.merged_cluster_labels(spark, odd_dir)).count("ArrowEvalPython") == 1
 
 
-def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark, monkeypatch, tmp_path):
+def test_a_scope_in_the_shared_folder_frees_only_its_own_files(spark, monkeypatch, tmp_path):
     session = spark.newSession()
     monkeypatch.setattr(session.conf, "get", {scratch.CHECKPOINT_DIR: str(tmp_path)}.get)
     lasting = scratch.store(session.range(3))

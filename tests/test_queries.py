@@ -19,11 +19,20 @@ QUERIES = {
     and function.__module__ == f"outskirts.queries.{topic}"
     and not name.startswith("_")
 }
-# The session and the data folder of each case.
+# Each case names a data folder, and the queries that run on it.
 CASES = {
-    "sample": ("spark", "sample_dir"),
-    "odd": ("cramped", "odd_dir"),
-    "empty": ("spark", "empty_dir"),
+    "sample": list(QUERIES),
+    "odd": list(QUERIES),
+    "empty": list(QUERIES),
+    "no_baseline": [
+        *("unscale_centers", "kmeans_warm_start", "saved_model_scoring", "group_drift_report"),
+        *(name for name in QUERIES if name.endswith("_alerts")),
+        *("stream_hourly_outlier_rates", "stream_kmeans_update", "stream_two_level_clustering"),
+    ],
+    "no_centers": [
+        *("nearest_center_assignment", "kmeans_warm_start", "resumable_zscore_job"),
+        *("cluster_silhouette", "stream_kmeans_update", "stream_two_level_clustering"),
+    ],
 }
 # A z-score near 0 is the difference of two nearly equal numbers, so its error is absolute.
 NEGLIGIBLE = {"group_zscores": 1e-9}
@@ -38,19 +47,20 @@ def runs(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Futur
         result = QUERIES[name](*arguments)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (p["name"], p["case"]): pool.submit(run, p["name"], *map(request.getfixturevalue, CASES[p["case"]]))
-        for p in selected
-    }
+    pool, futures = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        if "runs" in item.fixturenames:
+            name, case = item.callspec.params["name"], item.callspec.params["case"]
+            session = request.getfixturevalue("cramped" if case == "odd" else "spark")
+            data_dir = request.getfixturevalue(f"{case}_dir")
+            futures[name, case] = pool.submit(run, name, session, data_dir)
+    yield futures
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize(("case", "name"), [(c, name) for c in CASES for name in CASES[c]])
 def test_query(request, runs, name, case):
-    data_dir = request.getfixturevalue(CASES[case][1])
+    data_dir = request.getfixturevalue(f"{case}_dir")
     result, plan = runs[name, case].result()
     assert not [step for step in SLOW_PLAN_STEPS if step in plan]
 

@@ -36,7 +36,8 @@ def test_points_on_a_line_have_no_error_at_all(spark):
 
 def test_axes_are_horizontal_in_a_tie_and_point_the_agreed_way(spark):
     square = [(0.1, 0.4), (0.1, 0.7), (0.4, 0.4), (0.4, 0.7)]
-    groups = [square, [(0.3, 0.7)] * 99, [(0, 0), (0, -1)], [(0, 0), (3, -4)], [(0.1, 0.9), (0.9, 0.1)]]
+    lines = [[(0, 0), (0, -1)], [(0, 0), (3, -4)], [(0.1, 0.9), (0.9, 0.1)]]
+    groups = [square, [(0.3, 0.7)] * 99, *lines]
     models = reconstruction.fit_principal_axes(points_frame(spark, *groups), GROUP_KEY)
     expected = [(1, 0), (1, 0), (0, 1), (-0.6, 0.8), (0.5**0.5, -(0.5**0.5))]
     assert_allclose(column(models, "decoder", "group_id"), expected)
@@ -74,7 +75,9 @@ def test_a_trained_network_comes_near_the_optimum_on_held_out_points(spark, n_po
 def test_training_does_not_depend_on_partitioning(cramped):
     points = points_frame(cramped, tilted_cloud(4, 350), tilted_cloud(5, 40), [(0.2, 0.3)])
     training = Training(epochs=3, shard_rows=100, epochs_between_averages=2)
-    one, other = (train_autoencoders(points.repartition(n), GROUP_KEY, training=training) for n in (1, 5))
+    one, other = (
+        train_autoencoders(points.repartition(n), GROUP_KEY, training=training) for n in (1, 5)
+    )
     assert_same_rows(one, other)
 
 

@@ -128,7 +128,8 @@ def test_each_csv_file_is_ingested_once(spark, odd_dir, tmp_path):
 
 
 def test_each_csv_file_is_clustered_once(spark, odd_dir, tmp_path):
-    bounds, centers = Bounds.fit(inputs.points(spark, odd_dir)), inputs.start_centers(spark, odd_dir)
+    bounds = Bounds.fit(inputs.points(spark, odd_dir))
+    centers = inputs.start_centers(spark, odd_dir)
     job = TwoLevelClustering(spark, str(tmp_path / "job"), bounds, centers)
     clusters = catch_up_twice(job, inputs.plain_files(spark, odd_dir), tmp_path)
     assert_same_rows(clusters, run_sql(streams_sql.STREAM_TWO_LEVEL_CLUSTERING, odd_dir))
