@@ -48,12 +48,15 @@ class CellIndex:
         compact = diagonals <= self.targets.radii[self.starts]
         return np.repeat(np.where(compact, self.sizes, 1), self.sizes)
 
-    def count(self, probes: GridPoints, enough: np.ndarray) -> np.ndarray:
-        """Each probe's number of targets within its radius; exact while it is below ``enough``."""
-        counts = np.zeros(len(probes.x), dtype=np.int64)
+    def count(self, probes: GridPoints, marks: Sequence[np.ndarray]) -> np.ndarray:
+        """Each probe's number of targets within its radius, or fewer that pass the same marks."""
+        counts, at_most = np.zeros((2, len(probes.x)), dtype=np.int64)
         for rows, cells, inside in self._cells_in_reach(probes):
+            np.add.at(at_most, rows, self.sizes[cells])
             np.add.at(counts, rows[inside], self.sizes[cells[inside]])
-            unsure = ~inside & (counts[rows] < enough[rows])
+            rows, cells = rows[~inside], cells[~inside]
+            undecided = [(counts[rows] < m[rows]) & (m[rows] <= at_most[rows]) for m in marks]
+            unsure = np.any(undecided, axis=0)
             np.add.at(counts, rows[unsure], self._measure(probes, rows[unsure], cells[unsure]))
         return counts
 
@@ -114,7 +117,7 @@ def rate_points(
     everything = CellIndex(points, steps)
     counts = everything.sure_neighbors()
     sparse = counts < sample_counts[-1]
-    lacking = (sample_counts[-1] - in_crowds)[sparse]
+    lacking = [(min_samples - in_crowds)[sparse] for min_samples in sample_counts]
     counts[sparse] = everything.count(points[sparse], lacking) + in_crowds[sparse]
 
     core_under, reached_under, touched = np.zeros((3, len(counts)), dtype=np.int32)
@@ -123,7 +126,7 @@ def rate_points(
         cores = CellIndex(points[is_core], steps)
         reached = is_core | (in_crowds > 0)
         asking = np.flatnonzero(~reached)
-        reached[asking] = cores.count(points[asking], enough=np.ones(len(asking))) > 0
+        reached[asking] = cores.count(points[asking], [np.ones(len(asking))]) > 0
         core_under += is_core
         reached_under += reached
     if bits is not None:

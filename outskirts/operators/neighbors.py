@@ -26,15 +26,13 @@ def neighbor_distances(
     """
     if rank < 1:
         raise ValueError(f"rank must be at least 1, not {rank}.")
-    x, y = map(F.col, axes)
-    site = [*keys, "_x", "_y"]
+    x, y = (F.col(axis).cast("double") for axis in axes)
     points = points.select(id_col, *keys, x.alias("_x"), y.alias("_y"))
-    sites = points.groupBy(site).agg(F.count("*").alias("_weight"), F.min(id_col).alias(id_col))
-    sites = store(search_among(sites, keys, rank + 1)).frame
+    sites = store(search_among(_sites(points, keys, id_col), keys, rank + 1)).frame
 
     # Most positions hold one point, whose id has come along. Only the others need a join.
     repeated = sites.where("_weight > 1").drop(id_col)
-    sharing = join_lookup(points, repeated, site, size_col="_weight")
+    sharing = join_lookup(points, repeated, [*keys, "_x", "_y"], size_col="_weight")
     measured = sites.where("_weight = 1").unionByName(sharing)
     return measured.select(id_col, *keys, F.col("_distance").alias("distance"))
 
@@ -87,13 +85,20 @@ def closest_pair(centers: DataFrame, id_col: str, axes: Sequence[str]) -> DataFr
     Ties go to the lowest ids. Among the positions that have the nearest neighbours of all, the
     one with the lowest id is the first of the pair, so no table of pairs is needed.
     """
-    centers = store(centers.select(id_col, *axes, F.lit(0).alias("_all"))).frame
-    nearest = neighbor_distances(centers, ["_all"], 1, axes, id_col).where("distance IS NOT NULL")
-    first = nearest.join(centers, id_col).orderBy("distance", id_col).first()
-    first = dict.fromkeys([id_col, *axes]) if first is None else first
-    pairs = centers.select(
-        F.lit(first[id_col]).cast(centers.schema[id_col].dataType).alias("id_a"),
+    x, y = (F.col(axis).cast("double") for axis in axes)
+    placed = centers.select(id_col, x.alias("_x"), y.alias("_y"), F.lit(0).alias("_all"))
+    placed = store(placed).frame
+    nearest = search_among(_sites(placed, ["_all"], id_col), ["_all"], 2)
+    first = nearest.orderBy("_distance", id_col).first() or dict.fromkeys(nearest.columns)
+    pairs = placed.select(
+        F.lit(first[id_col]).cast(placed.schema[id_col].dataType).alias("id_a"),
         F.col(id_col).alias("id_b"),
-        length(*(F.col(axis) - F.lit(first[axis]) for axis in axes)).alias("distance"),
+        length(F.col("_x") - first["_x"], F.col("_y") - first["_y"]).alias("distance"),
     )
     return pairs.where("id_a != id_b").orderBy("distance", "id_b").limit(1)
+
+
+def _sites(points: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """The distinct positions of each key, with the number of points there and the lowest id."""
+    positions = points.groupBy(*keys, "_x", "_y")
+    return positions.agg(F.count("*").alias("_weight"), F.min(id_col).alias(id_col))

@@ -168,7 +168,8 @@ PLAIN_POINTS = f"""{csv_lines("lines", "plain_csv_lines", header=False)},
 GROUP_ERRORS = f"""
     axes AS (
         SELECT group_id, count(*) AS n_points, avg(u) AS mean_u, avg(v) AS mean_v,
-            atan2(2 * covar_pop(u, v), var_pop(u) - var_pop(v)) / 2 AS angle,
+            if(max(u) > min(u) AND max(v) > min(v), covar_pop(u, v), 0) AS covariance,
+            atan2(2 * covariance, var_pop(u) - var_pop(v)) / 2 AS angle,
             cos(angle) AS axis_u, sin(angle) AS axis_v
         FROM scaled GROUP BY group_id),
     {reconstruction("errors", "scaled")},

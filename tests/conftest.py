@@ -15,10 +15,10 @@ pytest.register_assert_rewrite("tests.comparing", "tests.brute_force", "tests.qu
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session in a time zone far from UTC, so that no result can lean on the zone."""
+    """A local session that retries failed tasks, in a time zone that no result may lean on."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -5,17 +5,20 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from outskirts.defaults import GROUP_KEY
 from outskirts.operators.density import with_roles
+from outskirts.operators.zscore import flag_by_shape
 from outskirts.plans import scratch
 from outskirts.plans.bundles import map_bundles
 from outskirts.plans.ordering import with_position, with_totals_before
 from outskirts.plans.skew import Shards, join_lookup
 from outskirts.plans.tiling import Tiling
 from outskirts.queries import clusters, zscores
+from outskirts.sources.csv_points import with_point_ids
 from tests.comparing import assert_same_rows
 from tests.frames import awkward_groups, points_frame
 
@@ -86,6 +89,19 @@ def test_crowded_cells_are_neither_shuffled_nor_stored(cramped):
     assert sorted(row.point_id for row in stored.collect()) == [5000, 5001]
 
 
+def test_results_are_whole_when_every_task_fails_once_midway(cramped):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a lost executor, made up for the test")
+
+    points = points_frame(cramped, *awkward_groups(13)).coalesce(3)
+    shaky = points.mapInArrow(fail_at_first, points.schema)
+    assert scratch.store(shaky).n_rows == points.count()
+    assert with_point_ids(shaky).select("point_id").distinct().count() == points.count()
+    assert_same_rows(flag_by_shape(shaky, GROUP_KEY), flag_by_shape(points, GROUP_KEY), atol=1e-9)
+
+
 def test_scoring_shuffles_no_points_and_filters_in_the_scan(spark, odd_dir):
     plan = plan_of(zscores.adaptive_zscore_outliers(spark, odd_dir))
     assert "Exchange hashpartitioning" not in plan
