@@ -5,6 +5,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, NoReturn
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from outskirts.jobs import outlier_search
@@ -37,9 +38,13 @@ class _Parser(argparse.ArgumentParser):
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job on one input path. Wrong arguments print the usage and exit with status 1."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     spark = build_session()
-    points = read_csv_points(spark, arguments.path, header=arguments.header)
+    try:
+        points = read_csv_points(spark, arguments.path, header=arguments.header)
+    except AnalysisException as unreadable:
+        parser.error(unreadable.getMessage())
     settings = {name: getattr(arguments, name) for name in ("k", "n_clusters") if name in arguments}
     findings = arguments.job(points, arguments.output or scratch_path(spark), **settings)
     for name, report in findings.reports.items():
@@ -53,8 +58,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = _Parser(prog="outskirts", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="JOB")
+    parser = _Parser(prog="outskirts", usage="%(prog)s JOB path [options]", description=__doc__)
+    commands = parser.add_subparsers(prog=parser.prog, required=True, metavar="JOB")
     for name, (job, header) in COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)

@@ -56,7 +56,7 @@ def dbscan_job(
 ) -> Findings:
     """Flag the points that lie outside the dense part of their cluster."""
     started = time.monotonic()
-    flagged = flag_noise(_cluster(points, k, n_clusters), CLUSTER_KEY)
+    flagged = flag_noise(_cluster_once(points, k, n_clusters), CLUSTER_KEY)
     flagged = flagged.select(*points.columns, *CLUSTER_COLUMNS, F.expr("is_noise AS is_outlier"))
     return _publish(flagged, {"density_outliers": _by_cluster("is_outlier")}, folder, started)
 
@@ -66,7 +66,7 @@ def autoencoder_job(
 ) -> Findings:
     """Flag the points that their cluster's linear autoencoder rebuilds worst."""
     started = time.monotonic()
-    flagged = flag_badly_rebuilt(_cluster(points, k, n_clusters), CLUSTER_KEY).select(
+    flagged = flag_badly_rebuilt(_cluster_once(points, k, n_clusters), CLUSTER_KEY).select(
         *points.columns, *CLUSTER_COLUMNS, "recon_error", F.expr("is_recon_outlier AS is_outlier")
     )
     return _publish(flagged, {"autoencoder_outliers": _pooled("is_outlier")}, folder, started)
@@ -77,7 +77,7 @@ def two_detector_job(
 ) -> Findings:
     """Run the density and the autoencoder detector on one clustering; both see all points."""
     started = time.monotonic()
-    clustered = _cluster(points, k, n_clusters)
+    clustered = _cluster_once(points, k, n_clusters)
     detector = ReconstructionDetector.fit(clustered, CLUSTER_KEY)
     flagged = detector.flag(flag_noise(clustered, CLUSTER_KEY))
     flagged = flagged.select(*points.columns, *CLUSTER_COLUMNS, "is_noise", "is_recon_outlier")
@@ -98,20 +98,23 @@ def per_file_zscore_job(
     """Run the z-score job on every file at once, each with its own bounds and clusters."""
     started = time.monotonic()
     scaled = with_scaled_per_key(with_point_ids(points), [file_col])
-    clustered = _store_labels(with_clusters_per_key(scaled, [file_col], k, n_clusters))
+    clustered = _with_center_columns(with_clusters_per_key(scaled, [file_col], k, n_clusters))
     flagged = flag_by_shape(clustered, [file_col, *CLUSTER_KEY])
     flagged = flagged.select(*points.columns, *CLUSTER_COLUMNS, "is_outlier")
     return _publish(flagged, {"zscore_outliers": _pooled("is_outlier", file_col)}, folder, started)
 
 
 def _cluster(points: DataFrame, k: int, n_clusters: int) -> DataFrame:
-    return _store_labels(with_clusters(with_scaled(with_point_ids(points)), k, n_clusters))
+    return _with_center_columns(with_clusters(with_scaled(with_point_ids(points)), k, n_clusters))
 
 
-def _store_labels(labelled: DataFrame) -> DataFrame:
-    """Detectors read the points several times, and should not search for centres each time."""
-    center = {"center_x": F.expr("center[0]"), "center_y": F.expr("center[1]")}
-    return store(labelled.withColumns(center).drop("center")).frame
+def _cluster_once(points: DataFrame, k: int, n_clusters: int) -> DataFrame:
+    """For detectors that read the points many times, and should not label them each time."""
+    return store(_cluster(points, k, n_clusters)).frame
+
+
+def _with_center_columns(labelled: DataFrame) -> DataFrame:
+    return labelled.selectExpr("*", "center[0] AS center_x", "center[1] AS center_y").drop("center")
 
 
 def _pooled(flag: str, *cols: str) -> Report:

@@ -33,7 +33,7 @@ class Patches:
         sums[:, rows, own] = np.inf
         outer = (sums / totals).min(axis=2)
 
-        # The silhouette is least where the inner distance is most, and the other way round.
+        # The silhouette is least where the inner distance is most, and vice versa.
         inner = inner[::-1]
         scale = np.maximum(inner, outer)
         defined = (scale > 0) & (totals[own] > 1)

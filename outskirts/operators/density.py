@@ -38,30 +38,15 @@ def flag_noise(
     min_samples: int | Column = MIN_SAMPLES,
     axes: Sequence[str] = SCALED_AXES,
     id_col: str = POINT_ID,
+    slack: float = 0,
 ) -> DataFrame:
-    """Add ``is_noise``."""
-    roles = with_roles(points, keys, eps, min_samples, axes, id_col)
-    return roles.select(*points.columns, F.expr("point_role = 'noise' AS is_noise"))
+    """Add ``is_noise``.
 
-
-def flag_noise_approximately(
-    points: DataFrame,
-    keys: Sequence[str],
-    slack: float,
-    eps: float = EPS,
-    min_samples: int = MIN_SAMPLES,
-    axes: Sequence[str] = SCALED_AXES,
-    id_col: str = POINT_ID,
-) -> DataFrame:
-    """Add an ``is_noise`` that lies between the exact ones for the radii ``eps * (1 ± slack)``.
-
-    Points are moved onto a lattice so fine that no distance changes by ``eps * slack``. Equal
-    positions are compared only once, so a cluster needs a bounded number of distance tests.
+    Some ``slack`` saves a pass over very large clusters. The flags then lie between the exact
+    ones for the radii ``eps * (1 - slack)`` and ``eps * (1 + slack)``.
     """
-    spacing = 0.99 * eps * slack / math.sqrt(2)
-    snapped = {f"_snapped_{axis}": F.rint(F.col(axis) / spacing) * spacing for axis in axes}
-    flagged = flag_noise(points.withColumns(snapped), keys, eps, min_samples, list(snapped), id_col)
-    return flagged.drop(*snapped)
+    counted = with_neighborhoods(points, keys, eps, [min_samples], axes, id_col, slack=slack)
+    return counted.select(*points.columns, F.expr("_reached_under = 0 AS is_noise"))
 
 
 def with_roles_by_setting(

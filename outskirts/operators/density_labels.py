@@ -115,7 +115,7 @@ def _connect(cells: Stored, pairs: DataFrame, keys: Sequence[str]) -> Stored:
     The metric ``in_doubt`` tells whether any of the other pairs joins two different pieces.
     """
 
-    def contract(bundle: pa.Table) -> pa.Table:
+    def lower_roots(bundle: pa.Table) -> pa.Table:
         nodes, ends = np.unique(to_matrix(bundle, ["_root_a", "_root_b"]), return_inverse=True)
         lowest = lowest_connected(len(nodes), ends[bundle["_linked"].to_numpy()])
         in_doubt = np.full(len(nodes), (lowest[ends[:, 0]] != lowest[ends[:, 1]]).any())
@@ -131,7 +131,7 @@ def _connect(cells: Stored, pairs: DataFrame, keys: Sequence[str]) -> Stored:
         ]
         inner = open_pairs.selectExpr("*", *regions).where("_region_a = _region_b")
         inner = inner.select(*keys, "_region_a", "_root_a", "_root_b", "_linked")
-        lowered = map_bundles(inner, [*keys, "_region_a"], contract, [], added)
+        lowered = map_bundles(inner, [*keys, "_region_a"], lower_roots, [], added)
         roots = roots.join(lowered, "_root", "left").withColumn("_root", F.nvl("_lower", "_root"))
         stored = store(roots.drop("_lower"), in_doubt=F.bool_or("_in_doubt"))
         if side > cells.metrics["extent"]:

@@ -1,16 +1,21 @@
 """Counting the points of crowded cells around each of a few probes, without shuffling the crowds.
 
-Both sides have a position ``_x``, ``_y`` and their key's radius ``_eps``. The probes come from
-sparse cells, so only a bounded number of them lie near any one place.
+Both sides have the columns of ``plans.grid``. The crowds are summed up in patches, and only those
+are joined to the probes. The probes come from sparse cells, so a bounded number of them lie near
+any one patch.
+
+The result has a row for each probe near a crowd: its number of neighbours ``_in_crowds``, and as
+``_crowd_bits`` the bits of the cells that hold them.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions import boxes
-from outskirts.plans.grid import CELL, CELL_BIT, PATCH, step_around, with_patches
+from outskirts.plans.grid import CELL, CELL_BIT, CELLS_PER_RADIUS, PATCH, step_around, with_patches
 from outskirts.plans.scratch import store
 from outskirts.plans.skew import join_lookup
 
@@ -18,19 +23,13 @@ from outskirts.plans.skew import join_lookup
 def count_in_crowds(
     probes: DataFrame, crowds: DataFrame, keys: Sequence[str], id_col: str
 ) -> DataFrame:
-    """For the probes near crowds: ``_in_crowds`` neighbours, in the cells ``_crowd_bits``.
+    """Count exactly, at least as far as the probe's ``_enough``.
 
-    A count is exact while it is below the probe's ``_enough``. The crowds are summed up in patches,
-    and a patch that lies wholly inside a probe's circle is counted at once. Only where that leaves
-    the answer open are the points of the patches on the circle measured one by one.
+    A patch that lies wholly inside a probe's circle is counted at once. Only where that leaves the
+    answer open are the points of the patches on the circle measured, in a second pass.
     """
     point, patch = [*keys, id_col], [*keys, *PATCH]
-    crowds = with_patches(crowds).withColumn("_bit", F.expr(CELL_BIT))
-    patches = crowds.groupBy(*patch, *CELL, "_bit").agg(
-        F.expr("count(1) AS _count"), F.expr(f"{boxes.BOUNDING_BOX} AS _box")
-    )
-    visits = step_around(probes.select(*point, *CELL, "_x", "_y", "_eps", "_enough"))
-
+    crowds = with_patches(crowds)
     probe = Window.partitionBy(*point)
     sure = {
         "_sure_count": F.expr("sum(if(_inside, _count, 0))").over(probe),
@@ -39,21 +38,45 @@ def count_in_crowds(
     }
     is_open = F.expr("NOT _inside AND (_sure_count < _enough OR _sure_bits & _bit = 0)")
     met = store(
-        visits.join(patches, [*keys, *CELL])
+        _with_nearby_patches(probes, crowds, keys)
         .where(f"{boxes.least_distance('_box')} <= _eps")
         .withColumn("_inside", F.expr(f"{boxes.greatest_distance('_box')} <= _eps"))
-        .drop("_box", *CELL)
         .withColumns(sure)
-        .withColumn("_open", is_open)
+        .select(*patch, id_col, *sure, F.expr("struct(_x, _y) AS _probe"), is_open.alias("_open"))
         .where("_first OR _open")
     ).frame
 
-    visitors = met.where("_open").select(*patch, id_col, F.expr("struct(_x, _y) AS _probe"))
-    measured = join_lookup(crowds.select(*patch, "_x", "_y", "_eps", "_bit"), visitors, patch)
-    return (
-        measured.where(f"{boxes.planar_length('_probe._x - _x', '_probe._y - _y')} <= _eps")
-        .select(*point, F.expr("1L AS _count"), "_bit")
-        .union(met.where("_first").select(*point, "_sure_count", "_sure_bits"))
-        .groupBy(point)
-        .agg(F.expr("sum(_count) AS _in_crowds"), F.expr("bit_or(_bit) AS _crowd_bits"))
+    measured = (
+        join_lookup(crowds.drop(id_col), met.where("_open"), patch, select=[id_col, "_probe"])
+        .where(f"{boxes.planar_length('_probe._x - _x', '_probe._y - _y')} <= _eps")
+        .select(*point, F.expr("1L AS _count"), F.expr(f"{CELL_BIT} AS _bit"))
+    )
+    counted_at_once = met.where("_first").select(*point, "_sure_count", "_sure_bits")
+    return _add_up(measured.union(counted_at_once), point)
+
+
+def estimate_in_crowds(
+    probes: DataFrame, crowds: DataFrame, keys: Sequence[str], id_col: str, slack: float
+) -> DataFrame:
+    """Count as if each patch's points lay in its middle, which needs no second pass.
+
+    The patches are so small that this changes no distance by as much as ``slack`` radii.
+    """
+    half_diagonal = math.sqrt(0.5) / CELLS_PER_RADIUS
+    crowds = with_patches(crowds, per_side=math.floor(half_diagonal / slack) + 1)
+    to_middle = boxes.planar_length(*(f"_{a} - (_box.{a}0 + _box.{a}1) / 2" for a in "xy"))
+    met = _with_nearby_patches(probes, crowds, keys).where(f"{to_middle} <= _eps")
+    return _add_up(met, [*keys, id_col])
+
+
+def _with_nearby_patches(probes: DataFrame, crowds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    patches = crowds.groupBy(*keys, *CELL, *PATCH).agg(
+        F.expr("count(1) AS _count"), F.expr(f"{boxes.BOUNDING_BOX} AS _box")
+    )
+    return step_around(probes).join(patches, [*keys, *CELL]).withColumn("_bit", F.expr(CELL_BIT))
+
+
+def _add_up(met: DataFrame, point: list[str]) -> DataFrame:
+    return met.groupBy(point).agg(
+        F.expr("sum(_count) AS _in_crowds"), F.expr("bit_or(_bit) AS _crowd_bits")
     )

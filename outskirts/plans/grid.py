@@ -11,15 +11,15 @@ from outskirts.plans.scratch import Stored, store
 
 CELL = ("_cell_x", "_cell_y")
 # A cell's diagonal is a little shorter than the radius, and neighbours are at most two cells away.
-# The lower limit keeps cell numbers within 64 bits for any radius.
-CELL_SIDE = "greatest(_eps / 1.5D, 1e-15)"
+CELLS_PER_RADIUS = 1.5
 NEARBY_STEPS = tuple((dx, dy) for dx in range(-2, 3) for dy in range(-2, 3))
+# The lower limit keeps cell numbers within 64 bits for any radius.
+CELL_SIDE = f"greatest(_eps / {CELLS_PER_RADIUS}D, 1e-15)"
 # A bit for each cell, which no other cell in the same five by five shares.
 CELL_BIT = "shiftleft(1, int(pmod(_cell_x, 5) * 5 + pmod(_cell_y, 5)))"
 
-# A crowded cell is looked at in eight by eight patches, and not point by point.
+# A crowded cell is looked at in smaller squares, and not point by point.
 PATCH = ("_patch_x", "_patch_y")
-PATCHES_PER_SIDE = 8
 
 
 def with_cells(points: DataFrame, eps: float | Column, axes: Sequence[str]) -> DataFrame:
@@ -31,9 +31,9 @@ def with_cells(points: DataFrame, eps: float | Column, axes: Sequence[str]) -> D
     return placed.selectExpr("*", *(f"floor(_{a} / {CELL_SIDE}) AS _cell_{a}" for a in "xy"))
 
 
-def with_patches(placed: DataFrame) -> DataFrame:
-    """Add the two numbers of the patch to rows that have ``_x``, ``_y`` and ``_eps``."""
-    numbers = (f"floor(_{a} / {CELL_SIDE} * {PATCHES_PER_SIDE}) AS _patch_{a}" for a in "xy")
+def with_patches(placed: DataFrame, per_side: int = 8) -> DataFrame:
+    """Add the two numbers of the patch, of which a cell has ``per_side`` along each side."""
+    numbers = (f"floor(_{a} / {CELL_SIDE} * {per_side}) AS _patch_{a}" for a in "xy")
     return placed.selectExpr("*", *numbers)
 
 

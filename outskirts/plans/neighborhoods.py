@@ -20,7 +20,7 @@ from outskirts.functions.boxes import planar_length
 from outskirts.kernels.arrays import key_numbers, to_matrix
 from outskirts.kernels.density import GridPoints, rate_points
 from outskirts.plans.bundles import map_bundles
-from outskirts.plans.crowds import count_in_crowds
+from outskirts.plans.crowds import count_in_crowds, estimate_in_crowds
 from outskirts.plans.grid import CELL, CELL_BIT, NEARBY_STEPS, step_around, store_cells, with_cells
 from outskirts.plans.scratch import store
 from outskirts.plans.skew import join_lookup
@@ -42,13 +42,15 @@ def with_neighborhoods(
     id_col: str,
     *,
     trace_cells: bool = False,
+    slack: float = 0,
 ) -> DataFrame:
     """Add the columns of the grid, and how each point fares under the ascending ``sample_counts``.
 
     ``_core_under`` is the number of sample counts under which the point is core, and
     ``_reached_under`` the number under which it has a core neighbour. ``_dense`` marks the points
     of dense cells. With ``trace_cells``, each other point has in ``_touched`` the bits of the
-    cells in which it has a core neighbour under the last sample count.
+    cells in which it has a core neighbour under the last sample count. With ``slack``, distances
+    to the points of crowded cells may be off by up to that share of the radius.
     """
     cell, point = [*keys, *CELL], [*keys, id_col]
     levels = {f"_level_{n}": F.lit(count).cast("int") for n, count in enumerate(sample_counts)}
@@ -65,12 +67,17 @@ def with_neighborhoods(
     crowds = rows.where(is_crowded)
     near_crowds = step_around(dense_cells.frame.where(is_crowded)).select(cell).distinct()
     probes = join_lookup(rows.where("_size IS NULL"), near_crowds, cell, "left_semi")
-    counts = count_in_crowds(probes.withColumn("_enough", F.col(most)), crowds, keys, id_col)
+    if slack:
+        counts = estimate_in_crowds(probes, crowds, keys, id_col, slack)
+    else:
+        counts = count_in_crowds(probes.withColumn("_enough", F.col(most)), crowds, keys, id_col)
     others = join_lookup(rows.where(~is_crowded).drop("_size"), counts, point, "left")
     others = others.fillna(0, ["_in_crowds", "_crowd_bits"])
     settled = store(_settle(others, keys, list(levels), placed.columns, trace_cells)).frame
-    always = F.lit(len(levels))
-    return settled.union(crowds.select(*placed.columns, always, always, F.lit(True), F.lit(0)))
+
+    under_all = (f"{len(levels)} AS {name}" for name in ("_core_under", "_reached_under"))
+    crowds = crowds.selectExpr("*", *under_all, "true AS _dense", "0 AS _touched")
+    return settled.union(crowds.select(settled.columns))
 
 
 def _dense_cells(rows: DataFrame, cell: list[str], min_samples: str) -> DataFrame:

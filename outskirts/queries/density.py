@@ -52,7 +52,7 @@ def dbscan_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_dbscan_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each point is noise, with a little slack in the radius for speed on huge groups."""
     points = inputs.scaled_group_points(spark, data_dir).drop("x", "y")
-    flagged = density.flag_noise_approximately(points, GROUP_KEY, RADIUS_SLACK)
+    flagged = density.flag_noise(points, GROUP_KEY, slack=RADIUS_SLACK)
     return flagged.select("point_id", "group_id", "is_noise")
 
 

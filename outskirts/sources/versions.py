@@ -1,5 +1,6 @@
 """Parquet output that can be written again after a stop, without loss, repeats or deletions."""
 
+import math
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -30,7 +31,8 @@ class Versions:
     def finished(self) -> dict[int, str]:
         """The path of every finished version, by ascending number."""
         names = SharedPath(self.spark, f"{self.folder}/_finished").child_names()
-        return dict(sorted((int(name.split("-")[0]), f"{self.folder}/{name}") for name in names))
+        numbered = sorted((int(name.split("-")[0]), name) for name in names if name[0].isdigit())
+        return {number: f"{self.folder}/{name}" for number, name in numbered}
 
     def next_number(self) -> int:
         """The number that follows the finished versions."""
@@ -70,8 +72,9 @@ class Versions:
 class UpsertTable:
     """A table with one row per key, in which a write costs as much as the rows that it changes.
 
-    A version holds only changed rows, and reading lays them over the last full copy. Every
-    ``full_every``-th version is such a copy, so that reading stays cheap.
+    An upsert is a version of ``changes``, and reading lays those over the latest of the full
+    ``copies``. After ``max_changes`` of them the next upsert writes a new copy, so that reading
+    stays cheap.
     """
 
     def __init__(
@@ -80,32 +83,43 @@ class UpsertTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
-        full_every: int = 32,
+        max_changes: int = 32,
     ):
-        self.versions = Versions(spark, folder, f"{schema}, _version bigint")
-        self.keys, self.full_every = list(keys), full_every
+        self.keys, self.max_changes = list(keys), max_changes
+        self._copies = Versions(spark, f"{folder}/copies", schema)
+        self._changes = Versions(spark, f"{folder}/changes", f"{schema}, _version bigint")
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert or replace rows, one per key. A version number that is finished is skipped."""
-        finished = self.versions.finished()
-        if number is None:
-            number = max(finished, default=-1) + 1
-        if finished and len(finished) % self.full_every == 0:
-            rows = self._overlay(self.read(), rows)
-        self.versions.write(rows.withColumn("_version", F.lit(number).cast("bigint")), number)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the numbered version."""
-        finished = self.versions.finished()
-        paths = [path for number, path in finished.items() if before is None or number < before]
-        paths = paths[max(len(paths) - 1, 0) // self.full_every * self.full_every :]
-        table = self.versions.read_paths(paths[:1]).drop("_version")
-        if len(paths) <= 1:
+        """Insert or replace rows, one per key. Numbers must rise; an earlier one is skipped."""
+        next_number = max(self._copies.next_number(), self._changes.next_number())
+        number = next_number if number is None else number
+        if number < next_number:
+            return
+        copy, changes = self._current_paths(number)
+        if not copy:
+            self._copies.write(rows, number)
+        elif len(changes) >= self.max_changes:
+            self._copies.write(self._overlay(self.read(), rows), number)
+        else:
+            self._changes.write(rows.withColumn("_version", F.lit(number).cast("bigint")), number)
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current rows, or the rows as they were before the numbered upsert."""
+        copy, changes = self._current_paths(before)
+        table = self._copies.read_paths(copy)
+        if not changes:
             return table
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        changed = self.versions.read_paths(paths[1:]).withColumn("_age", age).where("_age = 1")
+        changed = self._changes.read_paths(changes).withColumn("_age", age).where("_age = 1")
         return self._overlay(table, changed.drop("_version", "_age"))
 
+    def _current_paths(self, before: float) -> tuple[list[str], list[str]]:
+        """The latest copy before a number, if there is one, and the changes between the two."""
+        copies = {n: path for n, path in self._copies.finished().items() if n < before}
+        since = max(copies, default=-1)
+        changes = [path for n, path in self._changes.finished().items() if since < n < before]
+        return list(copies.values())[-1:], changes
+
     def _overlay(self, table: DataFrame, changed: DataFrame) -> DataFrame:
         untouched = table.join(changed, self.keys, "left_anti")
         return untouched.unionByName(changed).select(*table.columns)

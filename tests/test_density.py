@@ -44,6 +44,17 @@ def test_a_sweep_equals_brute_force_under_each_setting(session):
         np.testing.assert_array_equal(rows.point_role, expected)
 
 
+def test_flags_with_slack_lie_between_the_exact_ones(cramped):
+    rng = np.random.default_rng(14)
+    angles, radii = rng.uniform(0, 2 * np.pi, 150), rng.uniform(0.03, 0.09, (150, 1))
+    ring = radii * np.column_stack([np.cos(angles), np.sin(angles)])
+    points = np.concatenate([rng.uniform(-0.005, 0.005, (1500, 2)), ring])
+    flagged = density.flag_noise(points_frame(cramped, points), GROUP_KEY, slack=0.05)
+    sure, possible = (brute_force.roles(points, 0.035 * scale) == "noise" for scale in (1.05, 0.95))
+    flags = np.array(column(flagged, "is_noise"))
+    assert sure.any() and ((sure <= flags) & (flags <= possible)).all()
+
+
 def test_text_keys_and_further_columns_pass_through(spark):
     extras = {
         "group_id": F.concat(F.lit("g"), "group_id"),

@@ -78,11 +78,11 @@ def test_changes_give_one_table_in_any_order_and_any_split(spark, odd_dir, tmp_p
 
 
 @pytest.mark.parametrize(
-    "arguments", [[], ["zscore"], ["zscore", "a.csv", "b.csv"], ["dbscan", "a.csv", "--k", "0"]]
+    "arguments", ["", "zscore", "zscore a.csv b.csv", "dbscan a.csv --k 0", "zscore missing.csv"]
 )
-def test_wrong_arguments_print_the_usage_and_exit_with_1(arguments, capsys):
+def test_wrong_arguments_print_the_usage_and_exit_with_1(spark, arguments, capsys):
     with pytest.raises(SystemExit) as stopped:
-        cli.main(arguments)
+        cli.main(arguments.split())
     assert stopped.value.code == 1
     assert capsys.readouterr().err.startswith("usage: outskirts")
 

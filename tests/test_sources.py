@@ -63,7 +63,7 @@ def test_a_numbered_version_is_written_once(spark, tmp_path):
 
 
 def test_upserts_replace_rows_across_full_copies(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"], full_every=3)
+    table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"], max_changes=2)
     states = [{}]
     for step in range(7):
         changed = range(step % 4, step % 4 + 2)
