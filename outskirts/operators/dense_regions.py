@@ -53,9 +53,9 @@ class DenseRegions:
         cell, patch = [*keys, *CELL], [*keys, *PATCH]
         cores = with_patches(with_cells(cores, eps, axes))
         sizes = cores.groupBy(cell).agg(F.expr("count(1) AS _size"))
-        cells, is_crowded = store_cells(sizes, CROWD_SIZE)
-        if is_crowded is not None:
-            crowds = join_lookup(cores, cells, cell, size_col="_size").where(is_crowded)
+        cells, crowded = store_cells(sizes, keys, CROWD_SIZE)
+        if crowded is not None:
+            crowds = join_lookup(cores, crowded, cell, "left_semi")
             around = step_around(crowds.select(patch).distinct(), PATCH).groupBy(patch).count()
             surrounded = around.where(F.col("count") == len(NEARBY_STEPS))
             cores = join_lookup(cores, surrounded, patch, "left_anti")

@@ -1,30 +1,33 @@
 """Comparing the detectors with each other and with people's verdicts, and tuning them by those."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.defaults import POINT_ID
 from outskirts.operators.density import flag_noise, with_roles_by_setting
-from outskirts.operators.reconstruction import ReconstructionDetector
-from outskirts.operators.zscore import apply_shape_rules, fit_shape_rules, flag_by_shape
+from outskirts.operators.reconstruction import flag_badly_rebuilt
+from outskirts.operators.zscore import flag_by_shape
 from outskirts.plans.skew import join_lookup
 
 DETECTORS = ("zscore", "dbscan", "autoencoder")
 
 
-def flag_by_all_detectors(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``by_zscore``, ``by_dbscan``, ``by_autoencoder`` and their number, ``votes``."""
-    flagged = apply_shape_rules(flag_noise(points, keys), fit_shape_rules(points, keys), keys)
-    flagged = ReconstructionDetector.fit(points, keys).flag(flagged)
-    return flagged.select(
-        *points.columns,
-        F.col("is_outlier").alias("by_zscore"),
-        F.col("is_noise").alias("by_dbscan"),
-        F.col("is_recon_outlier").alias("by_autoencoder"),
-        F.expr("int(is_outlier) + int(is_noise) + int(is_recon_outlier) AS votes"),
-    )
+def count_votes(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The points that any detector flags, with a ``by_<detector>`` for each and their ``votes``."""
+    outliers = {
+        "zscore": flag_by_shape(points, keys).where("is_outlier"),
+        "dbscan": flag_noise(points, keys).where("is_noise"),
+        "autoencoder": flag_badly_rebuilt(points, keys).where("is_recon_outlier"),
+    }
+    ballots = [
+        rows.select(*points.columns, F.lit(name).alias("_by")) for name, rows in outliers.items()
+    ]
+    flags = (F.bool_or(F.col("_by") == name).alias(f"by_{name}") for name in DETECTORS)
+    by_point = reduce(DataFrame.union, ballots).groupBy(points.columns)
+    return by_point.agg(*flags, F.expr("int(count(1)) AS votes"))
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
@@ -35,7 +38,8 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 
 def score_detectors(points: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per ``detector`` with its hits, false alarms, misses and passes."""
-    labelled = join_lookup(flag_by_all_detectors(points, keys), labels, [POINT_ID])
+    labelled = join_lookup(points.select(POINT_ID), labels, [POINT_ID])
+    labelled = labelled.join(count_votes(points, keys), POINT_ID, "left").fillna(False)
     rows = [_tally({"detector": name}, f"by_{name}") for name in DETECTORS]
     return labelled.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.plans import limits
@@ -18,6 +18,8 @@ CELL_SIDE = f"greatest(_eps / {CELLS_PER_RADIUS}D, 1e-15)"
 # A bit for each cell, which no other cell in the same five by five shares.
 CELL_BIT = "shiftleft(1, int(pmod(_cell_x, 5) * 5 + pmod(_cell_y, 5)))"
 
+# The side, in cells, of the squares that are given to one task.
+TILE_CELLS = 64
 # A crowded cell is looked at in smaller squares, and not point by point.
 PATCH = ("_patch_x", "_patch_y")
 
@@ -48,12 +50,20 @@ def step_around(
     return rows.selectExpr("*", f"inline(array({listed}))").withColumns(moved).drop("_dx", "_dy")
 
 
-def store_cells(cells: DataFrame, crowd_size: int) -> tuple[Stored, Column | None]:
-    """Store cells that have a ``_size``, and give the test for those that count as crowded.
+def store_cells(
+    cells: DataFrame, keys: Sequence[str], crowd_size: int
+) -> tuple[Stored, Stored | None]:
+    """Store cells that have a ``_size``, and apart from that the crowded ones, if there are any.
 
-    There is no test if such cells hold so few points in all that one task could handle them.
+    A cell is crowded if it has over ``crowd_size`` points, in a tile that such cells overfill.
+    Clusters of ordinary size therefore have none. Nor are there any unless at least one tile is
+    too hot for a task, because treating crowds apart takes further passes.
     """
-    is_crowded = F.expr(f"coalesce(_size, 0) > {crowd_size}")
-    stored = store(cells, in_crowds=F.sum(F.when(is_crowded, F.col("_size"))))
-    worthwhile = (stored.metrics["in_crowds"] or 0) > limits.task_rows(cells)
-    return stored, is_crowded if worthwhile else None
+    tile = Window.partitionBy(*keys, *(F.floor(F.col(name) / TILE_CELLS) for name in CELL))
+    is_large = F.col("_size") > crowd_size
+    load = F.when(is_large, F.sum(F.when(is_large, F.col("_size"))).over(tile))
+    stored = store(cells.withColumn("_load", load), highest=F.expr("zeroifnull(max(_load))"))
+    if stored.metrics["highest"] <= limits.task_rows(cells):
+        return stored, None
+    capacity = min(limits.tile_rows(cells), limits.task_rows(cells))
+    return stored, store(stored.frame.where(F.col("_load") > capacity))

@@ -34,18 +34,20 @@ def search_among(sites: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
 
     def search(bundle: pa.Table) -> pa.Table:
         positions, weights = to_matrix(bundle, POSITION), bundle["_weight"].to_numpy()
-        reach = np.empty(len(positions))
+        reach, to_edge = np.empty((2, len(positions)))
         for rows in rows_by_key(bundle, tile_keys):
             tile = positions[rows]
             reach[rows] = nearest_distances(tile, tile, weights[rows], k)[:, -1]
-        return bundle.append_column("_reach", pa.array(reach))
+            to_edge[rows] = np.minimum(tile - tile.min(axis=0), tile.max(axis=0) - tile).min(axis=1)
+        return bundle.append_column("_reach", [reach]).append_column("_final", [reach <= to_edge])
 
     sites = tiling.with_home_tile(sites)
-    bounded = map_bundles(sites, tile_keys, search, sites.columns, "_reach double")
+    bounded = map_bundles(sites, tile_keys, search, sites.columns, "_reach double, _final boolean")
     if tiling.levels:
         bounded = store(bounded).frame
-        bounded = _search_across_tiles(bounded, bounded, tiling, k)
-    return _with_distance(bounded, math.inf)
+        near_edges = _search_across_tiles(bounded.where("NOT _final"), bounded, tiling, k)
+        bounded = near_edges.unionByName(bounded.where("_final").drop("_tile"))
+    return _with_distance(bounded.drop("_final"), math.inf)
 
 
 def search_nearest(

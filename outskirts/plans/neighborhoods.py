@@ -21,14 +21,21 @@ from outskirts.kernels.arrays import key_numbers, to_matrix
 from outskirts.kernels.density import GridPoints, rate_points
 from outskirts.plans.bundles import map_bundles
 from outskirts.plans.crowds import count_in_crowds, estimate_in_crowds
-from outskirts.plans.grid import CELL, CELL_BIT, NEARBY_STEPS, step_around, store_cells, with_cells
+from outskirts.plans.grid import (
+    CELL,
+    CELL_BIT,
+    NEARBY_STEPS,
+    TILE_CELLS,
+    step_around,
+    store_cells,
+    with_cells,
+)
 from outskirts.plans.scratch import store
 from outskirts.plans.skew import join_lookup
 
-# A dense cell with more points than this is crowded.
+# A dense cell with more points than this can count as crowded.
 CROWD_SIZE = 256
-# The side of a tile in cells. Its margin holds the neighbours of its points' neighbours.
-TILE_CELLS = 64
+# The margin of a tile holds the neighbours of its points' neighbours.
 MARGIN_CELLS = 4
 TILE = ("_tile_x", "_tile_y")
 
@@ -58,20 +65,19 @@ def with_neighborhoods(
     placed = with_cells(points, eps, axes)
     rows = placed.withColumns({**levels, "_bit": F.expr(CELL_BIT)})
 
-    dense_cells, is_crowded = store_cells(_dense_cells(rows, cell, most), CROWD_SIZE)
-    if is_crowded is None:
+    dense, crowded = store_cells(_dense_cells(rows, cell, most), keys, CROWD_SIZE)
+    if crowded is None:
         rows = rows.selectExpr("*", "0L AS _in_crowds", "0 AS _crowd_bits")
         return store(_settle(rows, keys, list(levels), placed.columns, trace_cells)).frame
 
-    rows = join_lookup(rows, dense_cells, cell, "left", size_col="_size")
-    crowds = rows.where(is_crowded)
-    near_crowds = step_around(dense_cells.frame.where(is_crowded)).select(cell).distinct()
-    probes = join_lookup(rows.where("_size IS NULL"), near_crowds, cell, "left_semi")
+    crowds, others = (join_lookup(rows, crowded, cell, how) for how in ("left_semi", "left_anti"))
+    nearby = step_around(crowded.frame).select(cell).distinct()
+    probes = join_lookup(rows, nearby.join(dense.frame, cell, "left_anti"), cell, "left_semi")
     if slack:
         counts = estimate_in_crowds(probes, crowds, keys, id_col, slack)
     else:
         counts = count_in_crowds(probes.withColumn("_enough", F.col(most)), crowds, keys, id_col)
-    others = join_lookup(rows.where(~is_crowded).drop("_size"), counts, point, "left")
+    others = join_lookup(others, counts, point, "left")
     others = others.fillna(0, ["_in_crowds", "_crowd_bits"])
     settled = store(_settle(others, keys, list(levels), placed.columns, trace_cells)).frame
 

@@ -25,6 +25,7 @@ def join_lookup(
 
     A lookup that is counted and found small is broadcast. Otherwise only its entries for hot keys
     are broadcast, so that those keys' rows stay where they are, and the other rows are shuffled.
+    That reads ``rows`` twice, so long chains of large lookups are best avoided.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.

@@ -15,8 +15,7 @@ TRIED_SAMPLE_COUNTS = (10, 57, 80)
 
 def detector_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that any detector flags, and which of the three do."""
-    points = inputs.scaled_group_points(spark, data_dir)
-    flagged = evaluation.flag_by_all_detectors(points, GROUP_KEY).where("votes > 0")
+    flagged = evaluation.count_votes(inputs.scaled_group_points(spark, data_dir), GROUP_KEY)
     return flagged.select(*POINT_COLUMNS, "by_zscore", "by_dbscan", "by_autoencoder", "votes")
 
 
