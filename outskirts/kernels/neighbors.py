@@ -40,7 +40,8 @@ def _search_boxes(
     """Open boxes from near to far, for as long as one could hold a nearer target."""
     n_opened = math.ceil(max(len(probes), 2 * k) / boxes.shape[1])
     middle = probes.mean(axis=0, keepdims=True)
-    order = np.argsort(_squared_gaps(middle, middle, lows, highs)[0])
+    from_middle = _squared_gaps(middle, middle, lows, highs)[0]
+    order = from_middle.argpartition(min(n_opened, len(boxes) - 1))
     best = _improve(np.full((len(probes), k), np.inf), probes, boxes[order[:n_opened]])
 
     radii = np.sqrt(best[:, -1:]) * 1.000001

@@ -38,14 +38,13 @@ class Tiling:
         stride = max(1, capacity // SAMPLED_PER_TILE)
         drawn = rows.where(f"pmod(xxhash64(_x, _y, 'tile'), {stride}) = 0")
         sample, tiling = drawn.select(*keys, "_x", "_y").distinct(), cls(tuple(keys))
-        while True:
-            placed = tiling.with_home_tile(sample)
-            level = store(_cut_overfull(placed, tiling.tile_keys, stride, capacity))
-            if level.n_rows == 0:
-                return tiling
+        while tiling._has_tile_over(sample, capacity // stride):
             if not tiling.levels:
                 sample = store(sample).frame
+            placed = tiling.with_home_tile(sample)
+            level = store(_cut_overfull(placed, tiling.tile_keys, stride, capacity))
             tiling = replace(tiling, levels=(*tiling.levels, level))
+        return tiling
 
     @property
     def tile_keys(self) -> list[str]:
@@ -82,6 +81,10 @@ class Tiling:
             )
         return rows
 
+    def _has_tile_over(self, rows: DataFrame, n_rows: int) -> bool:
+        sizes = self.with_home_tile(rows).groupBy(self.tile_keys).count()
+        return not sizes.where(F.col("count") > n_rows).isEmpty()
+
     def _with_cuts(self, rows: DataFrame, level: Stored) -> DataFrame:
         joined = join_lookup(
             rows, level, self.tile_keys, "left", select=["_cuts_x", *CUTS], size_col="_size"

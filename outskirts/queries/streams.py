@@ -14,11 +14,14 @@ from outskirts.streaming.event_time import DailyOutliers, HourlyOutlierRates
 from outskirts.streaming.ingest import PointIngest
 from outskirts.streaming.statistics import GroupStatistics, RunningZScoreAlerts
 
+# A long backlog is worked off in batches of this many files, so that a stop loses little.
+FILES_PER_BATCH = 1000
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each headed file, the number and the range of the points that ingesting it stored."""
     job = PointIngest(spark, scratch_path(spark), "file_id bigint, x double, y double")
-    stored = job.catch_up(inputs.headed_files(spark, data_dir).stream())
+    stored = job.catch_up(inputs.headed_files(spark, data_dir).stream(FILES_PER_BATCH))
     files = describe_groups(stored, ["file_id"], AXES)
     return files.select("file_id", "n_points", "min_x", "max_x", "min_y", "max_y")
 
@@ -28,7 +31,7 @@ def stream_two_level_clustering(spark: SparkSession, data_dir: str) -> DataFrame
     bounds = Bounds.fit(inputs.points(spark, data_dir))
     centers = inputs.start_centers(spark, data_dir)
     job = TwoLevelClustering(spark, scratch_path(spark), bounds, centers)
-    return job.catch_up(inputs.plain_files(spark, data_dir).stream())
+    return job.catch_up(inputs.plain_files(spark, data_dir).stream(FILES_PER_BATCH))
 
 
 def stream_zscore_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +70,14 @@ def stream_daily_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new points that stand out among all that their group received before them."""
-    return RunningZScoreAlerts(spark, scratch_path(spark)).catch_up(_feed(spark, data_dir))
+    return RunningZScoreAlerts(spark, scratch_path(spark)).catch_up(_whole_feed(spark, data_dir))
 
 
 def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored centres after following the new points, with one move a day."""
     centers = inputs.start_centers(spark, data_dir)
     job = DailyKMeans(_baseline(spark, data_dir), centers, scratch_path(spark))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.catch_up(_whole_feed(spark, data_dir))
 
 
 def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +85,9 @@ def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "point_feed", FILES_PER_BATCH)
+
+
+def _whole_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files may be in any order, so a job that follows arrival gets one batch to sort."""
     return stream_table(spark, data_dir, "point_feed")

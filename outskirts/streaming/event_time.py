@@ -116,7 +116,7 @@ class DailyOutliers(FeedJob):
     def result(self) -> DataFrame:
         judged, outliers = self._judged.read_all(), self._outliers.read_all()
         newest = judged.groupBy("measured_on").agg(F.max("verdict").alias("verdict"))
-        current = outliers.join(newest, ["measured_on", "verdict"], "left_semi")
+        current = join_lookup(outliers, newest, ["measured_on", "verdict"], "left_semi")
         return current.select(outliers.columns).drop("verdict")
 
     def judge_changed_dates(self) -> None:
