@@ -16,6 +16,8 @@ from outskirts.sources.paths import TemporaryFolder
 from outskirts.sources.versions import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Small row groups let the next scan split the files evenly, however uneven their writers were.
+WRITE_OPTIONS = {"parquet.block.size": 8 * 2**20}
 
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -37,7 +39,7 @@ def store(frame: DataFrame, partition_by: Sequence[str] = (), **metrics: Column)
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
     observed = frame.observe(observation, F.expr("count(1) AS n_rows"), *aggregates)
-    written = write_table(observed, scratch_path(frame.sparkSession), partition_by)
+    written = write_table(observed, scratch_path(frame.sparkSession), partition_by, WRITE_OPTIONS)
     values = observation.get
     return Stored(written, values.pop("n_rows"), values)
 

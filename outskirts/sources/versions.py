@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,9 +12,14 @@ from pyspark.sql.types import StructType
 from outskirts.sources.paths import SharedPath
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, int | str] | None = None,
+) -> DataFrame:
     """Write Parquet to a path that does not exist yet, and give the written table."""
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.options(**(options or {})).parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
