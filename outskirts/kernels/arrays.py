@@ -44,9 +44,8 @@ def rows_by_key(table: pa.Table, keys: Sequence[str]) -> list[np.ndarray]:
 
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The matrix of squared distances, rounded exactly as the same sum is in Spark."""
-    result = np.zeros((0, 0))
-    for axis in range(rows.shape[1]):
-        term = np.subtract.outer(rows[:, axis], np.ascontiguousarray(others[:, axis]))
-        term *= term
-        result = np.add(result, term, out=term) if axis else term
+    differences = map(np.subtract.outer, rows.T, np.ascontiguousarray(others.T))
+    result = np.square(next(differences))
+    for difference in differences:
+        result += np.square(difference, out=difference)
     return result

@@ -3,5 +3,5 @@
 Most take ``keys``, the columns that name a point's cluster, and treat all clusters in one plan.
 Keys must not be null and coordinates must be finite; ``cleaning.usable_points`` sees to both.
 Functions named ``with_…`` or ``flag_…`` keep every row and column and add their own columns.
-Column names that begin with an underscore are reserved.
+The names that a function adds, and all that begin with an underscore, must not be in use already.
 """

@@ -30,8 +30,8 @@ def join_lookup(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         select: The lookup's columns to add, as SQL expressions; all of them by default.
-        size_col: A column of the lookup that tells how many rows have the key. Without it, hot
-            keys are found from a sample of ``rows``, which then cannot be a stream.
+        size_col: For a lookup with one row per key, its column that tells how many rows have the
+            key. Without it, hot keys are found from a sample of ``rows``, which rules out streams.
     """
     keys = list(keys)
     lookup = as_stored(lookup)

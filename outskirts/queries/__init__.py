@@ -1,6 +1,6 @@
 """Ready-made questions about a data folder with the tables of ``sources.tables``.
 
-Every public function takes ``(spark, data_dir)`` and gives a DataFrame. Jobs that write tables
+Every query takes ``(spark, data_dir)`` and gives a DataFrame. Jobs that write tables
 write them to scratch space here; call ``jobs`` or ``streaming`` directly to choose a folder.
 The ``…_sql`` modules state the same results in plain DuckDB SQL, for the tests to compare with.
 """
