@@ -10,7 +10,11 @@ from outskirts.plans.skew import join_lookup
 from outskirts.sources.csv_points import read_csv_points, stream_csv_points
 
 FOLDER_COLUMNS = "file_id bigint, piece int"
-INVISIBLE_LINE = r"\A[\x00-\x20\uFEFF]*\z"
+# A CSV reader would split a line at these characters or drop them, so they are masked.
+SWALLOWED = ("\r", "\n", "\0", "\N{BYTE ORDER MARK}")
+MASK = "\N{REPLACEMENT CHARACTER}"
+# It would also skip a header like this, and take the next line for it.
+INVISIBLE_LINE = r"\A[\x00-\x20]*\z"
 
 
 @dataclass(frozen=True)
@@ -56,9 +60,10 @@ def unpack_files(lines: DataFrame, folder: str, *, header: bool) -> UnpackedFile
     pieces = F.when(is_header, F.expr("sequence(0, n_pieces - 1)")).otherwise(
         F.expr("array(pmod(xxhash64(line_id), n_pieces))")
     )
-    # A row must stay one line. And a header must be visible, or readers take the next line for it.
-    one_line = F.expr(r"replace(replace(line_text, '\r', '\uFFFD'), '\n', '\uFFFD')")
-    text = F.when(is_header & one_line.rlike(INVISIBLE_LINE), ",").otherwise(one_line)
+    text = F.col("line_text")
+    for character in SWALLOWED:
+        text = F.replace(text, F.lit(character), F.lit(MASK))
+    text = F.when(is_header & text.rlike(INVISIBLE_LINE), ",").otherwise(text)
     # The id is taken from the stored side: were it a constant, Spark would drop the sort by line.
     (
         join_lookup(lines, files, ["file_id"], size_col="n_lines")

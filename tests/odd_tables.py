@@ -27,7 +27,7 @@ BAD_LINES = [
     *["", "   ", "7", "1;2", ",", "1,", ",2", '"",2', '1," "', "x,y", "# remark, with a comma"],
     *["NA,1", "NaN,1", "1,inf", "Infinity,1", "1e999,1", "−1,2", "1 mm,2", "1d,2", "0x1p3,2"],
     *['"1,2', '"1,2"', '1",2', ' "1",2', '""1"",2', "\t1,2", "1.2.3,4", ".,1", "1e,2", "١,2"],
-    *["1,2\r", "1\n3,4", "1 2,3", "--1,2", "1_0,2", '",2'],
+    *["1,2\r", "1\n3,4", "1 2,3", "--1,2", "1_0,2", '",2', "\x001\x00,2"],
 ]
 GOOD_LINES = [
     *[" 12.5 ,  300 ", '"13","310"', '" 14 ",320', "+15,3.3e2", "16.,.34E+3", "-0,0", "017,350"],
@@ -78,7 +78,7 @@ def odd_rows() -> dict[str, list[tuple]]:
             (n, ids[rng.integers(500)], _time(60 * rng.integers(3)), _verdict(rng), None)
             for n in range(700)
         ],
-        "plain_csv_lines": _lines(rng, [None, None, None, None]),
+        "plain_csv_lines": _lines(rng, [None, "\ufeff30,300", None, None]),
         "headed_csv_lines": _lines(rng, ["0,1", "\ufeffx,y", "", '"länge","höhe"']),
     }
 
