@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -36,12 +36,14 @@ def store(frame: DataFrame, partition_by: Sequence[str] = (), **metrics: Column)
 
     Unlike a checkpoint, the Parquet copy lets later scans prune columns and push filters down.
     """
-    observation = Observation()
-    aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    observed = frame.observe(observation, F.expr("count(1) AS n_rows"), *aggregates)
-    written = write_table(observed, scratch_path(frame.sparkSession), partition_by, WRITE_OPTIONS)
-    values = observation.get
-    return Stored(written, values.pop("n_rows"), values)
+    return _store_at(scratch_path(frame.sparkSession), frame, partition_by, **metrics)
+
+
+def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> Stored:
+    """Store the frame that ``build`` gives, and free all the tables that it stored on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _store_at(path, build())
 
 
 def as_stored(table: DataFrame | Stored) -> Stored:
@@ -70,6 +72,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _store_at(
+    path: str, frame: DataFrame, partition_by: Sequence[str] = (), **metrics: Column
+) -> Stored:
+    observation = Observation()
+    aggregates = [metric.alias(name) for name, metric in metrics.items()]
+    observed = frame.observe(observation, F.expr("count(1) AS n_rows"), *aggregates)
+    written = write_table(observed, path, partition_by, WRITE_OPTIONS)
+    values = observation.get
+    return Stored(written, values.pop("n_rows"), values)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:

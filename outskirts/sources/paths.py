@@ -12,6 +12,10 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, by which other libraries find the same place."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether the path exists and is not a folder."""
         return self._files.isFile(self._path)
