@@ -22,7 +22,7 @@ def with_computed(
     rows: DataFrame,
     source: Column,
     compute: Callable[[pa.Array], Columns],
-    added: str,
+    added: StructType | str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of the schema ``added``, replacing any of the same names.
@@ -30,7 +30,7 @@ def with_computed(
     ``compute`` gets slices of ``source`` and gives, by name, one value for each of their rows.
     The other columns never leave the JVM.
     """
-    struct = StructType.fromDDL(added)
+    struct = StructType.fromDDL(added) if isinstance(added, str) else added
     schema = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
@@ -39,7 +39,7 @@ def with_computed(
             for piece in slices(batch, slice_bytes):
                 yield to_batch(compute(piece), schema).to_struct_array()
 
-    holder = unused_name(rows)
+    holder = unused_name(rows, *struct.names)
     fields = {name: F.col(holder)[name] for name in struct.names}
     return rows.withColumn(holder, computed(source)).withColumns(fields).drop(holder)
 

@@ -33,9 +33,9 @@ def select_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return join_lookup(keyed, keys.toDF(name).distinct(), [name], how).drop(name)
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {name.lower() for name in rows.columns}
+def unused_name(rows: DataFrame, *reserved: str) -> str:
+    """A name for a working column that is not reserved and that no column of ``rows`` has."""
+    taken = {name.lower() for name in (*rows.columns, *reserved)}
     return next(name for number in count() if (name := f"_work_{number}") not in taken)
 
 
