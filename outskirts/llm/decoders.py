@@ -52,6 +52,10 @@ class Decoded(NamedTuple):
     text: str | None
     locate: Callable[[Span], Span]
 
+    def whole(self) -> Span:
+        """The span of all that the wrapping held, which is never empty."""
+        return 0, max(len(self.text or ""), 1)
+
 
 def unwrap(text: str, max_chars: int) -> Iterator[Decoded]:
     """Everything that lies just one wrapping deep in a text."""
@@ -135,6 +139,12 @@ def _inflate(text: str, max_chars: int) -> Iterator[Decoded]:
                 step = text[end : end + INFLATE_STEP].encode("latin-1", "replace")
                 data += stream.decompress(step)
                 end += len(step) - len(stream.unused_data)
-        if data:
-            held = data.decode("latin-1") if len(data) <= max_chars else None
-            yield Decoded(magic.lastgroup, held, lambda _, span=(magic.start(), end): span)
+        if len(data) > max_chars:
+            yield Decoded(magic.lastgroup, None, partial(_locate_whole, (magic.start(), len(text))))
+        elif data:
+            whole = partial(_locate_whole, (magic.start(), end))
+            yield Decoded(magic.lastgroup, data.decode("latin-1"), whole)
+
+
+def _locate_whole(stream: Span, _: Span) -> Span:
+    return stream

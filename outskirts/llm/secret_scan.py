@@ -6,10 +6,11 @@ the text. A linear-time screen spares the worklist those texts in which it could
 """
 
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -77,37 +78,47 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
 
 def find_secrets(text: str, budget: int = BUDGET_CHARS) -> list[Secret]:
-    """Work through the layers of one text, the least wrapped first.
+    """Scan all layers of one text. A secret that several of them show is given least wrapped."""
+    secrets, shown = [], set()
+    covered = defaultdict(lambda: np.zeros(len(text), bool))
+    for layer, path in _layers(text, budget + BUDGET_FACTOR * len(text)):
+        finds = [(UNSCANNED, path[-1].whole(), "")] if layer is None else _scan(layer)
+        for kind, span, value in finds:
+            start, end = _trace(span, path)
+            if (kind, start, value) not in shown and not covered[kind][start:end].all():
+                shown.add((kind, start, value))
+                covered[kind][start:end] = True
+                secrets.append(Secret(kind, start, end, [step.wrapping for step in path]))
+    return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
+
+
+def _layers(text: str, budget: int) -> Iterator[tuple[str | None, tuple[Decoded, ...]]]:
+    """Each layer, or None for one beyond the budget, and the way to it; the least wrapped first.
 
     A layer is skipped if the same span of the text has led to it before, which ends all cycles.
     """
-    budget += BUDGET_FACTOR * len(text)
-    worklist: deque[tuple[str, tuple[Decoded, ...]]] = deque([(text, ())])
-    seen, found = set(), {}
-
-    def report(kind: str, span: Span, path: tuple[Decoded, ...]) -> None:
-        start, end = _trace(span, path)
-        secret = Secret(kind, start, end, [step.wrapping for step in path])
-        found.setdefault((start, KINDS.index(kind), end), secret)
-
+    worklist, seen = deque([(text, ())]), set()
     while worklist:
         layer, path = worklist.popleft()
-        for kind, (pattern, fewest) in RULES.items():
-            for match in pattern.finditer(layer):
-                if len(match[1]) >= fewest:
-                    report(kind, match.span(), path)
+        yield layer, path
         for inner in unwrap(layer, budget):
-            whole, inner_path = (0, len(inner.text or "?")), (*path, inner)
-            identity = inner.text, _trace(whole, inner_path)
-            if identity in seen:
+            inner_path = (*path, inner)
+            span = _trace(inner.whole(), inner_path)
+            if (inner.text, span) in seen:
                 continue
             if inner.text is None or len(inner.text) > budget:
-                report(UNSCANNED, whole, inner_path)
+                yield None, inner_path
             else:
-                seen.add(identity)
+                seen.add((inner.text, span))
                 budget -= len(inner.text)
                 worklist.append((inner.text, inner_path))
-    return [found[key] for key in sorted(found)]
+
+
+def _scan(layer: str) -> Iterator[tuple[str, Span, str]]:
+    for kind, (pattern, fewest) in RULES.items():
+        for match in pattern.finditer(layer):
+            if len(match[1]) >= fewest:
+                yield kind, match.span(), match[1]
 
 
 def _trace(span: Span, path: tuple[Decoded, ...]) -> Span:
