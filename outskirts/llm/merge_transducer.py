@@ -14,22 +14,28 @@ from outskirts.llm.batches import ranges
 from outskirts.llm.words import GOLDEN
 
 NO_MERGE = np.iinfo(np.int32).max
-# The buffer holds this many lookaheads, so that most of it is emitted in every step.
-BUFFER_LOOKAHEADS = 8
+# A buffer is so many times as long as it must be, so that every step emits most of it.
+BUFFER_FACTOR = 8
 
+# The left, the right and the merged token of a rule. A list of them is in the order of rank.
+Merge = tuple[int, int, int]
 
-def sufficient_lookahead(merges: Sequence[tuple[int, int, int]]) -> int:
-    """How many symbols before the end of a buffer its tokens can still change.
 
-    Args:
-        merges: The left, the right and the merged token of each rule, by rank.
-    """
-    lengths, reach, used = {}, {}, set()
+def token_lengths(merges: Sequence[Merge]) -> dict[int, int]:
+    """The number of symbols in each token that a merge makes."""
+    lengths, used = {}, set()
     for left, right, merged in merges:
         used |= {left, right}
         if merged in used:
             raise ValueError("A token is used by a merge that ranks before the one that makes it.")
         lengths[merged] = lengths.get(left, 1) + lengths.get(right, 1)
+    return lengths
+
+
+def sufficient_lookahead(merges: Sequence[Merge]) -> int:
+    """How many symbols before the end of a buffer its tokens can still change."""
+    lengths, reach = token_lengths(merges), {}
+    for left, right, merged in merges:
         # If `right` can be in doubt so far from the end, this rule puts `left` in doubt as well.
         distance = lengths.get(left, 1) + reach.get(right, 0)
         for token in (left, merged):
@@ -42,12 +48,12 @@ class MergeTransducer:
 
     Args:
         symbols: The token of each byte within a word, and in a second row at the end of one.
-        merges: As for :func:`sufficient_lookahead`.
     """
 
-    def __init__(self, symbols: np.ndarray, merges: Sequence[tuple[int, int, int]]):
+    def __init__(self, symbols: np.ndarray, merges: Sequence[Merge]):
         self.lookahead = sufficient_lookahead(merges)
-        self.buffer_size = BUFFER_LOOKAHEADS * (self.lookahead + 1)
+        self.longest_token = max(token_lengths(merges).values(), default=1)
+        self.buffer_size = BUFFER_FACTOR * (self.lookahead + self.longest_token)
         self._symbols = symbols
         lefts, rights, self._merged = np.array(merges, np.int32).reshape(-1, 3).T.copy()
 
