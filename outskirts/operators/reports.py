@@ -1,6 +1,7 @@
 """Flagged points in the forms in which people read and draw them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,24 +9,36 @@ from pyspark.sql import functions as F
 from outskirts.defaults import POINT_ID, SCALED_AXES, SEED
 from outskirts.operators.groups import number_groups
 from outskirts.plans.ordering import with_position
-from outskirts.plans.scratch import store
+from outskirts.plans.scratch import at_most, store
 from outskirts.plans.skew import join_lookup
 
 
 def outlier_report(
-    flagged: DataFrame, keys: Sequence[str], cols: Sequence[str], flag: str = "is_outlier"
+    flagged: DataFrame,
+    keys: Sequence[str],
+    cols: Sequence[str],
+    flag: str = "is_outlier",
+    *,
+    settings: Sequence[str] = (),
+    max_clusters: int | None = None,
 ) -> DataFrame:
     """List every outlier's ``cols`` with its cluster's ``group_no`` and ``n_outliers``.
 
     A cluster without outliers is listed too, in one row whose ``cols`` are null.
+
+    Args:
+        settings: Columns that are the same throughout a cluster, to give in all its rows.
+        max_clusters: A bound on the number of clusters, if one is known, which saves counting them.
     """
-    counts = flagged.groupBy(*keys).agg(F.count_if(flag).alias("n_outliers"))
-    clusters = store(number_groups(counts, keys))
+    hold = store if max_clusters is None else partial(at_most, max_clusters)
+    shared = (F.first(name).alias(name) for name in settings)
+    counts = flagged.groupBy(*keys).agg(F.count_if(flag).alias("n_outliers"), *shared)
+    clusters = hold(number_groups(hold(counts), keys))
     outliers = flagged.where(F.col(flag)).select(*keys, *cols)
     listed = join_lookup(outliers, clusters, keys, size_col="n_outliers")
     clean = clusters.frame.where("n_outliers = 0")
     report = listed.unionByName(clean, allowMissingColumns=True)
-    return report.select(*keys, "group_no", "n_outliers", *cols)
+    return report.select(*keys, "group_no", *settings, "n_outliers", *cols)
 
 
 def grid_counts(
@@ -66,4 +79,4 @@ def thin_for_plot(
     weights = others.groupBy(*keys).agg(F.expr(f"greatest(count(1) / {sample_size}, 1) AS weight"))
     outliers = flagged.where(F.col(flag)).withColumn("weight", F.lit(1.0))
     kept = outliers.unionByName(drawn.join(weights, list(keys)))
-    return with_position(kept, [*keys, flag], [id_col], "sample_no", start=1)
+    return with_position(store(kept), [*keys, flag], [id_col], "sample_no", start=1)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BROADCAST_ROWS = "spark.outskirts.broadcastRows"
+BROADCAST_BYTES = "spark.outskirts.broadcastBytes"
 TASK_ROWS = "spark.outskirts.taskRows"
 TILE_ROWS = "spark.outskirts.tileRows"
 
@@ -16,6 +17,11 @@ def broadcast_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_ROWS, "500000"))
 
 
+def broadcast_bytes(frame: DataFrame) -> int:
+    """The most bytes that a table may take as Parquet to be broadcast."""
+    return int(frame.sparkSession.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+
+
 def task_rows(frame: DataFrame) -> int:
     """The number of rows beyond which a key is too hot to be sorted or joined by one task."""
     return int(frame.sparkSession.conf.get(TASK_ROWS, "250000"))

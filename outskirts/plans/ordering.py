@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.plans import limits
-from outskirts.plans.scratch import store
+from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
 
 
@@ -33,18 +33,53 @@ def with_totals_before(
         stored = store(rows)
         rows = stored.frame
         if stored.n_rows > task_rows:
-            parallelism = rows.sparkSession.sparkContext.defaultParallelism
-            n_ranges = max(parallelism, math.ceil(stored.n_rows / task_rows))
-            return _totals_by_range(rows, keys, order, amounts, n_ranges)
+            return _totals_by_range(rows, keys, order, amounts, _count_ranges(rows, stored.n_rows))
     return rows.withColumns({f"{name}_before": _sum_before(name, keys, order) for name in amounts})
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 0
+    rows: DataFrame | Stored, keys: Sequence[str], order: Sequence[str], name: str, start: int = 0
 ) -> DataFrame:
-    """Number the rows of each key, or of the whole table, by ``order`` and without gaps."""
-    counted = with_totals_before(rows.withColumn("_one", F.lit(1)), keys, order, ["_one"])
-    return counted.withColumn(name, F.col("_one_before") + start).drop("_one", "_one_before")
+    """Number the rows of each key, or of the whole table, by ``order`` and without gaps.
+
+    Only the keys that are too large for a task are sorted in ranges and stored. ``rows`` are read
+    several times, so store them first if they are costly to compute.
+    """
+    n_rows, rows = (rows.n_rows, rows.frame) if isinstance(rows, Stored) else (math.inf, rows)
+    task_rows = limits.task_rows(rows)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    number = (number - 1 + start).alias(name)
+    if n_rows <= task_rows:
+        return rows.select("*", number)
+    sizes = rows.groupBy(*keys).agg(F.expr("count(1) AS _size"))
+    hot = store(sizes.where(F.col("_size") > task_rows), total=F.sum("_size"))
+    if hot.n_rows == 0:
+        return rows.select("*", number)
+
+    n_ranges = _count_ranges(rows, hot.metrics["total"])
+    if not keys:
+        return _position_by_range(rows, keys, order, name, start, n_ranges)
+    large, small = (join_lookup(rows, hot, keys, how) for how in ("left_semi", "left_anti"))
+    numbered = _position_by_range(large, keys, order, name, start, n_ranges)
+    return numbered.unionByName(small.select("*", number)).select(*rows.columns, name)
+
+
+def _count_ranges(rows: DataFrame, n_rows: int) -> int:
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    return max(parallelism, math.ceil(n_rows / limits.task_rows(rows)))
+
+
+def _position_by_range(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int, n_ranges: int
+) -> DataFrame:
+    """Sorted rows get consecutive ids within each range, so an offset makes them positions."""
+    ranged = rows.repartitionByRange(n_ranges, *keys, *order).sortWithinPartitions(*keys, *order)
+    marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged, range_keys = store(ranged.withColumns(marks)).frame, [*keys, "_range"]
+    parts = ranged.groupBy(range_keys).agg(F.expr("count(1) AS _n"), F.expr("min(_row) AS _first"))
+    offset = _sum_before("_n", keys, ["_range"]) - F.col("_first") + start
+    joined = join_lookup(ranged, parts.withColumn("_offset", offset), range_keys, size_col="_n")
+    return joined.select(*rows.columns, F.expr("_row + _offset").alias(name))
 
 
 def _totals_by_range(

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.sources.paths import TemporaryFolder
+from outskirts.sources.paths import SharedPath, TemporaryFolder
 from outskirts.sources.versions import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -24,19 +24,20 @@ _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder",
 
 @dataclass(frozen=True)
 class Stored:
-    """A written table, its exact row count, and any aggregates taken while it was written."""
+    """A written table, its row count, any aggregates taken while it was written, and its size."""
 
     frame: DataFrame
     n_rows: int
     metrics: dict[str, Any]
+    n_bytes: int
 
 
-def store(frame: DataFrame, partition_by: Sequence[str] = (), **metrics: Column) -> Stored:
+def store(frame: DataFrame, **metrics: Column) -> Stored:
     """Compute a frame once and cut its lineage.
 
     Unlike a checkpoint, the Parquet copy lets later scans prune columns and push filters down.
     """
-    return _store_at(scratch_path(frame.sparkSession), frame, partition_by, **metrics)
+    return _store_at(scratch_path(frame.sparkSession), frame, **metrics)
 
 
 def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> Stored:
@@ -51,6 +52,11 @@ def as_stored(table: DataFrame | Stored) -> Stored:
     return table if isinstance(table, Stored) else store(table)
 
 
+def at_most(n_rows: int, frame: DataFrame) -> Stored:
+    """Pass off a narrow frame whose row count has a known bound as stored, to save writing it."""
+    return Stored(frame, n_rows, {}, 0)
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that all executors can reach. It is removed when the application ends."""
     folder = _scoped_folder.get() or _lasting_folder(spark, _shared_folder(spark))
@@ -72,15 +78,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _store_at(
-    path: str, frame: DataFrame, partition_by: Sequence[str] = (), **metrics: Column
-) -> Stored:
+def _store_at(path: str, frame: DataFrame, **metrics: Column) -> Stored:
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
     observed = frame.observe(observation, F.expr("count(1) AS n_rows"), *aggregates)
-    written = write_table(observed, path, partition_by, WRITE_OPTIONS)
+    written = write_table(observed, path, options=WRITE_OPTIONS)
     values = observation.get
-    return Stored(written, values.pop("n_rows"), values)
+    n_bytes = SharedPath(frame.sparkSession, path).size()
+    return Stored(written, values.pop("n_rows"), values, n_bytes)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -23,7 +23,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row, or a fixed few, per key.
 
-    A lookup that is counted and found small is broadcast. Otherwise only its entries for hot keys
+    A lookup with few enough rows and bytes is broadcast. Otherwise only its entries for hot keys
     are broadcast, so that those keys' rows stay where they are, and the other rows are shuffled.
     That reads ``rows`` twice, so long chains of large lookups are best avoided.
 
@@ -38,7 +38,9 @@ def join_lookup(
     entries = lookup.frame
     if select is not None:
         entries = entries.select(*keys, *map(F.expr, select))
-    if lookup.n_rows <= limits.broadcast_rows(rows):
+    row_bytes = max(1, lookup.n_bytes // max(lookup.n_rows, 1))
+    max_entries = min(limits.broadcast_rows(rows), limits.broadcast_bytes(rows) // row_bytes)
+    if lookup.n_rows <= max_entries:
         return rows.join(F.broadcast(entries), keys, how)
 
     hot_size = limits.task_rows(rows)
@@ -50,7 +52,7 @@ def join_lookup(
         sizes = sizes.join(entries.select(*keys), keys, "left")
     else:
         sizes = lookup.frame.select(*keys, F.col(size_col).alias("_size"))
-    hot = _hot_keys(sizes, hot_size)
+    hot = _hot_keys(sizes, hot_size, max_entries)
     if hot.n_rows == 0:
         return rows.join(entries, keys, how)
 
@@ -75,7 +77,8 @@ class Shards:
         self._keys = list(keys)
         self._counts = None
         if n_rows is None or n_rows > max_rows:
-            hot = _hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_size")), max_rows)
+            sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+            hot = _hot_keys(sizes, max_rows, limits.broadcast_rows(rows))
             if hot.n_rows:
                 n_shards = F.ceil(F.col("_size") / max_rows).cast("int")
                 self._counts = F.broadcast(hot.frame.select(*keys, n_shards.alias("_n_shards")))
@@ -96,10 +99,10 @@ class Shards:
         return rows.join(self._counts, self._keys, "left").fillna({"_n_shards": 1})
 
 
-def _hot_keys(sizes: DataFrame, hot_size: int) -> Stored:
+def _hot_keys(sizes: DataFrame, hot_size: int, max_keys: int) -> Stored:
     """The keys larger than ``hot_size``, which is raised until they are few enough to broadcast."""
     while True:
         hot = store(sizes.where(F.col("_size") > hot_size))
-        if hot.n_rows <= limits.broadcast_rows(sizes):
+        if hot.n_rows <= max_keys:
             return hot
         sizes, hot_size = hot.frame, 2 * hot_size

@@ -20,6 +20,10 @@ class SharedPath:
         """Whether the path exists and is not a folder."""
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self._files.exists(self._path):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from outskirts.defaults import GROUP_KEY
 from outskirts.operators.density import with_roles
 from outskirts.operators.zscore import flag_by_shape
-from outskirts.plans import scratch
+from outskirts.plans import limits, scratch
 from outskirts.plans.bundles import map_bundles
 from outskirts.plans.ordering import with_position, with_totals_before
 from outskirts.plans.skew import Shards, join_lookup
@@ -45,6 +45,14 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_table(cramped, skewed, h
     assert_same_rows(joined, skewed.join(lookup, "key", how))
 
 
+def test_a_lookup_with_few_but_long_rows_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(limits.BROADCAST_BYTES, 10_000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    lookup = session.range(5).selectExpr("id", "transform(sequence(1, 999), i -> rand()) AS noise")
+    assert "Broadcast" not in plan_of(join_lookup(session.range(9), lookup, ["id"]))
+
+
 def test_the_rows_of_a_hot_key_are_not_brought_together(cramped, skewed):
     joined = join_lookup(skewed, cramped.range(60).toDF("key"), ["key"])
     assert largest(joined.withColumn("task", F.spark_partition_id()), "task", "key") < 1000
@@ -98,7 +106,7 @@ def test_results_are_whole_when_every_task_fails_once_midway(cramped):
     points = points_frame(cramped, *awkward_groups(13)).coalesce(3)
     shaky = points.mapInArrow(fail_at_first, points.schema)
     assert scratch.store(shaky).n_rows == points.count()
-    assert with_point_ids(shaky).select("point_id").distinct().count() == points.count()
+    assert with_point_ids(shaky).frame.select("point_id").distinct().count() == points.count()
     assert_same_rows(flag_by_shape(shaky, GROUP_KEY), flag_by_shape(points, GROUP_KEY), atol=1e-9)
 
 
