@@ -1,12 +1,21 @@
-"""Means and deviations that are exact for a column whose values are all equal.
+"""Means and deviations that hold for any finite values, and are exact if all values are equal.
 
 Merging partial aggregates leaves rounding residue of about 1e-17. A z-score would divide by it,
 so these aggregates decide from the minimum and maximum whether there is any spread at all.
+
+Squares of huge values overflow, and those of tiny ones vanish. The one pass therefore also takes
+deviations in a much larger and a much smaller unit, and the group's magnitude picks the result.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The magnitudes beyond which the other units are used. Powers of two convert without rounding.
+HUGE, TINY = 1e100, 1e-100
+LARGE_UNIT, SMALL_UNIT = 2.0**600, 2.0**-600
+# No number of doubles has a sum that overflows in this unit.
+SUM_UNIT = 2.0**64
+
 
 def has_spread(name: str) -> Column:
     """True if the group holds at least two different values."""
@@ -15,11 +24,17 @@ def has_spread(name: str) -> Column:
 
 def mean(name: str) -> Column:
     """The mean; for equal values, exactly that value."""
-    return F.when(has_spread(name), F.avg(name)).otherwise(F.min(name))
+    average = F.avg(F.col(name) * (1 / SUM_UNIT)) * SUM_UNIT
+    return F.when(has_spread(name), average).otherwise(F.min(name))
 
 
 def stddev(name: str, *, population: bool = False) -> Column:
     """The standard deviation; exactly 0 for equal values, but null for a sample of one."""
-    if population:
-        return F.when(has_spread(name), F.stddev_pop(name)).otherwise(0.0)
-    return F.when(has_spread(name), F.stddev_samp(name)).when(F.count(name) > 1, 0.0)
+    of, value = "stddev_pop" if population else "stddev_samp", f"`{name}`"
+    magnitude = f"greatest(double(max({value})), -double(min({value})))"
+    return F.expr(f"""CASE
+        WHEN count({value}) < {1 if population else 2} THEN NULL
+        WHEN max({value}) = min({value}) THEN 0D
+        WHEN {magnitude} > {HUGE} THEN {of}({value} * {SMALL_UNIT}) * {LARGE_UNIT}
+        WHEN {magnitude} < {TINY} THEN {of}({value} * {LARGE_UNIT}) * {SMALL_UNIT}
+        ELSE {of}({value}) END""")

@@ -37,6 +37,11 @@ def length(*components: Column) -> Column:
     return F.sqrt(squared_length(components))
 
 
+def standardized(value: Column, mean: Column, deviation: Column) -> Column:
+    """``(value - mean) / deviation``, or null without one. Halving keeps the difference finite."""
+    return F.try_divide(value * 0.5 - mean * 0.5, deviation) * 2.0
+
+
 def to_unit_range(value: Column, low: Column, high: Column) -> Column:
     """``(value - low) / (high - low)``, or 0 where the bounds are equal or unknown.
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from outskirts.defaults import AXES
 from outskirts.functions.aggregates import mean, stddev
+from outskirts.functions.numeric import standardized
 from outskirts.operators.scaling import Bounds
 from outskirts.plans.ordering import with_position
+from outskirts.plans.scratch import Stored, as_stored
 from outskirts.plans.skew import join_lookup
 
 
@@ -34,9 +36,35 @@ def describe_groups(points: DataFrame, keys: Sequence[str], cols: Sequence[str])
     return points.groupBy(*keys).agg(*moments(cols))
 
 
-def number_groups(groups: DataFrame, keys: Sequence[str], name: str = "group_no") -> DataFrame:
+def merge_descriptions(
+    added: DataFrame, known: DataFrame, keys: Sequence[str], cols: Sequence[str]
+) -> DataFrame:
+    """The rows of ``added``, with the sample :func:`moments` of their and the ``known`` points."""
+    n = "(n_points + _old.n_points)"
+    merged = {"n_points": n}
+    for col in cols:
+        half_gap = f"(mean_{col} / 2 - _old.mean_{col} / 2)"
+        within = (
+            f"zeroifnull({part}stddev_{col}) * sqrt(({part}n_points - 1) / ({n} - 1))"
+            for part in ("", "_old.")
+        )
+        between = f"{half_gap} * sqrt(4 * n_points / {n} * _old.n_points / ({n} - 1))"
+        merged |= {
+            f"mean_{col}": f"(_old.mean_{col} / 2 + {half_gap} * (n_points / {n})) * 2",
+            f"stddev_{col}": f"hypot(hypot({', '.join(within)}), {between})",
+            f"min_{col}": f"least(min_{col}, _old.min_{col})",
+            f"max_{col}": f"greatest(max_{col}, _old.max_{col})",
+        }
+    joined = added.join(known.select(*keys, F.struct("*").alias("_old")), list(keys), "left")
+    columns = {name: F.expr(f"coalesce({both}, {name})") for name, both in merged.items()}
+    return joined.withColumns(columns).select(added.columns)
+
+
+def number_groups(
+    groups: DataFrame | Stored, keys: Sequence[str], name: str = "group_no"
+) -> DataFrame:
     """Number a table with one row per cluster from 0, by ascending key."""
-    return with_position(groups, [], keys, name)
+    return with_position(as_stored(groups), [], keys, name)
 
 
 def select_groups(points: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,7 +86,7 @@ def measure_drift(
         *(mean(col).alias(col) for col in cols),
     )
     shifts = [
-        F.try_divide(F.col(col) - F.col(f"mean_{col}"), f"stddev_{col}").alias(f"shift_{col}")
+        standardized(F.col(col), F.col(f"mean_{col}"), F.col(f"stddev_{col}")).alias(f"shift_{col}")
         for col in cols
     ]
     return after.join(describe_groups(baseline, keys, cols), list(keys), "left").select(

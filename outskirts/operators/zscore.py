@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from outskirts import defaults
 from outskirts.defaults import AXES, POINT_ID, SCALED_AXES
 from outskirts.functions.aggregates import mean, stddev
+from outskirts.functions.numeric import standardized
 from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
 
@@ -94,11 +95,16 @@ def apply_shape_rules(
     rules: DataFrame | Stored,
     keys: Sequence[str],
     axes: Sequence[str] = SCALED_AXES,
+    *,
+    new_points: bool = False,
 ) -> DataFrame:
-    """Judge points, which may be a stream, by fitted rules. Clusters without one flag nothing.
+    """Judge points by fitted rules. Clusters without one flag nothing.
 
     Adds ``is_wide`` and ``cutoff`` from the rule, ``score`` as the larger absolute z-score, and
     the flags ``is_outlier_x``, ``is_outlier_y`` and ``is_outlier``.
+
+    Args:
+        new_points: Whether the rules come from other points, whose large clusters may be others.
     """
     z_x, z_y = (_z(axis) for axis in axes)
     score, cutoff = largest_abs([z_x, z_y]), F.col("cutoff")
@@ -108,7 +114,7 @@ def apply_shape_rules(
         "is_outlier_y": (F.abs(z_y) > cutoff).eqNullSafe(True),
         "is_outlier": (score > cutoff).eqNullSafe(True),
     }
-    joined = join_lookup(points, rules, keys, "left", size_col="n_points")
+    joined = join_lookup(points, rules, keys, "left", size_col=None if new_points else "n_points")
     return joined.withColumns(verdicts).select(*points.columns, "is_wide", "cutoff", *verdicts)
 
 
@@ -195,4 +201,4 @@ def _statistics(cols: Sequence[str], population: bool = False) -> list[Column]:
 
 
 def _z(col: str, prefix: str = "") -> Column:
-    return F.try_divide(F.col(col) - F.col(f"{prefix}mean_{col}"), f"{prefix}stddev_{col}")
+    return standardized(F.col(col), F.col(f"{prefix}mean_{col}"), F.col(f"{prefix}stddev_{col}"))
