@@ -2,17 +2,22 @@
 
 The first two fields of a line are x and y, whatever a header calls them, and further fields are
 ignored. A line in which either is not a finite decimal is dropped; it never fails the read.
+
+Every comma separates fields, so the files are read as text and split. Spark's CSV reader would
+skip a blank header, swallow NUL characters and fail on a line with very many fields.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.defaults import AXES, POINT_ID
 from outskirts.functions.csv_fields import is_number, number_value
-from outskirts.plans.scratch import store
-
-# Every comma separates fields, so quoting is off: a stray quote cannot swallow the next field.
-CSV_OPTIONS = {"quote": "", "mode": "PERMISSIVE", "maxColumns": 2**18}
+from outskirts.plans.scratch import Stored, store
 
 
 def read_csv_points(
@@ -24,8 +29,13 @@ def read_csv_points(
         header: Whether the first line of every file is a header.
         folder_columns: The schema of any ``name=value`` subfolders, such as ``day date``.
     """
-    reader = spark.read.schema(_schema(folder_columns)).options(header=header, **CSV_OPTIONS)
-    return _complete_points(reader.csv(path))
+    try:
+        return _complete_points(spark.read.schema(_schema(folder_columns)).text(path), header)
+    except AnalysisException:
+        # With no file to show that they are folders, Spark expects those columns inside the text.
+        if spark.read.text(path).inputFiles():
+            raise
+        return spark.createDataFrame([], f"x double, y double, {folder_columns}, file string")
 
 
 def stream_csv_points(
@@ -37,22 +47,45 @@ def stream_csv_points(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Like :func:`read_csv_points`, for the files that are in a folder or arrive there later."""
-    reader = spark.readStream.schema(_schema(folder_columns)).options(header=header, **CSV_OPTIONS)
+    reader = spark.readStream.schema(_schema(folder_columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _complete_points(reader.csv(folder))
+    return _complete_points(reader.text(folder), header)
 
 
-def with_point_ids(points: DataFrame) -> DataFrame:
+def with_point_ids(points: DataFrame, **metrics: Column) -> Stored:
     """Give every row a unique id. Storing the rows fixes the ids and saves parsing them again."""
-    return store(points.withColumn(POINT_ID, F.monotonically_increasing_id())).frame
+    return store(points.withColumn(POINT_ID, F.monotonically_increasing_id()), **metrics)
 
 
 def _schema(folder_columns: str | None) -> str:
-    return ", ".join(filter(None, ["x string", "y string", folder_columns]))
+    return ", ".join(filter(None, ["value string", folder_columns]))
+
+
+def _complete_points(lines: DataFrame, header: bool) -> DataFrame:
+    folder_columns = lines.columns[1:]
+    is_header = _is_first_line() if header else F.lit(False)
+    marked = lines.withColumns({"file": F.col("_metadata.file_path"), "_header": is_header})
+    # The generator keeps the filter below from splitting each line once per use of a field.
+    parts = F.explode(F.array(F.split("value", ",", 3)))
+    split = marked.where("NOT _header").withColumn("_parts", parts)
+    fields = {axis: F.get("_parts", index) for index, axis in enumerate(AXES)}
+    complete = split.where(is_number(fields["x"]) & is_number(fields["y"]))
+    numbers = (number_value(field).alias(axis) for axis, field in fields.items())
+    return complete.select(*numbers, *folder_columns, "file")
+
+
+def _is_first_line() -> Column:
+    """True where a task's scan enters the opening block of a file. Large files stay splittable."""
 
+    @F.arrow_udf("boolean")
+    def is_change(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = 0
+        for batch in filter(len, batches):
+            files = batch.to_numpy()
+            yield pa.array((np.diff(files, prepend=previous) != 0) & (files != 0))
+            previous = files[-1]
 
-def _complete_points(fields: DataFrame) -> DataFrame:
-    numbers = {axis: number_value(F.col(axis)) for axis in AXES}
-    complete = fields.where(is_number(F.col("x")) & is_number(F.col("y")))
-    return complete.withColumns({**numbers, "file": F.col("_metadata.file_path")})
+    opened_file = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)")
+    # The answer depends on the row before, so no filter may be moved ahead of it.
+    return is_change.asNondeterministic()(opened_file)

@@ -10,11 +10,9 @@ from outskirts.plans.skew import join_lookup
 from outskirts.sources.csv_points import read_csv_points, stream_csv_points
 
 FOLDER_COLUMNS = "file_id bigint, piece int"
-# A CSV reader would split a line at these characters or drop them, so they are masked.
-SWALLOWED = ("\r", "\n", "\0", "\N{BYTE ORDER MARK}")
+# In a file these would end the line or mark its encoding, so they are masked.
+SWALLOWED = ("\r", "\n", "\N{BYTE ORDER MARK}")
 MASK = "\N{REPLACEMENT CHARACTER}"
-# It would also skip a header like this, and take the next line for it.
-INVISIBLE_LINE = r"\A[\x00-\x20]*\z"
 
 
 @dataclass(frozen=True)
@@ -63,7 +61,6 @@ def unpack_files(lines: DataFrame, folder: str, *, header: bool) -> UnpackedFile
     text = F.col("line_text")
     for character in SWALLOWED:
         text = F.replace(text, F.lit(character), F.lit(MASK))
-    text = F.when(is_header & text.rlike(INVISIBLE_LINE), ",").otherwise(text)
     # The id is taken from the stored side: were it a constant, Spark would drop the sort by line.
     (
         join_lookup(lines, files, ["file_id"], size_col="n_lines")

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from outskirts.sources.csv_points import read_csv_points
+from outskirts.sources.csv_points import read_csv_points, stream_csv_points
 from outskirts.sources.line_archive import unpack_files
 from outskirts.sources.versions import UpsertTable, Versions
 
@@ -24,6 +24,34 @@ def test_every_file_loses_its_header_and_its_unreadable_lines(spark, tmp_path, l
     assert rows_of(plain.where("file LIKE '%/a.csv'").drop("file")) == [(0, 1), (1.5, 2), (9, 4)]
 
 
+@pytest.mark.parametrize("streaming", [False, True])
+def test_awkward_files_lose_just_their_first_line_and_their_bad_ones(spark, tmp_path, streaming):
+    # Made-up files, some of them deliberately damaged.
+    files = {
+        "blank_header": "\n1,2\n3,4\n",
+        "nul": "0,0\n\x001\x00,2\n5,6",
+        "surplus": "0,0\n7,8" + "," * 300_000,
+        "only_header": "0,0",
+        "empty": "",
+        "split_into_blocks": "9,9\n" * 50_001,
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / f"{name}.csv").write_text(content)
+    session, folder, out = spark.newSession(), str(tmp_path / "in"), str(tmp_path / "out")
+    session.conf.set("spark.sql.files.maxPartitionBytes", 60_000)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    if streaming:
+        writer = stream_csv_points(session, folder, header=True).writeStream
+        query = writer.trigger(availableNow=True).start(out, checkpointLocation=f"{out}.log")
+        query.awaitTermination()
+        points = session.read.parquet(out)
+    else:
+        points = read_csv_points(session, folder, header=True)
+    counts = [(1, 2, 1), (3, 4, 1), (5, 6, 1), (7, 8, 1), (9, 9, 50_000)]
+    assert rows_of(points.groupBy("x", "y").count()) == counts
+
+
 def archive(spark, n_lines):
     lines = spark.range(n_lines).repartition(4)
     return lines.selectExpr("id AS line_id", "7L AS file_id", "concat(id, ',0') AS line_text")
