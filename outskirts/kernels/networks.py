@@ -14,6 +14,8 @@ import numpy as np
 MEAN_DECAY = 0.9
 SQUARE_DECAY = 0.999
 EPSILON = 1e-7
+# The multiplier of Knuth's 64-bit congruential generator.
+SHUFFLER = 6364136223846793005
 
 
 @dataclass(frozen=True)
@@ -58,28 +60,30 @@ class Architecture:
 
 def train(
     architecture: Architecture,
-    networks: np.ndarray,
+    states: np.ndarray,
     data_sets: Sequence[np.ndarray],
-    rngs: Sequence[np.random.Generator],
-    epochs: int,
+    tickets: Sequence[np.ndarray],
+    epochs: range,
     batch_size: int,
     learning_rate: float,
 ) -> np.ndarray:
-    """Train each network on its own points under mean squared error, reshuffled every epoch."""
+    """Train each network on its own points under mean squared error, reshuffled every epoch.
+
+    A state is a network with Adam's two moments. Training for some epochs and then for the next
+    ones gives the same states as training for all of them at once.
+    """
     order = np.argsort([-len(points) for points in data_sets], kind="stable")
     n_batches = np.array([-(-len(data_sets[index]) // batch_size) for index in order])
     starts = np.cumsum(n_batches) - n_batches
     # The longest data sets come first, so those that still have a batch are always a prefix.
     n_busy = np.searchsorted(-n_batches, -np.arange(n_batches[0]), side="left")
 
-    networks, mask = networks[order], architecture.trainable()
-    width, size = architecture.widths[-1], architecture.shape[-1]
+    networks, means, squares = (states[order, part] for part in range(3))
+    mask, width, size = architecture.trainable(), architecture.widths[-1], architecture.shape[-1]
     target = np.diag((np.arange(size) <= width).astype(float))
-    means, squares = np.zeros_like(networks), np.zeros_like(networks)
-    for epoch in range(epochs):
-        moments = np.concatenate(
-            [_batch_moments(data_sets[i], rngs[i], batch_size, size) for i in order]
-        )
+    for epoch in epochs:
+        shuffles = (data_sets[i][shuffled(tickets[i], epoch)] for i in order)
+        moments = np.concatenate([_batch_moments(rows, batch_size, size) for rows in shuffles])
         moments *= 2 / width
         steps = np.arange(len(moments)) + np.repeat(epoch * n_batches - starts + 1, n_batches)
         rates = learning_rate * np.sqrt(1 - SQUARE_DECAY**steps) / (1 - MEAN_DECAY**steps)
@@ -90,16 +94,19 @@ def train(
             mean += (1 - MEAN_DECAY) * (gradients - mean)
             square += (1 - SQUARE_DECAY) * (gradients * gradients - square)
             networks[:busy] -= rates[rows, None, None, None] * mean / (np.sqrt(square) + EPSILON)
-    return networks[np.argsort(order)]
+    return np.stack([networks, means, squares], axis=1)[np.argsort(order)]
 
 
-def _batch_moments(
-    points: np.ndarray, rng: np.random.Generator, batch_size: int, size: int
-) -> np.ndarray:
-    """The mean outer product of the padded inputs in each batch of a new shuffle."""
+def shuffled(tickets: np.ndarray, epoch: int) -> np.ndarray:
+    """An epoch's order of points with random 64-bit tickets. One more point moves no others."""
+    return np.argsort(tickets.view(np.uint64) * np.uint64(pow(SHUFFLER, epoch + 1, 2**64)))
+
+
+def _batch_moments(points: np.ndarray, batch_size: int, size: int) -> np.ndarray:
+    """The mean outer product of the padded inputs in each batch."""
     inputs = np.zeros((-(-len(points) // batch_size) * batch_size, size))
     inputs[: len(points), 0] = 1
-    inputs[: len(points), 1 : points.shape[1] + 1] = points[rng.permutation(len(points))]
+    inputs[: len(points), 1 : points.shape[1] + 1] = points
     batches = inputs.reshape(-1, batch_size, size)
     sums = batches.swapaxes(1, 2) @ batches
     return sums / sums[:, :1, :1]

@@ -1,8 +1,11 @@
 """Training a deep linear autoencoder for each cluster by mini-batch gradient descent.
 
-A cluster that fits into one shard is trained there from start to finish. A larger one is dealt
-into shards that train copies of its network, and the copies are averaged every few epochs
-(McDonald, Hall and Mann, 2010). Every point is seen once in every epoch either way.
+Every cluster is trained the same way. Its points fill as many shards as they need, each shard
+trains a copy of the network, and every few epochs the copies are averaged (McDonald, Hall and
+Mann, 2010) together with Adam's moments. With one shard that is plain Adam.
+
+The last shard is topped up with points of the one before, and weighs only as much as its own. So
+every copy makes the full number of steps, and a further shard comes in gradually.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,6 +21,7 @@ from outskirts.defaults import POINT_ID, SCALED_AXES
 from outskirts.kernels.arrays import from_rows, ragged_rows
 from outskirts.kernels.networks import Architecture, train
 from outskirts.operators.reconstruction import MODEL_PARTS
+from outskirts.plans.ordering import with_position
 from outskirts.plans.scratch import store
 from outskirts.plans.skew import join_lookup
 
@@ -27,7 +31,7 @@ class Training:
     """The layers of the network and how it is trained. The same seed gives the same networks.
 
     ``shard_rows`` belongs here, and not among the session's limits, because it affects results:
-    a split cluster makes only as many steps in a row as one of its shards has batches.
+    the steps of an epoch grow with the cluster up to that size, and then stay as many.
     """
 
     widths: tuple[int, ...] = defaults.LAYER_WIDTHS
@@ -49,85 +53,92 @@ def train_autoencoders(
     """One trained model per cluster, in the form that ``operators.reconstruction`` applies."""
     if training.widths[-1] != len(cols) or 1 not in training.widths[:-1]:
         raise ValueError("The layers must narrow to width 1 and end as wide as the input.")
-    sizes = points.groupBy(*keys).agg(
-        F.expr("count(1) AS n_points"),
-        F.expr(f"ceil(count(1) / {training.shard_rows}) AS _n_shards"),
-    )
-    sizes = store(sizes, most_shards=F.max("_n_shards"))
-    dealt = join_lookup(points.select(id_col, *keys, *cols), sizes, keys, size_col="n_points")
-    dealt = dealt.withColumn("_shard", F.pmod(F.xxhash64(id_col), F.col("_n_shards")))
-
-    whole = _pack(dealt.where("_n_shards = 1"), keys, cols)
-    networks = _train_shards(whole, keys, training, 0, training.epochs).drop("_share")
-    if (sizes.metrics["most_shards"] or 1) > 1:
-        split = store(_pack(dealt.where("_n_shards > 1"), keys, cols)).frame
-        networks = networks.unionByName(_train_and_average(split, keys, training))
-    return _as_models(networks, keys, Architecture(training.widths))
-
-
-def _pack(dealt: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """One row per shard, with its coordinates in an order that partitioning cannot change."""
-    coordinates = F.flatten(F.sort_array(F.collect_list(F.array(*cols))))
+    if training.epochs < 1:
+        raise ValueError("Training takes at least one epoch.")
+    shards = _pack_shards(points, keys, cols, training, id_col)
+    shards = store(shards, last=F.max("_shard"))
+    # Averaging a single copy changes nothing, so if no cluster has more there is no need to pause.
+    pause = training.epochs_between_averages if shards.metrics["last"] else training.epochs
+    resumed, states = shards.frame.withColumn("_state", F.lit(None).cast("array<double>")), None
+    for done in range(0, training.epochs, pause):
+        if states is not None:
+            resumed = join_lookup(shards.frame, states, keys, select=["_state"])
+        epochs = range(done, min(done + pause, training.epochs))
+        states = _average(_train_shards(resumed, keys, training, epochs), keys)
+    return _as_models(states, keys, Architecture(training.widths))
+
+
+def _pack_shards(
+    points: DataFrame, keys: Sequence[str], cols: Sequence[str], training: Training, id_col: str
+) -> DataFrame:
+    """One row per shard, with its ``_points``, their ``_tickets`` and its ``_share`` of weight."""
+    size = training.shard_rows
+    ticket = F.xxhash64(id_col, F.lit(training.seed)).alias("_ticket")
+    drawn = points.select(*keys, ticket, F.array(*cols).alias("_point"))
+    sizes = points.groupBy(*keys).agg(F.expr("count(1) AS n_points"))
+    placed = with_position(drawn, keys, ["_ticket"], "_place")
+    own, last = f"_place DIV {size}", f"(n_points - 1) DIV {size}"
+    homes = f"array_distinct(array({own}, if(_place >= n_points - {size}, {last}, {own})))"
     shard = [*keys, "n_points", "_shard"]
-    shards = dealt.repartition(*shard).groupBy(shard).agg(coordinates.alias("_points"))
-    return shards.withColumn("_network", F.lit(None).cast("array<double>"))
-
-
-def _train_and_average(shards: DataFrame, keys: Sequence[str], training: Training) -> DataFrame:
-    averaged = None
-    for done in range(0, training.epochs, training.epochs_between_averages):
-        resumed = shards
-        if averaged is not None:
-            resumed = join_lookup(shards.drop("_network"), averaged, keys, select=["_network"])
-        epochs = min(training.epochs_between_averages, training.epochs - done)
-        averaged = store(
-            _train_shards(resumed, keys, training, done, epochs)
-            .selectExpr("*", "posexplode(_network) AS (_index, _weight)")
-            .groupBy(*keys, "n_points", "_index")
-            .agg(F.expr("sum(_weight * _share) / sum(_share) AS _weight"))
-            .groupBy(*keys, "n_points")
-            .agg(F.expr("sort_array(collect_list(struct(_index, _weight)))._weight AS _network"))
+    return (
+        join_lookup(placed, sizes, keys, size_col="n_points")
+        .withColumn("_shard", F.explode(F.expr(homes)))
+        .repartition(*shard)
+        .groupBy(shard)
+        .agg(F.expr("collect_list(struct(_ticket, _point)) AS _members"))
+        .select(
+            *shard,
+            F.expr("_members._ticket AS _tickets"),
+            F.expr("flatten(_members._point) AS _points"),
+            F.expr(f"least(n_points - _shard * {size}, {size}) / n_points AS _share"),
         )
-    return averaged.frame
+    )
 
 
 def _train_shards(
-    shards: DataFrame, keys: Sequence[str], training: Training, done: int, epochs: int
+    shards: DataFrame, keys: Sequence[str], training: Training, epochs: range
 ) -> DataFrame:
-    """Train each shard's ``_network`` further. A null one starts from its cluster's own seed."""
+    """Train each shard's ``_state`` further. A null one starts from its cluster's own seed."""
     architecture, seed = Architecture(training.widths), training.seed
     batch_size, learning_rate = training.batch_size, training.learning_rate
-    cluster = [*keys, "n_points"]
+    kept = [*keys, "n_points", "_share"]
+
+    def state_of(row: dict) -> np.ndarray:
+        if row["_state"] is not None:
+            return np.reshape(row["_state"], (3, *architecture.shape))
+        network = architecture.initial(np.random.default_rng([seed, row["_seed"]]))
+        return np.stack([network, *np.zeros((2, *network.shape))])
 
     def train_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            data_sets, networks, rngs = [], [], []
-            rows = batch.select(["_seed", "_shard", "_network"]).to_pylist()
-            for row, points in zip(rows, batch["_points"]):
-                data_sets.append(points.values.to_numpy().reshape(-1, architecture.widths[-1]))
-                rngs.append(np.random.default_rng([seed, row["_seed"], row["_shard"], done + 1]))
-                network = row["_network"]
-                if network is None:
-                    network = architecture.initial(np.random.default_rng([seed, row["_seed"]]))
-                networks.append(np.reshape(network, architecture.shape))
-            trained = train(
-                architecture, np.stack(networks), data_sets, rngs, epochs, batch_size, learning_rate
-            )
-            result = batch.select([*cluster, "_share"])
-            yield result.append_column("_network", ragged_rows(trained.reshape(len(batch), -1)))
-
-    shards = shards.withColumns(
-        {"_seed": F.shiftrightunsigned(F.xxhash64(*keys), 1), "_share": F.size("_points")}
+            states = np.stack(list(map(state_of, batch.select(["_seed", "_state"]).to_pylist())))
+            tickets = [row.values.to_numpy() for row in batch["_tickets"]]
+            width = architecture.widths[-1]
+            points = [row.values.to_numpy().reshape(-1, width) for row in batch["_points"]]
+            states = train(architecture, states, points, tickets, epochs, batch_size, learning_rate)
+            flat = ragged_rows(states.reshape(len(batch), -1))
+            yield batch.select(kept).append_column("_state", flat)
+
+    seeded = shards.withColumn("_seed", F.shiftrightunsigned(F.xxhash64(*keys), 1))
+    return seeded.mapInArrow(train_batches, shards.select(*kept, "_state").schema)
+
+
+def _average(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (
+        copies.selectExpr("*", "posexplode(_state) AS (_index, _value)")
+        .groupBy(*keys, "n_points", "_index")
+        .agg(F.expr("sum(_value * _share) AS _value"))
+        .groupBy(*keys, "n_points")
+        .agg(F.expr("sort_array(collect_list(struct(_index, _value)))._value AS _state"))
     )
-    return shards.mapInArrow(train_batches, shards.select(*cluster, "_share", "_network").schema)
 
 
-def _as_models(networks: DataFrame, keys: Sequence[str], architecture: Architecture) -> DataFrame:
+def _as_models(states: DataFrame, keys: Sequence[str], architecture: Architecture) -> DataFrame:
     @F.arrow_udf(", ".join(f"{name} array<double>" for name in MODEL_PARTS))
     def collapse(flat: pa.Array) -> pa.Array:
-        stacked = from_rows(flat).reshape(-1, *architecture.shape)
-        encoders, decoders, anchors = architecture.collapse(stacked)
+        networks = from_rows(flat).reshape(-1, 3, *architecture.shape)[:, 0]
+        encoders, decoders, anchors = architecture.collapse(networks)
         parts = (np.zeros_like(anchors), encoders, decoders, anchors)
         return pa.StructArray.from_arrays([ragged_rows(part) for part in parts], MODEL_PARTS)
 
-    return networks.withColumn("_model", collapse("_network")).select(*keys, "n_points", "_model.*")
+    return states.withColumn("_model", collapse("_state")).select(*keys, "n_points", "_model.*")

@@ -9,7 +9,7 @@ from outskirts.kernels.centers import nearest_center
 from outskirts.kernels.components import lowest_connected
 from outskirts.kernels.linkage import surviving_indexes
 from outskirts.kernels.neighbors import nearest_distances
-from outskirts.kernels.networks import Architecture, train
+from outskirts.kernels.networks import Architecture, shuffled, train
 from tests import brute_force
 
 generators = st.integers(0, 2**32).map(np.random.default_rng)
@@ -67,18 +67,20 @@ def forward(network, points):
     return values[:, 1:3]
 
 
-def test_training_equals_adam_with_numerical_gradients():
+def test_training_with_a_pause_equals_unbroken_adam_with_numerical_gradients():
     architecture = Architecture((2, 3, 2, 1, 2, 3, 2))
     assert architecture.trainable().sum() == 47
     rng = np.random.default_rng(0)
     data_sets = [rng.random((n, 2)) for n in (5, 70, 33)]
     starts = np.stack([architecture.initial(rng) for _ in data_sets])
-    rngs = [np.random.default_rng(len(points)) for points in data_sets]
-    trained = train(architecture, starts, data_sets, rngs, 2, 32, 0.01)
-
-    for network, points, result in zip(starts, data_sets, trained):
-        shuffler = np.random.default_rng(len(points))
-        shuffles = [points[shuffler.permutation(len(points))] for _ in range(2)]
+    tickets = [rng.integers(2**63, size=len(points)) for points in data_sets]
+    states = np.stack([starts, 0 * starts, 0 * starts], axis=1)
+    for epoch in range(2):
+        states = train(architecture, states, data_sets, tickets, range(epoch, epoch + 1), 32, 0.01)
+
+    for network, points, own, result in zip(starts, data_sets, tickets, states[:, 0]):
+        shuffles = [points[shuffled(own, epoch)] for epoch in range(2)]
+        assert not np.array_equal(*shuffles)
         batches = [rows[at : at + 32] for rows in shuffles for at in range(0, len(points), 32)]
         mean = square = 0
         for step, batch in enumerate(batches, start=1):

@@ -81,6 +81,28 @@ def test_training_does_not_depend_on_partitioning(cramped):
     assert_same_rows(one, other)
 
 
+def test_a_cluster_in_one_shard_is_not_affected_by_the_averaging_of_others(spark):
+    points = points_frame(spark, tilted_cloud(6, 100), tilted_cloud(7, 250))
+    training = Training(epochs=4, shard_rows=100, epochs_between_averages=2)
+    alone, beside = (
+        train_autoencoders(rows, GROUP_KEY, training=training).where("group_id = 0")
+        for rows in (points.where("group_id = 0"), points)
+    )
+    assert_same_rows(alone, beside)
+
+
+def test_the_point_that_opens_a_second_shard_makes_no_jump(spark):
+    points = points_frame(spark, tilted_cloud(8, Training.shard_rows + 1))
+    judged = points.where(f"point_id < {Training.shard_rows}")
+
+    def outliers(training_points):
+        models = train_autoencoders(training_points, GROUP_KEY)
+        detector = reconstruction.ReconstructionDetector.fit(judged, GROUP_KEY, models=models)
+        return set(column(detector.flag(judged).where("is_recon_outlier"), "point_id"))
+
+    assert len(outliers(judged) & outliers(points)) >= 49
+
+
 def test_layers_that_do_not_fit_the_input_are_refused(spark):
     with pytest.raises(ValueError, match="layers"):
         train_autoencoders(points_frame(spark, [0]), GROUP_KEY, training=Training(widths=(1, 3)))
