@@ -60,6 +60,22 @@ class CellIndex:
             np.add.at(counts, rows[unsure], self._measure(probes, rows[unsure], cells[unsure]))
         return counts
 
+    def bounds(self, probes: GridPoints) -> tuple[np.ndarray, np.ndarray]:
+        """The fewest and the most targets that each probe can have, going by the cells' boxes."""
+        at_least, at_most = np.zeros((2, len(probes.x)), dtype=np.int64)
+        for rows, cells, inside in self._cells_in_reach(probes):
+            np.add.at(at_most, rows, self.sizes[cells])
+            np.add.at(at_least, rows[inside], self.sizes[cells[inside]])
+        return at_least, at_most
+
+    def count_all(self, probes: GridPoints) -> np.ndarray:
+        """Each probe's exact number of targets within its radius."""
+        counts = np.zeros(len(probes.x), dtype=np.int64)
+        for rows, cells, inside in self._cells_in_reach(probes):
+            np.add.at(counts, rows[inside], self.sizes[cells[inside]])
+            np.add.at(counts, rows[~inside], self._measure(probes, rows[~inside], cells[~inside]))
+        return counts
+
     def touched(self, probes: GridPoints, bits: np.ndarray) -> np.ndarray:
         """For each probe, the ``bits`` of the targets within its radius; a cell's are all alike."""
         masks = np.zeros(len(probes.x), dtype=bits.dtype)

@@ -42,8 +42,8 @@ def flag_noise(
 ) -> DataFrame:
     """Add ``is_noise``.
 
-    Some ``slack`` saves a pass over very large clusters. The flags then lie between the exact
-    ones for the radii ``eps * (1 - slack)`` and ``eps * (1 + slack)``.
+    Some ``slack`` rounds all positions to a fine grid, which saves a pass over very large clusters.
+    The flags then lie between the exact ones for ``eps * (1 - slack)`` and ``eps * (1 + slack)``.
     """
     counted = with_neighborhoods(points, keys, eps, [min_samples], axes, id_col, slack=slack)
     return counted.select(*points.columns, F.expr("_reached_under = 0 AS is_noise"))

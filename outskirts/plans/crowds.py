@@ -8,22 +8,21 @@ The result has a row for each probe near a crowd: its number of neighbours ``_in
 ``_crowd_bits`` the bits of the cells that hold them.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions import boxes
-from outskirts.plans.grid import CELL, CELL_BIT, CELLS_PER_RADIUS, PATCH, step_around, with_patches
+from outskirts.plans.grid import CELL, CELL_BIT, PATCH, step_around, with_patches
 from outskirts.plans.scratch import store
 from outskirts.plans.skew import join_lookup
 
 
 def count_in_crowds(
-    probes: DataFrame, crowds: DataFrame, keys: Sequence[str], id_col: str
+    probes: DataFrame, crowds: DataFrame, keys: Sequence[str], id_col: str, trace_cells: bool
 ) -> DataFrame:
-    """Count exactly, at least as far as the probe's ``_enough``.
+    """Count exactly, at least as far as the probe's ``_enough``. Only tracing finds all the bits.
 
     A patch that lies wholly inside a probe's circle is counted at once. Only where that leaves the
     answer open are the points of the patches on the circle measured, in a second pass.
@@ -36,7 +35,8 @@ def count_in_crowds(
         "_sure_bits": F.expr("bit_or(if(_inside, _bit, 0))").over(probe),
         "_first": F.row_number().over(probe.orderBy(*PATCH)) == 1,
     }
-    is_open = F.expr("NOT _inside AND (_sure_count < _enough OR _sure_bits & _bit = 0)")
+    lacks_bit = f"{trace_cells} AND _sure_bits & _bit = 0"
+    is_open = F.expr(f"NOT _inside AND (_sure_count < _enough OR {lacks_bit})")
     met = store(
         _with_nearby_patches(probes, crowds, keys)
         .where(f"{boxes.least_distance('_box')} <= _eps")
@@ -55,18 +55,15 @@ def count_in_crowds(
     return _add_up(measured.union(counted_at_once), point)
 
 
-def estimate_in_crowds(
-    probes: DataFrame, crowds: DataFrame, keys: Sequence[str], id_col: str, slack: float
+def count_in_rounded_crowds(
+    probes: DataFrame, crowds: DataFrame, keys: Sequence[str], id_col: str
 ) -> DataFrame:
-    """Count as if each patch's points lay in its middle, which needs no second pass.
-
-    The patches are so small that this changes no distance by as much as ``slack`` radii.
-    """
-    half_diagonal = math.sqrt(0.5) / CELLS_PER_RADIUS
-    crowds = with_patches(crowds, per_side=math.floor(half_diagonal / slack) + 1)
-    to_middle = boxes.planar_length(*(f"_{a} - (_box.{a}0 + _box.{a}1) / 2" for a in "xy"))
-    met = _with_nearby_patches(probes, crowds, keys).where(f"{to_middle} <= _eps")
-    return _add_up(met, [*keys, id_col])
+    """Count exactly and in one pass, where rounding has left a cell only a few positions."""
+    cell = [*keys, *CELL]
+    sites = crowds.groupBy(*cell, F.expr("_x AS _site_x"), F.expr("_y AS _site_y"))
+    met = step_around(probes).join(sites.agg(F.expr("count(1) AS _count")), cell)
+    met = met.where(f"{boxes.planar_length('_x - _site_x', '_y - _site_y')} <= _eps")
+    return _add_up(met.withColumn("_bit", F.expr(CELL_BIT)), [*keys, id_col])
 
 
 def _with_nearby_patches(probes: DataFrame, crowds: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -24,12 +24,21 @@ TILE_CELLS = 64
 PATCH = ("_patch_x", "_patch_y")
 
 
-def with_cells(points: DataFrame, eps: float | Column, axes: Sequence[str]) -> DataFrame:
-    """Add the position ``_x``, ``_y``, the radius ``_eps`` and the two numbers of the cell."""
+def with_cells(
+    points: DataFrame, eps: float | Column, axes: Sequence[str], slack: float = 0
+) -> DataFrame:
+    """Add the position ``_x``, ``_y``, the radius ``_eps`` and the two numbers of the cell.
+
+    With ``slack``, positions are rounded so that no distance changes by that share of the radius.
+    """
     if not isinstance(eps, Column) and not 0 < eps < math.inf:
         raise ValueError(f"eps must be a positive number, not {eps}.")
     x, y = (F.col(axis).cast("double") for axis in axes)
-    placed = points.withColumns({"_x": x, "_y": y, "_eps": F.lit(eps).cast("double")})
+    eps = F.lit(eps).cast("double")
+    if slack:
+        step = eps * (slack / math.sqrt(2) * 0.999)
+        x, y = (F.coalesce(F.rint(F.try_divide(value, step)) * step, value) for value in (x, y))
+    placed = points.withColumns({"_x": x, "_y": y, "_eps": eps})
     return placed.selectExpr("*", *(f"floor(_{a} / {CELL_SIDE}) AS _cell_{a}" for a in "xy"))
 
 

@@ -7,6 +7,9 @@ All points of a grid cell are neighbours (Gan and Tao, 2015), so a cell with eno
   points around them count them through ``plans.crowds``.
 * All other points are shuffled once, into square tiles with a margin copied from the tiles around.
   Without the crowds a tile has a bounded number of points, and one task can settle it.
+
+That bound would grow with ``min_samples``, so large clusters with a large one go to
+``plans.sharded_neighborhoods``.
 """
 
 from collections.abc import Sequence
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 from outskirts.functions.boxes import planar_length
 from outskirts.kernels.arrays import key_numbers, to_matrix
 from outskirts.kernels.density import GridPoints, rate_points
+from outskirts.plans import limits
 from outskirts.plans.bundles import map_bundles
-from outskirts.plans.crowds import count_in_crowds, estimate_in_crowds
+from outskirts.plans.crowds import count_in_crowds, count_in_rounded_crowds
 from outskirts.plans.grid import (
     CELL,
     CELL_BIT,
@@ -31,6 +35,7 @@ from outskirts.plans.grid import (
     with_cells,
 )
 from outskirts.plans.scratch import store
+from outskirts.plans.sharded_neighborhoods import rate_in_shards
 from outskirts.plans.skew import join_lookup
 
 # A dense cell with more points than this can count as crowded.
@@ -56,30 +61,54 @@ def with_neighborhoods(
     ``_core_under`` is the number of sample counts under which the point is core, and
     ``_reached_under`` the number under which it has a core neighbour. ``_dense`` marks the points
     of dense cells. With ``trace_cells``, each other point has in ``_touched`` the bits of the
-    cells in which it has a core neighbour under the last sample count. With ``slack``, distances
-    to the points of crowded cells may be off by up to that share of the radius.
+    cells in which it has a core neighbour under the last sample count. With ``slack``, all of
+    this is exact for the positions as ``plans.grid`` rounds them.
     """
-    cell, point = [*keys, *CELL], [*keys, id_col]
     levels = {f"_level_{n}": F.lit(count).cast("int") for n, count in enumerate(sample_counts)}
-    most = list(levels)[-1]
-    placed = with_cells(points, eps, axes)
-    rows = placed.withColumns({**levels, "_bit": F.expr(CELL_BIT)})
-
+    placed = with_cells(points, eps, axes, slack)
+    rows, levels = placed.withColumns({**levels, "_bit": F.expr(CELL_BIT)}), list(levels)
+
+    if isinstance(sample_counts[-1], Column) or sample_counts[-1] > CROWD_SIZE:
+        demanding = rows.where(F.col(levels[-1]) > CROWD_SIZE).groupBy(*keys, levels[-1]).count()
+        large = store(demanding.where(F.col("count") > limits.tile_rows(points)))
+        if large.n_rows:
+            theirs, rows = (
+                join_lookup(rows, large, [*keys, levels[-1]], how)
+                for how in ("left_semi", "left_anti")
+            )
+            dense = _dense_cells(theirs, [*keys, *CELL], levels[-1])
+            sharded = rate_in_shards(theirs, dense, keys, levels, id_col, trace_cells)
+            tiled = _rate_in_tiles(rows, keys, levels, placed.columns, id_col, trace_cells, slack)
+            return tiled.union(sharded.select(tiled.columns))
+    return _rate_in_tiles(rows, keys, levels, placed.columns, id_col, trace_cells, slack)
+
+
+def _rate_in_tiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    levels: list[str],
+    kept: list[str],
+    id_col: str,
+    trace_cells: bool,
+    slack: float,
+) -> DataFrame:
+    cell, point, most = [*keys, *CELL], [*keys, id_col], levels[-1]
     dense, crowded = store_cells(_dense_cells(rows, cell, most), keys, CROWD_SIZE)
     if crowded is None:
         rows = rows.selectExpr("*", "0L AS _in_crowds", "0 AS _crowd_bits")
-        return store(_settle(rows, keys, list(levels), placed.columns, trace_cells)).frame
+        return store(_settle(rows, keys, levels, kept, trace_cells)).frame
 
     crowds, others = (join_lookup(rows, crowded, cell, how) for how in ("left_semi", "left_anti"))
     nearby = step_around(crowded.frame).select(cell).distinct()
     probes = join_lookup(rows, nearby.join(dense.frame, cell, "left_anti"), cell, "left_semi")
     if slack:
-        counts = estimate_in_crowds(probes, crowds, keys, id_col, slack)
+        counts = count_in_rounded_crowds(probes, crowds, keys, id_col)
     else:
-        counts = count_in_crowds(probes.withColumn("_enough", F.col(most)), crowds, keys, id_col)
+        probes = probes.withColumn("_enough", F.col(most))
+        counts = count_in_crowds(probes, crowds, keys, id_col, trace_cells)
     others = join_lookup(others, counts, point, "left")
     others = others.fillna(0, ["_in_crowds", "_crowd_bits"])
-    settled = store(_settle(others, keys, list(levels), placed.columns, trace_cells)).frame
+    settled = store(_settle(others, keys, levels, kept, trace_cells)).frame
 
     under_all = (f"{len(levels)} AS {name}" for name in ("_core_under", "_reached_under"))
     crowds = crowds.selectExpr("*", *under_all, "true AS _dense", "0 AS _touched")

@@ -8,6 +8,8 @@ from outskirts.defaults import GROUP_KEY
 from outskirts.operators import density
 from outskirts.operators.dense_regions import DenseRegions, noise_with_distance
 from outskirts.operators.density_labels import with_density_labels
+from outskirts.plans import limits, neighborhoods, sharded_neighborhoods
+from outskirts.plans.bundles import map_bundles
 from tests import brute_force
 from tests.frames import awkward_groups, column, points_frame
 
@@ -44,7 +46,7 @@ def test_a_sweep_equals_brute_force_under_each_setting(session):
         np.testing.assert_array_equal(rows.point_role, expected)
 
 
-def test_flags_with_slack_lie_between_the_exact_ones(cramped):
+def test_flags_with_slack_lie_between_the_exact_ones_whatever_the_plan(spark, cramped):
     rng = np.random.default_rng(14)
     angles, radii = rng.uniform(0, 2 * np.pi, 150), rng.uniform(0.03, 0.09, (150, 1))
     ring = radii * np.column_stack([np.cos(angles), np.sin(angles)])
@@ -53,6 +55,26 @@ def test_flags_with_slack_lie_between_the_exact_ones(cramped):
     sure, possible = (brute_force.roles(points, 0.035 * scale) == "noise" for scale in (1.05, 0.95))
     flags = np.array(column(flagged, "is_noise"))
     assert sure.any() and ((sure <= flags) & (flags <= possible)).all()
+    in_one_tile = density.flag_noise(points_frame(spark, points), GROUP_KEY, slack=0.05)
+    assert column(in_one_tile, "is_noise") == flags.tolist()
+
+
+def test_a_large_min_samples_overfills_no_task_and_changes_no_label(spark, monkeypatch):
+    session, sizes = spark.newSession(), []
+    session.conf.set(limits.TILE_ROWS, 100)
+
+    def measuring(rows, keys, *others):
+        sizes.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0)
+        return map_bundles(rows, keys, *others)
+
+    for plan in (neighborhoods, sharded_neighborhoods):
+        monkeypatch.setattr(plan, "map_bundles", measuring)
+    rng = np.random.default_rng(15)
+    clouds = [rng.normal(middle, 0.06, (1300, 2)) for middle in (0, 0.3)]
+    group = np.concatenate([*clouds, np.full((320, 2), 0.6)])
+    expected = brute_force.density_labels(group, 0.05, 300).tolist()
+    assert labels(points_frame(session, group, [0.5]), 0.05, 300) == [*expected, -1]
+    assert set(expected) == {-1, 0, 1, 2} and max(sizes) < 300
 
 
 def test_text_keys_and_further_columns_pass_through(spark):
