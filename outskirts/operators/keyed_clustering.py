@@ -1,10 +1,11 @@
 """Clustering many data sets at once, each with its own k-means centres and its own merges.
 
-There may be too many data sets to collect their centres, so these stay in a table and are
-shuffled to the points. A large data set is salted over several tasks.
+There may be too many data sets to collect their centres, so these stay in a table. The points are
+packed into shards once, several for a large data set. A step reads the shards and shuffles only
+sums per centre, and the points are labelled once at the end.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -15,11 +16,10 @@ from pyspark.sql.types import StructType
 
 from outskirts.defaults import FINE_K, N_CLUSTERS, POINT_ID, SCALED_AXES, SEED
 from outskirts.functions.numeric import squared_length
-from outskirts.kernels.arrays import from_rows, rows_by_key, to_matrix
-from outskirts.kernels.centers import nearest_center, starting_centers
+from outskirts.kernels.arrays import from_rows, ragged_rows, rows_by_key, to_matrix
+from outskirts.kernels.centers import member_sums, nearest_center, starting_centers
 from outskirts.kernels.linkage import surviving_indexes
 from outskirts.operators import kmeans
-from outskirts.operators.micro_clusters import member_summary
 from outskirts.plans import limits
 from outskirts.plans.bundles import map_bundles
 from outskirts.plans.scratch import store
@@ -41,29 +41,60 @@ def with_clusters_per_key(
     A data set leaves the loop as soon as its own fit has settled.
     """
     shards = Shards(points, keys, limits.tile_rows(points))
-    moving = shards.deal(points, by=[id_col])
-    centers = store(_starting_centers(points, keys, cols, k, seed)).frame
-    micro_key, labelled = [*keys, "micro_cluster"], []
-    for steps_left in reversed(range(kmeans.MAX_STEPS)):
-        members = store(_assign(moving, shards.copy(centers), keys, cols)).frame
-        summary = members.groupBy(micro_key).agg(*member_summary(cols)).join(centers, micro_key)
-        settled = _is_settled(keys, cols, tolerance) if steps_left else F.lit(True)
-        summary = summary.withColumn("_settled", settled)
+    dealt, shard = shards.deal(points, by=[id_col]), [*keys, "_shard"]
+    coordinates = F.flatten(F.collect_list(F.array(*cols))).alias("_points")
+    packed = store(dealt.repartition(*shard).groupBy(shard).agg(coordinates)).frame
+
+    centers, finished = _starting_centers(points, keys, cols, k, seed), []
+    for _ in range(kmeans.MAX_STEPS):
+        summary = _summarize(packed, centers, keys, len(cols))
+        summary = summary.withColumn("_settled", _is_settled(keys, len(cols), tolerance))
         summary = store(summary, left=F.expr("count_if(NOT _settled)"))
-
-        finished = summary.frame.where("_settled").withColumn("center", F.array(*cols))
-        mapping = _merge_each(finished, keys, n_clusters)
-        added = ["center", "cluster_id"]
-        done = join_lookup(members, mapping, micro_key, select=added, size_col="n_points")
-        labelled.append(done.select(*points.columns, "micro_cluster", *added))
+        finished.append(summary.frame.where("_settled"))
         if not summary.metrics["left"]:
             break
-
-        means = (F.col("mean")[index].alias(col) for index, col in enumerate(cols))
-        unsettled = summary.frame.where("NOT _settled")
-        centers = unsettled.select(*micro_key, *means, F.lit(False).alias("_from_sample"))
-        moving = join_lookup(members, unsettled, micro_key, "left_semi").drop("micro_cluster")
-    return reduce(DataFrame.union, labelled)
+        centers = summary.frame.where("NOT _settled").select(
+            *keys, "micro_cluster", F.expr("mean AS center"), F.expr("false AS _from_sample")
+        )
+    else:
+        raise kmeans.UnsettledError
+
+    mapping = store(_merge_each(reduce(DataFrame.union, finished), keys, n_clusters))
+    members = _assign(dealt, shards.copy(mapping.frame), keys, cols)
+    micro_key, added = [*keys, "micro_cluster"], ["center", "cluster_id"]
+    labelled = join_lookup(members, mapping, micro_key, select=added, size_col="n_points")
+    return labelled.select(*points.columns, "micro_cluster", *added)
+
+
+def _summarize(packed: DataFrame, centers: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """For each centre that is nearest to any point: ``n_points``, their ``mean`` and ``cost``."""
+    data_set, sums = [*keys, "_from_sample"], [f"_sum_{index}" for index in range(width)]
+    terms = ["n_points", "cost", *sums]
+
+    def sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            offered = batch["_centers"]
+            points = (flat.values.to_numpy().reshape(-1, width) for flat in batch["_points"])
+            positions = (from_rows(own.values.field("center")) for own in offered)
+            totals = list(map(member_sums, points, positions))
+            owners = batch.select(data_set).take(offered.value_parent_indices())
+            columns = [*owners.columns, *offered.flatten().flatten(), *np.concatenate(totals).T]
+            yield pa.record_batch(columns, [*data_set, "micro_cluster", "center", *terms])
+
+    listed = F.expr("sort_array(collect_list(struct(micro_cluster, center))) AS _centers")
+    center_key = centers.select(*data_set, "micro_cluster", "center").schema.toNullable()
+    schema = StructType([*center_key, *StructType.fromDDL(", ".join(f"{t} double" for t in terms))])
+    return (
+        join_lookup(packed, centers.groupBy(data_set).agg(listed), keys)
+        .mapInArrow(sum_shards, schema)
+        .where("n_points > 0")
+        .groupBy(center_key.names)
+        .agg(
+            F.expr("bigint(sum(n_points)) AS n_points"),
+            F.expr("sum(cost) AS cost"),
+            F.array(*(F.sum(name) / F.sum("n_points") for name in sums)).alias("mean"),
+        )
+    )
 
 
 def _starting_centers(
@@ -74,8 +105,8 @@ def _starting_centers(
     def choose(sample: pa.Table) -> pa.Table:
         centers = starting_centers(to_matrix(sample, cols), sample["count"].to_numpy(), k, seed)
         shared = sample.select([*keys, "_from_sample"]).slice(0, len(centers))
-        columns = [*shared.columns, *centers.T, np.arange(len(centers), dtype=np.int32)]
-        return pa.table(columns, [*shared.column_names, *cols, "micro_cluster"])
+        columns = [*shared.columns, np.arange(len(centers), dtype=np.int32), ragged_rows(centers)]
+        return pa.table(columns, [*shared.column_names, "micro_cluster", "center"])
 
     sizes = points.groupBy(*keys).agg(
         F.count("*").alias("_size"), kmeans.distinct_positions(cols).alias("_n_distinct")
@@ -84,7 +115,8 @@ def _starting_centers(
     sized = join_lookup(points, sizes, keys, size_col="_size")
     sized = sized.withColumn("_from_sample", n_distinct > k * kmeans.SAMPLED_PER_CENTER)
     sample = kmeans.seeding_sample(sized, [*keys, "_from_sample"], cols, n_distinct, k, seed)
-    schema = StructType([*sample.drop("count").schema, *StructType.fromDDL("micro_cluster int")])
+    added = StructType.fromDDL("micro_cluster int, center array<double>")
+    schema = StructType([*sample.drop(*cols, "count").schema, *added])
     return sample.groupBy(*keys).applyInArrow(choose, schema)
 
 
@@ -104,17 +136,18 @@ def _assign(
         assigned = bundle.drop_columns("micro_cluster").append_column("micro_cluster", [ids])
         return assigned.filter(is_point)
 
-    centers = centers.select(*shard, *cols, "micro_cluster")
+    axes = (F.col("center")[index].alias(col) for index, col in enumerate(cols))
+    centers = centers.select(*shard, *axes, "micro_cluster")
     together = points.unionByName(centers, allowMissingColumns=True)
     return map_bundles(together, shard, assign, points.columns, "micro_cluster int")
 
 
-def _is_settled(keys: Sequence[str], cols: Sequence[str], tolerance: float) -> Column:
+def _is_settled(keys: Sequence[str], width: int, tolerance: float) -> Column:
     """For a row with a centre and its members' summary: whether its whole data set is fitted."""
-    moves = [F.col("mean")[index] - F.col(col) for index, col in enumerate(cols)]
+    moves = [F.col("mean")[index] - F.col("center")[index] for index in range(width)]
     data_set = Window.partitionBy(*keys)
     saving = F.sum(F.col("n_points") * squared_length(moves)).over(data_set)
-    cost, n_points = F.sum("scatter").over(data_set) + saving, F.sum("n_points").over(data_set)
+    cost, n_points = F.sum("cost").over(data_set), F.sum("n_points").over(data_set)
     allowed = F.when(F.col("_from_sample"), 0.0).otherwise(tolerance)
     return kmeans.is_settled(saving, cost, n_points, allowed)
 

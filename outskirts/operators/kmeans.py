@@ -27,6 +27,13 @@ MAX_STEPS = 100
 Amount = float | Column
 
 
+class UnsettledError(RuntimeError):
+    """The centres were still moving too much when the steps ran out."""
+
+    def __init__(self):
+        super().__init__(f"k-means did not settle in {MAX_STEPS} steps; allow a larger tolerance.")
+
+
 def refine_centers(
     points: DataFrame,
     centers: Centers,
@@ -54,13 +61,18 @@ def fit_kmeans(
     cols: Sequence[str] = SCALED_AXES,
     seed: int = SEED,
     tolerance: float = TOLERANCE,
+    n_distinct: int | None = None,
 ) -> MicroClusters:
     """Fit up to k centres, numbered from 0. The partitioning affects nothing but rounding.
 
     Centres start from a bounded hash sample, which brings them so near to rest that a few steps
-    over all the points finish the fit. They always make at least one such step.
+    over all the points finish the fit. They always make at least one such step, and raise
+    :class:`UnsettledError` if they do not come to rest.
+
+    Args:
+        n_distinct: The value of :func:`distinct_positions`, if it is known, which saves a pass.
     """
-    return fit_kmeans_for_each(points, [k], cols, seed, tolerance)[k]
+    return fit_kmeans_for_each(points, [k], cols, seed, tolerance, n_distinct)[k]
 
 
 def fit_kmeans_for_each(
@@ -69,9 +81,10 @@ def fit_kmeans_for_each(
     cols: Sequence[str] = SCALED_AXES,
     seed: int = SEED,
     tolerance: float = TOLERANCE,
+    n_distinct: int | None = None,
 ) -> dict[int, MicroClusters]:
     """:func:`fit_kmeans` for several k, which share their passes over the points."""
-    (n_distinct,) = points.agg(distinct_positions(cols)).first()
+    n_distinct = n_distinct or points.agg(distinct_positions(cols)).first()[0]
     sample = seeding_sample(points, [], cols, F.lit(n_distinct), max(ks), seed).toArrow()
     positions, weights = to_matrix(sample, cols), sample["count"].to_numpy()
     moving = {k: Centers.numbered(starting_centers(positions, weights, k, seed)) for k in ks}
@@ -86,6 +99,8 @@ def fit_kmeans_for_each(
         }
         if not moving:
             break
+    else:
+        raise UnsettledError
     return {
         k: replace(fit, centers=Centers.numbered(fit.centers.positions)) for k, fit in fits.items()
     }

@@ -60,9 +60,11 @@ def with_clusters(
     n_clusters: int = N_CLUSTERS,
     cols: Sequence[str] = SCALED_AXES,
     seed: int = SEED,
+    n_distinct: int | None = None,
 ) -> DataFrame:
     """Fit k-means, merge, and add ``micro_cluster``, its ``center`` and ``cluster_id``."""
-    labelled = merge_clusters(fit_kmeans(points, k, cols, seed), n_clusters).label(points, cols)
+    micro = fit_kmeans(points, k, cols, seed, n_distinct=n_distinct)
+    labelled = merge_clusters(micro, n_clusters).label(points, cols)
     micro_cluster, cluster_id = (F.col(c).cast("int") for c in ("micro_cluster", "cluster_id"))
     return labelled.select(*points.columns, micro_cluster, "center", cluster_id)
 

@@ -26,7 +26,7 @@ class Bounds:
     @classmethod
     def fit(cls, points: DataFrame, cols: Sequence[str] = AXES) -> "Bounds":
         """Measure all columns in one pass."""
-        (row,) = points.agg(*(_extremes(name).alias(name) for name in cols)).collect()
+        (row,) = points.agg(*(extremes(name).alias(name) for name in cols)).collect()
         return cls({name: tuple(row[name]) for name in cols})
 
     @classmethod
@@ -71,7 +71,7 @@ def with_scaled_per_key(
 ) -> DataFrame:
     """Add ``<col>_scaled``, between 0 and 1 by the bounds of the row's own key."""
     bounds = points.groupBy(*keys).agg(
-        F.count("*").alias("_size"), *(_extremes(col).alias(f"_ends_{col}") for col in cols)
+        F.count("*").alias("_size"), *(extremes(col).alias(f"_ends_{col}") for col in cols)
     )
     scaled = {}
     for col in cols:
@@ -81,5 +81,6 @@ def with_scaled_per_key(
     return joined.withColumns(scaled).select(*points.columns, *scaled)
 
 
-def _extremes(col: str) -> Column:
+def extremes(col: str) -> Column:
+    """An aggregate: the minimum and the maximum of a column."""
     return F.array(F.min(col), F.max(col)).cast("array<double>")

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from outskirts.defaults import GROUP_KEY
-from outskirts.operators import kmeans
+from outskirts.operators import keyed_clustering, kmeans, silhouette
 from outskirts.operators.keyed_clustering import with_clusters_per_key
 from outskirts.operators.merging import Clustering, merge_clusters, merge_history, with_clusters
 from outskirts.operators.micro_clusters import MAX_CENTERS, Centers, summarize
 from outskirts.operators.silhouette import silhouettes
+from outskirts.plans.scratch import store
 from tests import brute_force
 from tests.frames import awkward_groups, column, points_frame
 
@@ -90,6 +91,35 @@ def test_clustering_many_keys_at_once_equals_clustering_each(session):
     assert column(together, "cluster_id") == expected
 
 
+def test_the_steps_of_many_keys_store_only_sums(spark, monkeypatch):
+    sizes = []
+
+    def measuring(frame, **metrics):
+        stored = store(frame, **metrics)
+        sizes.append(stored.n_rows)
+        return stored
+
+    monkeypatch.setattr(keyed_clustering, "store", measuring)
+    points = points_frame(spark, *np.random.default_rng(4).normal(size=(2, 3000, 2)))
+    with_clusters_per_key(points, GROUP_KEY, k=3, tolerance=0.002)
+    assert len(sizes) > 3 and max(sizes) <= 6
+
+
+def test_a_fit_that_has_not_settled_is_not_passed_off_as_done(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    points = points_frame(spark, np.random.default_rng(5).normal(size=(3000, 2)))
+    with pytest.raises(kmeans.UnsettledError):
+        kmeans.fit_kmeans(points, k=3)
+    with pytest.raises(kmeans.UnsettledError):
+        with_clusters_per_key(points, GROUP_KEY, k=3)
+
+
+def test_a_silhouette_that_needs_too_many_patches_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "MAX_PATCHES", 10)
+    with pytest.raises(ValueError, match="more than 10"):
+        silhouettes(points_frame(spark, *awkward_groups(5)), "group_id", tolerance=0.001)
+
+
 def test_the_silhouette_meets_a_tight_tolerance_on_overlapping_clusters(spark):
     groups = awkward_groups(5)
     expected = []
