@@ -1,5 +1,6 @@
 """Distances to the nearest neighbours within a cluster, from which a density radius is chosen."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from outskirts.defaults import POINT_ID, SCALED_AXES
 from outskirts.functions.numeric import length
-from outskirts.plans.nearest_search import search_among
+from outskirts.plans.nearest_search import bracket_among, search_among
 from outskirts.plans.ordering import with_position
 from outskirts.plans.scratch import store
 from outskirts.plans.skew import join_lookup
+from outskirts.plans.tiling import Tiling
 
 
 def neighbor_distances(
@@ -22,17 +24,18 @@ def neighbor_distances(
 ) -> DataFrame:
     """Each point's id, keys and exact ``distance`` to its ``rank``-th nearest other point.
 
-    Points at the same position are neighbours at distance 0. Too few neighbours give null.
+    Points at the same position are neighbours at distance 0. Too few neighbours give null, and
+    rank 0 is the point itself.
     """
-    if rank < 1:
-        raise ValueError(f"rank must be at least 1, not {rank}.")
+    if rank < 0:
+        raise ValueError(f"rank must be at least 0, not {rank}.")
     x, y = (F.col(axis).cast("double") for axis in axes)
     points = points.select(id_col, *keys, x.alias("_x"), y.alias("_y"))
-    sites = store(search_among(_sites(points, keys, id_col), keys, rank + 1)).frame
+    sites = search_among(_sites(points, keys, id_col), keys, rank + 1)
 
     # Most positions hold one point, whose id has come along. Only the others need a join.
     repeated = sites.where("_weight > 1").drop(id_col)
-    sharing = join_lookup(points, repeated, [*keys, "_x", "_y"], size_col="_weight")
+    sharing = store(join_lookup(points, repeated, [*keys, "_x", "_y"], size_col="_weight")).frame
     measured = sites.where("_weight = 1").unionByName(sharing)
     return measured.select(id_col, *keys, F.col("_distance").alias("distance"))
 
@@ -52,7 +55,7 @@ def curve_knees(distances: DataFrame, keys: Sequence[str], id_col: str = POINT_I
         F.expr("max(distance) AS max_distance"),
     )
     curve = distance_curve(distances, keys, id_col)
-    chord = "_lowest + (max_distance - _lowest) * curve_position / (n_points - 1)"
+    chord = "_lowest + (max_distance - _lowest) * curve_position / greatest(n_points - 1, 1)"
     return (
         join_lookup(curve, ends, keys, size_col="n_points")
         .groupBy(*keys, "n_points", "max_distance")
@@ -61,22 +64,30 @@ def curve_knees(distances: DataFrame, keys: Sequence[str], id_col: str = POINT_I
     )
 
 
-def curve_quantiles(
-    distances: DataFrame, keys: Sequence[str], percents: Sequence[int], accuracy: int = 1000
+def estimate_curve(
+    points: DataFrame,
+    keys: Sequence[str],
+    percents: Sequence[int],
+    leeway: float = 0.02,
+    axes: Sequence[str] = SCALED_AXES,
 ) -> DataFrame:
-    """Points of each cluster's curve from a sketch, within ``1 / accuracy`` in rank; no sorting."""
-    shares = [percent / 100 for percent in percents]
-    sketches = (
-        distances.where("distance IS NOT NULL")
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_points"),
-            F.percentile_approx("distance", shares, accuracy).alias("distance"),
-        )
-        .withColumn("pct", F.lit(list(percents)))
-    )
-    quantiles = sketches.select(*keys, "n_points", F.inline(F.arrays_zip("pct", "distance")))
-    return quantiles.select(*keys, "pct", "n_points", "distance")
+    """Points of each cluster's nearest-neighbour curve, off by at most ``leeway`` of its ranks.
+
+    One search within tiles brackets every distance, and sketches of the two bounds bracket the
+    quantiles, so no point is stored. Only a cluster whose brackets are too wide is searched fully.
+    """
+    x, y = (F.col(axis).cast("double") for axis in axes)
+    sites = points.groupBy(*keys, x.alias("_x"), y.alias("_y")).agg(F.expr("count(1) AS _weight"))
+    brackets = bracket_among(sites, Tiling.fit(sites, keys), 2)
+    curves = store(_sketch(brackets, keys, percents, leeway), n_unsure=F.count_if("_unsure"))
+    settled = curves.frame.where("NOT _unsure")
+    if curves.metrics["n_unsure"]:
+        unsure = curves.frame.where("_unsure")
+        exact = search_among(join_lookup(sites, unsure, keys, "left_semi"), keys, 2)
+        exact = exact.selectExpr("*", "_distance AS _reach", "_distance AS _least", "0 AS _tile")
+        settled = settled.union(_sketch(exact, keys, percents, leeway))
+    listed = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "distance"))
+    return settled.select(*keys, "n_points", listed).select(*keys, "pct", "n_points", "distance")
 
 
 def closest_pair(centers: DataFrame, id_col: str, axes: Sequence[str]) -> DataFrame:
@@ -98,6 +109,45 @@ def closest_pair(centers: DataFrame, id_col: str, axes: Sequence[str]) -> DataFr
     return pairs.where("id_a != id_b").orderBy("distance", "id_b").limit(1)
 
 
+def _sketch(
+    brackets: DataFrame, keys: Sequence[str], percents: Sequence[int], leeway: float
+) -> DataFrame:
+    """Per cluster, a ``distance`` for each percentage, and whether the bounds leave any unsure.
+
+    Points that share a position have distance 0 and are only counted. The others' bounds are
+    sketched at evenly spaced ranks, so closely that a fifth of the leeway covers the error.
+    """
+    n_marks = math.ceil(10 / leeway)
+    marks = f"array({', '.join(f'{(mark + 0.5) / n_marks}D' for mark in range(n_marks))})"
+    sketches = brackets.groupBy(*keys).agg(
+        F.expr("sum(_weight) AS n_points"),
+        F.expr("count_if(_weight = 1) AS _n_lone"),
+        F.expr("min(_tile) < max(_tile) AS _is_cut"),
+        *(
+            F.expr(f"percentile_approx(if(_weight = 1, {b}, NULL), {marks}, {2 * n_marks}) AS {b}")
+            for b in ("_least", "_reach")
+        ),
+    )
+
+    def quantile(bound: str, share: float) -> str:
+        rank = f"round({min(max(share, 0), 1)}D * (n_points - 1)) - (n_points - _n_lone)"
+        return f"if({rank} < 0, 0D, {bound}[int(({rank} + 0.5D) / _n_lone * {n_marks})])"
+
+    distances, doubts = [], []
+    for percent in percents:
+        aimed = quantile("_reach", percent / 100)
+        lowest = quantile("_reach", percent / 100 - 0.8 * leeway)
+        highest = quantile("_least", percent / 100 + 0.8 * leeway)
+        distances.append(f"if(_is_cut, least({aimed}, {highest}), {aimed})")
+        doubts.append(f"{lowest} > {highest}")
+    return sketches.where("n_points > 1").select(
+        *keys,
+        "n_points",
+        F.expr(f"array({', '.join(distances)}) AS distance"),
+        F.expr(f"_is_cut AND ({' OR '.join(doubts)}) AS _unsure"),
+    )
+
+
 def _sites(points: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """The distinct positions of each key, with the number of points there and the lowest id."""
     positions = points.groupBy(*keys, "_x", "_y")

@@ -30,6 +30,19 @@ POSITION = ("_x", "_y")
 def search_among(sites: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """For distinct positions holding ``_weight`` points each: the radius that takes in k points."""
     tiling = Tiling.fit(sites, keys)
+    bounded = bracket_among(sites, tiling, k).selectExpr("*", "_reach = _least AS _final")
+    bounded = store(bounded.drop("_least")).frame
+    if tiling.levels:
+        near_edges = _search_across_tiles(bounded.where("NOT _final"), bounded, tiling, k)
+        bounded = store(near_edges).frame.unionByName(bounded.where("_final").drop("_tile"))
+    return _with_distance(bounded.drop("_final"), math.inf)
+
+
+def bracket_among(sites: DataFrame, tiling: Tiling, k: int) -> DataFrame:
+    """Add ``_least`` and ``_reach``, between which the radius of :func:`search_among` lies.
+
+    Only each position's own ``_tile`` is searched. If a key has no other, ``_reach`` is exact.
+    """
     tile_keys = tiling.tile_keys
 
     def search(bundle: pa.Table) -> pa.Table:
@@ -39,15 +52,11 @@ def search_among(sites: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
             tile = positions[rows]
             reach[rows] = nearest_distances(tile, tile, weights[rows], k)[:, -1]
             to_edge[rows] = np.minimum(tile - tile.min(axis=0), tile.max(axis=0) - tile).min(axis=1)
-        return bundle.append_column("_reach", [reach]).append_column("_final", [reach <= to_edge])
+        least = np.minimum(reach, to_edge)
+        return bundle.append_column("_reach", [reach]).append_column("_least", [least])
 
     sites = tiling.with_home_tile(sites)
-    bounded = map_bundles(sites, tile_keys, search, sites.columns, "_reach double, _final boolean")
-    if tiling.levels:
-        bounded = store(bounded).frame
-        near_edges = _search_across_tiles(bounded.where("NOT _final"), bounded, tiling, k)
-        bounded = near_edges.unionByName(bounded.where("_final").drop("_tile"))
-    return _with_distance(bounded.drop("_final"), math.inf)
+    return map_bundles(sites, tile_keys, search, sites.columns, "_reach double, _least double")
 
 
 def search_nearest(

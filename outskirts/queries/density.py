@@ -111,9 +111,9 @@ def core_distance_knee_per_group(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_neighbor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A few points of each group's nearest-neighbour curve, without sorting it."""
-    distances = _neighbor_distances(spark, data_dir)
-    return neighbors.curve_quantiles(distances, GROUP_KEY, CURVE_PERCENTS)
+    """A few points of each group's nearest-neighbour curve, without the whole curve."""
+    points = inputs.scaled_group_points(spark, data_dir)
+    return neighbors.estimate_curve(points, GROUP_KEY, CURVE_PERCENTS)
 
 
 def _neighbor_distances(spark: SparkSession, data_dir: str, rank: int = 1) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from outskirts.defaults import AXES, GROUP_KEY
 from outskirts.operators import neighbors
+from outskirts.plans import limits
 from tests import brute_force
 from tests.frames import awkward_groups, column, points_frame
 
@@ -24,6 +25,21 @@ def test_distances_equal_brute_force(session, rank):
     np.testing.assert_array_equal(np.array(column(found, "distance"), dtype=float), expected)
 
 
+@pytest.mark.parametrize("tile_rows", [500, 20_000], ids=["wide brackets", "narrow brackets"])
+def test_an_estimated_curve_keeps_its_rank_bounds(spark, monkeypatch, tile_rows):
+    rng = np.random.default_rng(12)
+    group = np.concatenate([rng.random((40_000, 2)), np.repeat(rng.random((50, 2)), 200, axis=0)])
+    exact = column(neighbors.neighbor_distances(points_frame(spark, group), GROUP_KEY), "distance")
+    if tile_rows > 500:
+        monkeypatch.delattr(neighbors, "search_among")
+    session, percents = spark.newSession(), np.array([10, 21, 50, 95])
+    session.conf.set(limits.TILE_ROWS, tile_rows)
+    curve = neighbors.estimate_curve(points_frame(session, group), GROUP_KEY, percents.tolist())
+    estimates = column(curve, "distance", "pct")
+    assert (np.percentile(exact, percents - 2, method="lower") <= estimates).all()
+    assert (estimates <= np.percentile(exact, percents + 2, method="higher")).all()
+
+
 def test_the_knee_is_where_the_curve_bends(spark):
     points = points_frame(spark, [0, 1, 2, 4, 6, 30, 90], [5], [0, 0])
     knees = neighbors.curve_knees(neighbors.neighbor_distances(points, GROUP_KEY), GROUP_KEY)
