@@ -62,9 +62,9 @@ class DenseRegions:
         return cls(tuple(keys), eps, tuple(axes), cells, store(cores.select(*keys, "_x", "_y")))
 
     def outside_cells(self, points: DataFrame) -> DataFrame:
-        """The points, which may be a stream, that share no cell with a core point."""
+        """The points that share no cell with a core point."""
         placed, cell = with_cells(points, self.eps, self.axes), [*self.keys, *CELL]
-        outside = join_lookup(placed, self.cells, cell, "left_anti", size_col="_size")
+        outside = join_lookup(placed, self.cells, cell, "left_anti")
         return outside.select(*points.columns)
 
     def with_distance(self, points: DataFrame, within: float = math.inf) -> DataFrame:
@@ -80,7 +80,7 @@ class DenseRegions:
     def with_has_core(self, points: DataFrame) -> DataFrame:
         """Add ``has_core``: whether the point's cluster has a dense part at all."""
         clusters = self.cells.frame.groupBy(*self.keys).agg(F.expr("sum(_size) AS _size"))
-        joined = join_lookup(points, clusters, self.keys, "left", size_col="_size")
+        joined = join_lookup(points, clusters, self.keys, "left")
         return joined.select(*points.columns, F.expr("_size IS NOT NULL AS has_core"))
 
 

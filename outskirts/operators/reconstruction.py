@@ -48,14 +48,21 @@ def with_errors(
     keys: Sequence[str],
     cols: Sequence[str] = SCALED_AXES,
     carry: Sequence[str] = (),
+    *,
+    new_points: bool = False,
 ) -> DataFrame:
     """Add the list ``rebuilt`` and ``recon_error``, the mean squared difference from the point.
 
-    Both are null for a cluster without a model. ``carry`` names further model columns to add.
+    Both are null for a cluster without a model.
+
+    Args:
+        carry: Further columns of the models to add.
+        new_points: Whether the models come from other points, whose large clusters may be others.
     """
     indexes = range(len(cols))
     parts = [f"{name}[{i}] AS _{name}_{i}" for name in MODEL_PARTS for i in indexes]
-    joined = join_lookup(points, models, keys, "left", select=[*parts, *carry], size_col="n_points")
+    size_col = None if new_points else "n_points"
+    joined = join_lookup(points, models, keys, "left", select=[*parts, *carry], size_col=size_col)
     code = " + ".join(f"(_value_{i} - _mean_{i}) * _encoder_{i}" for i in indexes)
     misses = [f"_value_{i} - _anchor_{i} - _decoder_{i} * _code" for i in indexes]
     squares = " + ".join(f"pow({miss}, 2)" for miss in misses)
@@ -110,11 +117,13 @@ class ReconstructionDetector:
         )
         return cls(tuple(keys), tuple(cols), store(models.frame.join(thresholds, list(keys))))
 
-    def flag(self, points: DataFrame) -> DataFrame:
-        """Add ``recon_error``, ``threshold`` and ``is_recon_outlier`` to a table or a stream."""
-        errors = with_errors(points, self.models, self.keys, self.cols, carry=["threshold"])
+    def flag(self, points: DataFrame, *, new_points: bool = False) -> DataFrame:
+        """Add the columns of :func:`with_errors`, ``threshold`` and ``is_recon_outlier``."""
+        errors = with_errors(
+            points, self.models, self.keys, self.cols, ["threshold"], new_points=new_points
+        )
         is_outlier = F.expr("coalesce(recon_error > threshold, false)")
-        return errors.drop("rebuilt").withColumn("is_recon_outlier", is_outlier)
+        return errors.withColumn("is_recon_outlier", is_outlier)
 
 
 def flag_badly_rebuilt(

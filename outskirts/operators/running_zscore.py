@@ -1,8 +1,9 @@
-"""Z-scores against all the earlier points of a cluster, carried on from one batch to the next.
+"""Z-scores against all the earlier points of a cluster, carried on from one period to the next.
 
 A history is a set of sums, so that it can be built by a distributed running total and not by
-walking through a cluster's points. The sums are taken around the cluster's first position. That
-keeps them precise, and exactly 0 on an axis that has not varied yet.
+walking through a cluster's points. The sums are of half the offsets from the cluster's first
+position. That keeps them precise, and exactly 0 on an axis that has not varied yet. They are kept
+in three units, so that the squares of any finite values fit into one of them.
 """
 
 from collections.abc import Sequence
@@ -10,83 +11,85 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.defaults import AXES
+from outskirts.functions.aggregates import HUGE, LARGE_UNIT, SMALL_UNIT, TINY
 from outskirts.operators.zscore import largest_abs
 from outskirts.plans.ordering import with_totals_before
 from outskirts.plans.scratch import store
 from outskirts.plans.skew import join_lookup
 
+UNITS = {"plain": 1.0, "large": LARGE_UNIT, "small": SMALL_UNIT}
 # The sums, and what one point adds to each.
-TERMS = {"_n": "1L", "_sx": "_dx", "_sy": "_dy", "_sxx": "_dx * _dx", "_syy": "_dy * _dy"}
-SUMS_TYPE = "struct<_n bigint, _sx double, _sy double, _sxx double, _syy double>"
-
-# The last instant is summed apart from the earlier ones, as more points may yet arrive for it.
-HISTORY_SCHEMA = (
-    f"origin_x double, origin_y double, last_at timestamp, earlier {SUMS_TYPE}, latest {SUMS_TYPE}"
+TERMS = {"n_points": "1L"} | {
+    f"{kind}_{axis}_{name}": " * ".join([f"(_d{axis} / {unit}D)"] * power)
+    for axis in AXES
+    for name, unit in UNITS.items()
+    for kind, power in (("sum", 1), ("squares", 2))
+}
+HISTORY_SCHEMA = ", ".join(
+    f"{name} {'bigint' if name == 'n_points' else 'double'}"
+    for name in ("origin_x", "origin_y", *TERMS)
 )
 
 
 def score_against_history(
     points: DataFrame, history: DataFrame, keys: Sequence[str], time_col: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Add ``n_history`` and the population ``max_abs_z``; also give the histories that changed.
+    """Add ``n_history`` and the population ``max_abs_z``; also give the history after the points.
 
-    A point's history is its cluster's points with a strictly earlier time. A point that is older
-    than the end of the given history counts as having come at that end.
+    A point's history is its cluster's points with a strictly earlier time. All of ``points`` must
+    be later than those that the given ``history`` sums up.
     """
-    keys, instant = list(keys), [*keys, "_at"]
-    clusters = store(_clusters_in_batch(points, history, keys, time_col))
-    placed = join_lookup(points, clusters, keys, size_col="_size").select(
-        *points.columns,
-        F.greatest(time_col, "last_at").alias("_at"),
-        F.expr("x - origin_x AS _dx"),
-        F.expr("y - origin_y AS _dy"),
+    keys, instant = list(keys), [*keys, time_col]
+    clusters = store(_clusters_with_origins(points, history, keys, time_col), most=F.max("_size"))
+    origins = [f"origin_{axis}" for axis in AXES]
+    placed = join_lookup(points, clusters, keys, select=origins, size_col="_size").select(
+        *points.columns, *(F.expr(f"{axis} / 2 - origin_{axis} / 2 AS _d{axis}") for axis in AXES)
     )
 
-    known = clusters.frame.where("last_at IS NOT NULL")
-    terms = (
-        placed.select(*instant, *(F.expr(term).alias(name) for name, term in TERMS.items()))
-        .union(known.select(*keys, F.lit(None), "earlier.*"))
-        .union(known.select(*keys, "last_at", "latest.*"))
+    terms = placed.select(*instant, *(F.expr(f"{term} AS {name}") for name, term in TERMS.items()))
+    earlier = clusters.frame.where("n_points > 0").select(*keys, F.lit(None), *TERMS)
+    sums = [F.expr(f"sum({name}) AS {name}") for name in TERMS]
+    instants = with_totals_before(
+        terms.union(earlier).groupBy(instant).agg(*sums),
+        keys,
+        [time_col],
+        list(TERMS),
+        max_key_rows=(clusters.metrics["most"] or 0) + 1,
     )
-    instants = terms.groupBy(instant).agg(*(F.sum(name).alias(name) for name in TERMS))
-    instants = store(with_totals_before(instants, keys, ["_at"], list(TERMS)))
+    moments = (column for axis in AXES for column in _moments_before(axis))
+    n_history = F.col("n_points_before").alias("n_history")
+    instants = instants.select(*instant, "n_points", n_history, *moments)
 
-    scored = join_lookup(placed, instants, instant, size_col="_n").select(
-        *points.columns,
-        F.col("_n_before").alias("n_history"),
-        largest_abs([_z("x"), _z("y")]).alias("max_abs_z"),
-    )
-    ends = clusters.frame.select(*keys, "origin_x", "origin_y", F.col("_end").alias("_at"))
-    changed = ends.join(instants.frame, instant).select(
-        *keys,
-        "origin_x",
-        "origin_y",
-        F.col("_at").alias("last_at"),
-        F.struct(*(F.col(f"{name}_before").alias(name) for name in TERMS)).alias("earlier"),
-        F.struct(*TERMS).alias("latest"),
+    scores = [F.expr(f"try_divide(_d{axis} - _mean_{axis}, _stddev_{axis})") for axis in AXES]
+    scored = join_lookup(placed, instants, instant, size_col="n_points").select(
+        *points.columns, "n_history", largest_abs(scores).alias("max_abs_z")
     )
-    return scored, changed
+    changed = terms.union(earlier).groupBy(keys).agg(*sums)
+    changed = changed.join(clusters.frame.select(*keys, *origins), keys)
+    return scored, history.join(clusters.frame, keys, "left_anti").unionByName(changed)
 
 
-def _clusters_in_batch(
+def _clusters_with_origins(
     points: DataFrame, history: DataFrame, keys: list[str], time_col: str
 ) -> DataFrame:
-    arrivals = points.groupBy(keys).agg(
-        F.count("*").alias("_size"),
-        F.max(time_col).alias("_end"),
-        F.min_by("x", time_col).alias("_first_x"),
-        F.min_by("y", time_col).alias("_first_y"),
-    )
-    return arrivals.join(history, keys, "left").withColumns(
-        {
-            "origin_x": F.coalesce("origin_x", "_first_x"),
-            "origin_y": F.coalesce("origin_y", "_first_y"),
-            "_end": F.greatest("_end", "last_at"),
-        }
-    )
+    firsts = (F.min_by(axis, time_col).alias(f"_first_{axis}") for axis in AXES)
+    arrivals = points.groupBy(keys).agg(F.count("*").alias("_size"), *firsts)
+    origins = {f"origin_{axis}": F.coalesce(f"origin_{axis}", f"_first_{axis}") for axis in AXES}
+    return arrivals.join(history, keys, "left").withColumns(origins)
 
 
-def _z(axis: str) -> Column:
-    mean = f"try_divide(_s{axis}_before, _n_before)"
-    variance = f"try_divide(_s{axis}{axis}_before, _n_before) - {mean} * {mean}"
-    return F.expr(f"try_divide(_d{axis} - {mean}, sqrt(greatest({variance}, 0)))")
+def _moments_before(axis: str) -> list[Column]:
+    """The mean and the deviation of the earlier offsets, from the unit that suits their squares."""
+    squares = f"squares_{axis}_plain_before"
+    suits = {"large": f"{squares} > {HUGE**2}", "small": f"{squares} < {TINY**2}", "plain": "true"}
+    means, deviations = [], []
+    for name, condition in suits.items():
+        mean = f"try_divide(sum_{axis}_{name}_before, n_points_before)"
+        variance = f"try_divide(squares_{axis}_{name}_before, n_points_before) - {mean} * {mean}"
+        means.append(f"WHEN {condition} THEN {mean} * {UNITS[name]}D")
+        deviations.append(f"WHEN {condition} THEN sqrt(greatest({variance}, 0)) * {UNITS[name]}D")
+    return [
+        F.expr(f"CASE {' '.join(means)} END AS _mean_{axis}"),
+        F.expr(f"CASE {' '.join(deviations)} END AS _stddev_{axis}"),
+    ]

@@ -1,84 +1,103 @@
 """Alerts for arriving points that do not fit an unchanging baseline of their cluster.
 
-Points are judged before copies are dropped, so only the ids of suspects have to be remembered.
+The stream has no state. Each batch is judged as a table, so its own hot clusters are found, and
+the alerts that are already written tell which of its suspects are copies.
 """
 
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from outskirts.defaults import EPS, GROUP_KEY
+from outskirts.defaults import EPS, GROUP_KEY, POINT_ID
 from outskirts.operators.dense_regions import DenseRegions
 from outskirts.operators.density import with_roles
 from outskirts.operators.reconstruction import ReconstructionDetector
 from outskirts.operators.zscore import apply_shape_rules, fit_shape_rules
-from outskirts.plans.scratch import Stored
+from outskirts.plans.scratch import scratch_scope, store
 from outskirts.sources.versions import Versions
-from outskirts.streaming.base import BaselineJob, for_each_batch
+from outskirts.streaming.base import Baseline, StreamJob
 
 POINT_SCHEMA = "point_id bigint, group_id bigint, x double, y double"
 
 
-class _RowAlerts(BaselineJob):
-    """Alerts that one join decides, appended through Spark's exactly-once file sink."""
+class _Alerts(StreamJob):
+    """Appends the alerts of every batch, exactly one for each point."""
 
     SCHEMA: str
 
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/alerts")
+    def __init__(self, baseline: DataFrame, folder: str):
+        super().__init__(baseline.sparkSession, folder)
+        self.baseline = Baseline(baseline)
+        self._schema = StructType.fromDDL(f"{self.SCHEMA}, arrived_second bigint")
+        self._alerts = Versions(self.spark, f"{folder}/alerts", self._schema)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        columns = StructType.fromDDL(self.SCHEMA).names
-        outliers = self._outliers(self._scaled(stream)).select(*columns, "arrived_at")
-        alerts = self._first_deliveries(outliers).select(columns)
-        return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
+    def result(self) -> DataFrame:
+        return self._alerts.read_all().drop("arrived_second")
 
     @abstractmethod
     def _outliers(self, points: DataFrame) -> DataFrame:
         """The points that deserve an alert."""
 
-
-class ZScoreAlerts(_RowAlerts):
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        points = self.baseline.scale(stream).drop("measured_at")
+        timed = points.withColumn("arrived_second", F.unix_seconds("arrived_at"))
+        return timed.drop("arrived_at").writeStream.foreachBatch(self._append)
+
+    def _append(self, points: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            alerts = self._outliers(points).select(self._schema.names).distinct()
+            if self._alerts.finished():
+                # A copy has the arrival of its original, so files of other times are skipped.
+                second = F.col("arrived_second")
+                stored = store(alerts, first=F.min(second), last=F.max(second))
+                earlier = self._alerts.read_all().where(
+                    second.between(stored.metrics["first"], stored.metrics["last"])
+                )
+                alerts = stored.frame.join(earlier, POINT_ID, "left_anti")
+            self._alerts.write(alerts, number)
+
+
+class ZScoreAlerts(_Alerts):
     """Points that break the shape-aware z-score rule of their cluster's baseline."""
 
     SCHEMA = f"{POINT_SCHEMA}, cutoff double"
 
+    def __init__(self, baseline: DataFrame, folder: str):
+        super().__init__(baseline, folder)
+        self._rules = store(fit_shape_rules(self.baseline.points, GROUP_KEY))
+
     def _outliers(self, points: DataFrame) -> DataFrame:
-        rules = fit_shape_rules(self.baseline, GROUP_KEY)
-        return apply_shape_rules(points, rules, GROUP_KEY).where("is_outlier")
+        judged = apply_shape_rules(points, self._rules, GROUP_KEY, new_points=True)
+        return judged.where("is_outlier")
 
 
-class ReconstructionAlerts(_RowAlerts):
+class ReconstructionAlerts(_Alerts):
     """Points that their cluster's autoencoder rebuilds worse than nearly all baseline points."""
 
     SCHEMA = f"{POINT_SCHEMA}, recon_error double, threshold double"
 
+    def __init__(self, baseline: DataFrame, folder: str):
+        super().__init__(baseline, folder)
+        self._detector = ReconstructionDetector.fit(self.baseline.points, GROUP_KEY)
+
     def _outliers(self, points: DataFrame) -> DataFrame:
-        detector = ReconstructionDetector.fit(self.baseline, GROUP_KEY)
-        return detector.flag(points).where("is_recon_outlier")
+        return self._detector.flag(points, new_points=True).where("is_recon_outlier")
 
 
-class DensityAlerts(BaselineJob):
+class DensityAlerts(_Alerts):
     """Points with no core point of their cluster's baseline within the radius."""
 
     SCHEMA = f"{POINT_SCHEMA}, has_core boolean"
 
-    def result(self) -> DataFrame:
-        return self._alerts().read_all()
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        cores = with_roles(self.baseline, GROUP_KEY).where("point_role = 'core'")
-        regions = DenseRegions.of(cores, GROUP_KEY)
+    def __init__(self, baseline: DataFrame, folder: str):
+        super().__init__(baseline, folder)
+        cores = with_roles(self.baseline.points, GROUP_KEY).where("point_role = 'core'")
+        self._regions = DenseRegions.of(cores, GROUP_KEY)
 
-        def judge(suspects: Stored, number: int) -> None:
-            far = regions.with_distance(suspects.frame, within=EPS).where("distance IS NULL")
-            alerts = regions.with_has_core(far).select(StructType.fromDDL(self.SCHEMA).names)
-            self._alerts().write(alerts, number)
-
-        suspects = regions.outside_cells(self._scaled(stream))
-        return for_each_batch(self._first_deliveries(suspects), judge)
-
-    def _alerts(self) -> Versions:
-        return Versions(self.spark, f"{self.folder}/alerts", self.SCHEMA)
+    def _outliers(self, points: DataFrame) -> DataFrame:
+        suspects = self._regions.outside_cells(points).distinct()
+        far = self._regions.with_distance(suspects, within=EPS).where("distance IS NULL")
+        return self._regions.with_has_core(far)

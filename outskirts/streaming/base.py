@@ -1,17 +1,22 @@
 """What all streaming jobs share: a folder, two ways to run, and safety across restarts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from outskirts.defaults import GROUP_KEY, POINT_ID
 from outskirts.operators.cleaning import usable_points
 from outskirts.operators.scaling import Bounds
 from outskirts.plans.scratch import Stored, scratch_scope, store
+from outskirts.session import SETTINGS, STATE_PROVIDER
+from outskirts.sources.tables import SCHEMAS
+from outskirts.sources.versions import Versions
 
 
 class StreamJob(ABC):
@@ -22,12 +27,12 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, stop, and give the :meth:`result`."""
-        self._checkpointed(stream).trigger(availableNow=True).start().awaitTermination()
+        self._launch(stream, availableNow=True).awaitTermination()
         return self.result()
 
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing in the background, with at most one batch per interval."""
-        return self._checkpointed(stream).trigger(processingTime=interval).start()
+        return self._launch(stream, processingTime=interval)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -37,51 +42,69 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's plan and sink."""
 
-    def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
-        return self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+    def _launch(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
+        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.trigger(**trigger).start()
 
 
 class FeedJob(StreamJob):
-    """A job on the point feed, in which a point may be delivered again as an exact copy.
+    """A job on all usable points of the feed, in which a point may come again as an exact copy.
 
-    By default every id is remembered, so rows may come in any order. If first deliveries are never
-    more than ``disorder`` (such as ``"2 hours"``) out of the order of ``arrived_at``, passing it
-    bounds the state: older ids are forgotten, and rows that old are taken to be copies.
+    By default every id is remembered, so rows may come in any order. The state is kept in RocksDB
+    unless the session names a provider. If first deliveries are never more than ``disorder`` (such
+    as ``"2 hours"``) out of the order of ``arrived_at``, passing it bounds the state: older ids
+    are forgotten. Rows that old cannot be told from copies, and are kept in :meth:`set_aside`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, disorder: str | None = None):
         super().__init__(spark, folder)
         self.disorder = disorder
+        self._set_aside = Versions(spark, f"{folder}/set_aside", SCHEMAS["point_feed"])
 
-    def _first_deliveries(self, points: DataFrame) -> DataFrame:
-        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.take(np.unique(batch[POINT_ID].to_numpy(), return_index=True)[1])
+    def set_aside(self) -> DataFrame:
+        """The rows that were not counted under ``disorder``: too old, or copies of earlier ones."""
+        return self._set_aside.read_all()
 
-        # Streaming de-duplication shuffles every copy, so a flood of them is thinned out first.
-        points = points.mapInArrow(thin_out, points.schema)
-        if self.disorder:
-            points = points.withWatermark("arrived_at", self.disorder)
-        return points.dropDuplicates([POINT_ID, "arrived_at"])
+    @abstractmethod
+    def _process(self, points: Stored, number: int) -> None:
+        """Take in a batch's first deliveries, with the ``first`` and ``last`` second of arrival."""
+
+    def _launch(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
+        with _default_setting(stream.sparkSession, STATE_PROVIDER, SETTINGS[STATE_PROVIDER]):
+            return super()._launch(stream, **trigger)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        points, delivery = _thin_out(usable_points(stream, GROUP_KEY)), [POINT_ID, "arrived_at"]
+        second = F.unix_seconds("arrived_at")
+        span = {"first": F.min(second), "last": F.max(second)}
+        if not self.disorder:
+            return for_each_batch(points.dropDuplicates(delivery), self._process, **span)
+
+        def divide(batch: Stored, number: int) -> None:
+            counted, read = (batch.frame.where(c).drop("_first") for c in ("_first", "NOT _first"))
+            self._set_aside.write(read.distinct().join(counted, POINT_ID, "left_anti"), number)
+            if (counted := store(counted, **span)).n_rows:
+                self._process(counted, number)
+
+        timed = points.withWatermark("arrived_at", self.disorder)
+        firsts = timed.dropDuplicates(delivery).withColumn("_first", F.lit(True))
+        return for_each_batch(firsts.union(points.withColumn("_first", F.lit(False))), divide)
 
 
-class BaselineJob(FeedJob):
-    """A feed job that measures arriving points in the scaled units of a baseline table."""
+class Baseline:
+    """The usable ``points`` of a stored table, whose bounds give the units of arriving points."""
 
-    def __init__(self, baseline: DataFrame, folder: str, disorder: str | None = None):
-        super().__init__(baseline.sparkSession, folder, disorder)
-        self.bounds = Bounds.fit(usable_points(baseline, GROUP_KEY))
-        self.baseline = self._scaled(baseline)
+    def __init__(self, table: DataFrame):
+        self.bounds = Bounds.fit(usable_points(table, GROUP_KEY))
+        self.points = self.scale(table)
 
-    def _scaled(self, points: DataFrame) -> DataFrame:
-        return self.bounds.scale(usable_points(points, GROUP_KEY))
+    def scale(self, rows: DataFrame) -> DataFrame:
+        """The usable rows of a table or a stream, with their scaled coordinates."""
+        return self.bounds.scale(usable_points(rows, GROUP_KEY))
 
 
 def for_each_batch(
-    stream: DataFrame,
-    process: Callable[[Stored, int], None],
-    partition_by: Sequence[str] = (),
-    **metrics: Column,
+    stream: DataFrame, process: Callable[[Stored, int], None], **metrics: Column
 ) -> DataStreamWriter:
     """Call ``process`` with each batch that has rows, and its number.
 
@@ -91,8 +114,30 @@ def for_each_batch(
 
     def run(batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
-            stored = store(batch, partition_by, **metrics)
+            stored = store(batch, **metrics)
             if stored.n_rows:
                 process(stored, number)
 
     return stream.writeStream.foreachBatch(run)
+
+
+def _thin_out(points: DataFrame) -> DataFrame:
+    """Drop most of a flood of copies, as streaming de-duplication would shuffle every one."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[POINT_ID].to_numpy(), return_index=True)[1])
+
+    return points.mapInArrow(thin_out, points.schema)
+
+
+@contextmanager
+def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    is_unset = spark.conf.get(key, None) is None
+    if is_unset:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(key)

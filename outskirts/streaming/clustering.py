@@ -6,19 +6,17 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from outskirts.defaults import GROUP_KEY, N_CLUSTERS, SCALED_AXES
-from outskirts.functions.utc import utc_date
+from outskirts.defaults import N_CLUSTERS, SCALED_AXES
 from outskirts.kernels.arrays import to_matrix
-from outskirts.operators.cleaning import usable_points
 from outskirts.operators.merging import merge_clusters
 from outskirts.operators.micro_clusters import Centers, MicroClusters, member_summary, summarize
 from outskirts.operators.scaling import Bounds
 from outskirts.plans.scratch import Stored
 from outskirts.sources.versions import Versions
-from outskirts.streaming.base import BaselineJob, StreamJob, for_each_batch
+from outskirts.streaming.base import Baseline, StreamJob, for_each_batch
+from outskirts.streaming.replay import ReplayJob
 
 
 class TwoLevelClustering(StreamJob):
@@ -69,7 +67,9 @@ class MovingCenters:
         return cls(date.min, centers, np.zeros_like(centers.ids), centers.positions)
 
     def after(self, points: DataFrame, day: date) -> "MovingCenters":
-        """Take in points of ``day``. Those of a day that is already over count for the open one."""
+        """Take in points of ``day``, which is the open day or a later one."""
+        if day < self.day:
+            raise ValueError(f"The centres have already moved past {day}.")
         opening = Centers(self.opening.ids, self.means) if day > self.day else self.opening
         received = summarize(points, opening)
         slots = np.searchsorted(opening.ids, received.centers.ids)
@@ -77,7 +77,7 @@ class MovingCenters:
         sizes[slots] += received.sizes
         share = (received.sizes / sizes[slots])[:, None]
         means[slots] = (1 - share) * means[slots] + share * received.means
-        return MovingCenters(max(day, self.day), opening, sizes, means)
+        return MovingCenters(day, opening, sizes, means)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per centre."""
@@ -105,37 +105,23 @@ class MovingCenters:
         )
 
 
-class DailyKMeans(BaselineJob):
+class DailyKMeans(ReplayJob):
     """Centres that move once per UTC date of arrival, to the mean of all they have received."""
 
-    # A saved version is numbered by its batch and its date; this exceeds the number of any date.
-    VERSIONS_PER_BATCH = 10_000_000
-
-    def __init__(
-        self, baseline: DataFrame, centers: Centers, folder: str, disorder: str | None = None
-    ):
-        super().__init__(baseline, folder, disorder)
-        self.centers = centers
-        self._saved = Versions(self.spark, f"{folder}/centers")
+    def __init__(self, baseline: DataFrame, centers: Centers, folder: str):
+        super().__init__(baseline.sparkSession, folder, step_rows=0)
+        self.bounds, self.centers = Baseline(baseline).bounds, centers
 
     def result(self) -> DataFrame:
-        centers = self._load().to_frame(self.spark)
+        latest = next(reversed(self._step_folders()), None)
+        centers = self._load(latest).to_frame(self.spark)
         return centers.select("center_id", "center_x", "center_y", "n_points")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        points = self.bounds.scale(self._first_deliveries(usable_points(stream, GROUP_KEY)))
-        dated = points.select(*SCALED_AXES, utc_date("arrived_at").alias("day"))
-        return for_each_batch(dated, self._update, partition_by=["day"], days=F.collect_set("day"))
-
-    def _update(self, batch: Stored, number: int) -> None:
-        state, first_unsaved = self._load(), self._saved.next_number()
-        for day in sorted(batch.metrics["days"]):
-            version = number * self.VERSIONS_PER_BATCH + day.toordinal()
-            if version >= first_unsaved:
-                state = state.after(batch.frame.where(F.col("day") == day), day)
-                self._saved.write(state.to_frame(self.spark).coalesce(1), version)
-
-    def _load(self) -> MovingCenters:
-        if self._saved.finished():
-            return MovingCenters.from_frame(self._saved.read_latest())
-        return MovingCenters.starting_at(self.centers)
+    def _advance(self, points: DataFrame, day: date, previous: str | None, folder: str) -> None:
+        moved = self._load(previous).after(self.bounds.scale(points), day)
+        moved.to_frame(self.spark).coalesce(1).write.parquet(f"{folder}/centers")
+
+    def _load(self, folder: str | None) -> MovingCenters:
+        if folder is None:
+            return MovingCenters.starting_at(self.centers)
+        return MovingCenters.from_frame(self.spark.read.parquet(f"{folder}/centers"))

@@ -4,21 +4,17 @@ Whether a point is too late is decided by its own two timestamps and not by a wa
 results do not depend on the order of the rows or the size of the batches.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from outskirts.defaults import GROUP_KEY
 from outskirts.functions.utc import DAY_SECONDS, HOUR_SECONDS, utc_date, utc_hour
-from outskirts.operators.cleaning import usable_points
 from outskirts.operators.zscore import apply_shape_rules, fit_shape_rules, flag_fixed
 from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
 from outskirts.sources.tables import SCHEMAS
 from outskirts.sources.versions import UpsertTable, Versions
-from outskirts.streaming.base import BaselineJob, FeedJob, for_each_batch
+from outskirts.streaming.base import Baseline, FeedJob
 
 MAX_DELAY_SECONDS = DAY_SECONDS
 
@@ -47,7 +43,7 @@ class LatePoints:
         )
 
 
-class HourlyOutlierRates(BaselineJob):
+class HourlyOutlierRates(FeedJob):
     """For each cluster and UTC hour, the share of points that break its baseline z-score rule."""
 
     KEY = ("group_id", "hour_start")
@@ -57,26 +53,23 @@ class HourlyOutlierRates(BaselineJob):
     )
 
     def __init__(self, baseline: DataFrame, folder: str, disorder: str | None = None):
-        super().__init__(baseline, folder, disorder)
+        super().__init__(baseline.sparkSession, folder, disorder)
+        self.baseline = Baseline(baseline)
         self.late_points = LatePoints(self.spark, f"{folder}/late")
         self._rates = UpsertTable(self.spark, f"{folder}/rates", self.SCHEMA, self.KEY)
-        self._rules = store(fit_shape_rules(self.baseline, GROUP_KEY))
+        self._rules = store(fit_shape_rules(self.baseline.points, GROUP_KEY))
 
     def result(self) -> DataFrame:
         return self._rates.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        points = self._first_deliveries(usable_points(stream, GROUP_KEY))
-        return for_each_batch(points, self._count, begins=F.min(F.unix_seconds("arrived_at")))
-
-    def _count(self, batch: Stored, number: int) -> None:
-        timely = self.bounds.scale(self.late_points.divert(batch.frame, number))
+    def _process(self, points: Stored, number: int) -> None:
+        timely = self.baseline.scale(self.late_points.divert(points.frame, number))
         added = (
-            apply_shape_rules(timely, self._rules, GROUP_KEY)
+            apply_shape_rules(timely, self._rules, GROUP_KEY, new_points=True)
             .groupBy("group_id", utc_hour("measured_at").alias("hour_start"))
             .agg(F.expr("count(1) AS _points"), F.expr("count_if(is_outlier) AS _outliers"))
         )
-        oldest = F.lit(batch.metrics["begins"] - MAX_DELAY_SECONDS - HOUR_SECONDS)
+        oldest = F.lit(points.metrics["first"] - MAX_DELAY_SECONDS - HOUR_SECONDS)
         known = self._rates.read(before=number)
         still_open = known.where(F.col("hour_start") >= F.timestamp_seconds(oldest))
         totals = added.join(still_open, list(self.KEY), "left").select(
@@ -106,7 +99,7 @@ class DailyOutliers(FeedJob):
         self._judged = Versions(spark, f"{folder}/judged", f"{self.DATES_SCHEMA}, verdict bigint")
         outliers_schema = f"{self.POINTS_SCHEMA}, max_abs_z double, verdict bigint"
         self._outliers = Versions(spark, f"{folder}/outliers", outliers_schema)
-        self._today: date | None = None
+        self._today: int | None = None
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         super().catch_up(stream)
@@ -135,17 +128,13 @@ class DailyOutliers(FeedJob):
         self._outliers.write(outliers.select(*points.columns, "max_abs_z", verdict))
         self._judged.write(due.frame.select("*", verdict))
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        points = self._first_deliveries(usable_points(stream, GROUP_KEY))
-        return for_each_batch(points, self._file, today=F.max(utc_date("arrived_at")))
-
-    def _file(self, batch: Stored, number: int) -> None:
-        timely = self.late_points.divert(batch.frame, number)
+    def _process(self, points: Stored, number: int) -> None:
+        timely = self.late_points.divert(points.frame, number)
         dated = timely.withColumn("measured_on", utc_date("measured_at"))
         self._points.write(dated.drop("measured_at", "arrived_at"), number)
         dates = dated.select("measured_on").distinct()
         self._filed.write(dates.withColumn("batch", F.lit(number).cast("bigint")), number)
 
-        yesterday, self._today = self._today, batch.metrics["today"]
+        yesterday, self._today = self._today, points.metrics["last"] // DAY_SECONDS
         if yesterday is not None and self._today > yesterday:
             self.judge_changed_dates()

@@ -1,17 +1,18 @@
 """Statistics of each cluster that follow the feed, and alerts that are judged by them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from outskirts.defaults import FIXED_CUTOFF, GROUP_KEY
-from outskirts.operators.cleaning import usable_points
-from outskirts.operators.groups import describe_groups
+from outskirts.defaults import AXES, FIXED_CUTOFF, GROUP_KEY
+from outskirts.operators.groups import describe_groups, merge_descriptions
 from outskirts.operators.running_zscore import HISTORY_SCHEMA, score_against_history
-from outskirts.plans.scratch import Stored
-from outskirts.sources.versions import UpsertTable, Versions
-from outskirts.streaming.base import FeedJob, for_each_batch
+from outskirts.plans.scratch import Stored, store
+from outskirts.sources.versions import UpsertTable
+from outskirts.streaming.base import FeedJob
+from outskirts.streaming.replay import ReplayJob
 
 
 class GroupStatistics(FeedJob):
@@ -29,41 +30,30 @@ class GroupStatistics(FeedJob):
     def result(self) -> DataFrame:
         return self._table.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        points = self._first_deliveries(usable_points(stream, GROUP_KEY))
-        changed = describe_groups(points, GROUP_KEY, ["x", "y"])
-        changed = changed.select(StructType.fromDDL(self.SCHEMA).names)
-        return for_each_batch(changed, self._upsert).outputMode("update")
-
-    def _upsert(self, changed: Stored, number: int) -> None:
-        self._table.upsert(changed.frame, number)
-
+    def _process(self, points: Stored, number: int) -> None:
+        known = self._table.read(before=number)
+        added = describe_groups(points.frame, GROUP_KEY, AXES).select(known.columns)
+        self._table.upsert(merge_descriptions(added, known, GROUP_KEY, AXES), number)
 
-class RunningZScoreAlerts(FeedJob):
-    """Points that lie far out among everything that their cluster received before them.
 
-    Batches must follow ``arrived_at``, though they may part rows that arrived together.
-    """
+class RunningZScoreAlerts(ReplayJob):
+    """Points that lie far out among everything that their cluster received before them."""
 
     SCHEMA = "point_id bigint, group_id bigint, n_history bigint, max_abs_z double"
     MIN_HISTORY = 30
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str | None = None):
-        super().__init__(spark, folder, disorder)
-        self._alerts = Versions(spark, f"{folder}/alerts", self.SCHEMA)
-        schema = f"group_id bigint, {HISTORY_SCHEMA}"
-        self._history = UpsertTable(spark, f"{folder}/history", schema, GROUP_KEY)
+    def __init__(self, spark: SparkSession, folder: str, step_rows: int = 10**9):
+        super().__init__(spark, folder, step_rows)
 
     def result(self) -> DataFrame:
-        return self._alerts.read_all()
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return for_each_batch(self._first_deliveries(usable_points(stream, GROUP_KEY)), self._judge)
+        tables = [f"{folder}/alerts" for folder in self._step_folders()]
+        return self.spark.read.load(tables, "parquet", self.SCHEMA)
 
-    def _judge(self, batch: Stored, number: int) -> None:
-        history = self._history.read(before=number)
-        scored, history = score_against_history(batch.frame, history, GROUP_KEY, "arrived_at")
+    def _advance(self, points: DataFrame, day: date, previous: str | None, folder: str) -> None:
+        saved = [f"{previous}/history"] if previous else []
+        history = self.spark.read.load(saved, "parquet", f"group_id bigint, {HISTORY_SCHEMA}")
+        scored, history = score_against_history(store(points).frame, history, GROUP_KEY, "micros")
         unusual = (F.col("n_history") >= self.MIN_HISTORY) & (F.col("max_abs_z") > FIXED_CUTOFF)
         alerts = scored.where(unusual).select(StructType.fromDDL(self.SCHEMA).names)
-        self._alerts.write(alerts, number)
-        self._history.upsert(history, number)
+        alerts.write.parquet(f"{folder}/alerts")
+        history.write.parquet(f"{folder}/history")

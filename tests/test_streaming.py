@@ -12,19 +12,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outskirts.operators.scaling import Bounds
+from outskirts.plans.scratch import store
 from outskirts.queries import files_sql, inputs, shared_sql, streams_sql
+from outskirts.session import STATE_PROVIDER
 from outskirts.sources.line_archive import UnpackedFiles
 from outskirts.sources.paths import SharedPath
 from outskirts.sources.tables import read_table, stream_table
 from outskirts.streaming.alerts import DensityAlerts, ReconstructionAlerts, ZScoreAlerts
-from outskirts.streaming.base import BaselineJob, StreamJob
+from outskirts.streaming.base import StreamJob
 from outskirts.streaming.clustering import DailyKMeans, TwoLevelClustering
 from outskirts.streaming.event_time import DailyOutliers, HourlyOutlierRates
 from outskirts.streaming.ingest import PointIngest
 from outskirts.streaming.statistics import GroupStatistics, RunningZScoreAlerts
 from tests.comparing import assert_same_rows, run_sql
+from tests.frames import points_frame
 
 EXPECTED = {
     ZScoreAlerts: streams_sql.STREAM_ZSCORE_ALERTS,
@@ -36,7 +40,7 @@ EXPECTED = {
     RunningZScoreAlerts: streams_sql.STREAM_RUNNING_ZSCORE,
     DailyKMeans: streams_sql.STREAM_KMEANS_UPDATE,
 }
-NEED_ARRIVAL_ORDER = (RunningZScoreAlerts, DailyKMeans)
+WITHOUT_BASELINE = (GroupStatistics, DailyOutliers, RunningZScoreAlerts)
 
 
 class Feed:
@@ -45,6 +49,7 @@ class Feed:
     def __init__(self, spark, data_dir: str, folder: Path, in_order: bool):
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
         table = pq.read_table(f"{data_dir}/point_feed.parquet")
+        table = table.take(np.random.default_rng(0).permutation(len(table)))
         table = table.sort_by("arrived_at") if in_order else table
         first, second, third = map(table.take, np.array_split(np.arange(len(table)), 3))
         self.parts = [first, second, pa.concat_tables([third, first[:200]])]
@@ -60,7 +65,7 @@ class Feed:
     def job(self, kind: type[StreamJob], **options) -> StreamJob:
         """A new job object, as after a restart of the application."""
         arguments = [self.spark]
-        if issubclass(kind, BaselineJob):
+        if kind not in WITHOUT_BASELINE:
             arguments = [read_table(self.spark, self.data_dir, "group_points")]
         if kind is DailyKMeans:
             arguments.append(inputs.start_centers(self.spark, self.data_dir))
@@ -77,7 +82,7 @@ def forget_last_commit(job_folder: Path) -> None:
 
 @pytest.mark.parametrize("kind", EXPECTED)
 def test_batches_restarts_and_a_replayed_batch_change_nothing(spark, odd_dir, tmp_path, kind):
-    feed = Feed(spark, odd_dir, tmp_path, in_order=kind in NEED_ARRIVAL_ORDER)
+    feed = Feed(spark, odd_dir, tmp_path, in_order=False)
     feed.job(kind).catch_up(feed.deliver(0, 1))
     forget_last_commit(tmp_path / "job")
     job = feed.job(kind)
@@ -92,7 +97,10 @@ def test_batches_restarts_and_a_replayed_batch_change_nothing(spark, odd_dir, tm
 
 @pytest.mark.parametrize(
     ("kind", "failing_write"),
-    [(HourlyOutlierRates, 4), (DailyOutliers, 6), (RunningZScoreAlerts, 4), (DailyKMeans, 2)],
+    [
+        *[(HourlyOutlierRates, 4), (DailyOutliers, 6), (RunningZScoreAlerts, 4)],
+        *[(DailyKMeans, 2), (DailyKMeans, 5)],
+    ],
 )
 def test_a_stop_between_two_writes_of_a_batch_does_no_harm(
     spark, odd_dir, tmp_path, monkeypatch, kind, failing_write
@@ -102,11 +110,11 @@ def test_a_stop_between_two_writes_of_a_batch_does_no_harm(
 
     def finish_or_stop(marker: SharedPath) -> None:
         if next(writes) == failing_write:
-            raise InterruptedError
+            raise InterruptedError("made-up stop")
         finish(marker)
 
     monkeypatch.setattr(SharedPath, "make_empty_file", finish_or_stop)
-    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+    with pytest.raises((StreamingQueryException, InterruptedError), match="made-up stop"):
         feed.job(kind).catch_up(feed.deliver(0, 1, 2))
     assert_same_rows(feed.job(kind).catch_up(feed.deliver()), run_sql(EXPECTED[kind], odd_dir))
 
@@ -121,6 +129,48 @@ def test_a_promise_of_order_bounds_the_state(spark, odd_dir, tmp_path):
     assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) < 100
 
 
+def test_rows_that_break_the_promise_of_order_are_set_aside(spark, odd_dir, tmp_path):
+    feed = Feed(spark, odd_dir, tmp_path, in_order=False)
+    job = feed.job(GroupStatistics, disorder="2 hours")
+    n_counted = job.catch_up(feed.deliver(0, 1, 2)).agg(F.sum("n_points")).first()[0]
+    earlier = {number for part in feed.parts[:2] for number in part["point_id"].to_pylist()}
+    n_missed = len({row.point_id for row in job.set_aside().collect()} - earlier)
+    n_all = sum(run_sql(EXPECTED[GroupStatistics], odd_dir)["n_points"].to_pylist())
+    assert n_missed > 0 and n_counted + n_missed == n_all
+
+
+def test_state_is_kept_off_the_heap_in_a_session_that_names_no_provider(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(STATE_PROVIDER)
+    feed = Feed(session, odd_dir, tmp_path, in_order=True)
+    query = feed.job(GroupStatistics).start(feed.deliver(0), interval="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
+    assert session.conf.get(STATE_PROVIDER, None) is None
+
+
+def test_a_live_replay_takes_bounded_steps_and_old_copies_redo_none(spark, odd_dir, tmp_path):
+    feed = Feed(spark, odd_dir, tmp_path, in_order=True)
+    job = feed.job(RunningZScoreAlerts, step_rows=1)
+    query = job.start(feed.deliver(0, 1, 2), interval="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    assert_same_rows(job.result(), run_sql(EXPECTED[RunningZScoreAlerts], odd_dir))
+    in_use = {Path(file).parents[1].name for file in job.result().inputFiles()}
+    assert len(in_use) > 3 and min(in_use).startswith("000000-")
+
+
+@pytest.mark.parametrize("kind", [ZScoreAlerts, ReconstructionAlerts])
+def test_a_cluster_that_is_hot_only_in_the_feed_stays_spread_out(cramped, tmp_path, kind):
+    baseline = points_frame(cramped, *np.random.default_rng(0).random((40, 5, 2)))
+    job = kind(baseline, str(tmp_path))
+    burst = cramped.range(4000).selectExpr("id AS point_id", "7L AS group_id", "9D AS x", "5D AS y")
+    alerts = job._outliers(job.baseline.scale(store(burst).frame))
+    per_task = [n for _, n in alerts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and max(per_task) <= 2000
+
+
 def test_each_csv_file_is_ingested_once(spark, odd_dir, tmp_path):
     job = PointIngest(spark, str(tmp_path / "job"), "file_id bigint, x double, y double")
     stored = catch_up_twice(job, inputs.headed_files(spark, odd_dir), tmp_path)
