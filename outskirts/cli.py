@@ -1,6 +1,8 @@
 """Find natural clusters in CSV files of x,y points and list the outliers of each cluster."""
 
 import argparse
+import inspect
+import math
 import sys
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, NoReturn
@@ -9,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from outskirts.jobs import outlier_search
+from outskirts.operators.zscore import ShapeCutoffs
 from outskirts.plans.scratch import scratch_path
 from outskirts.session import build_session
 from outskirts.sources.csv_points import read_csv_points
@@ -24,12 +27,46 @@ class Command(NamedTuple):
 COMMANDS = {
     "zscore": Command(outlier_search.zscore_job, header=False),
     "zscore-per-file": Command(outlier_search.per_file_zscore_job, header=False),
+    "inspect": Command(outlier_search.inspection_job, header=True),
     "dbscan": Command(outlier_search.dbscan_job, header=True),
+    "self-tuned-dbscan": Command(outlier_search.self_tuned_dbscan_job, header=True),
     "autoencoder": Command(outlier_search.autoencoder_job, header=True),
+    "trained-autoencoder": Command(outlier_search.trained_autoencoder_job, header=True),
     "two-detectors": Command(outlier_search.two_detector_job, header=True),
 }
 
 
+class Option(NamedTuple):
+    """A positive number that a job takes."""
+
+    kind: type[int] | type[float]
+    meaning: str
+    most: float = math.inf
+
+    def parse(self, text: str) -> float:
+        """The value that the user has written."""
+        value = self.kind(text)
+        if not (0 < value <= self.most and math.isfinite(value)):
+            raise argparse.ArgumentTypeError(f"{text} is out of range")
+        return value
+
+
+# A job offers the options for which it has a parameter. The others are the fields of its `cutoffs`.
+OPTIONS = {
+    "k": Option(int, "the number of k-means centres"),
+    "n_clusters": Option(int, "the number of final clusters"),
+    "cutoff": Option(float, "the z-score beyond which a point is an outlier"),
+    "eps": Option(float, "the radius of a neighbourhood, in scaled units"),
+    "min_samples": Option(int, "how many points a core point has within the radius"),
+    "percentile": Option(float, "the percentile of a cluster's errors that still passes", 100),
+}
+SHAPE_OPTIONS = {
+    "wide": Option(float, "the z-score cut-off of wide clusters"),
+    "other": Option(float, "the z-score cut-off of all other clusters"),
+    "aspect_ratio": Option(float, "the width over height beyond which a cluster is wide"),
+}
+
+
 class _Parser(argparse.ArgumentParser):
     def error(self, message: str) -> NoReturn:
         self.print_usage(sys.stderr)
@@ -45,7 +82,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         points = read_csv_points(spark, arguments.path, header=arguments.header)
     except AnalysisException as unreadable:
         parser.error(unreadable.getMessage())
-    settings = {name: getattr(arguments, name) for name in ("k", "n_clusters") if name in arguments}
+    settings, shape = (
+        {name: getattr(arguments, name) for name in options if name in arguments}
+        for options in (OPTIONS, SHAPE_OPTIONS)
+    )
+    if shape:
+        settings["cutoffs"] = ShapeCutoffs(**shape)
     findings = arguments.job(points, arguments.output or scratch_path(spark), **settings)
     for name, report in findings.reports.items():
         if arguments.output:
@@ -61,7 +103,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = _Parser(prog="outskirts", usage="%(prog)s JOB path [options]", description=__doc__)
     commands = parser.add_subparsers(prog=parser.prog, required=True, metavar="JOB")
     for name, (job, header) in COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        summary = job.__doc__.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
         command.add_argument("path", help="a CSV file, a folder of them, or a pattern")
         command.add_argument(
@@ -73,18 +116,18 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--output", metavar="FOLDER", help="keep all points and reports here; print no outliers"
         )
-        optional_count = {"type": _positive, "default": argparse.SUPPRESS}
-        command.add_argument("--k", help="the number of k-means centres", **optional_count)
-        command.add_argument("--n-clusters", help="the number of final clusters", **optional_count)
+        parameters = inspect.signature(job).parameters
+        offered = {key: option for key, option in OPTIONS.items() if key in parameters}
+        if "cutoffs" in parameters:
+            offered |= SHAPE_OPTIONS
+        for key, option in offered.items():
+            flag = f"--{key.replace('_', '-')}"
+            command.add_argument(
+                flag, type=option.parse, default=argparse.SUPPRESS, help=option.meaning
+            )
     return parser
 
 
-def _positive(text: str) -> int:
-    if not text.isdecimal() or int(text) < 1:
-        raise argparse.ArgumentTypeError(f"{text} is not a positive whole number")
-    return int(text)
-
-
 def _print_report(report: DataFrame) -> None:
     """Print one partition at a time, under a heading for each cluster if the report has those."""
     if "group_no" not in report.columns:
@@ -95,6 +138,7 @@ def _print_report(report: DataFrame) -> None:
     for row in report.orderBy("group_no", "x", "y").toLocalIterator():
         if row.group_no != heading:
             heading = row.group_no
-            print(f"Cluster {row.group_no}, outliers: {row.n_outliers}")
+            radius = f", eps: {row.eps}" if "eps" in row else ""
+            print(f"Cluster {row.group_no}{radius}, outliers: {row.n_outliers}")
         if row.n_outliers:
             print(row.x, row.y, sep=",")

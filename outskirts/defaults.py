@@ -31,3 +31,9 @@ LEARNING_RATE = 0.001
 EPOCHS = 25
 BATCH_SIZE = 32
 ERROR_QUANTILE = 0.999
+ERROR_PERCENTILE = 100 * ERROR_QUANTILE
+
+# The candidates among which settings are learned from people's verdicts.
+TRIED_CUTOFF_HUNDREDTHS = range(150, 501)
+TRIED_RADII = (0.005, 0.01, 0.02, 0.035)
+TRIED_SAMPLE_COUNTS = (10, 57, 80)

@@ -2,6 +2,7 @@
 
 Each job takes complete points with ``x`` and ``y`` and writes a new version into its folder. That
 holds the table ``points``, with every point's cluster and flags, and a table for each report.
+Whatever else a job stores on the way is freed when it ends.
 """
 
 import logging
@@ -9,18 +10,30 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.defaults import AXES, CLUSTER_KEY, COARSE_K, FINE_K, N_CLUSTERS
+from outskirts import defaults
+from outskirts.defaults import AXES, CLUSTER_KEY, COARSE_K, FINE_K, N_CLUSTERS, POINT_ID
+from outskirts.operators.autoencoder import train_autoencoders
 from outskirts.operators.density import flag_noise
 from outskirts.operators.keyed_clustering import with_clusters_per_key
+from outskirts.operators.kmeans import distinct_positions
 from outskirts.operators.merging import with_clusters
-from outskirts.operators.reconstruction import ReconstructionDetector, flag_badly_rebuilt
+from outskirts.operators.neighbors import curve_knees, neighbor_distances
+from outskirts.operators.reconstruction import ReconstructionDetector
 from outskirts.operators.reports import outlier_report
-from outskirts.operators.scaling import with_scaled, with_scaled_per_key
-from outskirts.operators.zscore import flag_by_shape
-from outskirts.plans.scratch import store
+from outskirts.operators.scaling import Bounds, extremes, with_scaled_per_key
+from outskirts.operators.zscore import (
+    ShapeCutoffs,
+    apply_shape_rules,
+    fit_shape_rules,
+    flag_by_shape,
+    flag_fixed,
+)
+from outskirts.plans.ordering import with_position
+from outskirts.plans.scratch import at_most, scratch_scope, store
+from outskirts.plans.skew import join_lookup
 from outskirts.sources.csv_points import with_point_ids
 from outskirts.sources.versions import Versions, write_table
 
@@ -42,94 +55,218 @@ class Findings:
 
 
 def zscore_job(
-    points: DataFrame, folder: str, k: int = FINE_K, n_clusters: int = N_CLUSTERS
+    points: DataFrame,
+    folder: str,
+    k: int = FINE_K,
+    n_clusters: int = N_CLUSTERS,
+    cutoffs: ShapeCutoffs = ShapeCutoffs(),
 ) -> Findings:
     """Flag the points that break their cluster's shape-aware z-score rule."""
-    started = time.monotonic()
-    flagged = flag_by_shape(_cluster(points, k, n_clusters), CLUSTER_KEY)
-    flagged = flagged.select(*points.columns, *CLUSTER_COLUMNS, "is_outlier")
-    return _publish(flagged, {"zscore_outliers": _pooled("is_outlier")}, folder, started)
+
+    def flag() -> DataFrame:
+        clustered = _cluster(points, k, n_clusters, keep=False)
+        rules = at_most(n_clusters, fit_shape_rules(clustered, CLUSTER_KEY, cutoffs=cutoffs))
+        return _result(points, apply_shape_rules(clustered, rules, CLUSTER_KEY), "is_outlier")
+
+    return _publish(points.sparkSession, flag, {"zscore_outliers": _pooled("is_outlier")}, folder)
+
+
+def per_file_zscore_job(
+    points: DataFrame,
+    folder: str,
+    k: int = FINE_K,
+    n_clusters: int = N_CLUSTERS,
+    cutoffs: ShapeCutoffs = ShapeCutoffs(),
+    file_col: str = "file",
+) -> Findings:
+    """Run the z-score job on every file at once, each with its own bounds and clusters."""
+
+    def flag() -> DataFrame:
+        scaled = with_scaled_per_key(with_point_ids(points).frame, [file_col])
+        clustered = _with_center_columns(with_clusters_per_key(scaled, [file_col], k, n_clusters))
+        clustered = store(clustered.drop(POINT_ID)).frame
+        flagged = flag_by_shape(clustered, [file_col, *CLUSTER_KEY], cutoffs=cutoffs)
+        return _result(points, flagged, "is_outlier")
+
+    reports = {"zscore_outliers": _pooled("is_outlier", file_col)}
+    return _publish(points.sparkSession, flag, reports, folder)
+
+
+def inspection_job(
+    points: DataFrame,
+    folder: str,
+    k: int = COARSE_K,
+    n_clusters: int = N_CLUSTERS,
+    cutoff: float = defaults.FIXED_CUTOFF,
+) -> Findings:
+    """Give each cluster's nearest-neighbour curve, and its outliers by one constant z cut-off."""
+
+    def flag() -> DataFrame:
+        clustered = _cluster(points, k, n_clusters)
+        distances = neighbor_distances(clustered, CLUSTER_KEY)
+        curve = with_position(distances, CLUSTER_KEY, ["distance", POINT_ID], "curve_position")
+        flagged = flag_fixed(clustered, CLUSTER_KEY, cutoff=cutoff)
+        flagged = flagged.join(curve.drop(*CLUSTER_KEY), POINT_ID)
+        return _result(points, flagged, "distance", "curve_position", "is_outlier")
+
+    return _publish(points.sparkSession, flag, {"zscore_outliers": _pooled("is_outlier")}, folder)
 
 
 def dbscan_job(
-    points: DataFrame, folder: str, k: int = COARSE_K, n_clusters: int = N_CLUSTERS
+    points: DataFrame,
+    folder: str,
+    k: int = COARSE_K,
+    n_clusters: int = N_CLUSTERS,
+    eps: float = defaults.EPS,
+    min_samples: int = defaults.MIN_SAMPLES,
 ) -> Findings:
     """Flag the points that lie outside the dense part of their cluster."""
-    started = time.monotonic()
-    flagged = flag_noise(_cluster_once(points, k, n_clusters), CLUSTER_KEY)
-    flagged = flagged.select(*points.columns, *CLUSTER_COLUMNS, F.expr("is_noise AS is_outlier"))
-    return _publish(flagged, {"density_outliers": _by_cluster("is_outlier")}, folder, started)
+
+    def flag() -> DataFrame:
+        flagged = flag_noise(_cluster(points, k, n_clusters), CLUSTER_KEY, eps, min_samples)
+        return _result(points, flagged, "is_noise AS is_outlier")
+
+    reports = {"density_outliers": _by_cluster("is_outlier", n_clusters)}
+    return _publish(points.sparkSession, flag, reports, folder)
+
+
+def self_tuned_dbscan_job(
+    points: DataFrame,
+    folder: str,
+    k: int = COARSE_K,
+    n_clusters: int = N_CLUSTERS,
+    eps: float | None = None,
+    min_samples: int = defaults.MIN_SAMPLES,
+) -> Findings:
+    """Flag density outliers, with each cluster's radius at the knee of its core distances.
+
+    A point's core distance is the least radius at which it is core. In a cluster with fewer than
+    ``min_samples`` points there is none, and all are outliers. A given ``eps`` replaces the knees.
+    """
+    if eps is not None and not eps >= 0:
+        raise ValueError(f"eps must be a distance, not {eps}.")
+
+    def flag() -> DataFrame:
+        clustered = _cluster(points, k, n_clusters)
+        distances = neighbor_distances(clustered, CLUSTER_KEY, rank=min_samples - 1)
+        if eps is None:
+            knees = store(curve_knees(distances, CLUSTER_KEY))
+            tuned = join_lookup(clustered, knees, CLUSTER_KEY, "left", select=["eps"])
+        else:
+            tuned = clustered.withColumn("eps", F.lit(float(eps)))
+        flagged = flag_noise(tuned, CLUSTER_KEY, F.zeroifnull("eps"), min_samples)
+        flagged = flagged.join(distances.drop(*CLUSTER_KEY), POINT_ID)
+        added = "distance AS core_distance", "eps", "is_noise AS is_outlier"
+        return _result(points, flagged, *added)
+
+    reports = {"density_outliers": _by_cluster("is_outlier", n_clusters, "eps")}
+    return _publish(points.sparkSession, flag, reports, folder)
 
 
 def autoencoder_job(
-    points: DataFrame, folder: str, k: int = COARSE_K, n_clusters: int = N_CLUSTERS
+    points: DataFrame,
+    folder: str,
+    k: int = COARSE_K,
+    n_clusters: int = N_CLUSTERS,
+    percentile: float = defaults.ERROR_PERCENTILE,
 ) -> Findings:
-    """Flag the points that their cluster's linear autoencoder rebuilds worst."""
-    started = time.monotonic()
-    flagged = flag_badly_rebuilt(_cluster_once(points, k, n_clusters), CLUSTER_KEY).select(
-        *points.columns, *CLUSTER_COLUMNS, "recon_error", F.expr("is_recon_outlier AS is_outlier")
-    )
-    return _publish(flagged, {"autoencoder_outliers": _pooled("is_outlier")}, folder, started)
+    """Flag the points that their cluster's best linear autoencoder rebuilds worst."""
 
+    def flag() -> DataFrame:
+        clustered = _cluster(points, k, n_clusters)
+        flagged = _detector(clustered, percentile).flag(clustered)
+        return _result(points, flagged, "recon_error", "is_recon_outlier AS is_outlier")
 
-def two_detector_job(
-    points: DataFrame, folder: str, k: int = COARSE_K, n_clusters: int = N_CLUSTERS
+    reports = {"autoencoder_outliers": _pooled("is_outlier")}
+    return _publish(points.sparkSession, flag, reports, folder)
+
+
+def trained_autoencoder_job(
+    points: DataFrame,
+    folder: str,
+    k: int = COARSE_K,
+    n_clusters: int = N_CLUSTERS,
+    percentile: float = defaults.ERROR_PERCENTILE,
 ) -> Findings:
-    """Run the density and the autoencoder detector on one clustering; both see all points."""
-    started = time.monotonic()
-    clustered = _cluster_once(points, k, n_clusters)
-    detector = ReconstructionDetector.fit(clustered, CLUSTER_KEY)
-    flagged = detector.flag(flag_noise(clustered, CLUSTER_KEY))
-    flagged = flagged.select(*points.columns, *CLUSTER_COLUMNS, "is_noise", "is_recon_outlier")
-    reports = {
-        "density_outliers": _by_cluster("is_noise"),
-        "autoencoder_outliers": _pooled("is_recon_outlier"),
-    }
-    return _publish(flagged, reports, folder, started)
+    """Train a seven-layer network on each cluster, and flag the points that it rebuilds worst."""
 
+    def flag() -> DataFrame:
+        clustered = _cluster(points, k, n_clusters)
+        detector = _detector(clustered, percentile, train_autoencoders(clustered, CLUSTER_KEY))
+        rebuilt = (f"rebuilt[{index}] AS rebuilt_{axis}" for index, axis in enumerate(AXES))
+        added = *rebuilt, "recon_error", "is_recon_outlier AS is_outlier"
+        return _result(points, detector.flag(clustered), *added)
 
-def per_file_zscore_job(
+    reports = {"autoencoder_outliers": _pooled("is_outlier")}
+    return _publish(points.sparkSession, flag, reports, folder)
+
+
+def two_detector_job(
     points: DataFrame,
     folder: str,
-    k: int = FINE_K,
+    k: int = COARSE_K,
     n_clusters: int = N_CLUSTERS,
-    file_col: str = "file",
+    eps: float = defaults.EPS,
+    min_samples: int = defaults.MIN_SAMPLES,
+    percentile: float = defaults.ERROR_PERCENTILE,
 ) -> Findings:
-    """Run the z-score job on every file at once, each with its own bounds and clusters."""
-    started = time.monotonic()
-    scaled = with_scaled_per_key(with_point_ids(points), [file_col])
-    clustered = _with_center_columns(with_clusters_per_key(scaled, [file_col], k, n_clusters))
-    flagged = flag_by_shape(clustered, [file_col, *CLUSTER_KEY])
-    flagged = flagged.select(*points.columns, *CLUSTER_COLUMNS, "is_outlier")
-    return _publish(flagged, {"zscore_outliers": _pooled("is_outlier", file_col)}, folder, started)
+    """Run the density and the autoencoder detector on one clustering; both see all points."""
 
+    def flag() -> DataFrame:
+        clustered = _cluster(points, k, n_clusters)
+        by_density = flag_noise(clustered, CLUSTER_KEY, eps, min_samples)
+        flagged = _detector(clustered, percentile).flag(by_density)
+        return _result(points, flagged, "is_noise", "is_recon_outlier")
 
-def _cluster(points: DataFrame, k: int, n_clusters: int) -> DataFrame:
-    return _with_center_columns(with_clusters(with_scaled(with_point_ids(points)), k, n_clusters))
+    reports = {
+        "density_outliers": _by_cluster("is_noise", n_clusters),
+        "autoencoder_outliers": _pooled("is_recon_outlier"),
+    }
+    return _publish(points.sparkSession, flag, reports, folder)
 
 
-def _cluster_once(points: DataFrame, k: int, n_clusters: int) -> DataFrame:
-    """For detectors that read the points many times, and should not label them each time."""
-    return store(_cluster(points, k, n_clusters)).frame
+def _cluster(points: DataFrame, k: int, n_clusters: int, keep: bool = True) -> DataFrame:
+    """Add ids, scaled coordinates and clusters. ``keep`` stores the labels, for many reads."""
+    ranges = {axis: extremes(axis) for axis in AXES}
+    loaded = with_point_ids(points, n_distinct=distinct_positions(AXES), **ranges)
+    bounds = Bounds({axis: tuple(loaded.metrics[axis]) for axis in AXES})
+    scaled = bounds.scale(loaded.frame)
+    labelled = with_clusters(scaled, k, n_clusters, n_distinct=loaded.metrics["n_distinct"])
+    labelled = _with_center_columns(labelled)
+    return bounds.scale(store(labelled.drop(*defaults.SCALED_AXES)).frame) if keep else labelled
 
 
 def _with_center_columns(labelled: DataFrame) -> DataFrame:
     return labelled.selectExpr("*", "center[0] AS center_x", "center[1] AS center_y").drop("center")
 
 
+def _detector(
+    clustered: DataFrame, percentile: float, models: DataFrame | None = None
+) -> ReconstructionDetector:
+    quantile = round(percentile / 100, 15)
+    return ReconstructionDetector.fit(clustered, CLUSTER_KEY, quantile=quantile, models=models)
+
+
+def _result(points: DataFrame, flagged: DataFrame, *added: str) -> DataFrame:
+    return flagged.select(*points.columns, *CLUSTER_COLUMNS, *map(F.expr, added))
+
+
 def _pooled(flag: str, *cols: str) -> Report:
     return lambda flagged: flagged.where(flag).select(*cols, *AXES)
 
 
-def _by_cluster(flag: str) -> Report:
-    return lambda flagged: outlier_report(flagged, CLUSTER_KEY, AXES, flag)
+def _by_cluster(flag: str, n_clusters: int, *settings: str) -> Report:
+    return lambda flagged: outlier_report(
+        flagged, CLUSTER_KEY, AXES, flag, settings=settings, max_clusters=n_clusters
+    )
 
 
 def _publish(
-    flagged: DataFrame, reports: Mapping[str, Report], folder: str, started: float
+    spark: SparkSession, flag: Callable[[], DataFrame], reports: Mapping[str, Report], folder: str
 ) -> Findings:
-    with Versions(flagged.sparkSession, folder).attempt() as path:
-        points = write_table(flagged, f"{path}/points")
+    started = time.monotonic()
+    with Versions(spark, folder).attempt() as path, scratch_scope(spark):
+        points = write_table(flag(), f"{path}/points")
         tables = {
             name: write_table(report(points), f"{path}/{name}") for name, report in reports.items()
         }

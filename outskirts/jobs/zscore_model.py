@@ -2,12 +2,15 @@
 
 Fitting saves each stage in the model's folder as soon as it is finished. Fitting again into the
 same folder reuses those stages, so a stopped run goes on where it was. A folder therefore belongs
-to one training set; use a new folder to refit.
+to one training set; use a new folder to refit. Other centres or another number of clusters are
+refused.
 """
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.defaults import CLUSTER_KEY, N_CLUSTERS
@@ -32,6 +35,7 @@ class ZScoreModel:
     ) -> "ZScoreModel":
         """Cluster the points around given centres, fit the rules, and save all in ``folder``."""
         spark = points.sparkSession
+        _claim_folder(spark, folder, centers, n_clusters)
 
         def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
             return _run_once(spark, f"{folder}/{name}", compute)
@@ -67,6 +71,7 @@ def flag_resumably(
     points: DataFrame, centers: Centers, folder: str, n_clusters: int = N_CLUSTERS
 ) -> DataFrame:
     """Fit a model and write its own training points with their flags; safe to run again."""
+    _claim_folder(points.sparkSession, folder, centers, n_clusters)
     return _run_once(
         points.sparkSession,
         f"{folder}/flagged",
@@ -74,6 +79,16 @@ def flag_resumably(
     )
 
 
+def _claim_folder(spark: SparkSession, folder: str, centers: Centers, n_clusters: int) -> None:
+    """Save the settings of a fit, or check that they are those that the folder was begun with."""
+    listed = repr((centers.ids.tolist(), centers.positions.tolist()))
+    settings = {"centers": hashlib.sha256(listed.encode()).hexdigest(), "n_clusters": n_clusters}
+    table = pa.Table.from_pylist([settings])
+    saved = _run_once(spark, f"{folder}/settings", lambda: spark.createDataFrame(table)).first()
+    if others := [name for name, value in settings.items() if saved[name] != value]:
+        raise ValueError(f"{folder} holds a model with other {' and '.join(others)}.")
+
+
 def _run_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
     stage = Versions(spark, folder)
     if stage.finished():

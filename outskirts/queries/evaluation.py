@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outskirts.defaults import GROUP_KEY
+from outskirts.defaults import GROUP_KEY, TRIED_CUTOFF_HUNDREDTHS, TRIED_RADII, TRIED_SAMPLE_COUNTS
+from outskirts.jobs.review_tuning import review_tuned_job
 from outskirts.operators import evaluation
+from outskirts.plans.scratch import scratch_path
 from outskirts.queries import inputs
 from outskirts.queries.inputs import POINT_COLUMNS
 from outskirts.sources.tables import read_table
 
-TRIED_CUTOFF_HUNDREDTHS = range(150, 501)
-TRIED_RADII = (0.005, 0.01, 0.02, 0.035)
-TRIED_SAMPLE_COUNTS = (10, 57, 80)
-
 
 def detector_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that any detector flags, and which of the three do."""
@@ -40,5 +38,12 @@ def learn_dbscan_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop("n_passes")
 
 
+def review_tuned_outlier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point's z-score and density flags, under the settings that fit the verdicts best."""
+    points = inputs.scaled_group_points(spark, data_dir).drop("x", "y")
+    judged = review_tuned_job(points, _labels(spark, data_dir), scratch_path(spark))
+    return judged.drop("x_scaled", "y_scaled")
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.latest_verdicts(read_table(spark, data_dir, "point_reviews"))

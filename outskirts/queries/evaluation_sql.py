@@ -60,3 +60,13 @@ LEARN_DBSCAN_PARAMETERS = f"""
         FROM grid LEFT JOIN (FROM roles JOIN verdicts USING (point_id)) USING (eps, min_samples)
         GROUP BY eps, min_samples)
     SELECT *, row_number() OVER (ORDER BY f1 DESC, eps, min_samples) = 1 AS is_chosen FROM trials"""
+
+REVIEW_TUNED_OUTLIER_JOB = f"""
+    WITH {_FLAGGED},
+    learned AS ({LEARN_ZSCORE_CUTOFFS}),
+    chosen AS (SELECT eps, min_samples FROM ({LEARN_DBSCAN_PARAMETERS}) WHERE is_chosen),
+    {shared.density_roles("scaled, chosen", settings="eps, min_samples")}
+    SELECT point_id, f.group_id, coalesce(l.cutoff, f.cutoff) AS cutoff, eps, min_samples,
+        score > coalesce(l.cutoff, f.cutoff) AS by_zscore, point_role = 'noise' AS by_dbscan
+    FROM flagged f JOIN roles USING (point_id)
+    LEFT JOIN learned l ON l.shape = if(f.cutoff = 3, 'wide', 'other')"""

@@ -1,24 +1,30 @@
 """Loading CSV files, and the whole jobs that lead from files or tables to outliers."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.defaults import AXES
 from outskirts.jobs import outlier_search
 from outskirts.jobs.loading import load_points, quarantine_lines
 from outskirts.jobs.zscore_model import ZScoreModel, flag_resumably
-from outskirts.plans.scratch import scratch_path
+from outskirts.plans.scratch import scratch_path, scratch_scope
 from outskirts.queries import inputs
+from outskirts.sources.line_archive import UnpackedFiles
 from outskirts.sources.tables import read_table
 
 
 def csv_headerless_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete points of the files without a header, loaded into a table."""
-    return load_points(inputs.plain_files(spark, data_dir).read(), scratch_path(spark))
+    with _unpacked(inputs.plain_files, spark, data_dir) as (points, folder):
+        return load_points(points, folder)
 
 
 def csv_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete points of the files with a header, loaded into a table."""
-    return load_points(inputs.headed_files(spark, data_dir).read(), scratch_path(spark))
+    with _unpacked(inputs.headed_files, spark, data_dir) as (points, folder):
+        return load_points(points, folder)
 
 
 def csv_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,32 +36,50 @@ def csv_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_zscore_outlier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headerless files' points in five natural clusters, flagged by a shape-aware z-score."""
-    points = inputs.plain_files(spark, data_dir).read().select(*AXES)
-    return outlier_search.zscore_job(points, scratch_path(spark)).points
+    with _unpacked(inputs.plain_files, spark, data_dir) as (points, folder):
+        return outlier_search.zscore_job(points.select(*AXES), folder).points
 
 
 def csv_per_file_zscore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-score job for every headerless file, as a data set of its own."""
-    points, folder = inputs.plain_files(spark, data_dir).read(), scratch_path(spark)
-    return outlier_search.per_file_zscore_job(points, folder, file_col="file_id").points
+    with _unpacked(inputs.plain_files, spark, data_dir) as (points, folder):
+        return outlier_search.per_file_zscore_job(points, folder, file_col="file_id").points
+
+
+def csv_cluster_inspection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headed files' clusters with their nearest-neighbour curves and plain z-score flags."""
+    with _unpacked(inputs.headed_files, spark, data_dir) as (points, folder):
+        return outlier_search.inspection_job(points.select(*AXES), folder).points
 
 
 def csv_dbscan_outlier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headed files' points in five natural clusters, flagged by density."""
-    points = inputs.headed_files(spark, data_dir).read().select(*AXES)
-    return outlier_search.dbscan_job(points, scratch_path(spark)).points
+    with _unpacked(inputs.headed_files, spark, data_dir) as (points, folder):
+        return outlier_search.dbscan_job(points.select(*AXES), folder).points
+
+
+def csv_self_tuned_dbscan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, with each cluster's radius taken from its own curve of core distances."""
+    with _unpacked(inputs.headed_files, spark, data_dir) as (points, folder):
+        return outlier_search.self_tuned_dbscan_job(points.select(*AXES), folder).points
 
 
 def csv_autoencoder_outlier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headed files' points in five natural clusters, flagged by reconstruction error."""
-    points = inputs.headed_files(spark, data_dir).read().select(*AXES)
-    return outlier_search.autoencoder_job(points, scratch_path(spark)).points
+    with _unpacked(inputs.headed_files, spark, data_dir) as (points, folder):
+        return outlier_search.autoencoder_job(points.select(*AXES), folder).points
+
+
+def csv_trained_autoencoder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with networks that are trained, and the position at which each is rebuilt."""
+    with _unpacked(inputs.headed_files, spark, data_dir) as (points, folder):
+        return outlier_search.trained_autoencoder_job(points.select(*AXES), folder).points
 
 
 def csv_two_detector_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headed files' points, clustered once and flagged by density and by reconstruction."""
-    points = inputs.headed_files(spark, data_dir).read().select(*AXES)
-    return outlier_search.two_detector_job(points, scratch_path(spark)).points
+    with _unpacked(inputs.headed_files, spark, data_dir) as (points, folder):
+        return outlier_search.two_detector_job(points.select(*AXES), folder).points
 
 
 def resumable_zscore_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +94,13 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     ZScoreModel.fit(inputs.points(spark, data_dir), inputs.start_centers(spark, data_dir), folder)
     scored = ZScoreModel.load(spark, folder).score(inputs.plain_files(spark, data_dir).read())
     return scored.select(*AXES, "cluster_id", "is_outlier")
+
+
+@contextmanager
+def _unpacked(
+    unpack: Callable[[SparkSession, str], UnpackedFiles], spark: SparkSession, data_dir: str
+) -> Iterator[tuple[DataFrame, str]]:
+    """The points of CSV files that last as long as the block, and a folder that lasts longer."""
+    folder = scratch_path(spark)
+    with scratch_scope(spark):
+        yield unpack(spark, data_dir).read(), folder

@@ -1,13 +1,19 @@
 """What must hold for the queries that SQL cannot state. Each function is named for its query."""
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark.sql import SparkSession
 
+from outskirts.defaults import GROUP_KEY
+from outskirts.operators.autoencoder import Training, train_autoencoders
 from outskirts.queries import (
     clusters_sql,
     density_sql,
     files_sql,
+    inputs,
     preparation_sql,
     reconstruction_sql,
     shared_sql,
@@ -48,6 +54,47 @@ def csv_autoencoder_outlier_job(result, data_dir):
     )
 
 
+def csv_cluster_inspection_job(result, data_dir):
+    def beyond_cutoff(points):
+        far_out = abs(points - points.mean(axis=0)) > 2.288 * points.std(axis=0)
+        return (far_out & (np.ptp(points, axis=0) > 0)).any(axis=1)
+
+    loaded, distance = _frame(files_sql.CSV_HEADER_LOAD, data_dir), _neighbor_distance(1)
+    _check_job(result, loaded, 100, distance=distance, is_outlier=beyond_cutoff)
+    for _, curve in result.sort_values("curve_position").groupby("cluster_id"):
+        assert_array_equal(curve.curve_position, range(len(curve)))
+        assert_array_equal(curve.distance, np.sort(curve.distance))
+
+
+def csv_self_tuned_dbscan_job(result, data_dir):
+    def knee(points):
+        curve = np.sort(core_distance(points))
+        return curve[np.argmax(np.linspace(curve[0], curve[-1], len(curve)) - curve)]
+
+    def is_noise(points):
+        eps = knee(points)
+        cores = points[core_distance(points) <= eps]
+        return ~(brute_force.distances(points, cores) <= eps).any(axis=1)
+
+    loaded, core_distance = _frame(files_sql.CSV_HEADER_LOAD, data_dir), _neighbor_distance(56)
+    _check_job(result, loaded, 100, core_distance=core_distance, eps=knee, is_outlier=is_noise)
+
+
+def csv_trained_autoencoder_job(result, data_dir):
+    _check_job(result, _frame(files_sql.CSV_HEADER_LOAD, data_dir), 100)
+    scaled = brute_force.scale(result[XY].values)
+    rebuilt = result[["rebuilt_x", "rebuilt_y"]].values
+    errors = np.square(scaled - rebuilt).mean(axis=1)
+    assert_allclose(result.recon_error, errors, atol=1e-15)
+    for members in result.groupby("cluster_id").indices.values():
+        padded = np.column_stack([scaled[members], np.ones(len(members))])
+        affine_map = np.linalg.lstsq(padded, rebuilt[members])[0]
+        assert_allclose(padded @ affine_map, rebuilt[members], atol=1e-9)
+        assert brute_force.reconstruction_errors(rebuilt[members]).max() < 1e-18
+        own = result.recon_error.values[members]
+        assert_array_equal(result.is_outlier.values[members], own > np.quantile(own, 0.999))
+
+
 def csv_two_detector_job(result, data_dir):
     _check_job(
         result,
@@ -157,6 +204,12 @@ def trained_autoencoder_outliers(result, data_dir):
     for group, members in rows.groupby("group_id"):
         flagged, most = (result.group_id == group).sum(), np.ceil((len(members) - 1) / 1000)
         assert flagged <= most if members.duplicated(XY).any() else flagged == most
+    errors = _network_errors(data_dir, Training())
+    errors = errors.assign(threshold=errors.groupby("group_id").error.transform("quantile", 0.999))
+    expected = errors[errors.error > errors.threshold][["point_id", "error", "threshold"]]
+    found = result.sort_values("point_id")[["point_id", "recon_error", "threshold"]]
+    assert_allclose(found, expected, rtol=1e-8)
+    _assert_trained(errors, data_dir)
 
 
 def autoencoder_training_gap(result, data_dir):
@@ -165,6 +218,31 @@ def autoencoder_training_gap(result, data_dir):
     assert_array_equal(result[["group_id", "n_points"]], best[["group_id", "n_points"]])
     assert_allclose(result.least_error, best.mean_error)
     assert (result.trained_error >= result.least_error).all()
+    errors = _network_errors(data_dir, Training())
+    assert_allclose(result.trained_error, errors.groupby("group_id").error.mean(), rtol=1e-8)
+    _assert_trained(errors, data_dir)
+
+
+@cache
+def _network_errors(data_dir: str, training: Training) -> pd.DataFrame:
+    """Each grouped point's ``error`` under the weights that this training gives, by id."""
+    points = inputs.scaled_group_points(SparkSession.active(), data_dir)
+    models = train_autoencoders(points, GROUP_KEY, training=training).toArrow().to_pandas()
+    rows = _frame(f"WITH {shared_sql.GROUP_POINTS} FROM used ORDER BY point_id", data_dir)
+    rows, scaled = rows.merge(models, how="left"), brute_force.scale(rows[XY].values)
+    anchor, encoder, decoder = (np.stack(rows[part]) for part in ("anchor", "encoder", "decoder"))
+    rebuilt = anchor + decoder * (scaled * encoder).sum(axis=1, keepdims=True)
+    return rows.assign(error=np.square(scaled - rebuilt).mean(axis=1))
+
+
+def _assert_trained(errors: pd.DataFrame, data_dir: str) -> None:
+    untrained = _network_errors(data_dir, Training(epochs=1, learning_rate=0))
+    large = errors.n_points >= 500
+    assert errors.error[large].mean() < untrained.error[large].mean() / 4
+
+
+def _neighbor_distance(rank: int):
+    return lambda points: brute_force.neighbor_distance(points, rank)
 
 
 def _frame(sql: str, data_dir: str) -> pd.DataFrame:

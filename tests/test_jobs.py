@@ -1,5 +1,6 @@
 """What the batch jobs write, and how they behave when they are stopped or run again."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +12,16 @@ from outskirts.defaults import GROUP_KEY
 from outskirts.jobs import zscore_model
 from outskirts.jobs.export import export_inliers
 from outskirts.jobs.loading import quarantine_lines
+from outskirts.jobs.outlier_search import trained_autoencoder_job
 from outskirts.jobs.point_table import PointTable
-from outskirts.queries import files_sql, inputs, preparation_sql
+from outskirts.jobs.review_tuning import DetectorSettings, review_tuned_job
+from outskirts.plans import scratch
+from outskirts.queries import files, files_sql, inputs, preparation_sql
 from outskirts.sources.tables import read_table
 from outskirts.sources.versions import Versions
+from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
+from tests.frames import column, points_frame
 
 
 def stop(*_):
@@ -43,6 +49,44 @@ def test_a_stopped_run_resumes_without_redoing_stages(spark, odd_dir, tmp_path,
     assert set(tmp_path.rglob("*")) == written
 
 
+def test_a_model_folder_refuses_other_settings(spark, odd_dir, tmp_path):
+    points, centers = inputs.points(spark, odd_dir), inputs.start_centers(spark, odd_dir)
+    zscore_model.flag_resumably(points, centers, str(tmp_path))
+    with pytest.raises(ValueError, match="other n_clusters"):
+        zscore_model.flag_resumably(points, centers, str(tmp_path), n_clusters=4)
+    with pytest.raises(ValueError, match="other centers"):
+        moved = replace(centers, positions=centers.positions + 1e-9)
+        zscore_model.ZScoreModel.fit(points, moved, str(tmp_path))
+
+
+def test_a_finished_job_leaves_only_its_result(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    assert files.csv_dbscan_outlier_job(spark, odd_dir).count() > 0
+    tables = {file.parent.name for file in tmp_path.rglob("part-*")}
+    assert tables == {"points", "density_outliers"}
+
+
+def test_hand_set_settings_are_saved_and_used_beside_the_learned_ones(spark, tmp_path):
+    points = points_frame(spark, [*np.linspace(0, 0.01, 30), 0.02, 0.03])
+    labels = points.where("x > 0.01").selectExpr("point_id", "x > 0.025 AS label")
+    hand_set = DetectorSettings(wide_cutoff=9.0, min_samples=20)
+    judged = review_tuned_job(points, labels, str(tmp_path), hand_set)
+    assert DetectorSettings.load(spark, str(tmp_path)) == DetectorSettings(9.0, 2.35, 0.01, 20)
+    for flag in ("by_zscore", "by_dbscan"):
+        assert column(judged.where(flag), "point_id") == [31]
+
+
+def test_trained_networks_of_large_clusters_come_near_the_least_error(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    clouds = [rng.normal(at, (3, 1), (size, 2)) for at, size in ((0, 5000), (40, 20_000))]
+    points = points_frame(spark, *clouds).select("x", "y")
+    rows = trained_autoencoder_job(points, str(tmp_path), k=10, n_clusters=2).points.toPandas()
+    scaled = brute_force.scale(rows[["x", "y"]].values)
+    for members in rows.groupby("cluster_id").indices.values():
+        least = brute_force.reconstruction_errors(scaled[members]).mean()
+        assert rows.recon_error[members].mean() - least < {5000: 0.02, 20_000: 0.001}[len(members)]
+
+
 def test_an_export_keeps_every_row_and_a_rerun_replaces_it(spark, odd_dir, tmp_path):
     rows = read_table(spark, odd_dir, "group_points")
     export_inliers(rows.where("group_id = 2"), GROUP_KEY, str(tmp_path))
@@ -78,7 +122,11 @@ def test_changes_give_one_table_in_any_order_and_any_split(spark, odd_dir, tmp_p
 
 
 @pytest.mark.parametrize(
-    "arguments", ["", "zscore", "zscore a.csv b.csv", "dbscan a.csv --k 0", "zscore missing.csv"]
+    "arguments",
+    [
+        *("", "zscore", "zscore a.csv b.csv", "dbscan a.csv --k 0", "zscore missing.csv"),
+        *("zscore a.csv --eps 1", "dbscan a.csv --eps nan", "autoencoder a.csv --percentile 101"),
+    ],
 )
 def test_wrong_arguments_print_the_usage_and_exit_with_1(spark, arguments, capsys):
     with pytest.raises(SystemExit) as stopped:
@@ -110,6 +158,25 @@ def test_the_density_report_names_clusters_without_outliers(two_clouds, capsys):
     assert report[1:] == ["Cluster 0, outliers: 1", "0.5,9.0", "Cluster 1, outliers: 0"]
 
 
+@pytest.mark.parametrize(
+    ("arguments", "n_outliers"),
+    [
+        ("zscore --other 9", 0),
+        ("zscore --aspect-ratio 0.01 --wide 1e-9", 161),
+        ("inspect --cutoff 1e-9", 161),
+        ("dbscan --eps 0.1", 0),
+        ("dbscan --min-samples 81", 161),
+        ("self-tuned-dbscan --min-samples 82", 161),
+        ("self-tuned-dbscan --eps 0.1", 0),
+        ("autoencoder --percentile 50", 80),
+        ("trained-autoencoder --percentile 75", 40),
+    ],
+)
+def test_each_detector_option_takes_effect(two_clouds, capsys, arguments, n_outliers):
+    assert cli.main([*arguments.split(), two_clouds, "--no-header", "--n-clusters", "2"]) == 0
+    assert sum(line[0].isdigit() for line in capsys.readouterr().out.splitlines()) == n_outliers
+
+
 def test_the_command_keeps_its_tables_on_request(spark, two_clouds, tmp_path):
     cli.main(["two-detectors", two_clouds, "--output", str(tmp_path / "out")])
     (version,) = Versions(spark, str(tmp_path / "out")).finished().values()
