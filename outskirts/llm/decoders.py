@@ -26,13 +26,22 @@ INVISIBLE = "\\x00\u00ad\u200b-\u200f\u2060\ufeff"
 # Full-width and mathematical forms of ASCII, and the UTF-8 bytes of such or of invisible ones.
 LOOKALIKE = "\uff01-\uff5e\U0001d400-\U0001d7ff"
 LOOKALIKE_BYTES = "(?:\xe2[\x80\x81]|\xef[\xbb-\xbd]|\xf0\x9d[\x90-\x9f])[\x80-\xbf]"
-CODE_ESCAPE = r"[\\%]u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,5});|&#([0-9]{1,6});"
-UNICODE_ESCAPE = f"{CODE_ESCAPE}|([{LOOKALIKE}])|({LOOKALIKE_BYTES})|[{INVISIBLE}]"
+CODE_ESCAPE = r"[\\%]u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,5});"
+# The escapes by name that JSON and HTML have for the characters of secrets and of other escapes.
+NAMED_ESCAPES = {
+    **{r"\\": "\\", r"\"": '"', r"\'": "'", r"\/": "/", r"\n": "\n"},
+    **{"&amp;": "&", "&quot;": '"', "&apos;": "'", "&equals;": "=", "&colon;": ":"},
+}
+UNICODE_ESCAPE = "|".join(
+    [
+        f"{CODE_ESCAPE}|&#([0-9]{{1,6}});|([{LOOKALIKE}])|({LOOKALIKE_BYTES})|[{INVISIBLE}]",
+        *(name.replace("\\", r"\\") for name in NAMED_ESCAPES),
+    ]
+)
 # Either alphabet, perhaps wrapped into lines. Sixteen digits hold the shortest possible secret.
 BASE64_DIGIT = "[A-Za-z0-9+/_-]"
-BASE64_RUN = re.compile(
-    rf"(?<!{BASE64_DIGIT}){BASE64_DIGIT}{{16,}}+(?:(?<={BASE64_DIGIT}{{60}})\r?\n{BASE64_DIGIT}++)*+"
-)
+BASE64_NEXT_LINE = rf"(?<={BASE64_DIGIT}{{60}})\r?\n{BASE64_DIGIT}++"
+BASE64_RUN = re.compile(f"(?<!{BASE64_DIGIT}){BASE64_DIGIT}{{16,}}+(?:{BASE64_NEXT_LINE})*+")
 STANDARD_DIGITS = str.maketrans("-_", "+/", "\r\n")
 # Twelve characters of ASCII, also as UTF-16, or something for the Unicode decoder.
 READABLE = re.compile(rf"(?:[\t-\r -~]\x00?){{12}}|{LOOKALIKE_BYTES}")
@@ -59,7 +68,9 @@ class Decoded(NamedTuple):
 
 def unwrap(text: str, max_chars: int) -> Iterator[Decoded]:
     """Everything that lies just one wrapping deep in a text."""
-    yield from _unescape("url", PERCENT_ESCAPE, lambda match: chr(int(match[0][1:], 16)), text)
+    yield from _unescape("url", PERCENT_ESCAPE, _plain_byte, text)
+    if "+" in text:
+        yield from _unescape("form", PERCENT_ESCAPE, _plain_byte, text.replace("+", " "))
     yield from _unescape("unicode", UNICODE_ESCAPE, _plain_character, text)
     yield from _decode_base64(text)
     yield from _inflate(text, max_chars)
@@ -93,7 +104,13 @@ def _locate_in_pieces(pieces: list[tuple[int, int, int | None]], span: Span) ->
     return source(span[0])[0], source(span[1] - 1)[1]
 
 
+def _plain_byte(match: re.Match) -> str:
+    return chr(int(match[0][1:], 16))
+
+
 def _plain_character(match: re.Match) -> str:
+    if match[0] in NAMED_ESCAPES:
+        return NAMED_ESCAPES[match[0]]
     *hexadecimals, decimal, lookalike, encoded = match.groups("")
     if digits := "".join(hexadecimals):
         return chr(int(digits, 16))

@@ -76,6 +76,9 @@ def test_the_screen_passes_every_text_with_a_find(pieces):
         ("a%20b token%253Dabc%2564ef c%20", "token%253Dabc%2564ef", ["url", "url"]),
         ("x \\u0074oken=abcde\\u0066 y", "\\u0074oken=abcde\\u0066", ["unicode"]),
         ("/a/b/Li4gdG9rZW49YWJjZGVmIC4u", "dG9rZW49YWJjZGVm", ["base64"]),
+        ("?q=token+%3D+%22abc%2Bdef%22", "token+%3D+%22abc%2Bdef", ["form"]),
+        (r'"{\"token\": \"abc\/def\"}"', r"token\": \"abc\/def", ["unicode"]),
+        ("<p>token=&amp;quot;abcdef", "token=&amp;quot;abcdef", ["unicode", "unicode"]),
         ("1%25 token=abcdef", "token=abcdef", []),
     ],
 )
@@ -110,7 +113,7 @@ def test_plain_finds_equal_brute_force(spark):
     texts = ["".join(rng.choices(pieces, [1] * 5 + [5] * 2 + [1] * 7, k=60)) for _ in range(300)]
     texts += [*ODD_TEXTS, f"{prose(rng, 100_000)} {SECRETS['hex']}"]
     found = by_id(with_secrets(with_clashes(documents(spark, texts))), "secrets")
-    plain = [[(s["kind"], s["start"], s["end"]) for s in row if not s["wrappings"]] for row in found]
+    plain = [[tuple(s.values())[:3] for s in row if not s["wrappings"]] for row in found]
     assert plain == list(map(brute_force.plain_secrets, texts))
 
 
