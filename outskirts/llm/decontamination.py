@@ -23,7 +23,10 @@ from outskirts.llm.words import ALPHANUMERICS, Words
 from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
 
-PROBE = "hash long, position int, context_start int, context array<string>, known_before array<int>"
+# An occurrence of a prefix shingle, the words around it, and for each of those a running count of
+# the benchmark's shingles that begin before it.
+PROBE = """struct<
+    hash long, position int, context_start int, context array<string>, known_before array<int>>"""
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,7 @@ def find_contamination(
         rare=build_filter(prefixes.frame, prefixes.n_rows),
     )
     keyed = docs.select(row_key().alias("row_key"), "text")
-    probed = with_computed(keyed, whole_text(), probe, f"n_words long, probes array<struct<{PROBE}>>")
+    probed = with_computed(keyed, whole_text(), probe, f"n_words long, probes array<{PROBE}>")
     rows = store(probed.drop("text").withColumn("row", F.monotonically_increasing_id())).frame
 
     candidates = join_lookup(rows.select("row", "n_words", F.inline("probes")), prefixes, ["hash"])
@@ -205,7 +208,7 @@ def _find_probes(
     words = Words(texts, ALPHANUMERICS, lower_ascii=True)
     if not reaches:
         return {"n_words": words.counts, "probes": [[]] * len(texts)}
-    owners, probes = zip(*(_probes_of(words, n, reach, known, rare) for n, reach in reaches.items()))
+    owners, probes = zip(*(_probes_of(words, n, reaches[n], known, rare) for n in reaches))
     owners = np.concatenate(owners)
     by_text = pa.concat_arrays(probes).take(np.argsort(owners))
     n_probes = np.bincount(owners, minlength=len(texts))

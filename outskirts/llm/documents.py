@@ -18,7 +18,7 @@ def whole_text(name: str = "text") -> Column:
 
 
 def row_key() -> Column:
-    """A key that is never null and tells apart rows which share an id. It sorts by id, null last."""
+    """A key, never null, that tells apart the texts of one id. It sorts by id, with null last."""
     return F.struct(
         F.col("doc_id").isNull().alias("no_id"),
         F.col("doc_id").alias("doc_id"),

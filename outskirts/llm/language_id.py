@@ -47,7 +47,7 @@ MARGIN_SLOPE = 4.0
 
 @dataclass(frozen=True)
 class Tournament:
-    """Machines for all pairs of ``names``: a row of ``weights`` is positive for the pair's first."""
+    """A row of ``weights`` for each pair of ``names``, which is positive for the pair's first."""
 
     names: list[str]
     weights: np.ndarray

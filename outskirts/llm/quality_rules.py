@@ -110,7 +110,7 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = 10_000
 
 
 def with_verdicts(statistics: DataFrame, model: QualityModel) -> DataFrame:
-    """Add, or replace, ``anomaly`` and ``kept``: no fixed rule fails, nor is the threshold passed."""
+    """Add, or replace, ``anomaly`` and ``kept``: whether rules and forest both pass."""
     scored = with_computed(statistics, _shares(), model.score, "anomaly double")
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= model.threshold))
 

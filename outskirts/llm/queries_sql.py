@@ -1,12 +1,14 @@
 """What the text queries without a learned model give, in DuckDB SQL."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _ALPHANUMERICS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _NON_SPACES = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 
 
 def _runs(n: int | str) -> str:
-    """The list of all runs of ``n`` of the ``words``. Fewer words, if there are any, are one run."""
+    """All runs of ``n`` of the ``words``. Fewer words, if there are any, are one run."""
     n_runs = f"greatest(len(words) - {n} + 1, least(len(words), 1))"
     return f"[array_to_string(words[i:i + {n} - 1], ' ') FOR i IN range(1, {n_runs} + 1)]"
 

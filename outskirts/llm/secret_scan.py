@@ -71,7 +71,7 @@ def with_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """Replace every find in ``text`` by a mask, overlapping ones by one. All else stays as it is."""
+    """Put a mask for every find in ``text``, and one for overlapping finds. Null stays null."""
     name = unused_name(docs)
     masked = with_computed(docs, whole_text(), lambda t: {name: _mask_all(t)}, f"{name} string")
     return masked.withColumn("text", F.coalesce(name, "text")).drop(name)

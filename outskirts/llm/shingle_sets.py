@@ -39,9 +39,10 @@ class Similarity:
 
 
 def summarise_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Store each row's ``row_key``, ``row`` number, and its set's ``digest``, ``size`` and ``head``.
+    """Store each row's ``row_key`` and ``row`` number with its set's ``digest`` and ``size``.
 
-    If more than ``spare`` tokens of the head are in no other head, the set has no partner.
+    ``head`` has the set's first tokens. If more than ``spare`` of them are in no other head, the
+    set has no partner.
     """
     rows = with_computed(
         docs.select(row_key().alias("row_key"), "text"),

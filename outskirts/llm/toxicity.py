@@ -33,7 +33,7 @@ MAX_ITERATIONS = 40
 
 
 class BayesFeatures:
-    """The ``buckets`` that serve as features, in ascending order, and their log-count ``ratios``."""
+    """The ascending ``buckets`` that serve as features, and their log-count ``ratios``."""
 
     def __init__(self, buckets: np.ndarray, ratios: np.ndarray):
         self.buckets, self.ratios = buckets, ratios
@@ -106,7 +106,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """Add, or replace, ``score`` and ``predicted``: 1 from the threshold on. Null scores as empty."""
+    """Add, or replace, ``score`` and ``predicted``, 1 from the threshold on. Null is empty."""
     scored = with_computed(docs, whole_text(), model.score, "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -32,7 +32,8 @@ def tokenizer_path(name):
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def pair(request):
-    return BpeCodec(tokenizer_path(request.param)), Tokenizer.from_file(tokenizer_path(request.param))
+    path = tokenizer_path(request.param)
+    return BpeCodec(path), Tokenizer.from_file(path)
 
 
 def by_library(library, texts):

@@ -71,7 +71,8 @@ def test_computed_columns_replace_namesakes_and_see_only_valid_text(spark):
 
 def test_a_filter_passes_all_its_hashes_and_few_others(spark):
     hashes = spark.range(21_000).select("id", F.xxhash64("id").alias("hash"))
-    passing = may_hold(build_filter(hashes.where("id < 1000"), 1000), hashes.toArrow()[1].to_numpy())
+    words = build_filter(hashes.where("id < 1000"), 1000)
+    passing = may_hold(words, hashes.toArrow()["hash"].to_numpy())
     assert passing[:1000].all() and passing[1000:].sum() < 10
 
 
@@ -83,7 +84,7 @@ def test_a_sample_is_bounded_and_takes_a_rare_label_whole(spark):
 
 
 def test_a_long_path_and_a_large_star_are_one_component_each(spark):
-    edges = spark.range(2000).selectExpr("id AS a", "if(id < 40, id + 1, 1999) AS b").where("a != 40")
+    edges = spark.range(2000).selectExpr("id AS a", "if(id <= 40, abs(id - 1), 1999) AS b")
     components = label_components(edges).groupBy("label").agg(F.min("node"), F.count("*"))
     assert sorted(row[1:] for row in components.collect()) == [(0, 41), (41, 1959)]
 

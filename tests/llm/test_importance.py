@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pytest
@@ -23,7 +23,7 @@ def test_weights_are_the_likelihood_ratio_of_two_smoothed_models(spark):
     ratios = fit_log_ratios(documents(spark, target), documents(spark, raw), n_buckets)
     weighed = with_importance(with_clashes(documents(spark, raw)), ratios)
 
-    in_target, in_raw = (Counter(g for text in texts for g in ngrams(text)) for texts in (target, raw))
+    in_target, in_raw = (Counter(chain(*map(ngrams, texts))) for texts in (target, raw))
 
     def log_ratio(gram):
         p_raw = (in_raw[gram] + 1) / (in_raw.total() + n_buckets)

@@ -60,4 +60,5 @@ def test_texts_without_a_letter_are_undetermined_and_long_ones_are_read_whole(sp
 def test_a_single_language_always_wins_and_none_is_undetermined(spark):
     docs = documents(spark, ["word"], lang=["fr"])
     for training, expected in ((docs, ("fr", 1.0)), (docs.limit(0), ("und", 0.0))):
-        assert by_id(with_language(docs, fit_languages(training)), "lang_pred", "score") == [expected]
+        predicted = with_language(docs, fit_languages(training))
+        assert by_id(predicted, "lang_pred", "score") == [expected]

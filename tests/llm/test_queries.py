@@ -14,8 +14,6 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from outskirts.llm import queries, queries_sql
-from outskirts.llm.decontamination import Overlap
-from outskirts.llm.shingle_sets import Similarity
 from outskirts.plans.scratch import store
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force

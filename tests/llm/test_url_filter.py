@@ -20,7 +20,7 @@ def slug(n):
 
 def test_urls_are_split_and_the_longest_fitting_rule_decides(spark):
     expected = {
-        "http://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
+        "http://A.Example.NET/en/?q=/de/#f": ("a.example.net", "/en/", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
         "x://net/\n://org/fr/": ("net", "/\n://org/fr/", "net/", "block"),

@@ -66,7 +66,8 @@ def test_a_plain_decompressor_reads_the_bundles_as_well_formed_records(archive):
         while version := stream.readline():
             fields = dict(line.split(b": ", 1) for line in iter(stream.readline, b"\r\n"))
             block = stream.read(int(fields[b"Content-Length"]))
-            assert (version, block[:8], stream.read(4)) == (b"WARC/1.1\r\n", b"HTTP/1.1", b"\r\n" * 2)
+            assert version == b"WARC/1.1\r\n" and block.startswith(b"HTTP/1.1 200")
+            assert stream.read(4) == b"\r\n\r\n"
             n_records += 1
     assert n_records == len(ROWS)
 
@@ -74,7 +75,8 @@ def test_a_plain_decompressor_reads_the_bundles_as_well_formed_records(archive):
 def test_one_record_is_fetched_by_its_id(spark, archive):
     index = read_index(spark, str(archive))
     entry = index.where("frame > 0 AND offset > 0 AND page_id < 150").first()
-    (record,) = read_records(str(archive), index.where(index.record_id == entry.record_id)).collect()
+    wanted = index.where(index.record_id == entry.record_id)
+    (record,) = read_records(str(archive), wanted).collect()
     assert record.payload.decode() == ROWS[entry.page_id][2]
 
 
