@@ -151,11 +151,19 @@ def _train_machines(sample: DataFrame, contests: list[tuple[list[str], list[str]
 
 
 def _train_machine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train the one machine of a task. Texts may be of any length, as only features are kept."""
+    examples = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            machine = row["machine"]
+            examples[row["doc_id"], row["sign"]] = _features(row["text"])
+    order = sorted(examples)
+    weights = _solve([examples[key] for key in order], [sign for _, sign in order])
+    yield pa.record_batch({"machine": [machine], "weights": [weights]})
+
+
+def _solve(features: list[tuple[np.ndarray, np.ndarray]], signs: list[int]) -> np.ndarray:
     """Fit a soft-margin machine by dual coordinate descent (Hsieh et al., 2008)."""
-    order = [("doc_id", "ascending"), ("sign", "ascending")]
-    examples = pa.Table.from_batches(list(batches)).sort_by(order)
-    signs = examples["sign"].to_pylist()
-    features = [_features(text.as_py()) for text in examples["text"]]
     # Both sides weigh the same in all, however few examples one of them has.
     costs = {sign: COST * len(signs) / (2 * signs.count(sign)) for sign in (1, -1)}
     weights, alphas = np.zeros(NGRAMS.n_buckets + 1, np.float32), [0.0] * len(signs)
@@ -173,7 +181,7 @@ def _train_machine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 largest_step = max(largest_step, abs(step))
         if 2 * largest_step < TOLERANCE:
             break
-    yield pa.record_batch({"machine": examples["machine"][:1].to_numpy(), "weights": [weights]})
+    return weights
 
 
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
