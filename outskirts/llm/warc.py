@@ -9,6 +9,7 @@ belong to the archive. What a lost executor leaves behind is never read.
 """
 
 import math
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -163,7 +164,8 @@ def _format_record(date: str) -> Column:
 
 
 def _bundle_folder(spark: SparkSession, folder: str) -> str:
-    return SharedPath(spark, f"{folder}/bundles").uri()
+    """Its address for PyArrow, which calls Hadoop's ``s3a`` scheme ``s3``."""
+    return re.sub("^s3a:", "s3:", SharedPath(spark, f"{folder}/bundles").uri())
 
 
 def _write_bundles(
