@@ -8,7 +8,7 @@ tokens' bytes, a block at a time, to a UTF-8 state machine that holds back unfin
 import codecs
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from outskirts.llm.batches import (
     Columns,
     cut_strings,
-    offsets_of,
     slices,
     string_bytes,
     to_lists,
@@ -30,10 +29,11 @@ from outskirts.llm.merge_transducer import MergeTransducer
 from outskirts.llm.tokenizer_file import read_tokenizer
 
 # Large slices of text repeat more of their words, while the transducer is fastest on small ones.
-SLICE_BYTES = 2**23
+SLICE_BYTES = 2**22
 TRANSDUCER_BYTES = 2**17
 IDS_PER_BLOCK = 2**16
-SPECIAL_MARK = b"\xff"
+# No valid text has a lone surrogate, and no normalizer changes one or looks across it.
+PIECE_END = "\ud800"
 # The bytes with which white space can begin in UTF-8.
 SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -49,17 +49,12 @@ class BpeCodec:
         self._file = read_tokenizer(path)
         self.transducer = MergeTransducer(self._file.symbols, self._file.merges.tolist())
         longest_first = sorted(self._file.special_ids, key=len, reverse=True)
-        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._specials = re.compile(("|".join(map(re.escape, longest_first)) or "(?!)").encode())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. None may be null."""
         data, offsets = string_bytes(texts)
-        raw = np.frombuffer(data, np.uint8)
-        # Neither normalising nor finding words looks across the last space before a word.
-        spaces = np.flatnonzero(raw[:-1] == ord(" "))
-        spaces = spaces[~np.isin(raw[spaces + 1], SPACE_LEADS, kind="table")]
-        cuts = np.insert(spaces, np.searchsorted(spaces, offsets), offsets)
-        encoded = []
+        cuts, encoded = self._find_cuts(data, offsets), []
         for pieces in slices(cut_strings(data, cuts), 4 * SLICE_BYTES):
             distinct = pieces.dictionary_encode()
             encoded.append(self._encode_pieces(distinct.dictionary).take(distinct.indices))
@@ -75,33 +70,41 @@ class BpeCodec:
             return TokenDecoder([token and self._file.restore(token) for token in spellings], 0)
         return TokenDecoder([token and f" {token}".encode() for token in spellings], 1)
 
+    def _find_cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
+        """The borders of texts and special tokens, and the last space before each word."""
+        raw = np.frombuffer(data, np.uint8)
+        spaces = np.flatnonzero(raw[:-1] == ord(" "))
+        spaces = spaces[~np.isin(raw[spaces + 1], SPACE_LEADS, kind="table")]
+        borders = [offsets[0]]
+        for start, end in pairwise(offsets.tolist()):
+            borders += chain(*(found.span() for found in self._specials.finditer(data, start, end)))
+            borders.append(end)
+        return np.insert(spaces, np.searchsorted(spaces, borders), borders)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        words = [self._split(piece) for piece in pieces.to_numpy(zero_copy_only=False)]
-        distinct = pa.array(chain.from_iterable(words), pa.large_binary()).dictionary_encode()
-        # A special token is marked by a first byte that UTF-8 never has, and bypasses the merges.
-        special = pc.starts_with(distinct.dictionary, SPECIAL_MARK)
-        numbers = pc.indices_nonzero(special).to_numpy().astype(np.int64)
-        ids = [int(word[1:]) for word in distinct.dictionary.take(numbers).to_pylist()]
-        plain = pc.if_else(special, pa.scalar(b"", pa.large_binary()), distinct.dictionary)
-        emitted, first = [(numbers, np.array(ids, np.int32))], 0
-        for some in slices(plain, TRANSDUCER_BYTES):
+        joined = PIECE_END.join(pieces.to_numpy(zero_copy_only=False))
+        for normalize in self._file.normalizers:
+            joined = normalize(joined)
+        words, borders = [], [0]
+        for piece in joined.split(PIECE_END):
+            words += self._file.find_words(piece)
+            borders.append(len(words))
+        distinct = pa.array(words, pa.large_binary()).dictionary_encode()
+        merged = _regroup(self._merge_words(distinct.dictionary).take(distinct.indices), borders)
+
+        special_ids = self._file.special_ids
+        specials = pa.array([[number] for number in special_ids.values()], merged.type)
+        which = pc.index_in(pieces, pa.array(list(special_ids), pieces.type))
+        return pc.coalesce(specials.take(which), merged)
+
+    def _merge_words(self, words: pa.Array) -> pa.ListArray:
+        emitted, first = [(np.empty(0, np.int64), np.empty(0, np.int32))], 0
+        for some in slices(words, TRANSDUCER_BYTES):
             emitted += ((first + n, ids) for n, ids in self.transducer.run(*string_bytes(some)))
             first += len(some)
         numbers, tokens = map(np.concatenate, zip(*emitted))
-        lengths = np.bincount(numbers, minlength=len(plain))
-        by_word = to_lists(tokens[np.argsort(numbers, kind="stable")], lengths)
-        return _regroup(by_word.take(distinct.indices), offsets_of(list(map(len, words))))
-
-    def _split(self, piece: str) -> list[str | bytes]:
-        words = []
-        for number, part in enumerate(self._specials.split(piece)):
-            if number % 2:
-                words.append(b"%b%d" % (SPECIAL_MARK, self._file.special_ids[part]))
-                continue
-            for normalize in self._file.normalizers:
-                part = normalize(part)
-            words += self._file.find_words(part)
-        return words
+        lengths = np.bincount(numbers, minlength=len(words))
+        return to_lists(tokens[np.argsort(numbers, kind="stable")], lengths)
 
 
 class TokenDecoder:
@@ -152,10 +155,22 @@ def with_decoded(rows: DataFrame, codec: BpeCodec, readable: bool = False) -> Da
     return with_computed(rows, F.col("token_ids"), decode, "decoded string")
 
 
+def with_round_trip(docs: DataFrame, codec: BpeCodec) -> DataFrame:
+    """:func:`with_token_ids` and :func:`with_decoded` in one Python worker instead of two."""
+    decoder = codec.decoder()
+
+    def code(texts: pa.Array) -> Columns:
+        ids = codec.encode(texts)
+        return {"token_ids": ids, "decoded": decoder.decode(ids)}
+
+    added = "token_ids array<int>, decoded string"
+    return with_computed(docs, whole_text(), code, added, SLICE_BYTES)
+
+
 def _blocks(ids: np.ndarray) -> Iterator[np.ndarray]:
     return (ids[start : start + IDS_PER_BLOCK] for start in range(0, len(ids), IDS_PER_BLOCK))
 
 
-def _regroup(lists: pa.ListArray, borders: np.ndarray) -> pa.ListArray:
+def _regroup(lists: pa.ListArray, borders: np.ndarray | list[int]) -> pa.ListArray:
     """Join the lists between consecutive borders."""
     return pa.ListArray.from_arrays(lists.offsets.take(borders), lists.values)

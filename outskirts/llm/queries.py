@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.llm.bpe import BpeCodec, with_decoded, with_token_ids
+from outskirts.llm.bpe import BpeCodec, with_round_trip
 from outskirts.llm.decontamination import Overlap, find_contamination
 from outskirts.llm.documents import known_labels
 from outskirts.llm.importance import fit_log_ratios, resample
@@ -149,7 +149,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again: the number of tokens, and digests of both."""
     docs, codec = read_text_table(spark, data_dir, "documents"), word_codec()
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return with_decoded(with_token_ids(docs, codec), codec).select(
+    return with_round_trip(docs, codec).select(
         "doc_id",
         _length("token_ids").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

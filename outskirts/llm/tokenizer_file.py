@@ -91,8 +91,7 @@ def _normalizer(step: dict) -> Callable[[str], str]:
         # Letters are lowered one by one, so a capital sigma never becomes a final one.
         return lambda text: text.replace("Σ", "σ").lower()
     _require(step == COLLAPSE_SPACES, "normalizer")
-    spaces = regex.compile(r"\s+")
-    return lambda text: text if text.isprintable() and "  " not in text else spaces.sub(" ", text)
+    return partial(regex.compile(r"\s{2,}|[^\S ]").sub, " ")
 
 
 def _word_finder(steps: list[dict]) -> Callable[[str], list[str]]:
