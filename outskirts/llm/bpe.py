@@ -32,8 +32,6 @@ from outskirts.llm.tokenizer_file import read_tokenizer
 SLICE_BYTES = 2**22
 TRANSDUCER_BYTES = 2**17
 IDS_PER_BLOCK = 2**16
-# No valid text has a lone surrogate, and no normalizer changes one or looks across it.
-PIECE_END = "\ud800"
 # The bytes with which white space can begin in UTF-8.
 SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -82,13 +80,7 @@ class BpeCodec:
         return np.insert(spaces, np.searchsorted(spaces, borders), borders)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        joined = PIECE_END.join(pieces.to_numpy(zero_copy_only=False))
-        for normalize in self._file.normalizers:
-            joined = normalize(joined)
-        words, borders = [], [0]
-        for piece in joined.split(PIECE_END):
-            words += self._file.find_words(piece)
-            borders.append(len(words))
+        words, borders = self._file.words.split(pieces.to_numpy(zero_copy_only=False))
         distinct = pa.array(words, pa.large_binary()).dictionary_encode()
         merged = _regroup(self._merge_words(distinct.dictionary).take(distinct.indices), borders)
 

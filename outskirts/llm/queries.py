@@ -66,14 +66,15 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and a digest of each document's plain secrets, and their spans with the hidden ones."""
+    """Counts and a digest of each document's plain secrets, and the spans of hidden ones too."""
 
     def listed(secrets: str) -> Column:
-        return F.expr(f"array_join(transform({secrets}, s -> concat_ws(':', {fields})), ',')")
+        entries = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(entries, ",")
 
-    fields = "s.kind, string(s.start), string(s.end)"
     scanned = with_secrets(read_text_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return scanned.withColumn("plain", F.expr("filter(secrets, s -> size(s.wrappings) = 0)")).select(
+    plain = F.expr("filter(secrets, s -> size(s.wrappings) = 0)")
+    return scanned.withColumn("plain", plain).select(
         "doc_id",
         *(_length(f"filter(plain, s -> s.kind = '{kind}')").alias(f"n_{kind}") for kind in RULES),
         F.sha2(listed("plain"), 256).alias("base_sha256"),
@@ -98,9 +99,8 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     good_ids = labels.where("label = 1").select("doc_id")
     log_ratios = fit_log_ratios(join_lookup(docs, good_ids, ["doc_id"], "left_semi"), docs)
     share = labels.agg(F.expr("coalesce(avg(label), 1D)")).first()[0]
-    return resample(docs, log_ratios, share).select(
-        "doc_id", _in_fold(0, 5).alias("held_out"), "n_grams", "log_weight", "gumbel_key", "selected"
-    )
+    drawn = resample(docs, log_ratios, share).withColumn("held_out", _in_fold(0, 5))
+    return drawn.select("doc_id", "held_out", "n_grams", "log_weight", "gumbel_key", "selected")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

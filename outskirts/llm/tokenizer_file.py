@@ -1,14 +1,16 @@
 """Reading a byte-level BPE tokenizer from a ``tokenizer.json``."""
 
 import json
+import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import regex
+from tokenizers import Tokenizer
 
 # How a byte-level pre-tokenizer finds words, unless the file has a pattern of its own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -18,6 +20,45 @@ BYTE_OF_LETTER = {byte: byte for byte in VISIBLE_BYTES} | dict(
     enumerate(sorted(set(range(256)) - set(VISIBLE_BYTES)), 0x100)
 )
 COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# No valid text has a lone surrogate, and no normalizer changes one or looks across it.
+PIECE_END = "\ud800"
+
+
+class WordFinder:
+    """Normalises pieces of text and cuts them into the words that are merged, each by itself.
+
+    Python and the tokenizers library follow different versions of Unicode. The few pieces with a
+    character newer than Unicode 3.2 are therefore left to the library's own, slower steps.
+    """
+
+    def __init__(self, config: dict):
+        self._normalizers = list(map(_normalizer, _steps(config["normalizer"], "normalizers")))
+        self._find_words = _word_finder(_steps(config["pre_tokenizer"], "pretokenizers"))
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        self._library = Tokenizer.from_str(json.dumps(config | {"model": no_model}))
+        is_old = bytes(unicodedata.ucd_3_2_0.category(chr(code)) != "Cn" for code in range(2**16))
+        old = (rf"\u{run.start():04x}-\u{run.end() - 1:04x}" for run in re.finditer(b"\1+", is_old))
+        self._newer = re.compile(f"[^{''.join(old)}]")
+
+    def split(self, pieces: Sequence[str]) -> tuple[list[str | bytes], list[int]]:
+        """The words of all pieces, and the offsets between which those of each piece lie."""
+        joined = PIECE_END.join(pieces)
+        any_newer = self._newer.search(joined)
+        for normalize in self._normalizers:
+            joined = normalize(joined)
+        words, offsets = [], [0]
+        for piece, normalized in zip(pieces, joined.split(PIECE_END)):
+            if any_newer and self._newer.search(piece):
+                words += self._split_by_library(piece)
+            else:
+                words += self._find_words(normalized)
+            offsets.append(len(words))
+        return words, offsets
+
+    def _split_by_library(self, piece: str) -> list[bytes]:
+        if self._normalizers:
+            piece = self._library.normalizer.normalize_str(piece)
+        return [_unspell(word) for word, _ in self._library.pre_tokenizer.pre_tokenize_str(piece)]
 
 
 @dataclass(frozen=True)
@@ -26,16 +67,14 @@ class TokenizerFile:
 
     Attributes:
         special_ids: The tokens that are found in the raw text, before all else.
-        normalizers: What is then done to the text between those.
-        find_words: What cuts the result into the words that are merged, each by itself.
+        words: What finds the words in the text between those.
         symbols: The id of each byte within a word, and in a second row at the end of one.
         merges: The left, the right and the merged id of each rule, by rank.
         spellings: How each id is written in the file, with ``word_end`` if it ends a word.
     """
 
     special_ids: dict[str, int]
-    normalizers: list[Callable[[str], str]]
-    find_words: Callable[[str], list[str]]
+    words: WordFinder
     symbols: np.ndarray
     merges: np.ndarray
     spellings: list[str | None]
@@ -47,7 +86,7 @@ class TokenizerFile:
         if spelling in self.special_ids:
             return spelling.encode()
         stem = spelling.removesuffix(self.word_end)
-        return stem.translate(BYTE_OF_LETTER).encode("latin-1") + b" " * (stem != spelling)
+        return _unspell(stem) + b" " * (stem != spelling)
 
 
 def read_tokenizer(path: str) -> TokenizerFile:
@@ -70,8 +109,7 @@ def read_tokenizer(path: str) -> TokenizerFile:
     pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
     return TokenizerFile(
         special_ids=special_ids,
-        normalizers=[_normalizer(step) for step in _steps(config["normalizer"], "normalizers")],
-        find_words=_word_finder(_steps(config["pre_tokenizer"], "pretokenizers")),
+        words=WordFinder(config),
         symbols=np.array([[ids[c + end] for c in letters] for end in ("", word_end)], np.int32),
         merges=np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32),
         spellings=[spellings.get(number) for number in range(max(spellings) + 1)],
@@ -80,6 +118,10 @@ def read_tokenizer(path: str) -> TokenizerFile:
     )
 
 
+def _unspell(letters: str) -> bytes:
+    return letters.translate(BYTE_OF_LETTER).encode("latin-1")
+
+
 def _steps(component: dict | None, key: str) -> list[dict]:
     return component.get(key, [component]) if component else []
 

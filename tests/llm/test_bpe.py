@@ -49,6 +49,14 @@ def test_ids_and_decoded_texts_equal_the_library(pair, texts):
     assert list(zip(ids.to_pylist(), codec.decoder().decode(ids))) == by_library(library, texts)
 
 
+def test_characters_of_every_unicode_version_are_treated_as_by_the_library(pair):
+    codes = [*range(0x2000), *range(0x2000, 0xD800, 7), *range(0xF900, 0x34000, 23)]
+    texts = [f"a{chr(code)}b {chr(code)}\u0301\u0323" for code in codes]
+    codec, library = pair
+    expected = [ids for ids, _ in by_library(library, texts)]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_odd_rows_and_words_far_longer_than_the_buffer_equal_the_library(spark, pair):
     rng, (codec, library) = random.Random(0), pair
     word = "".join(rng.choices(string.ascii_lowercase + "é漢", k=5 * codec.transducer.buffer_size))
