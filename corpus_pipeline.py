@@ -5,8 +5,6 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables `
 and blank texts go in the first stage, and repeated rows in the second. No rows give no rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_text_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir)).frame
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet, read by the next stage, and freed when that one is done.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_text_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return store_outcome(spark, lambda: stage(spark, after(n_stages - 1), sf_dir)).frame
+
+    return after(len(STAGES))
