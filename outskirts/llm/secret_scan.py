@@ -32,7 +32,7 @@ RULES = {
 UNSCANNED = "unscanned"
 KINDS = (*RULES, UNSCANNED)
 # The layers of a text may have so many characters, and so many more for each of its own.
-BUDGET_CHARS, BUDGET_FACTOR = 2**25, 16
+BUDGET_CHARS, BUDGET_FACTOR = 2**25, 64
 MASK = "[REDACTED]"
 
 # Whatever a rule or a decoder needs in order to match. A base64 run is no plain word: among 16 of
@@ -103,13 +103,13 @@ def _layers(text: str, budget: int) -> Iterator[tuple[str | None, tuple[Decoded,
         yield layer, path
         for inner in unwrap(layer, budget):
             inner_path = (*path, inner)
-            span = _trace(inner.whole(), inner_path)
-            if (inner.text, span) in seen:
+            identity = hash(inner.text), _trace(inner.whole(), inner_path)
+            if identity in seen:
                 continue
             if inner.text is None or len(inner.text) > budget:
                 yield None, inner_path
             else:
-                seen.add((inner.text, span))
+                seen.add(identity)
                 budget -= len(inner.text)
                 worklist.append((inner.text, inner_path))
 
