@@ -1,6 +1,7 @@
-"""A Spark session for the command line and for scripts that do not bring their own."""
+"""A Spark session for the command line and for scripts, and settings for a caller's own session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,16 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and the resources are left to ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("outskirts").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value within the block, unless the session has chosen one."""
+    is_unset = spark.conf.get(key, None) is None
+    if is_unset:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(key)

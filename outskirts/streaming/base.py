@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from outskirts.defaults import GROUP_KEY, POINT_ID
 from outskirts.operators.cleaning import usable_points
 from outskirts.operators.scaling import Bounds
 from outskirts.plans.scratch import Stored, scratch_scope, store
-from outskirts.session import SETTINGS, STATE_PROVIDER
+from outskirts.session import SETTINGS, STATE_PROVIDER, default_setting
 from outskirts.sources.tables import SCHEMAS
 from outskirts.sources.versions import Versions
 
@@ -70,7 +69,7 @@ class FeedJob(StreamJob):
         """Take in a batch's first deliveries, with the ``first`` and ``last`` second of arrival."""
 
     def _launch(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        with _default_setting(stream.sparkSession, STATE_PROVIDER, SETTINGS[STATE_PROVIDER]):
+        with default_setting(stream.sparkSession, STATE_PROVIDER, SETTINGS[STATE_PROVIDER]):
             return super()._launch(stream, **trigger)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -129,15 +128,3 @@ def _thin_out(points: DataFrame) -> DataFrame:
             yield batch.take(np.unique(batch[POINT_ID].to_numpy(), return_index=True)[1])
 
     return points.mapInArrow(thin_out, points.schema)
-
-
-@contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    is_unset = spark.conf.get(key, None) is None
-    if is_unset:
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(key)
