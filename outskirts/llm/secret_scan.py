@@ -22,7 +22,7 @@ from outskirts.llm.decoders import Decoded, Span, unwrap
 from outskirts.llm.documents import unused_name, whole_text
 
 KEYWORDS = "password|passwd|secret|token|api_?key"
-# For each kind of secret, its pattern and the fewest characters of the pattern's group.
+# For each kind of secret, a pattern whose group is the secret, and its fewest characters.
 RULES = {
     "assign": (re.compile(rf"""(?ai:{KEYWORDS})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 6),
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 20),
@@ -63,7 +63,7 @@ class Secret(NamedTuple):
 def with_secrets(docs: DataFrame) -> DataFrame:
     """Add, or replace, ``secrets``: the text's :class:`Secret` finds, by start, kind and end.
 
-    A span is a whole match, so that of an assignment includes its keyword. Finds in the plain text
+    A span is the secret itself, so that of an assignment is its value. Finds in the plain text
     have no wrappings. Null and empty texts have no finds, and every row is scanned by itself.
     """
     added = "secrets array<struct<kind string, start int, end int, wrappings array<string>>>"
@@ -118,7 +118,7 @@ def _scan(layer: str) -> Iterator[tuple[str, Span, str]]:
     for kind, (pattern, fewest) in RULES.items():
         for match in pattern.finditer(layer):
             if len(match[1]) >= fewest:
-                yield kind, match.span(), match[1]
+                yield kind, match.span(1), match[1]
 
 
 def _trace(span: Span, path: tuple[Decoded, ...]) -> Span:

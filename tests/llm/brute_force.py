@@ -69,7 +69,7 @@ def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        *(("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6),
+        *(("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]

@@ -39,14 +39,14 @@ def test_hits_equal_brute_force(request, session_name, overlap):
     assert by_id(found, "n_words", "hit_words", "item_ids") == expected
 
 
-def test_rows_are_dropped_by_their_own_whole_text_whatever_their_id(spark):
+def test_rows_are_dropped_by_their_own_whole_text_whatever_their_id(cramped):
     rng = random.Random(2)
     passage, clean = prose(rng, 10), prose(rng, 200_000)
     rows = [(1, passage), (1, "fine"), (1, "fine"), (2, f"{clean} {passage}"), (3, clean)]
     rows += [(4, passage)] * 300 + [(None, passage), (None, None)]
     ids, texts = zip(*rows)
-    docs = with_clashes(documents(spark, texts, ids))
-    kept = drop_contaminated(docs, benchmark(spark, [(0, passage)]))
+    docs = with_clashes(documents(cramped, texts, ids))
+    kept = drop_contaminated(docs, benchmark(cramped, [(0, passage)]))
     assert kept.columns == docs.columns
     assert by_id(kept, "text") == ["fine", "fine", clean, None]
 

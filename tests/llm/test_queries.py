@@ -158,7 +158,7 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tables, tmp_path
     for (_, stage), expected in zip(filters, survivors, strict=True):
         before, docs = docs, store(stage(spark, docs, data_dir)).frame
         assert docs.dtypes == before.dtypes and by_id(docs, "doc_id") == expected
-    final = [first, f"{second} [REDACTED]"]
+    final = [first, f"{second} token=[REDACTED]"]
     assert by_id(docs, "text", "n_chars") == [(text, len(text)) for text in final]
     expected = [library.encode(text, add_special_tokens=False).ids for text in final]
     assert by_id(tokenize(spark, docs, data_dir), "token_ids") == expected

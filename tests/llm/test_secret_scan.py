@@ -73,13 +73,13 @@ def test_the_screen_passes_every_text_with_a_find(pieces):
 @pytest.mark.parametrize(
     ("text", "span", "wrappings"),
     [
-        ("a%20b token%253Dabc%2564ef c%20", "token%253Dabc%2564ef", ["url", "url"]),
-        ("x \\u0074oken=abcde\\u0066 y", "\\u0074oken=abcde\\u0066", ["unicode"]),
-        ("/a/b/Li4gdG9rZW49YWJjZGVmIC4u", "dG9rZW49YWJjZGVm", ["base64"]),
-        ("?q=token+%3D+%22abc%2Bdef%22", "token+%3D+%22abc%2Bdef", ["form"]),
-        (r'"{\"token\": \"abc\/def\"}"', r"token\": \"abc\/def", ["unicode"]),
-        ("<p>token=&amp;quot;abcdef", "token=&amp;quot;abcdef", ["unicode", "unicode"]),
-        ("1%25 token=abcdef", "token=abcdef", []),
+        ("a%20b token%253Dabc%2564ef c%20", "abc%2564ef", ["url", "url"]),
+        ("x \\u0074oken=\\u0061bcde\\u0066 y", "\\u0061bcde\\u0066", ["unicode"]),
+        ("/a/b/Li4gdG9rZW49YWJjZGVmIC4u", "YWJjZGVm", ["base64"]),
+        ("?q=token+%3D+%22abc%2Bdef%22", "abc%2Bdef", ["form"]),
+        (r'"{\"token\": \"abc\/def\"}"', r"abc\/def", ["unicode"]),
+        ("<p>token=&amp;quot;abcdef&amp;quot;", "abcdef", ["unicode", "unicode"]),
+        ("1%25 token=abcdef", "abcdef", []),
     ],
 )
 def test_spans_map_to_just_the_characters_that_encode_them(text, span, wrappings):
@@ -122,4 +122,5 @@ def test_redaction_masks_overlapping_finds_once_and_changes_nothing_else(spark):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, secret, secret]))
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
-    assert by_id(redacted, "text") == [*ODD_TEXTS, *["é [REDACTED], [REDACTED] and more"] * 2]
+    masked = "é token=[REDACTED], dG9rZW49[REDACTED] and more"
+    assert by_id(redacted, "text") == [*ODD_TEXTS, masked, masked]
