@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding with the vocabulary files of the ``tokenizers`` library.
 
 Texts are cut before spaces into pieces that can be encoded apart. A bounded number of pieces is
-handled at a time, and each distinct one goes through the merge transducer once. Decoding feeds the
-tokens' bytes, a block at a time, to a UTF-8 state machine that holds back unfinished characters.
+handled at a time, and those that a bounded memo does not know go through the merge transducer.
+Decoding feeds the tokens' bytes, a block at a time, to a UTF-8 state machine that holds back
+unfinished characters.
 """
 
 import codecs
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from outskirts.llm.batches import (
     Columns,
     cut_strings,
+    offsets_of,
     slices,
     string_bytes,
     to_lists,
@@ -28,10 +30,14 @@ from outskirts.llm.documents import whole_text
 from outskirts.llm.merge_transducer import MergeTransducer
 from outskirts.llm.tokenizer_file import read_tokenizer
 
-# Large slices of text repeat more of their words, while the transducer is fastest on small ones.
-SLICE_BYTES = 2**22
+# Until a text is complete, its ids are passed around packed into byte strings.
+ID = np.dtype(np.int32)
+# How much is looked up, merged and decoded at a time.
+PIECE_BYTES = 2**21
 TRANSDUCER_BYTES = 2**17
 IDS_PER_BLOCK = 2**16
+# The memo keeps the pieces that came first, among them the frequent ones, up to this size.
+MEMO_BYTES = 6 * 2**20
 # The bytes with which white space can begin in UTF-8.
 SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -48,15 +54,16 @@ class BpeCodec:
         self.transducer = MergeTransducer(self._file.symbols, self._file.merges.tolist())
         longest_first = sorted(self._file.special_ids, key=len, reverse=True)
         self._specials = re.compile(("|".join(map(re.escape, longest_first)) or "(?!)").encode())
+        self._memo: dict[str, bytes] = {}
+        self._memo_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. None may be null."""
         data, offsets = string_bytes(texts)
-        cuts, encoded = self._find_cuts(data, offsets), []
-        for pieces in slices(cut_strings(data, cuts), 4 * SLICE_BYTES):
-            distinct = pieces.dictionary_encode()
-            encoded.append(self._encode_pieces(distinct.dictionary).take(distinct.indices))
-        return _regroup(pa.concat_arrays(encoded), np.searchsorted(cuts, offsets))
+        cuts = self._find_cuts(data, offsets)
+        packed = [self._look_up(pieces) for pieces in slices(cut_strings(data, cuts), PIECE_BYTES)]
+        ids, ends = string_bytes(_regroup(pa.concat_arrays(packed), np.searchsorted(cuts, offsets)))
+        return to_lists(np.frombuffer(ids, ID), np.diff(ends) // ID.itemsize)
 
     def decoder(self, readable: bool = False) -> "TokenDecoder":
         """A decoder like the library's, which lists the spellings if the file names no decoder.
@@ -79,24 +86,36 @@ class BpeCodec:
             borders.append(end)
         return np.insert(spaces, np.searchsorted(spaces, borders), borders)
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. Only distinct pieces that are not in the memo are encoded."""
+        numbered = pieces.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._memo.get, distinct)), pa.large_binary())
+        new = numbered.dictionary.filter(known.is_null())
+        encoded = self._encode_pieces(new)
+        if self._memo_bytes + new.nbytes <= MEMO_BYTES:
+            self._memo_bytes += new.nbytes
+            self._memo.update(zip(*(a.to_numpy(zero_copy_only=False) for a in (new, encoded))))
+        return pc.replace_with_mask(known, known.is_null(), encoded).take(numbered.indices)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         words, borders = self._file.words.split(pieces.to_numpy(zero_copy_only=False))
         distinct = pa.array(words, pa.large_binary()).dictionary_encode()
         merged = _regroup(self._merge_words(distinct.dictionary).take(distinct.indices), borders)
 
         special_ids = self._file.special_ids
-        specials = pa.array([[number] for number in special_ids.values()], merged.type)
+        specials = pa.array([ID.type(n).tobytes() for n in special_ids.values()], merged.type)
         which = pc.index_in(pieces, pa.array(list(special_ids), pieces.type))
         return pc.coalesce(specials.take(which), merged)
 
-    def _merge_words(self, words: pa.Array) -> pa.ListArray:
-        emitted, first = [(np.empty(0, np.int64), np.empty(0, np.int32))], 0
+    def _merge_words(self, words: pa.Array) -> pa.Array:
+        emitted, first = [(np.empty(0, np.int64), np.empty(0, ID))], 0
         for some in slices(words, TRANSDUCER_BYTES):
             emitted += ((first + n, ids) for n, ids in self.transducer.run(*string_bytes(some)))
             first += len(some)
         numbers, tokens = map(np.concatenate, zip(*emitted))
-        lengths = np.bincount(numbers, minlength=len(words))
-        return to_lists(tokens[np.argsort(numbers, kind="stable")], lengths)
+        offsets = offsets_of(np.bincount(numbers, minlength=len(words))) * ID.itemsize
+        return _cut_bytes(tokens[np.argsort(numbers, kind="stable")].tobytes(), offsets)
 
 
 class TokenDecoder:
@@ -134,7 +153,7 @@ def with_token_ids(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     def encode(texts: pa.Array) -> Columns:
         return {"token_ids": codec.encode(texts)}
 
-    return with_computed(docs, whole_text(), encode, "token_ids array<int>", SLICE_BYTES)
+    return with_computed(docs, whole_text(), encode, "token_ids array<int>")
 
 
 def with_decoded(rows: DataFrame, codec: BpeCodec, readable: bool = False) -> DataFrame:
@@ -155,14 +174,18 @@ def with_round_trip(docs: DataFrame, codec: BpeCodec) -> DataFrame:
         ids = codec.encode(texts)
         return {"token_ids": ids, "decoded": decoder.decode(ids)}
 
-    added = "token_ids array<int>, decoded string"
-    return with_computed(docs, whole_text(), code, added, SLICE_BYTES)
+    return with_computed(docs, whole_text(), code, "token_ids array<int>, decoded string")
 
 
 def _blocks(ids: np.ndarray) -> Iterator[np.ndarray]:
     return (ids[start : start + IDS_PER_BLOCK] for start in range(0, len(ids), IDS_PER_BLOCK))
 
 
-def _regroup(lists: pa.ListArray, borders: np.ndarray | list[int]) -> pa.ListArray:
-    """Join the lists between consecutive borders."""
-    return pa.ListArray.from_arrays(lists.offsets.take(borders), lists.values)
+def _regroup(packed: pa.Array, borders: np.ndarray | list[int]) -> pa.Array:
+    """Join the byte strings between consecutive borders."""
+    data, offsets = string_bytes(packed)
+    return _cut_bytes(data, offsets[borders])
+
+
+def _cut_bytes(data: bytes, offsets: np.ndarray) -> pa.Array:
+    return cut_strings(data, offsets).view(pa.large_binary())

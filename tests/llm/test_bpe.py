@@ -66,7 +66,8 @@ def test_odd_rows_and_words_far_longer_than_the_buffer_equal_the_library(spark,
 
 
 def test_results_do_not_depend_on_the_sizes_of_slices_and_blocks(pair, monkeypatch):
-    for name, size in (("SLICE_BYTES", 20), ("TRANSDUCER_BYTES", 30), ("IDS_PER_BLOCK", 1)):
+    sizes = {"PIECE_BYTES": 80, "TRANSDUCER_BYTES": 30, "IDS_PER_BLOCK": 1, "MEMO_BYTES": 99}
+    for name, size in sizes.items():
         monkeypatch.setattr(bpe, name, size)
     (codec, library), texts = pair, ["".join(random.Random(1).choices(PIECES, k=300))]
     ids = codec.encode(pa.array(texts))
