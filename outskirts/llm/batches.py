@@ -14,16 +14,15 @@ from outskirts.llm.documents import unused_name
 
 # The arrays that a slice of this size gives rise to stay in the processor's cache.
 SLICE_BYTES = 2**19
+# Spark hands Python up to 64 MiB at a time, of which each side keeps several copies outside the
+# heap. A session that has not chosen a size is given this one.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Columns = Mapping[str, Any]
 
 
 def with_computed(
-    rows: DataFrame,
-    source: Column,
-    compute: Callable[[pa.Array], Columns],
-    added: StructType | str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], added: StructType | str
 ) -> DataFrame:
     """Add the columns of the schema ``added``, replacing any of the same names.
 
@@ -36,9 +35,10 @@ def with_computed(
     @F.arrow_udf(struct)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for piece in slices(batch, slice_bytes):
+            for piece in slices(batch, SLICE_BYTES):
                 yield to_batch(compute(piece), schema).to_struct_array()
 
+    _keep_batches_small(rows)
     holder = unused_name(rows, *struct.names)
     fields = {name: F.col(holder)[name] for name in struct.names}
     return rows.withColumn(holder, computed(source)).withColumns(fields).drop(holder)
@@ -58,6 +58,7 @@ def map_slices(
         for columns in compute(pieces):
             yield to_batch(columns, schema)
 
+    _keep_batches_small(rows)
     return rows.select(source.alias("source")).mapInArrow(run, result)
 
 
@@ -104,3 +105,9 @@ def cut_strings(data: bytes, offsets: np.ndarray) -> pa.Array:
     """The UTF-8 strings between consecutive offsets, without copying them."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+
+
+def _keep_batches_small(rows: DataFrame) -> None:
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
