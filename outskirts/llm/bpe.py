@@ -77,13 +77,14 @@ class BpeCodec:
 
     def _find_cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
         """The borders of texts and special tokens, and the last space before each word."""
-        raw = np.frombuffer(data, np.uint8)
-        spaces = np.flatnonzero(raw[:-1] == ord(" "))
-        spaces = spaces[~np.isin(raw[spaces + 1], SPACE_LEADS, kind="table")]
         borders = [offsets[0]]
         for start, end in pairwise(offsets.tolist()):
             borders += chain(*(found.span() for found in self._specials.finditer(data, start, end)))
             borders.append(end)
+        raw = np.frombuffer(data, np.uint8)
+        spaces = np.flatnonzero(raw[:-1] == ord(" "))
+        spaces = spaces[~np.isin(raw[spaces + 1], SPACE_LEADS, kind="table")]
+        spaces = spaces[~np.isin(spaces + 1, borders, kind="table")]
         return np.insert(spaces, np.searchsorted(spaces, borders), borders)
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:

@@ -12,8 +12,10 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-# How a byte-level pre-tokenizer finds words, unless the file has a pattern of its own.
+# The supported ways to find words: with their spaces, as a byte-level pre-tokenizer does by itself,
+# or without. Neither looks across the last space before a word.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The bytes that stand for themselves in a token's spelling. The others are spelled from U+0100 on.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 BYTE_OF_LETTER = {byte: byte for byte in VISIBLE_BYTES} | dict(
@@ -143,7 +145,7 @@ def _word_finder(steps: list[dict]) -> Callable[[str], list[str]]:
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
+        ] if pattern == SPACELESS_PATTERN:
             return regex.compile(pattern).findall
     raise ValueError("The tokenizer has an unsupported pre-tokenizer.")
 

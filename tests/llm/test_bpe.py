@@ -110,6 +110,17 @@ def test_the_decoder_holds_back_unfinished_characters_and_skips_unknown_ids():
     assert decoder.decode(rows) == ["", "", "a \ufffd"]
 
 
+def test_spaces_before_the_end_of_a_text_or_a_special_token_stay_together(tmp_path):
+    config = json.loads(Path(tokenizer_path("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    model, path = config["model"], tmp_path / "merges_spaces.json"
+    model["vocab"]["ĠĠ"] = model["vocab"].pop("".join(model["merges"].pop()))
+    model["merges"].append(["Ġ", "Ġ"])
+    path.write_text(json.dumps(config))
+    texts = ["a  ", "b  <|endoftext|>c   d"]
+    expected = [ids for ids, _ in by_library(Tokenizer.from_file(str(path)), texts)]
+    assert BpeCodec(str(path)).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_setting_that_cannot_be_followed_is_refused(tmp_path):
     config = json.loads(Path(tokenizer_path("word_bpe_49k.json")).read_text(encoding="utf-8"))
     (tmp_path / "other.json").write_text(json.dumps(config | {"normalizer": {"type": "Strip"}}))
