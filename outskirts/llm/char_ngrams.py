@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from outskirts.llm.words import GOLDEN
-
+# Knuth's multiplier for hashing 32-bit numbers.
+MULTIPLIER = np.uint32(0x9E3779B1)
 # A long text is hashed so many characters at a time.
 PIECE_CHARS = 2**18
 
@@ -32,14 +32,14 @@ class CharNgrams:
         text = f" {' '.join(text.lower().split())} "
         for start in range(0, len(text), PIECE_CHARS):
             piece = text[start : start + PIECE_CHARS + self.longest - 1]
-            chars = np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.uint64)
-            hashes, found = np.full(len(chars), GOLDEN), []
+            chars = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
+            hashes, found = np.full(len(chars), MULTIPLIER), []
             for n in range(1, self.longest + 1):
                 following = chars[n - 1 :]
-                hashes = (hashes[: len(following)] ^ following) * GOLDEN
+                hashes = (hashes[: len(following)] ^ following) * MULTIPLIER
                 if n >= self.shortest:
                     found.append(hashes[:PIECE_CHARS])
-            yield (np.concatenate(found) >> (64 - self.bits)).astype(np.int32)
+            yield (np.concatenate(found) >> (32 - self.bits)).view(np.int32)
 
     def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The buckets that a text fills, in ascending order, and how many n-grams each holds."""
