@@ -19,12 +19,15 @@ from outskirts.llm.shingle_sets import Similarity, distinct_sets, find_candidate
 from outskirts.llm.signature_tree import link_blocks, root_signatures
 from outskirts.plans.scratch import Stored, store, store_outcome
 from outskirts.plans.skew import Shards, join_lookup
+from outskirts.session import default_setting
 
 BLOCK_TOKENS = 2**18
 # A set weighs at least this many tokens, which bounds the members of a block as well.
 LEAST_WEIGHT = 128
 # The blocks that share a token are paired in shards of this many.
 BLOCKS_PER_SHARD = 256
+# Every step ends in a stored table, so its shuffle files need not wait for a garbage collection.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def link_similar(
@@ -65,7 +68,8 @@ def link_similar(
         )
 
     spark = docs.sparkSession
-    return store_outcome(spark, link).frame
+    with default_setting(spark, FREE_SHUFFLES, "true"):
+        return store_outcome(spark, link).frame
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
