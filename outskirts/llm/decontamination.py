@@ -157,16 +157,18 @@ def _verify(candidates: DataFrame, overlap: Overlap) -> DataFrame:
     n_places = F.least(width, F.col("n_words").cast("int")) - n + 1
     n_known = F.get("known_before", offset + n_places) - F.get("known_before", offset)
     shared = F.array_intersect(_shingles(F.col("words"), overlap), _shingles(span, overlap))
+    is_copy = span == F.col("words")
     matches = (
         # The length bound: the document has room for enough shingles.
         candidates.where(n_places >= F.col("required"))
         .withColumn("start", F.explode(F.sequence(earliest, latest)))
         # The positional bound: enough places of this span hold any shingle of the benchmark.
         .where(n_known >= F.col("required"))
-        .where(F.size(shared) >= F.col("required"))
+        # Containment, which a copy has without its shingles being made.
+        .where(is_copy | (F.size(shared) >= F.col("required")))
     )
     if overlap.verbatim:
-        matches = matches.where(span == F.col("words"))
+        matches = matches.where(is_copy)
     return matches.select("row", "n_words", "start", "words")
 
 
