@@ -41,9 +41,15 @@ class CharNgrams:
                     found.append(hashes[:PIECE_CHARS])
             yield (np.concatenate(found) >> (32 - self.bits)).view(np.int32)
 
-    def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets that a text fills, in ascending order, and how many n-grams each holds."""
+    def count(self, text: str, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets that a text fills, in ascending order, and how many n-grams each holds.
+
+        Args:
+            wanted: For every bucket, whether to count it; all are counted by default.
+        """
         pieces = self.buckets(text)
+        if wanted is not None:
+            pieces = (piece[wanted.take(piece)] for piece in pieces)
         buckets, counts = np.unique(next(pieces), return_counts=True)
         for piece in pieces:
             totals = np.bincount(piece, minlength=self.n_buckets)

@@ -1,7 +1,8 @@
 """A toxicity classifier on character n-grams with naive Bayes features (Wang and Manning, 2012).
 
-An n-gram that a text contains enters a logistic regression with the value of its log-count ratio
-between toxic and harmless texts, divided by the square root of the text's length.
+An n-gram enters a logistic regression with its log-count ratio between toxic and harmless texts,
+once more for every doubling of its count, and divided by the square root of the text's length.
+Only n-grams that are more common in toxic texts are features: the others mostly tell the topic.
 """
 
 import math
@@ -23,12 +24,12 @@ from outskirts.plans.scratch import store
 
 NGRAMS = CharNgrams(shortest=3, longest=6, bits=21)
 # An n-gram is a feature if the G statistic of its counts exceeds this, which chance does once in
-# 10,000 times. The smoothing adds so many texts to its counts, shared like all counts.
-LEAST_G = 15.0
+# 1,000 times. The smoothing adds so many texts to its counts, shared like all counts.
+LEAST_G = 10.8
 SMOOTHING = 2.0
 # Lengths are measured in this many characters, and a text counts as longer by the padding.
 LENGTH_UNIT, LENGTH_PADDING = 1500, 100
-RIDGE = 0.5
+RIDGE = 10.0
 MAX_ITERATIONS = 40
 
 
@@ -42,11 +43,10 @@ class BayesFeatures:
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The features that a text has, in ascending order, and their values."""
-        filled = np.empty(0, np.int32)
-        for buckets in NGRAMS.buckets(text):
-            filled = np.union1d(filled, buckets[self._is_feature.take(buckets)])
+        filled, counts = NGRAMS.count(text, self._is_feature)
         present = np.searchsorted(self.buckets, filled).astype(np.int32)
-        return present, self.ratios[present] * math.sqrt(LENGTH_UNIT / (len(text) + LENGTH_PADDING))
+        brevity = math.sqrt(LENGTH_UNIT / (len(text) + LENGTH_PADDING))
+        return present, self.ratios[present] * (1 + np.log2(counts)) * brevity
 
     def vectors(self, texts: pa.Array) -> Columns:
         """The same as a column of sparse ``features``."""
@@ -112,7 +112,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3)
 
 
 def _choose_features(sample: DataFrame) -> BayesFeatures:
-    """Count the texts of each class that fill each bucket, and keep the buckets that tell."""
+    """Count the texts of each class that fill each bucket, and keep those that mark toxicity."""
     source = F.struct("label", whole_text().alias("text"))
     partials = map_slices(sample, source, _count_in_task, "bucket int, harmless int, toxic int")
     classes = ("harmless", "toxic")
@@ -126,7 +126,7 @@ def _choose_features(sample: DataFrame) -> BayesFeatures:
     g = 2 * sum(F.zeroifnull(F.col(c) * F.log(F.col(c) / (n_texts * shares[c]))) for c in classes)
     harmless, toxic = (F.log(F.col(name) / shares[name] + SMOOTHING) for name in classes)
     chosen = counts.frame.where(g > LEAST_G).select("bucket", (toxic - harmless).alias("ratio"))
-    chosen = chosen.toArrow().sort_by("bucket")
+    chosen = chosen.where("ratio > 0").toArrow().sort_by("bucket")
     return BayesFeatures(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
 
 

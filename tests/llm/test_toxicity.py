@@ -43,6 +43,15 @@ def test_features_are_scaled_by_the_log_count_ratios(model):
     np.testing.assert_allclose(model.features.ratios, np.log(toxic / harmless))
 
 
+def test_every_doubling_of_an_insult_adds_its_ratios_once_more(model):
+    texts = [f"{' '.join([INSULTS[0]] * n):<100}" for n in (1, 4)]
+    once, four_times = (dict(zip(*model.features.of(text))) for text in texts)
+    assert once and min(once.values()) > 0
+    assert [four_times[feature] / value for feature, value in once.items()] == pytest.approx(
+        [3] * len(once)
+    )
+
+
 def test_odd_texts_get_a_low_score_and_the_end_of_a_long_one_counts(spark, model):
     long = prose(random.Random(2), 100_000)
     scored = with_toxicity(documents(spark, [*ODD_TEXTS, long, f"{long} {INSULTS[0]}"]), model)
