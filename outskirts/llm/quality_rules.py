@@ -9,12 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.kernels.arrays import from_rows
 from outskirts.llm.batches import Columns, with_computed
-from outskirts.llm.documents import known_labels, row_key, select_rows, whole_text
+from outskirts.llm.documents import known_labels, unused_name, whole_text
 from outskirts.llm.isolation_forest import IsolationForest
 from outskirts.llm.words import GOLDEN, NON_SPACES, Words, hash_spans
 from outskirts.plans.scratch import store
@@ -39,17 +38,17 @@ STATISTICS = (
     "n_echo_words",
     *COUNTED_CHARACTERS,
 )
-# What the forest sees. Each is capped at 1.
+# What the forest sees: a count, the count that it is divided by, and the cap on their quotient.
 SHARES = (
-    "word_chars / n_words / 20",
-    "n_symbols / n_words",
-    "n_punctuation / n_words",
-    "n_digits / word_chars",
-    "n_capitals / word_chars",
-    "n_lines / n_words",
-    "n_dup_lines / n_lines",
-    "n_repeat_words / n_words",
-    "n_echo_words / n_words",
+    ("word_chars", "n_words", 20),
+    ("n_symbols", "n_words", 1),
+    ("n_punctuation", "n_words", 1),
+    ("n_digits", "word_chars", 1),
+    ("n_capitals", "word_chars", 1),
+    ("n_lines", "n_words", 1),
+    ("n_dup_lines", "n_lines", 1),
+    ("n_repeat_words", "n_words", 1),
+    ("n_echo_words", "n_words", 1),
 )
 # Thresholds are tried in steps of one over this.
 THRESHOLD_STEPS = 1000
@@ -62,10 +61,12 @@ class QualityModel:
     forest: IsolationForest | None
     threshold: float = 1.0
 
-    def score(self, shares: pa.ListArray) -> Columns:
-        """The ``anomaly`` of each list of :data:`SHARES`."""
-        rows = from_rows(shares)
-        return {"anomaly": self.forest.score(rows) if self.forest else np.full(len(rows), 0.5)}
+    def judge(self, statistics: Columns) -> Columns:
+        """Each row's ``anomaly``, and whether it is ``kept``, from its rule statistics."""
+        rows = _shares(statistics)
+        anomaly = self.forest.score(rows) if self.forest else np.full(len(rows), 0.5)
+        passed = ~np.asarray(statistics["base_failed"])
+        return {"anomaly": anomaly, "kept": passed & (anomaly <= self.threshold)}
 
 
 def with_rule_statistics(docs: DataFrame) -> DataFrame:
@@ -76,10 +77,8 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
     five-word window that comes twice or more, and ``n_echo_words`` equal the word before. All are
     0 for a null or blank text, which fails.
     """
-    schema = ", ".join(f"{name} long" for name in STATISTICS)
-    failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    measured = with_computed(docs, whole_text(), _measure, schema)
-    return measured.withColumn("base_failed", F.expr(failed))
+    counts = ", ".join(f"{name} long" for name in STATISTICS)
+    return with_computed(docs, whole_text(), _measure, f"{counts}, base_failed boolean")
 
 
 def fit_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> QualityModel:
@@ -93,15 +92,15 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = 10_000
         max_rows: The bound on the sample of good rows from which the trees draw theirs.
     """
     known = known_labels(labels, F.col("quality").cast("int")).where("label IN (0, 1)")
-    rows = statistics.select("doc_id", F.when(~F.col("base_failed"), _shares()).alias("shares"))
-    labelled = store(rows.distinct().join(known, "doc_id")).frame.dropna()
-    good = labelled.where("label = 1").orderBy(F.xxhash64("doc_id"), "shares").limit(max_rows)
+    rows = statistics.select("doc_id", *STATISTICS, "base_failed")
+    labelled = store(rows.distinct().join(known, "doc_id")).frame.where("NOT base_failed")
+    good = labelled.where("label = 1").orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(max_rows)
     good = good.toArrow()
     if good.num_rows == 0:
         return QualityModel(None)
 
-    forest = IsolationForest.grow(from_rows(good["shares"]))
-    scored = with_computed(labelled, F.col("shares"), QualityModel(forest).score, "anomaly double")
+    forest = IsolationForest.grow(_shares(good))
+    scored = with_verdicts(labelled, QualityModel(forest))
     histogram = scored.groupBy("label", F.ceil(F.col("anomaly") * THRESHOLD_STEPS)).count()
     counts = np.zeros((2, THRESHOLD_STEPS + 1), np.int64)
     for label, step, n_rows in histogram.collect():
@@ -111,21 +110,35 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = 10_000
 
 def with_verdicts(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """Add, or replace, ``anomaly`` and ``kept``: whether rules and forest both pass."""
-    scored = with_computed(statistics, _shares(), model.score, "anomaly double")
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= model.threshold))
+
+    def judge(rows: pa.StructArray) -> Columns:
+        return model.judge(pa.RecordBatch.from_struct_array(rows))
+
+    source = F.struct(*STATISTICS, "base_failed")
+    return with_computed(statistics, source, judge, "anomaly double, kept boolean")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit a model to ``docs`` and return the rows that it keeps, with their columns unchanged."""
-    keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
-    statistics = store(with_rule_statistics(keyed).drop("text")).frame
-    verdicts = with_verdicts(statistics, fit_quality(statistics, labels))
-    return select_rows(docs, verdicts.where("NOT kept").select("row_key"), "left_anti")
+    """Fit a model to ``docs`` and return the rows that it keeps, with their columns unchanged.
+
+    The texts are measured a second time, since joining the verdicts back would shuffle them.
+    """
+    model = fit_quality(with_rule_statistics(docs.select("doc_id", "text")), labels)
+    name = unused_name(docs)
+
+    def judge(texts: pa.Array) -> Columns:
+        return {name: model.judge(_measure(texts))["kept"]}
+
+    return with_computed(docs, whole_text(), judge, f"{name} boolean").where(name).drop(name)
 
 
-def _shares() -> Column:
-    shares = (F.expr(f"if(n_words > 0, least({share}, 1D), 0D)") for share in SHARES)
-    return F.array(*shares)
+def _shares(statistics: Columns) -> np.ndarray:
+    """A row of :data:`SHARES` for each text, scaled to lie between 0 and 1."""
+    shares = [
+        np.asarray(statistics[part]) / np.maximum(statistics[whole], 1) / cap
+        for part, whole, cap in SHARES
+    ]
+    return np.minimum(np.column_stack(shares), 1)
 
 
 def _best_threshold(bad: np.ndarray, good: np.ndarray) -> float:
@@ -162,14 +175,17 @@ def _measure(texts: pa.Array) -> Columns:
 
     echoes = (np.diff(words.hashes) == 0) & (np.diff(words.owners) == 0)
     continuation_bytes = count_bytes(bytes(range(0x80, 0xC0)))
+    n_repeat_words = per_text(words.owners[in_repeat])
+    repetitive = 100 * n_repeat_words > MAX_REPEAT_PERCENT * words.counts
     return {
         "n_words": words.counts,
         "word_chars": per_text(words.owners, words.ends - words.starts) - continuation_bytes,
         "n_lines": per_text(line_owners),
         "n_dup_lines": per_text(line_owners[later_lines]),
-        "n_repeat_words": per_text(words.owners[in_repeat]),
+        "n_repeat_words": n_repeat_words,
         "n_echo_words": per_text(words.owners[1:][echoes]),
         **{name: count_bytes(chars.encode()) for name, chars in COUNTED_CHARACTERS.items()},
+        "base_failed": (words.counts < MIN_WORDS) | repetitive,
     }
 
 

@@ -61,3 +61,12 @@ def test_scores_rise_with_the_distance_also_along_a_constant_statistic():
     scores = forest.score(np.array([(0.5, 0.2, share) for share in (0, 0.1, 0.4, 1)]))
     assert abs(forest.score(rows).mean() - 0.5) < 0.01
     assert (np.diff(scores) > 0).all() and scores[2] > forest.score(rows).max()
+
+
+def test_rejected_texts_are_dropped_in_one_scan_without_a_shuffle(cramped):
+    good = prose(random.Random(5), 80)
+    docs = with_clashes(documents(cramped, [good, *["too short"] * 100]))
+    kept = drop_low_quality(docs, labels(cramped, "quality", []))
+    assert kept.dtypes == docs.dtypes and by_id(kept, "text") == [good]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
