@@ -66,13 +66,17 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and a digest of each document's plain secrets, and the spans of hidden ones too."""
+    """Counts and a digest of each document's plain secrets, and the spans of hidden ones too.
+
+    A span is a whole match, so that of an assignment includes its keyword.
+    """
 
     def listed(secrets: str) -> Column:
         entries = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(entries, ",")
 
-    scanned = with_secrets(read_text_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
+    scanned = with_secrets(docs, whole_matches=True)
     plain = F.expr("filter(secrets, s -> size(s.wrappings) = 0)")
     return scanned.withColumn("plain", plain).select(
         "doc_id",

@@ -8,6 +8,7 @@ the text. A linear-time screen spares the worklist those texts in which it could
 import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -60,14 +61,17 @@ class Secret(NamedTuple):
     wrappings: list[str]
 
 
-def with_secrets(docs: DataFrame) -> DataFrame:
+def with_secrets(docs: DataFrame, *, whole_matches: bool = False) -> DataFrame:
     """Add, or replace, ``secrets``: the text's :class:`Secret` finds, by start, kind and end.
 
-    A span is the secret itself, so that of an assignment is its value. Finds in the plain text
-    have no wrappings. Null and empty texts have no finds, and every row is scanned by itself.
+    Finds in the plain text have no wrappings. Null and empty texts have no finds, and every row
+    is scanned by itself.
+
+    Args:
+        whole_matches: Whether the span of an assignment begins at its keyword, not at its value.
     """
     added = "secrets array<struct<kind string, start int, end int, wrappings array<string>>>"
-    return with_computed(docs, whole_text(), _find_all, added)
+    return with_computed(docs, whole_text(), partial(_find_all, whole_matches=whole_matches), added)
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
@@ -77,12 +81,17 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     return masked.withColumn("text", F.coalesce(name, "text")).drop(name)
 
 
-def find_secrets(text: str, budget: int = BUDGET_CHARS) -> list[Secret]:
+def find_secrets(
+    text: str, budget: int = BUDGET_CHARS, *, whole_matches: bool = False
+) -> list[Secret]:
     """Scan all layers of one text. A secret that several of them show is given least wrapped."""
     secrets, shown = [], set()
     covered = defaultdict(lambda: np.zeros(len(text), bool))
     for layer, path in _layers(text, budget + BUDGET_FACTOR * len(text)):
-        finds = [(UNSCANNED, path[-1].whole(), "")] if layer is None else _scan(layer)
+        if layer is None:
+            finds = [(UNSCANNED, path[-1].whole(), "")]
+        else:
+            finds = _scan(layer, whole_matches)
         for kind, span, value in finds:
             start, end = _trace(span, path)
             if (kind, start, value) not in shown and not covered[kind][start:end].all():
@@ -114,11 +123,11 @@ def _layers(text: str, budget: int) -> Iterator[tuple[str | None, tuple[Decoded,
                 worklist.append((inner.text, inner_path))
 
 
-def _scan(layer: str) -> Iterator[tuple[str, Span, str]]:
+def _scan(layer: str, whole_matches: bool) -> Iterator[tuple[str, Span, str]]:
     for kind, (pattern, fewest) in RULES.items():
         for match in pattern.finditer(layer):
             if len(match[1]) >= fewest:
-                yield kind, match.span(1), match[1]
+                yield kind, match.span(0 if whole_matches else 1), match[1]
 
 
 def _trace(span: Span, path: tuple[Decoded, ...]) -> Span:
@@ -127,15 +136,17 @@ def _trace(span: Span, path: tuple[Decoded, ...]) -> Span:
     return span
 
 
-def _scan_screened(texts: pa.Array) -> Iterator[tuple[int, str, list[Secret]]]:
+def _scan_screened(
+    texts: pa.Array, whole_matches: bool = False
+) -> Iterator[tuple[int, str, list[Secret]]]:
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, SCREEN)).to_pylist():
         text = texts[row].as_py()
-        if secrets := find_secrets(text):
+        if secrets := find_secrets(text, whole_matches=whole_matches):
             yield row, text, secrets
 
 
-def _find_all(texts: pa.Array) -> Columns:
-    found = {row: secrets for row, _, secrets in _scan_screened(texts)}
+def _find_all(texts: pa.Array, whole_matches: bool) -> Columns:
+    found = {row: secrets for row, _, secrets in _scan_screened(texts, whole_matches)}
     return {"secrets": [found.get(row, []) for row in range(len(texts))]}
 
 

@@ -64,12 +64,13 @@ def rule_statistics(text: str | None) -> dict[str, int | bool]:
     }
 
 
-def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def plain_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     """The kind, start and end of the secrets that no wrapping hides, by start and kind."""
     text = text or ""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assignments = re.finditer(assign, text, re.I | re.A)
     found = [
-        *(("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6),
+        *(("assign", *m.span(0 if whole_matches else 2)) for m in assignments if len(m[2]) >= 6),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]

@@ -115,13 +115,31 @@ def test_rule_statistics_are_exact_and_verdicts_follow_the_labels(with_inputs):
 
 def test_secret_spans_equal_brute_force(with_inputs):
     for row in with_inputs(queries.secret_spans).itertuples():
-        secrets = brute_force.plain_secrets(row.text)
+        secrets = brute_force.plain_secrets(row.text, whole_matches=True)
         listed, kinds = [":".join(map(str, s)) for s in secrets], [s[0] for s in secrets]
         assert row.base_sha256 == sha256(",".join(listed))
         assert set(listed) <= set(row.spans.split(","))
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, queries.RULES))
 
 
+def test_the_span_of_an_assignment_begins_at_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("😀 Token = 'abcdef'", "assign:2:17", ""),
+        (f"api_key:{'0badc0de' * 3}", "assign:0:32,hex:8:32", ""),
+        (f"AKIA{'MADEUP00' * 2}SECRET=abcdef", "access:0:26,assign:20:33", ""),
+        ("passwd=abcdef token%3Dabcdef", "assign:0:13", ",assign:14:28"),
+        ("token=short", "", ""),
+        (None, "", ""),
+    ]
+    docs = pa.table({"doc_id": range(len(cases)), "text": [text for text, _, _ in cases]})
+    found = queries.secret_spans(spark, write_tables(tmp_path, {"documents": docs}))
+    assert by_id(found, "n_assign", "n_access", "n_hex", "base_sha256", "spans") == [
+        (*map(plain.count, queries.RULES), sha256(plain), plain + hidden)
+        for _, plain, hidden in cases
+    ]
+
+
 def test_token_digests_equal_those_of_the_library(with_inputs, library):
     for row in with_inputs(queries.token_round_trip).itertuples():
         ids = library.encode(row.text, add_special_tokens=False).ids
