@@ -2,7 +2,8 @@
 
 Every cluster is trained the same way. Its points fill as many shards as they need, each shard
 trains a copy of the network, and every few epochs the copies are averaged (McDonald, Hall and
-Mann, 2010) together with Adam's moments. With one shard that is plain Adam.
+Mann, 2010) together with Adam's moments. With one shard that is plain Adam, so such a cluster is
+trained without a pause, and only its finished model leaves the task.
 
 The last shard is topped up with points of the one before, and weighs only as much as its own. So
 every copy makes the full number of steps, and a further shard comes in gradually.
@@ -22,9 +23,11 @@ from outskirts.kernels.arrays import from_rows, ragged_rows
 from outskirts.kernels.networks import Architecture, train
 from outskirts.operators.reconstruction import MODEL_PARTS
 from outskirts.plans.ordering import with_position
-from outskirts.plans.scratch import store
+from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
 
+UNTRAINED = "CAST(NULL AS array<double>) AS _state"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -55,11 +58,30 @@ def train_autoencoders(
         raise ValueError("The layers must narrow to width 1 and end as wide as the input.")
     if training.epochs < 1:
         raise ValueError("Training takes at least one epoch.")
-    shards = _pack_shards(points, keys, cols, training, id_col)
-    shards = store(shards, last=F.max("_shard"))
-    # Averaging a single copy changes nothing, so if no cluster has more there is no need to pause.
-    pause = training.epochs_between_averages if shards.metrics["last"] else training.epochs
-    resumed, states = shards.frame.withColumn("_state", F.lit(None).cast("array<double>")), None
+    for key in keys:
+        points = points.where(F.col(key).isNotNull())
+    ticket = F.xxhash64(id_col, F.lit(training.seed)).alias("_ticket")
+    drawn = points.select(*keys, ticket, F.array(*cols).alias("_point"))
+    sizes = points.groupBy(*keys).agg(F.expr("count(1) AS n_points"))
+    large = store(sizes.where(F.col("n_points") > training.shard_rows))
+    if large.n_rows == 0:
+        return _train_unbroken(drawn, keys, training)
+    small = _train_unbroken(join_lookup(drawn, large, keys, "left_anti"), keys, training)
+    shards = store(_pack_shards(join_lookup(drawn, large, keys), keys, training.shard_rows))
+    return small.unionByName(_train_averaged(shards, keys, training))
+
+
+def _train_unbroken(drawn: DataFrame, keys: Sequence[str], training: Training) -> DataFrame:
+    """The models of clusters that each fit one shard, where averaging would change nothing."""
+    shards = _pack(drawn, keys).selectExpr("*", "bigint(size(_tickets)) AS n_points", UNTRAINED)
+    states = _train_shards(shards, keys, training, range(training.epochs))
+    return _as_models(states, keys, Architecture(training.widths))
+
+
+def _train_averaged(shards: Stored, keys: Sequence[str], training: Training) -> DataFrame:
+    """The models of clusters of several shards, whose copies are averaged every few epochs."""
+    pause = training.epochs_between_averages
+    resumed, states = shards.frame.selectExpr("*", UNTRAINED), None
     for done in range(0, training.epochs, pause):
         if states is not None:
             resumed = join_lookup(shards.frame, states, keys, select=["_state"])
@@ -68,29 +90,26 @@ def train_autoencoders(
     return _as_models(states, keys, Architecture(training.widths))
 
 
-def _pack_shards(
-    points: DataFrame, keys: Sequence[str], cols: Sequence[str], training: Training, id_col: str
-) -> DataFrame:
-    """One row per shard, with its ``_points``, their ``_tickets`` and its ``_share`` of weight."""
-    size = training.shard_rows
-    ticket = F.xxhash64(id_col, F.lit(training.seed)).alias("_ticket")
-    drawn = points.select(*keys, ticket, F.array(*cols).alias("_point"))
-    sizes = points.groupBy(*keys).agg(F.expr("count(1) AS n_points"))
+def _pack_shards(drawn: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """One row per shard of ``size`` of its cluster's ``n_points``, with a ``_share`` of weight."""
     placed = with_position(drawn, keys, ["_ticket"], "_place")
     own, last = f"_place DIV {size}", f"(n_points - 1) DIV {size}"
     homes = f"array_distinct(array({own}, if(_place >= n_points - {size}, {last}, {own})))"
-    shard = [*keys, "n_points", "_shard"]
+    housed = placed.select(*drawn.columns, F.explode(F.expr(homes)).alias("_shard"))
+    share = f"least(n_points - _shard * {size}, {size}) / n_points AS _share"
+    return _pack(housed, [*keys, "n_points", "_shard"]).selectExpr("*", share)
+
+
+def _pack(drawn: DataFrame, shard: Sequence[str]) -> DataFrame:
+    """One row for each value of the columns ``shard``, with ``_points`` and their ``_tickets``."""
     return (
-        join_lookup(placed, sizes, keys, size_col="n_points")
-        .withColumn("_shard", F.explode(F.expr(homes)))
-        .repartition(*shard)
-        .groupBy(shard)
+        drawn.repartition(*shard)
+        .groupBy(*shard)
         .agg(F.expr("collect_list(struct(_ticket, _point)) AS _members"))
         .select(
             *shard,
             F.expr("_members._ticket AS _tickets"),
             F.expr("flatten(_members._point) AS _points"),
-            F.expr(f"least(n_points - _shard * {size}, {size}) / n_points AS _share"),
         )
     )
 
@@ -101,7 +120,7 @@ def _train_shards(
     """Train each shard's ``_state`` further. A null one starts from its cluster's own seed."""
     architecture, seed = Architecture(training.widths), training.seed
     batch_size, learning_rate = training.batch_size, training.learning_rate
-    kept = [*keys, "n_points", "_share"]
+    kept = shards.drop("_tickets", "_points", "_state").columns
 
     def state_of(row: dict) -> np.ndarray:
         if row["_state"] is not None:

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from outskirts.defaults import GROUP_KEY
-from outskirts.operators import reconstruction
+from outskirts.operators import autoencoder, reconstruction
 from outskirts.operators.autoencoder import Training, train_autoencoders
 from outskirts.operators.percentiles import exact_percentile
 from outskirts.plans import limits
@@ -91,6 +92,22 @@ def test_a_cluster_in_one_shard_is_not_affected_by_the_averaging_of_others(spark
     assert_same_rows(alone, beside)
 
 
+def test_only_the_copies_of_clusters_with_several_shards_are_averaged(spark, monkeypatch):
+    averaged, average = [], autoencoder._average
+
+    def watched(copies, keys):
+        averaged.append(column(copies, "group_id", "group_id"))
+        return average(copies, keys)
+
+    monkeypatch.setattr(autoencoder, "_average", watched)
+    points = points_frame(spark, *(tilted_cloud(n, n) for n in (1, 100, 101, 7)))
+    points = points.withColumn("group_id", F.expr("nullif(group_id, 3)"))
+    training = Training(epochs=4, shard_rows=100, epochs_between_averages=2)
+    models = train_autoencoders(points, GROUP_KEY, training=training)
+    assert column(models, "n_points", "group_id") == [1, 100, 101]
+    assert averaged == [[2, 2], [2, 2]]
+
+
 def test_the_point_that_opens_a_second_shard_makes_no_jump(spark):
     points = points_frame(spark, tilted_cloud(8, Training.shard_rows + 1))
     judged = points.where(f"point_id < {Training.shard_rows}")
