@@ -1,6 +1,6 @@
 """Conversions between Arrow and NumPy, and the distance formula that all kernels share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,18 @@ def ragged_rows(values: np.ndarray, keep: np.ndarray | None = None) -> pa.ListAr
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values[keep])
 
 
+def bounded_parts(
+    batches: Iterable[pa.RecordBatch], max_rows: int, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in parts that are within both bounds or else are a single row."""
+    for batch in filter(len, batches):
+        if len(batch) > max_rows or (len(batch) > 1 and batch.nbytes > max_bytes):
+            half = len(batch) // 2
+            yield from bounded_parts([batch[:half], batch[half:]], max_rows, max_bytes)
+        else:
+            yield batch
+
+
 def key_numbers(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
     """A small whole number for each row, the same exactly where the keys are the same."""
     numbers = np.zeros(table.num_rows, dtype=np.int64)

@@ -9,7 +9,7 @@ The last shard is topped up with points of the one before, and weighs only as mu
 every copy makes the full number of steps, and a further shard comes in gradually.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +19,22 @@ from pyspark.sql import functions as F
 
 from outskirts import defaults
 from outskirts.defaults import POINT_ID, SCALED_AXES
-from outskirts.kernels.arrays import from_rows, ragged_rows
+from outskirts.kernels.arrays import bounded_parts, from_rows, ragged_rows
 from outskirts.kernels.networks import Architecture, train
 from outskirts.operators.reconstruction import MODEL_PARTS
 from outskirts.plans.ordering import with_position
 from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
+from outskirts.session import default_setting
 
+# A row is a whole shard, so a session that has not chosen a size hands Python less than usual.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 10 * 2**20
+# Whatever the size of a batch, no more networks and bytes than this are trained side by side.
+MAX_NETWORKS, MAX_BYTES = 256, 16 * 2**20
 UNTRAINED = "CAST(NULL AS array<double>) AS _state"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -64,29 +71,30 @@ def train_autoencoders(
     drawn = points.select(*keys, ticket, F.array(*cols).alias("_point"))
     sizes = points.groupBy(*keys).agg(F.expr("count(1) AS n_points"))
     large = store(sizes.where(F.col("n_points") > training.shard_rows))
-    if large.n_rows == 0:
-        return _train_unbroken(drawn, keys, training)
-    small = _train_unbroken(join_lookup(drawn, large, keys, "left_anti"), keys, training)
-    shards = store(_pack_shards(join_lookup(drawn, large, keys), keys, training.shard_rows))
-    return small.unionByName(_train_averaged(shards, keys, training))
+    with default_setting(points.sparkSession, BATCH_SETTING, str(BATCH_BYTES)):
+        models = _train_unbroken(join_lookup(drawn, large, keys, "left_anti"), keys, training)
+        if large.n_rows:
+            shards = store(_pack_shards(join_lookup(drawn, large, keys), keys, training.shard_rows))
+            models = models.unionByName(_train_averaged(shards, keys, training))
+        return store(models).frame
 
 
 def _train_unbroken(drawn: DataFrame, keys: Sequence[str], training: Training) -> DataFrame:
     """The models of clusters that each fit one shard, where averaging would change nothing."""
     shards = _pack(drawn, keys).selectExpr("*", "bigint(size(_tickets)) AS n_points", UNTRAINED)
-    states = _train_shards(shards, keys, training, range(training.epochs))
-    return _as_models(states, keys, Architecture(training.widths))
+    trainer = _trainer([*keys, "n_points"], training, range(training.epochs))
+    return _as_models(shards, keys, Architecture(training.widths), trainer)
 
 
 def _train_averaged(shards: Stored, keys: Sequence[str], training: Training) -> DataFrame:
     """The models of clusters of several shards, whose copies are averaged every few epochs."""
-    pause = training.epochs_between_averages
+    pause, kept = training.epochs_between_averages, [*keys, "n_points", "_share"]
     resumed, states = shards.frame.selectExpr("*", UNTRAINED), None
     for done in range(0, training.epochs, pause):
         if states is not None:
             resumed = join_lookup(shards.frame, states, keys, select=["_state"])
-        epochs = range(done, min(done + pause, training.epochs))
-        states = _average(_train_shards(resumed, keys, training, epochs), keys)
+        trainer = _trainer(kept, training, range(done, min(done + pause, training.epochs)))
+        states = _average(resumed.mapInArrow(trainer, resumed.select(*kept, "_state").schema), keys)
     return _as_models(states, keys, Architecture(training.widths))
 
 
@@ -97,30 +105,29 @@ def _pack_shards(drawn: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     homes = f"array_distinct(array({own}, if(_place >= n_points - {size}, {last}, {own})))"
     housed = placed.select(*drawn.columns, F.explode(F.expr(homes)).alias("_shard"))
     share = f"least(n_points - _shard * {size}, {size}) / n_points AS _share"
-    return _pack(housed, [*keys, "n_points", "_shard"]).selectExpr("*", share)
+    return _pack(housed, keys, "n_points", "_shard").selectExpr("*", share)
 
 
-def _pack(drawn: DataFrame, shard: Sequence[str]) -> DataFrame:
-    """One row for each value of the columns ``shard``, with ``_points`` and their ``_tickets``."""
+def _pack(drawn: DataFrame, keys: Sequence[str], *further_keys: str) -> DataFrame:
+    """One row per shard, with its ``_points``, their ``_tickets`` and its cluster's ``_seed``."""
+    shard = [*keys, *further_keys]
     return (
         drawn.repartition(*shard)
-        .groupBy(*shard)
+        .groupBy(shard)
         .agg(F.expr("collect_list(struct(_ticket, _point)) AS _members"))
         .select(
             *shard,
+            F.shiftrightunsigned(F.xxhash64(*keys), 1).alias("_seed"),
             F.expr("_members._ticket AS _tickets"),
             F.expr("flatten(_members._point) AS _points"),
         )
     )
 
 
-def _train_shards(
-    shards: DataFrame, keys: Sequence[str], training: Training, epochs: range
-) -> DataFrame:
-    """Train each shard's ``_state`` further. A null one starts from its cluster's own seed."""
+def _trainer(kept: list[str], training: Training, epochs: range) -> Callable[[Batches], Batches]:
+    """Trains each shard's ``_state`` further. A null one starts from its cluster's own seed."""
     architecture, seed = Architecture(training.widths), training.seed
     batch_size, learning_rate = training.batch_size, training.learning_rate
-    kept = shards.drop("_tickets", "_points", "_state").columns
 
     def state_of(row: dict) -> np.ndarray:
         if row["_state"] is not None:
@@ -128,8 +135,8 @@ def _train_shards(
         network = architecture.initial(np.random.default_rng([seed, row["_seed"]]))
         return np.stack([network, *np.zeros((2, *network.shape))])
 
-    def train_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+    def train_batches(batches: Batches) -> Batches:
+        for batch in bounded_parts(batches, MAX_NETWORKS, MAX_BYTES):
             states = np.stack(list(map(state_of, batch.select(["_seed", "_state"]).to_pylist())))
             tickets = [row.values.to_numpy() for row in batch["_tickets"]]
             width = architecture.widths[-1]
@@ -138,8 +145,7 @@ def _train_shards(
             flat = ragged_rows(states.reshape(len(batch), -1))
             yield batch.select(kept).append_column("_state", flat)
 
-    seeded = shards.withColumn("_seed", F.shiftrightunsigned(F.xxhash64(*keys), 1))
-    return seeded.mapInArrow(train_batches, shards.select(*kept, "_state").schema)
+    return train_batches
 
 
 def _average(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -152,12 +158,21 @@ def _average(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _as_models(states: DataFrame, keys: Sequence[str], architecture: Architecture) -> DataFrame:
-    @F.arrow_udf(", ".join(f"{name} array<double>" for name in MODEL_PARTS))
-    def collapse(flat: pa.Array) -> pa.Array:
-        networks = from_rows(flat).reshape(-1, 3, *architecture.shape)[:, 0]
-        encoders, decoders, anchors = architecture.collapse(networks)
-        parts = (np.zeros_like(anchors), encoders, decoders, anchors)
-        return pa.StructArray.from_arrays([ragged_rows(part) for part in parts], MODEL_PARTS)
-
-    return states.withColumn("_model", collapse("_state")).select(*keys, "n_points", "_model.*")
+def _as_models(
+    rows: DataFrame,
+    keys: Sequence[str],
+    architecture: Architecture,
+    trainer: Callable[[Batches], Batches] = iter,
+) -> DataFrame:
+    """The model of each ``_state``. A ``trainer`` runs first, without a second Python worker."""
+    kept = [*keys, "n_points"]
+
+    def collapse(batches: Batches) -> Batches:
+        for batch in trainer(batches):
+            networks = from_rows(batch["_state"]).reshape(-1, 3, *architecture.shape)[:, 0]
+            encoders, decoders, anchors = architecture.collapse(networks)
+            parts = map(ragged_rows, (np.zeros_like(anchors), encoders, decoders, anchors))
+            yield pa.record_batch([*batch.select(kept).columns, *parts], [*kept, *MODEL_PARTS])
+
+    models = rows.select(*kept, *(F.col("_state").alias(name) for name in MODEL_PARTS))
+    return rows.mapInArrow(collapse, models.schema)

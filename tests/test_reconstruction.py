@@ -108,6 +108,24 @@ def test_only_the_copies_of_clusters_with_several_shards_are_averaged(spark, mon
     assert averaged == [[2, 2], [2, 2]]
 
 
+@pytest.mark.parametrize(("n_clusters", "size"), [(3000, 2), (30, 40_000)])
+def test_a_task_trains_a_bounded_amount_at_a_time(spark, monkeypatch, n_clusters, size):
+    train = autoencoder.train
+
+    def bounded(architecture, states, data_sets, *settings):
+        if len(states) > 256 or sum(map(len, data_sets)) > 700_000:
+            raise MemoryError("Too much is trained at once.")
+        return train(architecture, states, data_sets, *settings)
+
+    monkeypatch.setattr(autoencoder, "train", bounded)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2**28)
+    points = points_frame(session, *tilted_cloud(9, n_clusters * size).reshape(-1, size, 2))
+    models = train_autoencoders(points, GROUP_KEY, training=Training(epochs=1))
+    assert column(models, "n_points", "group_id") == [size] * n_clusters
+
+
 def test_the_point_that_opens_a_second_shard_makes_no_jump(spark):
     points = points_frame(spark, tilted_cloud(8, Training.shard_rows + 1))
     judged = points.where(f"point_id < {Training.shard_rows}")
