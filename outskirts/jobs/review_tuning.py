Stop repeating work in review_tuned_outlier_job

Symptom: review_tuned_outlier_job read 14 rows for every point, because it stored and reread all points' ratings under four radii to score the few labelled ones, and made labels and group statistics twice.
Evidence: On 2 million points it read 28,104,589 rows in 18 scans and shuffled 747 MB; the sweep alone shuffled 489 MB and wrote 7,812,204 rows.
Fix: Join labels and measure groups once, rate only labelled points in the sweep with all points as neighbours, look for crowds only in groups large enough to have them, derive grid columns after the shuffle, and do not store ratings that are read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1279 -> 904 s, shuffle 4.74 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 5.74 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 268 -> 336 MB; at 6 GB of input CPU 5760 -> 3509 s, shuffle 40.79 -> 17.30 GB, spill 0.00 -> 0.00 GB, read 52.72 -> 39.11 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 706 -> 338 MB; with hot keys, at 1 GB of input CPU 1058 -> 997 s, shuffle 5.05 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 5.73 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 268 -> 403 MB.

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from outskirts import defaults
 from outskirts.defaults import GROUP_KEY
 from outskirts.operators.density import flag_noise
-from outskirts.operators.evaluation import choose_density_setting, choose_zscore_cutoffs
-from outskirts.operators.zscore import ShapeCutoffs, apply_shape_rules, fit_shape_rules
-from outskirts.plans.scratch import scratch_scope
+from outskirts.operators.evaluation import (
+    choose_density_setting,
+    choose_zscore_cutoffs,
+    label_points,
+)
+from outskirts.operators.zscore import ShapeCutoffs, fit_shape_rules, flag_by_shape
+from outskirts.plans.scratch import Stored, scratch_scope, store
+from outskirts.plans.skew import fits_broadcast
 from outskirts.sources.versions import Versions
 
 
@@ -24,21 +29,31 @@ class DetectorSettings:
     eps: float | None = None
     min_samples: int | None = None
 
-    def completed_by(self, points: DataFrame, labels: DataFrame) -> "DetectorSettings":
-        """Learn the unknown settings. A shape without labelled points gets its default cut-off."""
+    def completed_by(
+        self, points: DataFrame, labels: DataFrame, groups: Stored | None = None
+    ) -> "DetectorSettings":
+        """Learn the unknown settings. A shape without labelled points gets its default cut-off.
+
+        Args:
+            groups: What :func:`measure_groups` gives for ``points``, if that is at hand.
+        """
+        if None in asdict(self).values():
+            labels = label_points(points, labels, GROUP_KEY)
+
         cutoffs = {"wide": self.wide_cutoff, "other": self.other_cutoff}
         if None in cutoffs.values():
             tried = defaults.TRIED_CUTOFF_HUNDREDTHS
-            best = choose_zscore_cutoffs(points, labels, GROUP_KEY, tried).select("shape", "cutoff")
+            best = choose_zscore_cutoffs(points, labels, GROUP_KEY, tried, groups)
+            learned = dict(best.select("shape", "cutoff").collect())
             given = {shape: cutoff for shape, cutoff in cutoffs.items() if cutoff is not None}
-            cutoffs = asdict(ShapeCutoffs()) | dict(best.collect()) | given
+            cutoffs = asdict(ShapeCutoffs()) | learned | given
 
         eps, min_samples = self.eps, self.min_samples
         if None in (eps, min_samples):
             radii = defaults.TRIED_RADII if eps is None else [eps]
             counts = defaults.TRIED_SAMPLE_COUNTS if min_samples is None else [min_samples]
             narrow = points.drop(*defaults.AXES)
-            scores = choose_density_setting(narrow, labels, GROUP_KEY, radii, counts)
+            scores = choose_density_setting(narrow, labels, GROUP_KEY, radii, counts, groups)
             eps, min_samples = scores.where("is_chosen").select("eps", "min_samples").first()
         return DetectorSettings(cutoffs["wide"], cutoffs["other"], float(eps), min_samples)
 
@@ -52,12 +67,19 @@ class DetectorSettings:
         """The current settings of a job's folder."""
         return cls(**Versions(spark, f"{folder}/settings").read_latest().first().asDict())
 
-    def judge(self, points: DataFrame) -> DataFrame:
-        """Add ``cutoff``, ``eps``, ``min_samples``, ``by_zscore`` and ``by_dbscan``."""
+    def judge(self, points: DataFrame, groups: Stored | None = None) -> DataFrame:
+        """Add ``cutoff``, ``eps``, ``min_samples``, ``by_zscore`` and ``by_dbscan``.
+
+        Args:
+            groups: What :func:`measure_groups` gives for ``points``, if that is at hand.
+        """
+        groups = groups or measure_groups(points)
         cutoffs = ShapeCutoffs(wide=self.wide_cutoff, other=self.other_cutoff)
-        rules = fit_shape_rules(points, GROUP_KEY, cutoffs=cutoffs)
-        by_density = flag_noise(points, GROUP_KEY, self.eps, self.min_samples)
-        return apply_shape_rules(by_density, rules, GROUP_KEY).select(
+        read_once = fits_broadcast(groups)
+        by_density = flag_noise(
+            points, GROUP_KEY, self.eps, self.min_samples, sizes=groups, read_once=read_once
+        )
+        return flag_by_shape(by_density, GROUP_KEY, cutoffs=cutoffs, fitted=groups).select(
             *points.columns,
             "cutoff",
             F.lit(self.eps).alias("eps"),
@@ -67,6 +89,11 @@ class DetectorSettings:
         )
 
 
+def measure_groups(points: DataFrame) -> Stored:
+    """Each group's size and statistics, which are the same under all settings."""
+    return store(fit_shape_rules(points, GROUP_KEY), largest=F.expr("zeroifnull(max(n_points))"))
+
+
 def review_tuned_job(
     points: DataFrame,
     labels: DataFrame,
@@ -82,6 +109,7 @@ def review_tuned_job(
     spark = points.sparkSession
     results = Versions(spark, f"{folder}/points")
     with scratch_scope(spark):
-        hand_set.completed_by(points, labels).save(spark, folder)
-        results.write(DetectorSettings.load(spark, folder).judge(points))
+        groups = measure_groups(points)
+        hand_set.completed_by(points, labels, groups).save(spark, folder)
+        results.write(DetectorSettings.load(spark, folder).judge(points, groups))
     return results.read_latest()

@@ -124,29 +124,39 @@ def rate_points(
     sample_counts: Sequence[np.ndarray],
     in_crowds: np.ndarray,
     bits: np.ndarray | None,
+    copies: np.ndarray | None = None,
 ) -> Ratings:
     """Rate points under ascending sample counts, each of which is given per point.
 
     ``in_crowds`` counts each point's further neighbours, all of them core, that are not among the
     points. Touched cells are traced only if the ``bits`` of the points' cells are given.
+
+    ``copies`` marks rows that repeat one of the other points to ask for its ratings. They are not
+    counted as neighbours, and the other rows are then rated only as far as the copies need.
     """
-    everything = CellIndex(points, steps)
-    counts = everything.sure_neighbors()
-    sparse = counts < sample_counts[-1]
-    lacking = [(min_samples - in_crowds)[sparse] for min_samples in sample_counts]
-    counts[sparse] = everything.count(points[sparse], lacking) + in_crowds[sparse]
+    counted, asks = (slice(None), True) if copies is None else (~copies, copies)
+    targets = points[counted]
+    everything = CellIndex(targets, steps)
+    counts = everything.sure_neighbors()[np.searchsorted(targets.cells, points.cells)]
+    needed = sparse = counts < sample_counts[-1]
+    if copies is not None:
+        around = np.unique(points.cells[sparse & copies])[:, None] + steps
+        needed = sparse & np.isin(points.cells, around)
+    lacking = [(min_samples - in_crowds)[needed] for min_samples in sample_counts]
+    counts[needed] = everything.count(points[needed], lacking) + in_crowds[needed]
 
     core_under, reached_under, touched = np.zeros((3, len(counts)), dtype=np.int32)
     for min_samples in sample_counts:
         is_core = counts >= min_samples
-        cores = CellIndex(points[is_core], steps)
+        cores = CellIndex(targets[is_core[counted]], steps)
         reached = is_core | (in_crowds > 0)
-        asking = np.flatnonzero(~reached)
+        asking = np.flatnonzero(~reached & asks)
         reached[asking] = cores.count(points[asking], [np.ones(len(asking))]) > 0
         core_under += is_core
         reached_under += reached
     if bits is not None:
-        touched[sparse & reached] = cores.touched(points[sparse & reached], bits[is_core])
+        core_bits = bits[counted][is_core[counted]]
+        touched[sparse & reached] = cores.touched(points[sparse & reached], core_bits)
     return Ratings(core_under, reached_under, ~sparse, touched)
 
 

@@ -2,7 +2,8 @@
 
 Neighbours lie within ``eps``, inclusive, and a point is its own neighbour. A core point has at
 least ``min_samples`` neighbours, and noise has no core point among its neighbours.
-``plans.neighborhoods`` tells how they are counted without comparing all pairs.
+``plans.neighborhoods`` tells how they are counted without comparing all pairs, and explains the
+options ``among``, ``sizes`` and ``read_once``.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from outskirts.defaults import EPS, MIN_SAMPLES, POINT_ID, SCALED_AXES
 from outskirts.plans.neighborhoods import with_neighborhoods
+from outskirts.plans.scratch import Stored
 from outskirts.plans.skew import join_lookup
 
 ROLES = ("core", "border", "noise")
@@ -39,13 +41,17 @@ def flag_noise(
     axes: Sequence[str] = SCALED_AXES,
     id_col: str = POINT_ID,
     slack: float = 0,
+    *,
+    sizes: Stored | None = None,
+    read_once: bool = False,
 ) -> DataFrame:
     """Add ``is_noise``.
 
     Some ``slack`` rounds all positions to a fine grid, which saves a pass over very large clusters.
     The flags then lie between the exact ones for ``eps * (1 - slack)`` and ``eps * (1 + slack)``.
     """
-    counted = with_neighborhoods(points, keys, eps, [min_samples], axes, id_col, slack=slack)
+    options = {"slack": slack, "sizes": sizes, "read_once": read_once}
+    counted = with_neighborhoods(points, keys, eps, [min_samples], axes, id_col, **options)
     return counted.select(*points.columns, F.expr("_reached_under = 0 AS is_noise"))
 
 
@@ -56,15 +62,23 @@ def with_roles_by_setting(
     sample_counts: Sequence[int],
     axes: Sequence[str] = SCALED_AXES,
     id_col: str = POINT_ID,
+    *,
+    among: DataFrame | None = None,
+    sizes: Stored | None = None,
+    read_once: bool = False,
 ) -> DataFrame:
     """One row per point, ``eps`` and ``min_samples``, with its ``point_role`` under that setting.
 
     Neighbours are counted once for each radius, and all sample counts are read off the result.
     """
-    tried = points.withColumn("eps", F.explode(F.lit([float(radius) for radius in radii])))
+    each_radius = F.explode(F.lit([float(radius) for radius in radii]))
+    tried = points.withColumn("eps", each_radius)
+    if among is not None:
+        among = among.select(id_col, *axes, *keys).withColumn("eps", each_radius)
+    options = {"among": among, "sizes": sizes, "read_once": read_once}
     ascending = sorted(sample_counts)
     return (
-        with_neighborhoods(tried, [*keys, "eps"], F.col("eps"), ascending, axes, id_col)
+        with_neighborhoods(tried, [*keys, "eps"], F.col("eps"), ascending, axes, id_col, **options)
         .select("*", F.posexplode(F.lit(ascending)).alias("_level", "min_samples"))
         .select(*tried.columns, "min_samples", _role(F.col("_level")).alias("point_role"))
     )

@@ -1,20 +1,29 @@
 """Comparing the detectors with each other and with people's verdicts, and tuning them by those."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.defaults import POINT_ID
+from outskirts.defaults import POINT_ID, SCALED_AXES
 from outskirts.operators.density import flag_noise, with_roles_by_setting
 from outskirts.operators.reconstruction import flag_badly_rebuilt
-from outskirts.operators.zscore import flag_by_shape
+from outskirts.operators.zscore import fit_shape_rules, flag_by_shape
+from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
 
 DETECTORS = ("zscore", "dbscan", "autoencoder")
 
 
+@dataclass(frozen=True)
+class LabelledPoints:
+    """The stored ids, keys and scaled positions of the points that have a ``label``."""
+
+    frame: DataFrame
+
+
 def count_votes(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The points that any detector flags, with a ``by_<detector>`` for each and their ``votes``."""
     outliers = {
@@ -36,6 +45,16 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
     return decided.agg(F.expr("max_by(verdict, struct(reviewed_at, review_id)) AS label"))
 
 
+def label_points(
+    points: DataFrame, labels: DataFrame | LabelledPoints, keys: Sequence[str]
+) -> LabelledPoints:
+    """Join the labels to their points, unless that has been done already."""
+    if isinstance(labels, LabelledPoints):
+        return labels
+    narrow = points.select(POINT_ID, *SCALED_AXES, *keys)
+    return LabelledPoints(store(join_lookup(narrow, labels, [POINT_ID], select=["label"])).frame)
+
+
 def score_detectors(points: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per ``detector`` with its hits, false alarms, misses and passes."""
     labelled = join_lookup(points.select(POINT_ID), labels, [POINT_ID])
@@ -46,18 +65,23 @@ def score_detectors(points: DataFrame, labels: DataFrame, keys: Sequence[str]) -
 
 def choose_density_setting(
     points: DataFrame,
-    labels: DataFrame,
+    labels: DataFrame | LabelledPoints,
     keys: Sequence[str],
     radii: Sequence[float],
     sample_counts: Sequence[int],
+    sizes: Stored | None = None,
 ) -> DataFrame:
-    """One row per ``eps`` and ``min_samples`` with its ``f1``; ``is_chosen`` marks the best."""
-    roles = with_roles_by_setting(points, keys, radii, sample_counts)
-    outcomes = (
-        join_lookup(roles, labels, [POINT_ID])
-        .groupBy("eps", "min_samples", "label", F.expr("point_role = 'noise' AS is_noise"))
-        .count()
+    """One row per ``eps`` and ``min_samples`` with its ``f1``; ``is_chosen`` marks the best.
+
+    All points count as neighbours, but only the labelled ones need a role. ``plans.neighborhoods``
+    explains ``sizes``.
+    """
+    labelled = label_points(points, labels, keys).frame
+    roles = with_roles_by_setting(
+        labelled, keys, radii, sample_counts, among=points, sizes=sizes, read_once=True
     )
+    is_noise = F.expr("point_role = 'noise' AS is_noise")
+    outcomes = roles.groupBy("eps", "min_samples", "label", is_noise).count()
     rows = [
         _tally(
             {"eps": float(eps), "min_samples": count},
@@ -78,18 +102,27 @@ def choose_density_setting(
 
 
 def choose_zscore_cutoffs(
-    points: DataFrame, labels: DataFrame, keys: Sequence[str], hundredths: range
+    points: DataFrame,
+    labels: DataFrame | LabelledPoints,
+    keys: Sequence[str],
+    hundredths: range,
+    rules: Stored | None = None,
 ) -> DataFrame:
     """For wide and for other clusters, the ``cutoff`` that contradicts the fewest labels.
 
     Candidates are given in hundredths, and ties go to the lowest. ``n_wrong`` counts the labels
     that it contradicts, and ``n_wrong_default`` those that the default cut-off does.
+
+    Args:
+        rules: The shape rules of ``points``, if they have been fitted already.
     """
+    labelled = label_points(points, labels, keys).frame
+    rules = rules or store(fit_shape_rules(points, keys))
     # The lowest whole number of hundredths that a score does not exceed, safe from rounding.
     nearest = "rint(score * 100)"
     passes_at = f"least(if(score > {nearest} / 100, 1, 0) + {nearest}, {hundredths[-1] + 1})"
     histogram = (
-        join_lookup(flag_by_shape(points, keys), labels, [POINT_ID])
+        flag_by_shape(labelled, keys, fitted=rules)
         .selectExpr("if(is_wide, 'wide', 'other') AS shape", f"{passes_at} AS _passes_at", "*")
         .groupBy("shape", "_passes_at", "label", "is_outlier")
         .count()

@@ -5,7 +5,7 @@ brought together. They include the outliers themselves, and an axis without spre
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,9 +85,7 @@ def fit_shape_rules(
         height.alias("height"),
         F.try_divide(width, height).alias("aspect_ratio"),
     )
-    is_wide = F.coalesce(F.col("aspect_ratio") > cutoffs.aspect_ratio, F.lit(False))
-    cutoff = F.when(is_wide, float(cutoffs.wide)).otherwise(float(cutoffs.other))
-    return rules.withColumns({"is_wide": is_wide, "cutoff": cutoff})
+    return _with_cutoffs(rules, cutoffs)
 
 
 def apply_shape_rules(
@@ -123,9 +121,20 @@ def flag_by_shape(
     keys: Sequence[str],
     axes: Sequence[str] = SCALED_AXES,
     cutoffs: ShapeCutoffs = ShapeCutoffs(),
+    *,
+    fitted: Stored | None = None,
 ) -> DataFrame:
-    """Judge points by rules fitted to themselves; see :func:`apply_shape_rules`."""
-    return apply_shape_rules(points, fit_shape_rules(points, keys, axes, cutoffs), keys, axes)
+    """Judge points by rules fitted to themselves; see :func:`apply_shape_rules`.
+
+    Args:
+        fitted: The rules of the points' whole clusters, if they have been fitted already. Their
+            statistics are used again, with these ``cutoffs``.
+    """
+    if fitted is None:
+        rules = fit_shape_rules(points, keys, axes, cutoffs)
+    else:
+        rules = replace(fitted, frame=_with_cutoffs(fitted.frame, cutoffs))
+    return apply_shape_rules(points, rules, keys, axes)
 
 
 def most_extreme(
@@ -200,5 +209,11 @@ def _statistics(cols: Sequence[str], population: bool = False) -> list[Column]:
     ]
 
 
+def _with_cutoffs(rules: DataFrame, cutoffs: ShapeCutoffs) -> DataFrame:
+    is_wide = F.coalesce(F.col("aspect_ratio") > cutoffs.aspect_ratio, F.lit(False))
+    cutoff = F.when(is_wide, float(cutoffs.wide)).otherwise(float(cutoffs.other))
+    return rules.withColumns({"is_wide": is_wide, "cutoff": cutoff})
+
+
 def _z(col: str, prefix: str = "") -> Column:
     return standardized(F.col(col), F.col(f"{prefix}mean_{col}"), F.col(f"{prefix}stddev_{col}"))

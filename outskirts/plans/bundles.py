@@ -16,6 +16,7 @@ def map_bundles(
     compute: Callable[[pa.Table], pa.Table],
     kept: Sequence[str],
     added: str,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Call ``compute`` on tables that each hold all the rows of one or more keys.
 
@@ -25,7 +26,10 @@ def map_bundles(
     Args:
         kept: The columns of ``rows`` that ``compute`` gives back.
         added: The schema of the further columns that it gives.
+        derive: Adds, after the shuffle, the columns that are cheaper to work out than to move.
     """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys)).repartition("_hash")
+    rows = derive(hashed.sortWithinPartitions("_hash"))
     schema = StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL(added)])
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -49,5 +53,4 @@ def map_bundles(
         if unfinished:
             yield from finish(unfinished)
 
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys)).repartition("_hash")
-    return hashed.sortWithinPartitions("_hash").mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)

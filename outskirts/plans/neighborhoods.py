@@ -12,7 +12,7 @@ That bound would grow with ``min_samples``, so large clusters with a large one g
 ``plans.sharded_neighborhoods``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.boxes import planar_length
 from outskirts.kernels.arrays import key_numbers, to_matrix
-from outskirts.kernels.density import GridPoints, rate_points
+from outskirts.kernels.density import GridPoints, Ratings, rate_points
 from outskirts.plans import limits
 from outskirts.plans.bundles import map_bundles
 from outskirts.plans.crowds import count_in_crowds, count_in_rounded_crowds
@@ -34,7 +34,7 @@ from outskirts.plans.grid import (
     store_cells,
     with_cells,
 )
-from outskirts.plans.scratch import store
+from outskirts.plans.scratch import Stored, store
 from outskirts.plans.sharded_neighborhoods import rate_in_shards
 from outskirts.plans.skew import join_lookup
 
@@ -55,6 +55,9 @@ def with_neighborhoods(
     *,
     trace_cells: bool = False,
     slack: float = 0,
+    among: DataFrame | None = None,
+    sizes: Stored | None = None,
+    read_once: bool = False,
 ) -> DataFrame:
     """Add the columns of the grid, and how each point fares under the ascending ``sample_counts``.
 
@@ -63,58 +66,107 @@ def with_neighborhoods(
     of dense cells. With ``trace_cells``, each other point has in ``_touched`` the bits of the
     cells in which it has a core neighbour under the last sample count. With ``slack``, all of
     this is exact for the positions as ``plans.grid`` rounds them.
+
+    Args:
+        among: The whole clusters, if ``points`` are only some of their rows. These are then the
+            neighbours, and ``points`` fare as they would in the whole table.
+        sizes: The keys and ``n_points`` of all clusters, with the metric ``largest``, if they are
+            known. Crowds are then only looked for in the clusters that can have any.
+        read_once: Whether the result is read only once, so that it need not be stored.
     """
-    levels = {f"_level_{n}": F.lit(count).cast("int") for n, count in enumerate(sample_counts)}
-    placed = with_cells(points, eps, axes, slack)
-    rows, levels = placed.withColumns({**levels, "_bit": F.expr(CELL_BIT)}), list(levels)
+    counts = {f"_level_{n}": count for n, count in enumerate(sample_counts)}
+    levels, kept = list(counts), with_cells(points, eps, axes, slack).columns
+
+    def place(rows: DataFrame) -> DataFrame:
+        added = {level: F.lit(count).cast("int") for level, count in counts.items()}
+        return with_cells(rows, eps, axes, slack).withColumns({**added, "_bit": F.expr(CELL_BIT)})
+
+    # Rows that ask are rated, and rows that count are their neighbours.
+    if among is None:
+        rows = place(points).selectExpr("*", "true AS _asks", "true AS _counts")
+    else:
+        neighbors = among.selectExpr("*", "false AS _asks")
+        points = points.selectExpr("*", "true AS _asks")
+        points = points.unionByName(neighbors, allowMissingColumns=True)
+        rows = place(points).selectExpr("*", "NOT _asks AS _counts")
+    derived = [name for name in rows.columns if name not in points.columns]
+
+    def settle(rows: DataFrame) -> DataFrame:
+        rows = _copy_to_tiles(rows).drop(*derived)
+        if among is not None:
+            # A mere neighbour is never given back, so its id need not be shuffled.
+            rows = rows.withColumn(id_col, F.when(F.col("_asks"), F.col(id_col)))
+        settled = _settle(rows, keys, counts, kept, trace_cells, place)
+        return settled if read_once else store(settled).frame
 
     if isinstance(sample_counts[-1], Column) or sample_counts[-1] > CROWD_SIZE:
-        demanding = rows.where(F.col(levels[-1]) > CROWD_SIZE).groupBy(*keys, levels[-1]).count()
+        demanding = rows.where(f"_counts AND {levels[-1]} > {CROWD_SIZE}")
+        demanding = demanding.groupBy(*keys, levels[-1]).count()
         large = store(demanding.where(F.col("count") > limits.tile_rows(points)))
         if large.n_rows:
             theirs, rows = (
                 join_lookup(rows, large, [*keys, levels[-1]], how)
                 for how in ("left_semi", "left_anti")
             )
-            dense = _dense_cells(theirs, [*keys, *CELL], levels[-1])
-            sharded = rate_in_shards(theirs, dense, keys, levels, id_col, trace_cells)
-            tiled = _rate_in_tiles(rows, keys, levels, placed.columns, id_col, trace_cells, slack)
+            counted = theirs.where("_counts")
+            dense = _dense_cells(counted, [*keys, *CELL], levels[-1])
+            counted = counted.drop("_asks", "_counts")
+            sharded = rate_in_shards(counted, dense, keys, levels, id_col, trace_cells)
+            if among is not None:
+                point = [*keys, id_col, "_x", "_y"]
+                ratings = sharded.select(*point, *(f"_{name}" for name in Ratings._fields))
+                sharded = theirs.where("_asks").join(ratings.distinct(), point)
+            tiled = _rate_in_tiles(rows, keys, levels, id_col, trace_cells, slack, sizes, settle)
             return tiled.union(sharded.select(tiled.columns))
-    return _rate_in_tiles(rows, keys, levels, placed.columns, id_col, trace_cells, slack)
+    return _rate_in_tiles(rows, keys, levels, id_col, trace_cells, slack, sizes, settle)
 
 
 def _rate_in_tiles(
     rows: DataFrame,
     keys: Sequence[str],
     levels: list[str],
-    kept: list[str],
     id_col: str,
     trace_cells: bool,
     slack: float,
+    sizes: Stored | None,
+    settle: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     cell, point, most = [*keys, *CELL], [*keys, id_col], levels[-1]
-    dense, crowded = store_cells(_dense_cells(rows, cell, most), keys, CROWD_SIZE)
+    counted = rows.where("_counts")
+    dense, crowded = _find_crowds(counted, keys, most, sizes)
     if crowded is None:
-        rows = rows.selectExpr("*", "0L AS _in_crowds", "0 AS _crowd_bits")
-        return store(_settle(rows, keys, levels, kept, trace_cells)).frame
+        return settle(rows)
 
     crowds, others = (join_lookup(rows, crowded, cell, how) for how in ("left_semi", "left_anti"))
     nearby = step_around(crowded.frame).select(cell).distinct()
-    probes = join_lookup(rows, nearby.join(dense.frame, cell, "left_anti"), cell, "left_semi")
+    probes = join_lookup(counted, nearby.join(dense.frame, cell, "left_anti"), cell, "left_semi")
     if slack:
-        counts = count_in_rounded_crowds(probes, crowds, keys, id_col)
+        counts = count_in_rounded_crowds(probes, crowds.where("_counts"), keys, id_col)
     else:
         probes = probes.withColumn("_enough", F.col(most))
-        counts = count_in_crowds(probes, crowds, keys, id_col, trace_cells)
+        counts = count_in_crowds(probes, crowds.where("_counts"), keys, id_col, trace_cells)
     others = join_lookup(others, counts, point, "left")
-    others = others.fillna(0, ["_in_crowds", "_crowd_bits"])
-    settled = store(_settle(others, keys, levels, kept, trace_cells)).frame
+    settled = settle(others.fillna(0, ["_in_crowds", "_crowd_bits"]))
 
     under_all = (f"{len(levels)} AS {name}" for name in ("_core_under", "_reached_under"))
-    crowds = crowds.selectExpr("*", *under_all, "true AS _dense", "0 AS _touched")
+    crowds = crowds.where("_asks").selectExpr("*", *under_all, "true AS _dense", "0 AS _touched")
     return settled.union(crowds.select(settled.columns))
 
 
+def _find_crowds(
+    rows: DataFrame, keys: Sequence[str], min_samples: str, sizes: Stored | None
+) -> tuple[Stored | None, Stored | None]:
+    """The dense and the crowded cells. A tile is never fuller than its cluster is large."""
+    if sizes is not None:
+        if sizes.metrics["largest"] <= limits.task_rows(rows):
+            return None, None
+        capacity = min(limits.tile_rows(rows), limits.task_rows(rows))
+        cluster = [key for key in keys if key in sizes.frame.columns]
+        large = sizes.frame.where(F.col("n_points") > capacity).select(*cluster, "n_points")
+        rows = join_lookup(rows, large, cluster, "left_semi", size_col="n_points")
+    return store_cells(_dense_cells(rows, [*keys, *CELL], min_samples), keys, CROWD_SIZE)
+
+
 def _dense_cells(rows: DataFrame, cell: list[str], min_samples: str) -> DataFrame:
     # The diagonal is always short enough, except for radii below the lower limit of a cell.
     diagonal = planar_length("max(_x) - min(_x)", "max(_y) - min(_y)")
@@ -125,13 +177,36 @@ def _dense_cells(rows: DataFrame, cell: list[str], min_samples: str) -> DataFram
     return cells.where("_dense").drop("_dense")
 
 
+def _copy_to_tiles(rows: DataFrame) -> DataFrame:
+    # Tiles begin a margin before cell 0, so that scaled points are not copied to negative tiles.
+    for axis in "xy":
+        first, last = (f"floor((_cell_{axis} + {n}) / {TILE_CELLS})" for n in (0, 2 * MARGIN_CELLS))
+        rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _tile_{axis}")
+    return rows
+
+
 def _settle(
-    rows: DataFrame, keys: Sequence[str], levels: list[str], kept: list[str], trace_cells: bool
+    rows: DataFrame,
+    keys: Sequence[str],
+    counts: Mapping[str, int | Column],
+    kept: list[str],
+    trace_cells: bool,
+    place: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Copy the rows to their tiles and count there, adding what they have ``_in_crowds``."""
-    tile_keys = [*keys, *TILE]
+    """Count within each tile, adding what the rows have ``_in_crowds``.
+
+    The rows are shuffled without the columns of the grid, which ``place`` adds afterwards. Values
+    that are the same in all rows are not sent to Python as columns.
+    """
+    tile_keys, levels = [*keys, *TILE], list(counts)
     side = TILE_CELLS + 4 * MARGIN_CELLS
     steps = np.array([dx * side + dy for dx, dy in NEARBY_STEPS])
+    fixed = {level: int(count) for level, count in counts.items() if not isinstance(count, Column)}
+    defaults = {"_asks": True, "_in_crowds": 0, "_crowd_bits": 0, **fixed}
+
+    def derive(rows: DataFrame) -> DataFrame:
+        rows = place(rows).drop(*fixed)
+        return rows if trace_cells else rows.drop("_bit")
 
     def settle(tiles: pa.Table) -> pa.Table:
         places = to_matrix(tiles, CELL) + MARGIN_CELLS - to_matrix(tiles, TILE) * TILE_CELLS
@@ -140,24 +215,24 @@ def _settle(
         at_home = (places[order] // TILE_CELLS == 0).all(axis=1)
 
         def ordered(name: str) -> np.ndarray:
+            if name not in tiles.column_names:
+                return np.broadcast_to(defaults[name], len(order))
             return tiles[name].to_numpy()[order]
 
+        asks = ordered("_asks")
         ratings = rate_points(
             GridPoints(cells[order], ordered("_x"), ordered("_y"), ordered("_eps")),
             steps,
             sample_counts=[ordered(level) for level in levels],
             in_crowds=ordered("_in_crowds"),
             bits=ordered("_bit") if trace_cells else None,
+            copies=None if asks.all() else asks,
         )
         ratings = ratings._replace(touched=ratings.touched | ordered("_crowd_bits"))
-        result = tiles.select(kept).take(order[at_home])
+        result = tiles.select(kept).take(order[at_home & asks])
         for name, values in ratings._asdict().items():
-            result = result.append_column(f"_{name}", [values[at_home]])
+            result = result.append_column(f"_{name}", [values[at_home & asks]])
         return result
 
-    # Tiles begin a margin before cell 0, so that scaled points are not copied to negative tiles.
-    for axis in "xy":
-        first, last = (f"floor((_cell_{axis} + {n}) / {TILE_CELLS})" for n in (0, 2 * MARGIN_CELLS))
-        rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _tile_{axis}")
     added = "_core_under int, _reached_under int, _dense boolean, _touched int"
-    return map_bundles(rows, tile_keys, settle, kept, added)
+    return map_bundles(rows, tile_keys, settle, kept, added, derive)

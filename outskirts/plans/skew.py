@@ -63,6 +63,12 @@ def join_lookup(
     return in_place.unionByName(shuffled)
 
 
+def fits_broadcast(lookup: Stored) -> bool:
+    """Whether a lookup is within both broadcast limits, so that joining it reads the rows once."""
+    few_rows = lookup.n_rows <= limits.broadcast_rows(lookup.frame)
+    return few_rows and lookup.n_bytes <= limits.broadcast_bytes(lookup.frame)
+
+
 class Shards:
     """Salting for two-sided work: one side of a hot key is dealt out and the other is copied.
 

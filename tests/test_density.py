@@ -10,7 +10,9 @@ from outskirts.operators.dense_regions import DenseRegions, noise_with_distance
 from outskirts.operators.density_labels import with_density_labels
 from outskirts.plans import limits, neighborhoods, sharded_neighborhoods
 from outskirts.plans.bundles import map_bundles
+from outskirts.plans.scratch import store
 from tests import brute_force
+from tests.comparing import assert_same_rows
 from tests.frames import awkward_groups, column, points_frame
 
 
@@ -46,6 +48,19 @@ def test_a_sweep_equals_brute_force_under_each_setting(session):
         np.testing.assert_array_equal(rows.point_role, expected)
 
 
+@pytest.mark.parametrize("sample_counts", [[5, 57], [9, 300]], ids=["tiles", "shards"])
+def test_some_points_fare_among_all_as_in_a_whole_sweep(session, sample_counts):
+    points = points_frame(session, *awkward_groups(8))
+    points = points.union(points.where("point_id % 50 = 0"))
+    sizes = points.groupBy(*GROUP_KEY).agg(F.expr("count(1) AS n_points"))
+    sizes = store(sizes, largest=F.max("n_points"))
+    chosen, settings = "point_id % 7 = 0", (GROUP_KEY, [0.004, 0.035], sample_counts)
+    some = density.with_roles_by_setting(
+        points.where(chosen), *settings, among=points, sizes=sizes, read_once=True
+    )
+    assert_same_rows(some, density.with_roles_by_setting(points, *settings).where(chosen))
+
+
 def test_flags_with_slack_lie_between_the_exact_ones_whatever_the_plan(spark, cramped):
     rng = np.random.default_rng(14)
     angles, radii = rng.uniform(0, 2 * np.pi, 150), rng.uniform(0.03, 0.09, (150, 1))
