Read only the needed positions in core_distance_per_point

Symptom: core_distance_per_point scanned the whole result of its first neighbour search six times, mostly to pick out the few positions that lie near a tile border or hold several points, and drew its tiling sample twice.
Evidence: On 2 million points it read 22,739,237 rows in 26 scans, with 14 exchanges.
Fix: Store that result in four parts, without sorting, so that each later step reads only its own rows; store the sample before its first use and count the visits to each tile once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 641 -> 684 s, shuffle 2.45 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 2.25 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3753 -> 2632 s, shuffle 18.66 -> 17.84 GB, spill 0.00 -> 0.00 GB, read 32.20 -> 13.76 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 505 -> 403 MB; with hot keys, at 1 GB of input CPU 734 -> 633 s, shuffle 2.59 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.30 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -20,22 +20,35 @@ from outskirts.kernels.arrays import ragged_rows, rows_by_key, to_matrix
 from outskirts.kernels.neighbors import nearest_distances
 from outskirts.plans import limits
 from outskirts.plans.bundles import map_bundles
-from outskirts.plans.scratch import Stored, store
+from outskirts.plans.scratch import Stored, store, store_in_parts
 from outskirts.plans.skew import Shards, join_lookup
 from outskirts.plans.tiling import Tiling
 
 POSITION = ("_x", "_y")
+# After the first search, a position is filed under the first of these that applies. Each later
+# step then reads only the parts that it needs.
+PARTS = {
+    "open": "_tile > 0 AND _reach != _least",
+    "shared": "_weight > 1 OR _reach = 0",
+    "inner": "_tile > 0",
+    "uncut": "true",
+}
 
 
 def search_among(sites: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """For distinct positions holding ``_weight`` points each: the radius that takes in k points."""
     tiling = Tiling.fit(sites, keys)
-    bounded = bracket_among(sites, tiling, k).selectExpr("*", "_reach = _least AS _final")
-    bounded = store(bounded.drop("_least")).frame
+    cases = " ".join(f"WHEN {condition} THEN '{part}'" for part, condition in PARTS.items())
+    bounded = bracket_among(sites, tiling, k).selectExpr("*", f"CASE {cases} END AS _part")
+    bounded = store_in_parts(bounded.drop("_least"), "_part", len(PARTS))
     if tiling.levels:
-        near_edges = _search_across_tiles(bounded.where("NOT _final"), bounded, tiling, k)
-        bounded = store(near_edges).frame.unionByName(bounded.where("_final").drop("_tile"))
-    return _with_distance(bounded.drop("_final"), math.inf)
+        probes, targets = bounded.where("_part = 'open'"), bounded.where("_part != 'uncut'")
+        # On the edge of a tile's box _least is 0, so a position there is open or has no reach.
+        outermost = bounded.where("_part IN ('open', 'shared') AND _tile > 0")
+        near_edges = _search_across_tiles(probes, targets, outermost, tiling, k)
+        settled = bounded.where("_part != 'open'").drop("_tile")
+        bounded = store(near_edges).frame.unionByName(settled)
+    return _with_distance(bounded.drop("_part"), math.inf)
 
 
 def bracket_among(sites: DataFrame, tiling: Tiling, k: int) -> DataFrame:
@@ -73,14 +86,20 @@ def search_nearest(
     found = _search_tiles(placed, probes.n_rows, sites, keys, 1)
     bounded = found.withColumn("_reach", F.least("_reach", F.get("_found", 0))).drop("_found")
     if tiling.levels:
-        bounded = _search_across_tiles(store(bounded).frame, sites, tiling, 1)
+        bounded = _search_across_tiles(store(bounded).frame, sites, sites, tiling, 1)
     return _with_distance(bounded, beyond)
 
 
-def _search_across_tiles(probes: DataFrame, sites: DataFrame, tiling: Tiling, k: int) -> DataFrame:
-    """Lower ``_reach``, an upper bound on the k-th distance, to its true value."""
+def _search_across_tiles(
+    probes: DataFrame, sites: DataFrame, outermost: DataFrame, tiling: Tiling, k: int
+) -> DataFrame:
+    """Lower ``_reach``, an upper bound on the k-th distance, to its true value.
+
+    Args:
+        outermost: Enough of the ``sites`` to span the bounding box of each tile.
+    """
     probes, tile_keys = probes.drop("_tile"), tiling.tile_keys
-    tile_boxes = sites.groupBy(tile_keys).agg(F.expr(f"{boxes.BOUNDING_BOX} AS _box"))
+    tile_boxes = outermost.groupBy(tile_keys).agg(F.expr(f"{boxes.BOUNDING_BOX} AS _box"))
     copies = tiling.with_tiles_in_reach(probes).where("_crosses")
     visits = store(
         join_lookup(copies, tile_boxes, tile_keys)
@@ -88,9 +107,10 @@ def _search_across_tiles(probes: DataFrame, sites: DataFrame, tiling: Tiling, k:
         .select(*tile_keys, *POSITION, "_reach")
         .distinct()
     )
-    visited = join_lookup(sites, visits.frame.select(tile_keys).distinct(), tile_keys, "left_semi")
+    tiles = store(visits.frame.groupBy(tile_keys).count(), most=F.expr("zeroifnull(max(count))"))
+    visited = join_lookup(sites, tiles, tile_keys, "left_semi")
     closer = (
-        _search_tiles(visits.frame, visits.n_rows, visited, tiling.keys, k)
+        _search_tiles(visits.frame, tiles.metrics["most"], visited, tiling.keys, k)
         .groupBy(*tiling.keys, *POSITION)
         .agg(F.expr(f"get(sort_array(flatten(collect_list(_found))), {k - 1}) AS _closer"))
     )
@@ -102,9 +122,13 @@ def _search_across_tiles(probes: DataFrame, sites: DataFrame, tiling: Tiling, k:
 
 
 def _search_tiles(
-    probes: DataFrame, n_probes: int, sites: DataFrame, keys: Sequence[str], k: int
+    probes: DataFrame, most_probes: int, sites: DataFrame, keys: Sequence[str], k: int
 ) -> DataFrame:
-    """Add ``_found``: the k smallest distances in the probe's ``_tile``, up to any ``_reach``."""
+    """Add ``_found``: the k smallest distances in the probe's ``_tile``, up to any ``_reach``.
+
+    Args:
+        most_probes: An upper bound on the probes of any one tile.
+    """
     tile_keys, shard = [*keys, "_tile"], [*keys, "_tile", "_shard"]
 
     def search(bundle: pa.Table) -> pa.Table:
@@ -120,7 +144,7 @@ def _search_tiles(
         useful = np.isfinite(found) & (found <= to_matrix(answered, ["_reach"]))
         return answered.append_column("_found", ragged_rows(found, useful))
 
-    shards = Shards(probes, tile_keys, limits.tile_rows(probes), n_probes)
+    shards = Shards(probes, tile_keys, limits.tile_rows(probes), most_probes)
     dealt = shards.deal(probes, by=probes.columns).withColumn("_weight", F.lit(0))
     copied = shards.copy(sites.select(*tile_keys, *POSITION, "_weight"))
     together = dealt.unionByName(copied, allowMissingColumns=True)

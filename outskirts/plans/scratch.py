@@ -12,10 +12,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.session import default_setting
 from outskirts.sources.paths import SharedPath, TemporaryFolder
 from outskirts.sources.versions import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # Small row groups let the next scan split the files evenly, however uneven their writers were.
 WRITE_OPTIONS = {"parquet.block.size": 8 * 2**20}
 
@@ -40,6 +42,19 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
     return _store_at(scratch_path(frame.sparkSession), frame, **metrics)
 
 
+def store_in_parts(frame: DataFrame, part_col: str, n_parts: int) -> DataFrame:
+    """Store each of a column's few values apart, so that a filter on it reads no other rows.
+
+    A task keeps one file open per part instead of sorting its rows. Row groups are smaller by as
+    much, so these files together buffer no more than a single one would.
+    """
+    spark = frame.sparkSession
+    options = {"parquet.block.size": WRITE_OPTIONS["parquet.block.size"] // n_parts}
+    # Spark falls back to sorting as soon as the limit on open files is reached.
+    with default_setting(spark, OPEN_FILES, str(n_parts + 1)):
+        return write_table(frame, scratch_path(spark), [part_col], options)
+
+
 def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> Stored:
     """Store the frame that ``build`` gives, and free all the tables that it stored on the way."""
     path = scratch_path(spark)

@@ -25,7 +25,8 @@ class Tiling:
     """Nested cuts that follow the density of the data. Rows have a position ``_x``, ``_y``.
 
     Each level is a table of the tiles that were still too full, with the places at which they
-    are cut along their longer side. A key that fits into one tile appears in no level.
+    are cut along their longer side. A key that fits into one tile appears in no level, and
+    only such a key has the tile number 0.
     """
 
     keys: tuple[str, ...]
@@ -37,10 +38,8 @@ class Tiling:
         capacity = limits.tile_rows(rows)
         stride = max(1, capacity // SAMPLED_PER_TILE)
         drawn = rows.where(f"pmod(xxhash64(_x, _y, 'tile'), {stride}) = 0")
-        sample, tiling = drawn.select(*keys, "_x", "_y").distinct(), cls(tuple(keys))
+        sample, tiling = store(drawn.select(*keys, "_x", "_y").distinct()).frame, cls(tuple(keys))
         while tiling._has_tile_over(sample, capacity // stride):
-            if not tiling.levels:
-                sample = store(sample).frame
             placed = tiling.with_home_tile(sample)
             level = store(_cut_overfull(placed, tiling.tile_keys, stride, capacity))
             tiling = replace(tiling, levels=(*tiling.levels, level))
@@ -54,7 +53,7 @@ class Tiling:
     def with_home_tile(self, rows: DataFrame) -> DataFrame:
         """Add ``_tile``, the one tile that contains the row's position."""
         rows = rows.selectExpr("*", "0L AS _tile")
-        tile = F.expr(f"_tile * {MAX_SLABS} + {_slab_of('_along')}")
+        tile = F.expr(_tile_of(_slab_of("_along")))
         for level in self.levels:
             rows = self._with_cuts(rows, level).withColumn("_tile", tile).select(rows.columns)
         return rows
@@ -67,7 +66,7 @@ class Tiling:
         rows = rows.selectExpr("*", "0L AS _tile", "false AS _crosses")
         margin = "_reach * 1.000001D"
         descent = {
-            "_tile": F.expr(f"_tile * {MAX_SLABS} + _slab"),
+            "_tile": F.expr(_tile_of("_slab")),
             "_crosses": F.expr("_crosses OR _slab > _first OR _slab < _last"),
         }
         for level in self.levels:
@@ -121,5 +120,10 @@ def _cut_overfull(sample: DataFrame, tile_keys: list[str], stride: int, capacity
     )
 
 
+def _tile_of(slab: str) -> str:
+    """Tiles are numbered like the nodes of a heap, and one that is not cut keeps its number."""
+    return f"if(_cuts_x IS NULL, _tile, _tile * {MAX_SLABS} + 1 + {slab})"
+
+
 def _slab_of(value: str) -> str:
     return "(" + " + ".join(f"if({cut} <= {value}, 1, 0)" for cut in CUTS) + ")"

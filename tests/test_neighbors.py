@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from outskirts.defaults import AXES, GROUP_KEY
 from outskirts.operators import neighbors
 from outskirts.plans import limits
+from outskirts.plans.scratch import store
 from tests import brute_force
 from tests.frames import awkward_groups, column, points_frame
+from tests.reading import rows_read
 
 
 @pytest.mark.parametrize(("rank", "expected"), [(1, [1, 1, 2, 4]), (2, [2, 3, 3, 6])])
@@ -25,6 +28,31 @@ def test_distances_equal_brute_force(session, rank):
     np.testing.assert_array_equal(np.array(column(found, "distance"), dtype=float), expected)
 
 
+def test_the_second_search_does_not_reread_all_positions(spark):
+    session, rng = spark.newSession(), np.random.default_rng(15)
+    session.conf.set(limits.TILE_ROWS, 10_000)
+    groups = [rng.random((16_000, 2)), *rng.random((8, 2000, 2)), [0, 0]]
+    points = store(points_frame(session, *groups))
+    n_read = rows_read(spark, lambda: store(neighbors.neighbor_distances(points.frame, GROUP_KEY)))
+    assert 3 * points.n_rows < n_read < 5 * points.n_rows
+
+
+def test_a_tile_is_visited_although_its_outermost_points_are_at_distance_zero(cramped):
+    # The squares of such small gaps vanish, although the positions differ.
+    speck = np.arange(150) * 1e-200
+    group = np.column_stack([[*speck, 0.1, *np.linspace(0.5, 1, 149)], np.zeros(300)])
+    found = neighbors.neighbor_distances(points_frame(cramped, group), GROUP_KEY)
+    assert column(found, "distance") == brute_force.neighbor_distance(group, 1).tolist()
+
+
+def test_repeated_and_missing_ids_keep_their_rows(spark):
+    ids = F.expr("CASE WHEN point_id < 3 THEN 0 WHEN point_id = 4 THEN 4 END")
+    points = points_frame(spark, [1, 1, 3, 7], [2]).withColumn("point_id", ids)
+    found = neighbors.neighbor_distances(points, GROUP_KEY).orderBy("distance").collect()
+    assert found == [(4, 1, None), (0, 0, 0), (0, 0, 0), (0, 0, 2), (None, 0, 4)]
+    assert neighbors.neighbor_distances(points.where("x < 0"), GROUP_KEY).isEmpty()
+
+
 @pytest.mark.parametrize("tile_rows", [500, 20_000], ids=["wide brackets", "narrow brackets"])
 def test_an_estimated_curve_keeps_its_rank_bounds(spark, monkeypatch, tile_rows):
     rng = np.random.default_rng(12)
