Count each group's distances once in eps_knee_per_group

Symptom: eps_knee_per_group read all distances three times, once only to count each group again, and sorted the curve a second time to pick its knee.
Evidence: On 2 million points it read 25,896,637 rows in 32 scans, and its last stage took 85 MB in a task.
Fix: Reuse the stored group sizes when numbering the curve, and group the curve by its key alone so that its order is reused where no group is hot.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 584 s, shuffle 1.63 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 3.14 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3771 -> 2498 s, shuffle 14.15 -> 13.74 GB, spill 0.06 -> 0.09 GB, read 37.69 -> 19.18 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 942 -> 1076 MB; with hot keys, at 1 GB of input CPU 658 -> 596 s, shuffle 1.66 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.12 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -10,7 +10,7 @@ from outskirts.defaults import POINT_ID, SCALED_AXES
 from outskirts.functions.numeric import length
 from outskirts.plans.nearest_search import bracket_among, search_among
 from outskirts.plans.ordering import with_position
-from outskirts.plans.scratch import store
+from outskirts.plans.scratch import Stored, store
 from outskirts.plans.skew import join_lookup
 from outskirts.plans.tiling import Tiling
 
@@ -40,9 +40,14 @@ def neighbor_distances(
     return measured.select(id_col, *keys, F.col("_distance").alias("distance"))
 
 
-def distance_curve(distances: DataFrame, keys: Sequence[str], id_col: str = POINT_ID) -> DataFrame:
-    """Sort each cluster's :func:`neighbor_distances`; ``curve_position`` counts from 0."""
-    curve = with_position(distances, keys, ["distance", id_col], "curve_position")
+def distance_curve(
+    distances: DataFrame, keys: Sequence[str], id_col: str = POINT_ID, sizes: Stored | None = None
+) -> DataFrame:
+    """Sort each cluster's :func:`neighbor_distances`; ``curve_position`` counts from 0.
+
+    ``plans.ordering`` explains ``sizes``.
+    """
+    curve = with_position(distances, keys, ["distance", id_col], "curve_position", sizes=sizes)
     return curve.select(*keys, "curve_position", "distance")
 
 
@@ -54,13 +59,15 @@ def curve_knees(distances: DataFrame, keys: Sequence[str], id_col: str = POINT_I
         F.expr("min(distance) AS _lowest"),
         F.expr("max(distance) AS max_distance"),
     )
-    curve = distance_curve(distances, keys, id_col)
+    ends = store(ends, largest=F.expr("zeroifnull(max(n_points))"))
+    curve = distance_curve(distances, keys, id_col, sizes=ends)
     chord = "_lowest + (max_distance - _lowest) * curve_position / greatest(n_points - 1, 1)"
-    return (
-        join_lookup(curve, ends, keys, size_col="n_points")
-        .groupBy(*keys, "n_points", "max_distance")
-        .agg(F.expr(f"min(struct(distance - ({chord}), distance)).distance AS eps"))
-        .select(*keys, "n_points", "eps", "max_distance")
+    # Without hot keys the curve comes sorted by key, so grouping by keys alone saves a sort.
+    by_cluster = join_lookup(curve, ends, keys, size_col="n_points").groupBy(*keys)
+    return by_cluster.agg(
+        F.expr("count(1) AS n_points"),
+        F.expr(f"min(struct(distance - ({chord}), distance)).distance AS eps"),
+        F.expr("max(distance) AS max_distance"),
     )
 
 

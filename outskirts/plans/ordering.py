@@ -38,21 +38,34 @@ def with_totals_before(
 
 
 def with_position(
-    rows: DataFrame | Stored, keys: Sequence[str], order: Sequence[str], name: str, start: int = 0
+    rows: DataFrame | Stored,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    start: int = 0,
+    *,
+    sizes: Stored | None = None,
 ) -> DataFrame:
     """Number the rows of each key, or of the whole table, by ``order`` and without gaps.
 
     Only the keys that are too large for a task are sorted in ranges and stored. ``rows`` are read
     several times, so store them first if they are costly to compute.
+
+    Args:
+        sizes: All keys with their ``n_points``, and the metric ``largest``, to save counting them.
     """
     n_rows, rows = (rows.n_rows, rows.frame) if isinstance(rows, Stored) else (math.inf, rows)
     task_rows = limits.task_rows(rows)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
     number = (number - 1 + start).alias(name)
-    if n_rows <= task_rows:
+    if sizes is None:
+        largest, counts = n_rows, rows.groupBy(*keys).agg(F.expr("count(1) AS _size"))
+    else:
+        largest = sizes.metrics["largest"]
+        counts = sizes.frame.select(*keys, F.expr("n_points AS _size"))
+    if largest <= task_rows:
         return rows.select("*", number)
-    sizes = rows.groupBy(*keys).agg(F.expr("count(1) AS _size"))
-    hot = store(sizes.where(F.col("_size") > task_rows), total=F.sum("_size"))
+    hot = store(counts.where(F.col("_size") > task_rows), total=F.sum("_size"))
     if hot.n_rows == 0:
         return rows.select("*", number)
 

@@ -74,6 +74,25 @@ def test_the_knee_is_where_the_curve_bends(spark):
     assert sorted(map(tuple, knees.collect())) == [(0, 7, 2, 60), (2, 2, 0, 0)]
 
 
+def test_knees_read_the_distances_twice_and_sort_them_once(spark):
+    rows = spark.range(5000).selectExpr("id AS point_id", "id % 5 AS key", "sqrt(id) AS distance")
+    distances = store(rows)
+    n_read = rows_read(spark, lambda: neighbors.curve_knees(distances.frame, ["key"]).collect())
+    assert n_read // distances.n_rows == 2
+    knees = neighbors.curve_knees(distances.frame, ["key"])
+    assert knees._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
+def test_knees_count_repeated_and_missing_ids_but_not_missing_keys_or_distances(session):
+    large = [(n % 3 or None, 0, 1.0 if n < 290 else 5.0) for n in range(300)]
+    odd = [(1, None, 1.0), (2, None, 2.0), (3, 1, None), (4, 2, 3.0), (4, 2, 3.0), (5, 2, None)]
+    schema = "point_id bigint, group_id bigint, distance double"
+    distances = session.createDataFrame(large + odd, schema)
+    knees = neighbors.curve_knees(distances, GROUP_KEY)
+    assert sorted(knees.collect()) == [(0, 300, 1, 5), (2, 2, 3, 3)]
+    assert neighbors.curve_knees(distances.where("group_id = 1"), GROUP_KEY).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("positions", "expected"),
     [([50, 8, 0, 9, 1, 7], [(1, 3, 1)]), ([3, 5, 4, 5, 5], [(1, 3, 0)]), ([3], [])],
